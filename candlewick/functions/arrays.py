@@ -1,0 +1,29 @@
+"""Helpers for expressions over arrays and maps."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` evaluated once however often ``use`` mentions it.
+
+    Spark does not share common subexpressions inside lambdas, so an unbound parse of a whole body
+    would run again for every one of its records.
+    """
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
+
+
+def last_entries(mapping: Column) -> Column:
+    """The ``(key, value)`` entries of a parsed JSON object, keeping the last of a repeated key."""
+    numbered = F.transform(
+        F.map_entries(mapping),
+        lambda entry, at: F.struct(entry.key.alias("key"), at, entry.value.alias("value")),
+    )
+    return bind(
+        F.sort_array(numbered),
+        lambda entries: F.filter(
+            entries, lambda entry, at: ~entry.key.eqNullSafe(F.get(entries, at + 1).key)
+        ),
+    )

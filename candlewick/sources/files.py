@@ -1,0 +1,45 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on the file system that its path names."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        context = spark.sparkContext
+        self._path = context._jvm.org.apache.hadoop.fs.Path(path)
+        self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is there. A file system that cannot tell raises."""
+        return self._files.exists(self._path)
+
+    def children(self) -> list[str]:
+        """The sorted names directly inside the folder; none if it is missing."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
+
+    def touch(self) -> None:
+        """Create an empty file; raises if the path is taken."""
+        self._files.create(self._path, False).close()
+
+
+class OwnedFolder(Location):
+    """A folder that this process creates, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self._files.mkdirs(self._path)
+        self.path = path
+
+    def remove(self) -> None:
+        """Remove the folder and its contents now."""
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        """Remove the folder and its contents when the application ends."""
+        self._files.deleteOnExit(self._path)

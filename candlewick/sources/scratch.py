@@ -1,0 +1,64 @@
+"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Intermediate results live there and never on an executor's disk, so they outlast its loss.
+"""
+
+import logging
+import re
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
+
+from candlewick.sources.files import OwnedFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_log = logging.getLogger(__name__)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unnamed."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="candlewick-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def work_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that lasts as long as the application, for tables behind a returned frame."""
+    folder = _new_folder(spark, label)
+    folder.remove_on_exit()
+    return folder.path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new folder that is removed when the block ends. A failed removal is only logged."""
+    folder = _new_folder(spark, label)
+    try:
+        yield folder.path
+    finally:
+        try:
+            folder.remove()
+        except (Py4JError, PySparkException):
+            _log.warning("Could not remove %s", folder.path, exc_info=True)
+
+
+def _new_folder(spark: SparkSession, label: str) -> OwnedFolder:
+    return OwnedFolder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
