@@ -1,8 +1,10 @@
 """Plain SQL statements of what the queries return, in DuckDB's dialect.
 
-Each package keeps them in its ``sql`` folder, one file per relation, written for clarity and not for
-scale. The tests run them as a second opinion; no job does. A file that builds on other relations
-names them in a line ``-- uses: a, b``.
+Each package keeps them in its ``sql`` folder, one file per relation, written for clarity and not
+for scale. The tests run them as a second opinion; no job does. Two conventions save repetition:
+
+* a line ``-- uses: a, b`` names the relations that a file builds on;
+* ``{step(name)}`` stands for the file ``step``, with ``name`` in place of its ``$rows``.
 """
 
 import re
@@ -10,11 +12,7 @@ from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
-
-
-@cache
-def _files() -> dict[str, Path]:
-    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+_STEP = re.compile(r"\{(\w+)\((\w+)\)\}")
 
 
 def has_statement(name: str) -> bool:
@@ -24,15 +22,21 @@ def has_statement(name: str) -> bool:
 
 def statement(name: str) -> str:
     """One self-contained query for the relation, over views named like a snapshot's tables."""
-    relations: dict[str, str] = {}
-
-    def include(relation: str) -> None:
-        if relation not in relations:
-            text = _files()[relation].read_text(encoding="utf-8")
-            for line in _USES.findall(text):
-                for needed in line.split(", "):
-                    include(needed)
-            relations[relation] = f"{relation} AS (\n{text})"
-
-    include(name)
-    return "WITH " + ",\n".join(relations.values()) + f"\nSELECT * FROM {name}"
+    relations = [f"{needed} AS (\n{_text(needed)})" for needed in dict.fromkeys(_needs(name))]
+    return "WITH " + ",\n".join(relations) + f"\nSELECT * FROM {name}"
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def _text(name: str) -> str:
+    text = _files()[name].read_text(encoding="utf-8")
+    return _STEP.sub(lambda step: f"(\n{_text(step[1]).replace('$rows', step[2])})", text)
+
+
+def _needs(name: str) -> list[str]:
+    """The relation after all that it builds on."""
+    used = [other for line in _USES.findall(_text(name)) for other in line.split(", ")]
+    return [*(needed for other in used for needed in _needs(other)), name]
