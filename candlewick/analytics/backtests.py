@@ -5,6 +5,7 @@ positions.
 """
 
 from collections.abc import Callable, Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ GRID = tuple(
     Lengths(fast, slow) for fast in (5, 10, 20, 50) for slow in (20, 50, 100, 200) if fast < slow
 )
 
+# More comparisons in one projection generate a method that is too long for the JVM to compile.
+_PAIRS_PER_STEP = 5
+
 
 def crossover_backtest(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Per symbol, the growth from following the signal beside that from holding throughout."""
@@ -96,10 +100,13 @@ def _held(pair: Lengths) -> str:
 def _with_grid_signals(bars: DataFrame, grid: Sequence[Lengths]) -> DataFrame:
     """Two flags per pair, side by side: bars are not copied, and pairs share their means."""
     means = {n: Mean(f"last_{n}") for pair in grid for n in (pair.fast, pair.slow)}
-    averaged = with_means(with_ratio(bars), {mean: n for n, mean in means.items()}, by_date())
-    buys = {_buy(pair): means[pair.fast].exceeds(means[pair.slow]) for pair in grid}
-    holds = {_held(pair): F.lag(_buy(pair)).over(by_date()) for pair in grid}
-    return averaged.withColumns(buys).withColumns(holds)
+    order = by_date()
+    rows = with_means(with_ratio(bars), {mean: n for n, mean in means.items()}, order)
+    for pairs in batched(dict.fromkeys(grid), _PAIRS_PER_STEP):
+        buys = {_buy(pair): means[pair.fast].exceeds(means[pair.slow]) for pair in pairs}
+        holds = {_held(pair): F.lag(_buy(pair)).over(order) for pair in pairs}
+        rows = rows.withColumns(buys).withColumns(holds)
+    return rows
 
 
 def _per_pair(

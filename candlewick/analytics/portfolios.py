@@ -14,19 +14,25 @@ from candlewick.operators.signals import BUY, DEFAULT_LENGTHS, Lengths
 def watchlist_performance(
     members: DataFrame, bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS
 ) -> DataFrame:
-    """Monthly growth of each list with equal weights: always invested, or only after a BUY."""
+    """Monthly growth of each list with equal weights: always invested, or only after a BUY.
+
+    A symbol's bars go to every list that holds it, so they travel packed into one row per month.
+    """
     ratio = F.col("ratio")
     followed = F.when(F.col("previous_signal") == BUY, ratio).otherwise(1.0).alias("followed")
-    moves = signal_history(with_ratio(bars), lengths).where(ratio.isNotNull())
-    holdings = salted_join(
-        members.select("watchlist_id", "symbol"),
-        moves.select("symbol", "date", ratio, followed),
-        "symbol",
+    months = (
+        signal_history(with_ratio(bars), lengths)
+        .where(ratio.isNotNull())
+        .groupBy("symbol", F.trunc("date", "month").alias("month"))
+        .agg(F.collect_list(F.struct("date", ratio, followed)).alias("moves"))
     )
     return (
-        holdings.groupBy("watchlist_id", "date")
+        salted_join(members.select("watchlist_id", "symbol"), months, "symbol")
+        .repartition("watchlist_id", "month")
+        .select("watchlist_id", "month", F.inline("moves"))
+        .groupBy("watchlist_id", "month", "date")
         .agg(F.avg(ratio).alias("hold"), F.avg("followed").alias("strategy"))
-        .groupBy("watchlist_id", F.trunc("date", "month").alias("month"))
+        .groupBy("watchlist_id", "month")
         .agg(
             F.count("*").alias("days"),
             F.product("hold").alias("hold_growth"),

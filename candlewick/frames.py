@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    """Mark ``count`` narrow rows for broadcast, or leave them to a shuffle if they are many."""
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
+
 
 def keep_greatest(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: Column

@@ -32,9 +32,9 @@ def floor_div(count: Column, unit: int) -> Column:
     return quotient - (count % unit < 0).cast("long")
 
 
-def epoch_date(count: Column, per_day: int) -> Column:
-    """The UTC day of an epoch count with ``per_day`` units a day; null outside years 1 to 9999."""
-    day = floor_div(count, per_day)
+def epoch_date(count: Column, per_day: Column) -> Column:
+    """The UTC day of epoch seconds or milliseconds; null outside the years 1 to 9999."""
+    day = F.floor(count / per_day)
     return F.when(day.between(_FIRST_DAY, _LAST_DAY), F.date_from_unix_date(day.try_cast("int")))
 
 

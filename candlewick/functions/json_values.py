@@ -4,72 +4,88 @@
 into strings it loses nothing, but then ``"1"`` and ``1``, or ``"[]"`` and ``[]``, look the same.
 So before parsing, a space is put after every double quote of the document. Behind a closing quote
 it is plain white space; behind an opening quote it marks the string. A *value* in this module is
-therefore a string column that holds
+therefore a string that holds
 
 * null for JSON null,
 * a space followed by the content for a JSON string,
 * compact JSON text for anything else.
+
+All functions take and return expressions as SQL text.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import json
+from collections.abc import Mapping
+
+from candlewick.functions.sql_text import let, literal
 
-from candlewick.functions.arrays import bind
+# What :func:`members` gives for a key that is not there. No value looks like it.
+ABSENT = "absent"
 
-_MARK = " "
-_END = "end"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
-def parse(text: Column) -> Column:
+def parse(text: str) -> str:
     """A whole document as a value, or null if it is not valid JSON.
 
     Spark's parser stops after the first value and ignores the rest. The document is parsed as the
     first of two array items, which also proves that nothing follows it; it cannot forge the second
-    item, because all of its own strings are marked. A bare ``null`` document gives the text "null".
+    item, because all of its own strings are marked. A bare ``null`` gives the text "null".
     """
-    marked = F.replace(text, F.lit('"'), F.lit('"' + _MARK))
-    items = F.from_json(F.concat(F.lit("["), marked, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
-    return bind(
-        items,
-        lambda pair: F.when(
-            (F.size(pair) == 2) & (F.get(pair, 1) == _END),
-            F.coalesce(F.get(pair, 0), F.lit("null")),
-        ),
+    marked = f"""replace({text}, '"', '" ')"""
+    return let(
+        "if(size(pair) = 2 AND get(pair, 1) = 'end', coalesce(pair[0], 'null'), NULL)",
+        pair=f"""from_json(concat('[', {marked}, ',"end"]'), 'array<string>', {_STRICT})""",
     )
 
 
-def as_array(value: Column) -> Column:
+def items(value: str) -> str:
     """The values in an array; null if the value is not an array."""
-    return F.when(value.startswith("["), F.from_json(value, "array<string>"))
+    return f"if(startswith({value}, '['), from_json({value}, 'array<string>'), NULL)"
 
 
-def as_object(value: Column) -> Column:
-    """An object as a map of values, repeated keys included; null if it is not an object."""
-    return F.when(value.startswith("{"), F.from_json(value, "map<string,string>"))
+def members(value: str, keys: Mapping[str, str]) -> str:
+    """A struct of an object's values, with ``keys`` naming the key for each field of the struct.
+
+    Null if the value is not an object. Of a repeated key the last counts, which is also how a
+    leading copy of each key makes the missing ones read as ``ABSENT``.
+    """
+    defaults = literal(json.dumps({f" {key}": ABSENT for key in keys.values()})[:-1])
+    filled = f"concat({defaults}, if({value} = '{{}}', '', ','), substr({value}, 2))"
+    schema = literal(", ".join(f"` {key}` string" for key in keys.values()))
+    fields = ", ".join(f"{field}: string" for field in keys)
+    parsed = f"CAST(from_json({filled}, {schema}) AS struct<{fields}>)"
+    return f"if(startswith({value}, '{{'), {parsed}, NULL)"
 
 
-def member(members: Column, name: str, absent: Column | None = None) -> Column:
-    """The last value under ``name`` in a result of :func:`as_object`, or ``absent`` without one."""
-    from_end = F.array_position(F.reverse(F.map_keys(members)), _MARK + name).cast("int")
-    return F.when(from_end > 0, F.element_at(F.map_values(members), -from_end)).otherwise(absent)
+def entries_under(value: str, key: str) -> str:
+    """The entries of the object under ``key``, as ``name`` and ``value``; null without one.
+
+    Of a repeated name only the last entry is kept.
+    """
+    schema = literal(f"` {key}` map<string, string>")
+    inner = f"if(startswith({value}, '{{'), from_json({value}, {schema}).` {key}`, NULL)"
+    numbered = "(entry, place) -> struct(entry.key AS name, place, entry.value AS value)"
+    return let(
+        "filter(entries, (entry, place) -> NOT entry.name <=> get(entries, place + 1).name)",
+        entries=f"sort_array(transform(map_entries({inner}), {numbered}))",
+    )
 
 
-def string_content(value: Column) -> Column:
-    """The content of a string or of an object's key; null for any other value."""
-    return F.when(value.startswith(_MARK), _unmarked(F.substr(value, F.lit(2))))
+def string_content(value: str) -> str:
+    """The content of a string or of an entry's name; null for any other value."""
+    return f"if(startswith({value}, ' '), {_unmarked(f'substr({value}, 2)')}, NULL)"
 
 
-def unless_string(value: Column) -> Column:
+def unless_string(value: str) -> str:
     """The value, or null if it is a string, for places where a quoted number does not count."""
-    return F.when(~value.startswith(_MARK), value)
+    return f"if(startswith({value}, ' '), NULL, {value})"
 
 
-def to_text(value: Column) -> Column:
+def to_text(value: str) -> str:
     """The value as ordinary JSON text."""
-    quoted = F.btrim(F.to_json(F.array(string_content(value))), F.lit("[]"))
-    return F.when(~value.startswith(_MARK), _unmarked(value)).otherwise(quoted)
+    quoted = f"btrim(to_json(array({string_content(value)})), '[]')"
+    return f"coalesce({_unmarked(unless_string(value))}, {quoted})"
 
 
-def _unmarked(text: Column) -> Column:
-    return F.replace(text, F.lit('"' + _MARK), F.lit('"'))
+def _unmarked(text: str) -> str:
+    return f"""replace({text}, '" ', '"')"""

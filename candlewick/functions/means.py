@@ -1,8 +1,9 @@
 """Exact means of prices.
 
 A floating-point average of a constant price wobbles in its last digit, which is enough to make a
-short average "cross" a long one. Prices are therefore summed as decimals, and two means are
-compared by cross-multiplying their sums and counts.
+short average "cross" a long one. Prices are therefore rounded to 8 decimals and summed exactly. The
+whole parts and the fractions are summed as two 64-bit integers, which cannot overflow within a
+calendar's worth of bars and cost far less than wide decimals.
 """
 
 from dataclasses import dataclass
@@ -10,12 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PRICE_LIMIT = 1e12
+PRICE_LIMIT = 10**12
 MAX_LENGTH = 999_999
 
-# Together these keep the product of a sum and a count within 38 digits, at the full scale of 8.
-_PRICE_TYPE = "decimal(20,8)"
-_COUNT_TYPE = "decimal(6,0)"
+_UNITS = 10**8
+
+# Below this, a price with 8 decimals has at most 15 digits, all of which a double keeps.
+_SHORT_PRICE = 10**7
 
 
 def is_averaged(price: Column) -> Column:
@@ -23,44 +25,60 @@ def is_averaged(price: Column) -> Column:
     return F.abs(price) < PRICE_LIMIT
 
 
-def exact_price(price: Column) -> Column:
-    """The price rounded half up to 8 decimals; null if it stays out of averages."""
-    return F.when(is_averaged(price), price.try_cast(_PRICE_TYPE))
+def price_terms(price: str) -> list[Column]:
+    """What a price adds to the columns of a :class:`Mean`; zeros if it stays out of averages.
+
+    The fraction is rounded half up. Most prices need no rounding, and skip the slow decimal cast.
+    """
+    units = f"rint({price} * {_UNITS})"
+    needs_no_rounding = f"abs({price}) < {_SHORT_PRICE} AND {units} / {_UNITS} = {price}"
+    rounded = f"(CAST({price} AS decimal(20, 8)) - bigint({price})) * {_UNITS}"
+    fraction = f"if({needs_no_rounding}, bigint({units}) % {_UNITS}, bigint({rounded}))"
+    terms = (f"bigint({price})", fraction, "1")
+    return [F.expr(f"if(abs({price}) < {PRICE_LIMIT}, {term}, 0)") for term in terms]
 
 
 @dataclass(frozen=True)
 class Mean:
-    """A mean that a frame holds as the two columns ``<name>_sum`` and ``<name>_count``."""
+    """A mean that a frame holds as the sums of its :func:`price_terms`, in three columns."""
 
     name: str
 
     @property
-    def columns(self) -> tuple[str, str]:
-        """The names of the sum and of the count."""
-        return f"{self.name}_sum", f"{self.name}_count"
-
-    @property
-    def sum(self) -> Column:
-        """The exact sum of the prices."""
-        return F.col(self.columns[0])
+    def columns(self) -> tuple[str, str, str]:
+        """The names of the whole parts' sum, the fractions' sum and the number of prices."""
+        return f"{self.name}_whole", f"{self.name}_fraction", f"{self.name}_count"
 
-    @property
     def count(self) -> Column:
-        """The number of prices in the sum."""
-        return F.col(self.columns[1])
+        """The number of prices."""
+        return F.col(self.columns[-1])
+
+    def sum(self) -> Column:
+        """The sum of the prices, as a double."""
+        return F.expr(f"{self._units('double')} / {_UNITS}")
 
     def value(self) -> Column:
         """The mean as a double; null for a mean of no prices."""
-        return F.try_divide(self.sum.cast("double"), self.count)
+        return F.try_divide(self.sum(), self.count())
 
     def exceeds(self, other: "Mean") -> Column:
         """Whether this mean is strictly greater; false if either has no prices."""
-        return self._scaled_by(other) > other._scaled_by(self)
+        return self._compare(">", other)
 
     def equals(self, other: "Mean") -> Column:
         """Whether both means are exactly equal, or both have no prices."""
-        both_or_neither = (self.count > 0) == (other.count > 0)
-        return both_or_neither & (self._scaled_by(other) == other._scaled_by(self))
+        return ((self.count() > 0) == (other.count() > 0)) & self._compare("=", other)
+
+    def _compare(self, operator: str, other: "Mean") -> Column:
+        """Cross-multiply sums and counts: in doubles, or in decimals if that is too close to call."""
+        left, right = self._scaled(other, "double"), other._scaled(self, "double")
+        exact = [self._scaled(other, "decimal(19, 0)"), other._scaled(self, "decimal(19, 0)")]
+        clear = f"abs({left} - {right}) > 1e-12 * abs({left})"
+        return F.expr(f"if({clear}, {left} {operator} {right}, {operator.join(exact)})")
+
+    def _scaled(self, other: "Mean", number_type: str) -> str:
+        return f"({self._units(number_type)} * {other.columns[-1]})"
 
-    def _scaled_by(self, other: "Mean") -> Column:
-        return self.sum * other.count.cast(_COUNT_TYPE)
+    def _units(self, number_type: str) -> str:
+        whole, fraction, _ = self.columns
+        return f"(CAST({whole} AS {number_type}) * {_UNITS} + {fraction})"

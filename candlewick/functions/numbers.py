@@ -9,19 +9,19 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"\A *[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity) *\z"
+_NUMBER = r" *+[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|Infinity) *+"
 _INTEGER = r"\A *[+-]?\d++ *\z"
 _LONG_RANGE = 2.0**63
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is a decimal or exponent number, NaN or Infinity; null for null."""
-    return text.rlike(_NUMBER)
+def parse_number(text: Column) -> Column:
+    """Decimal or exponent text, NaN or Infinity as a double, ignoring outer spaces; else null."""
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.try_cast("double"))
 
 
-def parse_number(text: Column) -> Column:
-    """The text as a double, ignoring outer spaces; null if it is not a number."""
-    return F.when(is_number(text), text.try_cast("double"))
+def are_numbers(texts: Column, count: int) -> Column:
+    """Whether :func:`parse_number` accepts all of an array of ``count`` texts."""
+    return F.array_join(texts, ",", "null").rlike(rf"\A{','.join([_NUMBER] * count)}\z")
 
 
 def parse_integer(text: Column) -> Column:

@@ -102,9 +102,9 @@ def _with_headroom(bars: DataFrame, lengths: Lengths) -> DataFrame:
         .withColumns({"actual": F.lead("signal").over(order), "usual": F.avg("move").over(recent)})
     )
 
-    fast_share, slow_share = 1 / (staying_fast.count + 1), 1 / (staying_slow.count + 1)
-    next_fast = (staying_fast.sum.cast("double") + price) * fast_share
-    next_slow = (staying_slow.sum.cast("double") + price) * slow_share
+    fast_share, slow_share = 1 / (staying_fast.count() + 1), 1 / (staying_slow.count() + 1)
+    next_fast = (staying_fast.sum() + price) * fast_share
+    next_slow = (staying_slow.sum() + price) * slow_share
     lead = (next_fast - next_slow) / price - _TIE
     per_move = F.greatest(F.abs(fast_share - slow_share) * F.col("usual"), F.lit(_TIE**2))
     limit = _HEADROOM_LIMITS[-1]

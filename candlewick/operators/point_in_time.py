@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from candlewick.frames import keep_greatest
 from candlewick.functions.dates import utc_date
-from candlewick.functions.means import exact_price
+from candlewick.functions.means import Mean, price_terms
 from candlewick.operators.bars import precedence_through
 from candlewick.operators.signals import DEFAULT_LENGTHS, FAST, SLOW, Lengths, crossover_columns
 from candlewick.schemas import BAR_KEY
@@ -30,15 +30,15 @@ def point_in_time_signals(
     start, end = F.col("load_day"), F.col("ends_on")
     days_in_force = F.filter("days", lambda day: (day >= start) & (end.isNull() | (day < end)))
     in_force = _with_end(versions, lengths.longest).join(report_days, "symbol")
-    known = in_force.withColumn("price", exact_price(F.col("close"))).select(
-        *BAR_KEY, "price", F.explode(days_in_force).alias("known_on")
-    )
+    terms = dict(zip(Mean("own").columns, price_terms("close")))
+    known = in_force.withColumns(terms).withColumn("known_on", F.explode(days_in_force))
 
     newest_first = Window.partitionBy("symbol", "known_on").orderBy(F.desc("date"))
-    sums = []
-    for mean, length in ((FAST, lengths.fast), (SLOW, lengths.slow)):
-        price = F.when(F.col("depth") <= length, F.col("price"))
-        sums += [F.sum(price).alias(mean.columns[0]), F.count(price).alias(mean.columns[1])]
+    sums = [
+        F.sum(F.when(F.col("depth") <= length, F.col(term))).alias(name)
+        for mean, length in ((FAST, lengths.fast), (SLOW, lengths.slow))
+        for name, term in zip(mean.columns, terms)
+    ]
     signals = crossover_columns()
     return (
         known.withColumn("depth", F.row_number().over(newest_first))

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.frames import keep_greatest
-from candlewick.functions.arrays import bind
 from candlewick.functions.dates import utc_date
 from candlewick.operators import fetches
 from candlewick.operators.fetches import READ_RANK
@@ -63,12 +62,11 @@ def _without_idle_polls(runs: DataFrame, most_reads: int) -> DataFrame:
 
 
 def _take_turn(loads: Column, run: Column) -> Column:
+    """The loads so far, followed by that of the run's best read that reaches further, if any."""
     last_date = F.try_element_at(loads, F.lit(-1)).reach
     reaching = F.filter(run.offers, lambda offer: last_date.isNull() | (offer.reach > last_date))
-
-    def with_load(winner: Column) -> Column:
-        read = winner.read
-        load = F.struct(run.fetched_at, read.feed, read.attempt, last_date, winner.reach)
-        return F.when(winner.isNull(), loads).otherwise(F.concat(loads, F.array(load).cast(_LOADS)))
-
-    return bind(F.get(reaching, 0), with_load)
+    load = F.transform(
+        F.slice(reaching, 1, 1),
+        lambda won: F.struct(run.fetched_at, won.read.feed, won.read.attempt, last_date, won.reach),
+    )
+    return F.concat(loads, load.cast(_LOADS))

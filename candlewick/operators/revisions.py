@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest
+from candlewick.frames import broadcast_if_few, keep_greatest
+from candlewick.functions.dates import floor_div
 from candlewick.operators.bars import one_bar_per_date
 from candlewick.schemas import BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, PRICE_COLUMNS
 from candlewick.sources.scratch import checkpoint
 
+_REVISION = (*BAR_KEY, "version", "prices.*", "valid_from", "valid_to")
+
 
 def merge_change_counts(batch: DataFrame, prices: DataFrame) -> DataFrame:
     """Per symbol, how many bars merging a conformed batch would insert, change or leave equal.
@@ -32,68 +35,63 @@ def merge_change_counts(batch: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def bar_revisions(loads: DataFrame, slices: int | None = None) -> DataFrame:
+def bar_revisions(loads: DataFrame, busy_above: int = 20_000) -> DataFrame:
     """Every version of every bar, numbered from 1, with the time from and to which it was valid.
 
     A load starts a version if its prices differ from those of the load before. One bar can be
-    reloaded without limit, so all loads are cut into ordered ``slices`` of even size (by default as
-    many as Spark picks). Versions are found within slices and then mended across the cuts.
+    reloaded without limit, so a bar with more than ``busy_above`` loads is cut into slices of one
+    minute. Its versions are found within the slices and then mended across the cuts.
     """
     order = (*BAR_KEY, "load_ts")
-    winners = keep_greatest(loads.dropna(subset=order), order, PRICE_COLUMNS)
-    packed = winners.select(*order, F.struct(*PRICE_COLUMNS).alias("prices"))
-    ranged = packed.repartitionByRange(*([slices] if slices else []), *order)
-    # Range bounds are sampled; the checkpoint keeps them the same for every later read and retry.
-    sliced = checkpoint(ranged.withColumn("slice", F.spark_partition_id()))
+    dated = loads.dropna(subset=order)
+    prices = F.struct(*PRICE_COLUMNS).alias("prices")
+    winners = keep_greatest(dated, order, PRICE_COLUMNS).select(*order, prices)
 
-    # There are at most two mends per slice.
-    mended = _versions_within_slices(sliced).join(
-        F.broadcast(_mends(sliced)), [*BAR_KEY, "slice"], "left"
-    )
-    carried_over = F.col("continues").eqNullSafe(True) & (F.col("number") == 1)
-    return mended.where(~carried_over).select(
-        *BAR_KEY,
-        (F.col("number") + F.coalesce("shift", F.lit(0))).alias("version"),
-        "prices.*",
-        F.col("load_ts").alias("valid_from"),
-        F.coalesce("valid_to", "next_start").alias("valid_to"),
-    )
+    busy = checkpoint(dated.groupBy(*BAR_KEY).count().where(F.col("count") > busy_above))
+    busy_bars = busy.count()
+    if not busy_bars:
+        return _versions(winners).select(*_REVISION)
+
+    busy = broadcast_if_few(busy, busy_bars)
+    quiet = _versions(winners.join(busy, list(BAR_KEY), "left_anti"))
+    minute = floor_div(F.unix_seconds("load_ts"), 60)
+    sliced = winners.join(busy, list(BAR_KEY), "left_semi").withColumn("slice", minute)
+    return quiet.select(*_REVISION).union(_mended(_versions(sliced, "slice")).select(*_REVISION))
 
 
-def _versions_within_slices(sliced: DataFrame) -> DataFrame:
-    in_slice = Window.partitionBy(*BAR_KEY, "slice").orderBy("load_ts")
-    repeats = F.col("prices").eqNullSafe(F.lag("prices").over(in_slice))
-    starts = sliced.withColumn("repeats", repeats).where(~F.col("repeats"))
+def _versions(loads: DataFrame, *within: str) -> DataFrame:
+    order = Window.partitionBy(*BAR_KEY, *within).orderBy("load_ts")
+    repeats = F.col("prices").eqNullSafe(F.lag("prices").over(order))
+    starts = loads.withColumn("repeats", repeats).where(~F.col("repeats"))
     return starts.withColumns(
-        {"number": F.row_number().over(in_slice), "valid_to": F.lead("load_ts").over(in_slice)}
+        {
+            "version": F.row_number().over(order).cast("long"),
+            "valid_from": F.col("load_ts"),
+            "valid_to": F.lead("load_ts").over(order),
+        }
     )
 
 
-def _mends(sliced: DataFrame) -> DataFrame:
-    """For each slice of a bar that may span several, how its versions relate to the others'."""
-    openers = sliced.groupBy("slice").agg(F.min(F.struct(*BAR_KEY)).alias("bar")).select("bar.*")
-    at_cuts = sliced.join(F.broadcast(openers), list(BAR_KEY), "left_semi")
-    pieces = (
-        _versions_within_slices(at_cuts)
-        .groupBy(*BAR_KEY, "slice")
-        .agg(
-            F.count("*").alias("versions"),
-            F.min_by(F.struct("prices", "load_ts", "valid_to"), "number").alias("first"),
-            F.max_by("prices", "number").alias("last_prices"),
-        )
+def _mended(versions: DataFrame) -> DataFrame:
+    """Versions of whole bars from those of slices, whose first may only continue an earlier one."""
+    slices = versions.groupBy(*BAR_KEY, "slice").agg(
+        F.count("*").alias("versions"),
+        F.min_by(F.struct("prices", "valid_from", "valid_to"), "version").alias("first"),
+        F.max_by("prices", "version").alias("last_prices"),
     )
-    order = Window.partitionBy(*BAR_KEY).orderBy("slice")
-    linked = pieces.withColumn(
-        "continues", F.col("first.prices").eqNullSafe(F.lag("last_prices").over(order))
+    of_bar, continues = Window.partitionBy(*BAR_KEY), F.col("continues")
+    forward = of_bar.orderBy("slice")
+    later = of_bar.orderBy(F.desc("slice")).rowsBetween(Window.unboundedPreceding, -1)
+    started = F.sum(F.col("versions") - continues.cast("long")).over(forward)
+    first_start = F.when(continues, F.col("first.valid_to")).otherwise(F.col("first.valid_from"))
+    mends = slices.withColumn(
+        "continues", F.col("first.prices").eqNullSafe(F.lag("last_prices").over(forward))
+    ).withColumns(
+        {"shift": started - F.col("versions"), "next_start": F.min(first_start).over(later)}
     )
-    continues = F.col("continues")
-    started = F.sum(F.col("versions") - continues.cast("long")).over(order)
-    first_start = F.when(continues, F.col("first.valid_to")).otherwise(F.col("first.load_ts"))
-    later = order.rowsBetween(1, Window.unboundedFollowing)
-    return linked.select(
-        *BAR_KEY,
-        "slice",
-        "continues",
-        (started - F.col("versions")).alias("shift"),
-        F.min(first_start).over(later).alias("next_start"),
+    return (
+        versions.join(mends, [*BAR_KEY, "slice"])
+        .where(~continues | (F.col("version") > 1))
+        .withColumn("version", F.col("version") + F.col("shift"))
+        .withColumn("valid_to", F.coalesce("valid_to", "next_start"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.frames import keep_greatest
-from candlewick.functions.means import MAX_LENGTH, Mean, exact_price
+from candlewick.functions.means import MAX_LENGTH, Mean, price_terms
 from candlewick.operators.bars import by_date, precedence_through, so_far
 from candlewick.schemas import SIGNAL_KEY, SIGNAL_PRECEDENCE, SIGNAL_VALUES, SIGNALS
 
@@ -63,13 +63,9 @@ def crossover_columns(fast: Mean = FAST, slow: Mean = SLOW) -> dict[str, Column]
 
 def with_running_mean(bars: DataFrame, order: WindowSpec, price: str = "close") -> DataFrame:
     """Add the columns of ``RUNNING``: the mean of all prices so far."""
-    exact = F.col("exact_price")
-    total = F.coalesce(F.sum(exact).over(so_far(order)), F.lit(0))
-    return (
-        bars.withColumn("exact_price", exact_price(F.col(price)))
-        .withColumns(dict(zip(RUNNING.columns, (total, F.count(exact).over(so_far(order))))))
-        .drop("exact_price")
-    )
+    history = so_far(order)
+    sums = [F.sum(term).over(history) for term in price_terms(price)]
+    return bars.withColumns(dict(zip(RUNNING.columns, sums)))
 
 
 def with_means(

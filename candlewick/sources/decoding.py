@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions import json_values as json
-from candlewick.functions.conditions import all_of
 from candlewick.functions.dates import epoch_date, parse_date
-from candlewick.functions.numbers import is_number, parse_integer, parse_number, whole_volume
+from candlewick.functions.numbers import are_numbers, parse_integer, parse_number, whole_volume
+from candlewick.functions.sql_text import literal
 from candlewick.schemas import BAR_VALUES
 from candlewick.sources.formats import FORMATS, FeedFormat
 from candlewick.sources.payloads import distinct_responses, is_usable, with_upper_symbol
@@ -26,26 +26,22 @@ def decode(responses: DataFrame, formats: Formats = FORMATS) -> DataFrame:
     * ``reason``: why the row is not a bar ("shape", "date" or "number"); null for a bar;
     * ``record_key`` and ``record``: where the record stood, and its JSON text.
     """
-    kept = [name for name in responses.columns if name != "body"]
-    # A generator binds the parsed document, so no later filter can be rewritten to parse it again.
-    document = F.explode(F.array(_document(formats)))
-    parsed = responses.select(*kept, is_usable().alias("usable"), document.alias("document"))
+    # Generators bind the document and the date, so no later filter is rewritten to parse them again.
+    parsed = responses.withColumn("document", F.explode(F.array(_document(formats))))
     failed = F.col("document").isNull()
-    records = _per_feed({name: form.records(F.col("document")) for name, form in formats.items()})
-    cut = parsed.withColumns({"failed": failed, "garbled": failed & F.col("usable")}).select(
-        *kept, "failed", "garbled", F.inline_outer(records)
+    cut = (
+        parsed.withColumns({"failed": failed, "garbled": failed & is_usable()})
+        .selectExpr("*", f"inline_outer({_records(formats)})")
+        .drop("body", "document")
+        .withColumn("date", F.explode(F.array(_date(formats))))
+    )
+    values = {name: parse_number(F.get("cells", at)) for at, name in enumerate(BAR_VALUES, 1)}
+    return (
+        cut.withColumns({"reason": _reason(formats), "record": F.expr(json.to_text("source"))})
+        .withColumns(values)
+        .withColumn("volume", whole_volume(F.col("volume")))
+        .drop("cells", "source")
     )
-    dated = cut.withColumn("date", _per_feed({name: _day(form) for name, form in formats.items()}))
-    return dated.select(
-        *kept,
-        "failed",
-        "garbled",
-        _reason(formats).alias("reason"),
-        "record_key",
-        json.to_text(F.col("source")).alias("record"),
-        "date",
-        *[parse_number(cell).alias(name) for name, cell in zip(BAR_VALUES, _value_cells())],
-    ).withColumn("volume", whole_volume(F.col("volume")))
 
 
 def is_bar() -> Column:
@@ -66,7 +62,7 @@ def decode_feeds(payloads: DataFrame, formats: Formats) -> DataFrame:
 
 def record_wise(formats: Formats = FORMATS) -> Formats:
     """The formats that skip a record for a single bad number."""
-    return {name: layout for name, layout in formats.items() if layout.needs_all_numbers}
+    return {feed: layout for feed, layout in formats.items() if layout.needs_all_numbers}
 
 
 def malformed_records(payloads: DataFrame, formats: Formats = FORMATS) -> DataFrame:
@@ -78,33 +74,32 @@ def malformed_records(payloads: DataFrame, formats: Formats = FORMATS) -> DataFr
 
 
 def _document(formats: Formats) -> Column:
-    plain_text = [name for name, layout in formats.items() if not layout.is_json]
-    body = F.col("body")
-    parsed = F.when(F.col("feed").isin(plain_text), body).otherwise(json.parse(body))
+    plain_text = F.col("feed").isin([feed for feed in formats if not formats[feed].is_json])
+    parsed = F.when(plain_text, F.col("body")).otherwise(F.expr(json.parse("body")))
     return F.when(is_usable(), parsed)
 
 
-def _per_feed(choices: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("feed") == feed, choice) for feed, choice in choices.items()])
-
+def _records(formats: Formats) -> str:
+    return _per_feed({feed: layout.records("document") for feed, layout in formats.items()})
 
-def _day(layout: FeedFormat) -> Column:
-    cell = F.get("cells", 0)
-    if layout.epoch_units:
-        return epoch_date(parse_integer(cell), layout.epoch_units)
-    return parse_date(cell)
 
-
-def _value_cells() -> list[Column]:
-    return [F.get("cells", at + 1) for at in range(len(BAR_VALUES))]
+def _date(formats: Formats) -> Column:
+    units = {feed: f"bigint({layout.epoch_units or 'NULL'})" for feed, layout in formats.items()}
+    cell, per_day = F.get("cells", 0), F.expr(_per_feed(units))
+    counted = epoch_date(parse_integer(cell), per_day)
+    return F.when(per_day.isNull(), parse_date(cell)).otherwise(counted)
 
 
 def _reason(formats: Formats) -> Column:
     tolerant = ~F.col("feed").isin(list(record_wise(formats)))
-    all_numbers = all_of(*map(is_number, _value_cells()))
     return (
         F.when(F.col("cells").isNull(), "shape")
         .when(F.col("date").isNull(), "date")
-        .when(tolerant | all_numbers, None)
+        .when(tolerant | are_numbers(F.slice("cells", 2, len(BAR_VALUES)), len(BAR_VALUES)), None)
         .otherwise("number")
     )
+
+
+def _per_feed(choices: Mapping[str, str]) -> str:
+    branches = " ".join(f"WHEN {literal(feed)} THEN {sql}" for feed, sql in choices.items())
+    return f"CASE feed {branches} END"

@@ -5,16 +5,13 @@ adjusted close and volume. :mod:`candlewick.sources.decoding` converts the cells
 alike. To support another feed, add an entry to ``FORMATS``.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from candlewick.functions import json_values as json
-from candlewick.functions.arrays import bind, last_entries
 from candlewick.functions.dates import MILLIS_PER_DAY, SECONDS_PER_DAY
+from candlewick.functions.sql_text import let, literal
+from candlewick.schemas import BAR_VALUES
 
 
 class FeedFormat(Protocol):
@@ -29,18 +26,25 @@ class FeedFormat(Protocol):
     needs_all_numbers: ClassVar[bool]
     epoch_units: ClassVar[int | None]
 
-    def records(self, body: Column) -> Column:
-        """An array of :func:`record`; null if the body as a whole is not in this format."""
+    def records(self, body: str) -> str:
+        """SQL for an array of :func:`record`; null if the body as a whole is not in this format."""
+
+
+def record(cells: str, key: str = "NULL", source: str = "NULL") -> str:
+    """One record. ``cells`` is null if it is wrongly shaped; the rest is for the quarantine."""
+    return f"struct({cells} AS cells, string({key}) AS record_key, string({source}) AS source)"
+
 
+@dataclass(frozen=True)
+class FieldNames:
+    """What a feed calls the values of a bar. Without an adjusted close, the close stands in."""
 
-def record(cells: Column, key: Column | None = None, source: Column | None = None) -> Column:
-    """One record. ``cells`` is null if it is wrongly shaped; the rest identifies it in quarantine."""
-    unknown = F.lit(None).cast("string")
-    return F.struct(
-        cells.alias("cells"),
-        (unknown if key is None else key).alias("record_key"),
-        (unknown if source is None else source).alias("source"),
-    )
+    open: str
+    high: str
+    low: str
+    close: str
+    volume: str
+    adj_close: str | None = None
 
 
 @dataclass(frozen=True)
@@ -52,62 +56,49 @@ class CsvTable:
     """
 
     date_name: str | None
-    value_names: Sequence[str]
+    names: FieldNames
 
     is_json: ClassVar[bool] = False
     needs_all_numbers: ClassVar[bool] = False
     epoch_units: ClassVar[int | None] = None
 
-    def records(self, body: Column) -> Column:
-        """One record per line after the first."""
-        return bind(
-            F.split(body, r"\r?\n"),
-            lambda lines: bind(self._positions(lines[0]), lambda at: self._pick(lines, at)),
-        )
-
-    def _positions(self, header: Column) -> Column:
-        names = F.split(header, ",")
-        day = F.array_position(names, self.date_name) if self.date_name else F.lit(1)
-        values = [F.array_position(names, name) for name in self.value_names]
-        return F.array(day, *values).cast("array<int>")
-
-    @staticmethod
-    def _pick(lines: Column, positions: Column) -> Column:
-        rows = F.transform(F.slice(lines, 2, F.size(lines)), lambda line: F.split(line, ","))
-        records = F.transform(
-            rows, lambda fields: record(F.transform(positions, lambda at: F.get(fields, at - 1)))
+    def records(self, body: str) -> str:
+        """One record per line after the first, if the header names every column."""
+        values = [getattr(self.names, value) or self.names.close for value in BAR_VALUES]
+        positions = [
+            f"int(array_position(header, {literal(name)})) - 1" if name else "0"
+            for name in (self.date_name, *values)
+        ]
+        rows = "transform(slice(lines, 2, size(lines)), line -> split(line, ','))"
+        picked = record("transform(places, place -> get(fields, place))")
+        return let(
+            f"if(array_min(places) >= 0, transform({rows}, fields -> {picked}), NULL)",
+            lines=rf"split(replace({body}, '\r\n', '\n'), '\n')",
+            header="split(lines[0], ',')",
+            places=f"array({', '.join(positions)})",
         )
-        return F.when(F.array_min(positions) > 0, records)
 
 
 @dataclass(frozen=True)
 class ColumnArrays:
-    """An object with the status ``s`` and parallel arrays ``t, o, h, l, c`` and, optionally, ``v``."""
+    """An object with the status ``s`` and the parallel arrays ``t, o, h, l, c`` and maybe ``v``."""
 
     is_json: ClassVar[bool] = True
     needs_all_numbers: ClassVar[bool] = False
     epoch_units: ClassVar[int | None] = SECONDS_PER_DAY
 
-    def records(self, body: Column) -> Column:
+    def records(self, body: str) -> str:
         """One record per position, if the status is "ok" and all arrays have the same length."""
-        return bind(json.as_object(body), self._from_members)
-
-    def _from_members(self, members: Column) -> Column:
-        names = ("t", "o", "h", "l", "c", "c")
-        required = F.array(*[json.member(members, name) for name in names])
-        optional = F.array_compact(F.array(json.member(members, "v")))
-        columns = F.transform(F.concat(required, optional), json.as_array)
-        is_ok = json.string_content(json.member(members, "s")) == "ok"
-        return F.when(is_ok, bind(columns, self._transpose))
-
-    @staticmethod
-    def _transpose(columns: Column) -> Column:
-        def cells(at: Column) -> Column:
-            return F.transform(columns, lambda column: json.unless_string(F.get(column, at)))
-
-        times = columns[0]
-        aligned = F.forall(columns, lambda column: F.array_size(column) == F.array_size(times))
-        return F.when(aligned, F.transform(times, lambda _, at: record(cells(at))))
+        required = "array(candles.t, candles.o, candles.h, candles.l, candles.c, candles.c)"
+        optional = f"filter(array(candles.v), part -> part != '{json.ABSENT}')"
+        is_ok = f"{json.string_content('candles.s')} = 'ok'"
+        aligned = "forall(series, part -> array_size(part) = array_size(series[0]))"
+        picked = record(f"transform(series, part -> {json.unless_string('part[place]')})")
+        return let(
+            f"if({is_ok} AND {aligned}, transform(series[0], (moment, place) -> {picked}), NULL)",
+            candles=json.members(body, {key: key for key in ("s", "t", "o", "h", "l", "c", "v")}),
+            series=f"transform(concat({required}, {optional}), part -> {json.items('part')})",
+        )
 
 
 @dataclass(frozen=True)
@@ -119,32 +110,31 @@ class DateMap:
     """
 
     series: str
-    value_names: Sequence[str]
+    names: FieldNames
     absent: float | None = 0.0
 
     is_json: ClassVar[bool] = True
     needs_all_numbers: ClassVar[bool] = True
     epoch_units: ClassVar[int | None] = None
 
-    def records(self, body: Column) -> Column:
+    def records(self, body: str) -> str:
         """One record per distinct key of the series."""
-        series = bind(json.as_object(body), lambda members: json.member(members, self.series))
-        return F.transform(last_entries(bind(series, json.as_object)), self._from_entry)
-
-    def _from_entry(self, entry: Column) -> Column:
-        day = json.string_content(entry.key)
-        cells = bind(
-            json.as_object(entry.value),
-            lambda fields: F.when(fields.isNotNull(), F.array(day, *self._values(fields))),
+        keys = {value: name for value, name in vars(self.names).items() if name}
+        cells = f"if(fields IS NULL, NULL, array(day, {', '.join(map(self._cell, BAR_VALUES))}))"
+        picked = let(
+            record(cells, "day", "entry.value"),
+            day=json.string_content("entry.name"),
+            fields=json.members("entry.value", keys),
         )
-        return record(cells, day, entry.value)
+        return f"transform({json.entries_under(body, self.series)}, entry -> {picked})"
 
-    def _values(self, fields: Column) -> list[Column]:
-        absent = F.lit(self.absent).cast("string")
-        *price_names, adjusted_name, volume_name = self.value_names
-        prices = [json.member(fields, name, absent) for name in price_names]
-        adjusted = json.member(fields, adjusted_name, absent=prices[-1])
-        return [*prices, adjusted, json.member(fields, volume_name, absent)]
+    def _cell(self, value: str) -> str:
+        fallback = "NULL" if self.absent is None else literal(str(self.absent))
+        if value == "adj_close":
+            fallback = self._cell("close")
+        if not getattr(self.names, value):
+            return fallback
+        return f"if(fields.{value} = '{json.ABSENT}', {fallback}, fields.{value})"
 
 
 @dataclass(frozen=True)
@@ -155,42 +145,41 @@ class RowArrays:
     needs_all_numbers: ClassVar[bool] = True
     epoch_units: ClassVar[int | None] = MILLIS_PER_DAY
 
-    def records(self, body: Column) -> Column:
+    def records(self, body: str) -> str:
         """One record per element."""
-        return F.transform(
-            json.as_array(body),
-            lambda element, at: record(
-                bind(json.as_array(element), self._cells), at.cast("string"), element
-            ),
-        )
+        picked = "array(item[0], item[1], item[2], item[3], item[4], item[4], item[5])"
+        cells = let(f"if(array_size(item) >= 6, {picked}, NULL)", item=json.items("element"))
+        each = record(cells, "place", "element")
+        return f"transform({json.items(body)}, (element, place) -> {each})"
 
-    @staticmethod
-    def _cells(items: Column) -> Column:
-        positions = (0, 1, 2, 3, 4, 4, 5)
-        cells = F.array(*[F.get(items, at) for at in positions])
-        return F.when(F.array_size(items) > max(positions), cells)
 
-
-# Each feed's own names for open, high, low, close, adjusted close and volume. A feed without an
-# adjusted close names its close twice.
+# The feeds, with the names under which each sends its values.
 FORMATS: dict[str, FeedFormat] = {
-    "csv": CsvTable("Date", ("Open", "High", "Low", "Close", "Close", "Volume")),
-    "adjusted_csv": CsvTable(None, ("Open", "High", "Low", "Close", "Adj Close", "Volume")),
+    "csv": CsvTable("Date", FieldNames("Open", "High", "Low", "Close", "Volume")),
+    "adjusted_csv": CsvTable(
+        None, FieldNames("Open", "High", "Low", "Close", adj_close="Adj Close", volume="Volume")
+    ),
     "column_arrays": ColumnArrays(),
     "crypto_map": DateMap(
         "Time Series (Digital Currency Daily)",
-        (
-            "1a. open (USD)",
-            "2a. high (USD)",
-            "3a. low (USD)",
-            "4a. close (USD)",
-            "4a. close (USD)",
-            "5. volume",
+        FieldNames(
+            open="1a. open (USD)",
+            high="2a. high (USD)",
+            low="3a. low (USD)",
+            close="4a. close (USD)",
+            volume="5. volume",
         ),
     ),
     "equity_map": DateMap(
         "Time Series (Daily)",
-        ("1. open", "2. high", "3. low", "4. close", "5. adjusted close", "6. volume"),
+        FieldNames(
+            open="1. open",
+            high="2. high",
+            low="3. low",
+            close="4. close",
+            adj_close="5. adjusted close",
+            volume="6. volume",
+        ),
     ),
     "row_arrays": RowArrays(),
 }

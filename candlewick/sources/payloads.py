@@ -38,8 +38,7 @@ def stream_payloads(
 
 def is_usable() -> Column:
     """Whether a response succeeded and has a body. Never null: a timeout is a failure."""
-    usable = (F.col("status") == HTTP_OK) & (F.col("body") != "")
-    return F.col("status").isNotNull() & F.col("body").isNotNull() & usable
+    return F.expr(f"status <=> {HTTP_OK} AND body IS NOT NULL AND body != ''")
 
 
 def scheduled(payloads: DataFrame) -> DataFrame:

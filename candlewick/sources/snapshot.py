@@ -66,10 +66,10 @@ class Snapshot:
         """Which feeds serve which asset class, and in which order."""
         return self._read("feed_routes")
 
-    def payload_stream(self) -> DataFrame:
+    def payload_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The landed responses as a stream of files."""
         name, file_format = self._payload_files()
-        return stream_payloads(self.spark, self._pattern(name), file_format)
+        return stream_payloads(self.spark, self._pattern(name), file_format, files_per_batch)
 
     def stream(self, table: str) -> DataFrame:
         """One of the Parquet tables as a stream of files."""
@@ -85,7 +85,8 @@ class Snapshot:
         return f"{folder}/{{{name}}}"
 
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[table]).parquet(self._path(table))
+        schema = TABLES[table]
+        return self.spark.read.schema(schema).parquet(self._path(table)).to(schema)
 
     def _read_if_present(self, table: str) -> DataFrame:
         if not self._has(f"{table}.parquet") and self._has("."):

@@ -12,12 +12,15 @@ from candlewick.sources.tables import PRICE_LAYOUT, SIGNAL_LAYOUT, KeyedTable
 
 
 class Store:
-    """The tables ``prices`` and ``signals`` under one location, both partitioned by year."""
+    """The tables ``prices`` and ``signals`` under one location, both partitioned by year.
+
+    They are named as in a snapshot, so every report can be run on the location directly.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.prices = KeyedTable(spark, f"{location}/prices", PRICE_LAYOUT)
-        self.signals = KeyedTable(spark, f"{location}/signals", SIGNAL_LAYOUT)
+        self.prices = KeyedTable(spark, f"{location}/stored_prices.parquet", PRICE_LAYOUT)
+        self.signals = KeyedTable(spark, f"{location}/stored_signals.parquet", SIGNAL_LAYOUT)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

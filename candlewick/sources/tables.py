@@ -143,6 +143,9 @@ class KeyedTable:
 
     def _overwrite(self, rows: DataFrame) -> None:
         layout = self.layout
+        for name in Location(self.spark, self.path).children():
+            if not name.startswith((f"{layout.partition}=", "_", ".")):
+                raise ValueError(f"{self.path} is not partitioned by {layout.partition}: {name}")
         (
             rows.select(*layout.schema.names, layout.partition)
             .sortWithinPartitions(layout.partition, *layout.key)
