@@ -2,7 +2,8 @@
 
 A bar is measured against the median of the few bars before it. What is normal for each measure is
 learned from the symbol's stored history as a median and a spread between quantiles, which the bad
-bars in that history cannot distort. Short histories lean on the market's spread.
+bars in that history cannot distort. A symbol with little or no history may be a lively one, so it is
+given the spread of the market's livelier symbols until it has enough bars of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,8 @@ MAX_SCORE = 100.0
 _MIN_SPREADS = {"price_jump": 0.005, "wide_range": 0.005, "odd_volume": 0.2}
 _LEVELS = ("close", "adj_close", "volume")
 _LOOKBACK = 5
-_MARKET_WEIGHT = 20
+_ENOUGH_BARS = 60
+_LIVELY = 0.9
 
 # The median and the points one standard deviation either side of it in a normal distribution.
 _QUANTILES = [0.16, 0.5, 0.84]
@@ -38,8 +40,8 @@ def anomaly_scores(
     """
     timeline = checkpoint(_timeline(prices, batch))
     norms = checkpoint(_symbol_norms(timeline.where("stored")))
-    medians = [F.percentile_approx(f"{name}.spread", 0.5).alias(name) for name in _MIN_SPREADS]
-    market = norms.agg(*medians).first()
+    spreads = [F.percentile_approx(f"{name}.spread", _LIVELY).alias(name) for name in _MIN_SPREADS]
+    market = norms.agg(*spreads).first()
 
     deviations = [
         F.struct(_deviation(name, value, market[name]).alias("score"), F.lit(name).alias("reason"))
@@ -98,7 +100,8 @@ def _deviation(name: str, value: Column, market_spread: float | None) -> Column:
     if market_spread is None:
         return F.lit(0.0)
     centre, own, bars = (F.zeroifnull(f"{name}.{field}") for field in ("centre", "spread", "bars"))
-    spread = (own * bars + market_spread * _MARKET_WEIGHT) / (bars + _MARKET_WEIGHT)
+    trust = F.least(bars / _ENOUGH_BARS, F.lit(1.0))
+    spread = own * trust + market_spread * (1 - trust)
     distance = F.abs(value - centre) / F.greatest(spread, F.lit(_MIN_SPREADS[name]))
     return F.least(F.zeroifnull(distance), F.lit(MAX_SCORE))
 
