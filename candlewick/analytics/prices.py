@@ -1,5 +1,7 @@
 """Views of each symbol's own prices: candles, returns, drawdowns and ranges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,14 +64,28 @@ def max_drawdown(bars: DataFrame) -> DataFrame:
 
 
 def yearly_range(bars: DataFrame) -> DataFrame:
-    """Each good close with its 52-week high and low, and whether it sets a new one."""
-    close = F.col("close")
-    by_day = Window.partitionBy("symbol").orderBy("day")
-    earlier = by_day.rangeBetween(-DAYS_IN_52_WEEKS, -1)
+    """Each good close with its 52-week high and low, and whether it sets a new one.
+
+    A sliding frame would be searched anew for every bar. With the calendar cut into blocks of 52
+    weeks, a bar's frame is the start of its own block and the rest of the one before, and both are
+    running extremes. So each bar is also lent to the next block (van Herk, 1992).
+    """
+    close, day, lent = F.col("close"), F.unix_date("date"), F.col("lent") == 1
+    block = Window.partitionBy("symbol", "block")
+    own_start = block.orderBy("offset").rangeBetween(Window.unboundedPreceding, -1)
+    previous_rest = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, 0)
+
+    def parts(extreme: Callable[[Column], Column]) -> tuple[Column, Column]:
+        own, borrowed = F.when(~lent, close), F.when(lent, close)
+        return extreme(own).over(own_start), extreme(borrowed).over(previous_rest)
+
     ranged = (
         bars.where(is_positive(close))
-        .withColumn("day", F.unix_date("date"))
-        .withColumns({"top": F.max(close).over(earlier), "bottom": F.min(close).over(earlier)})
+        .withColumn("lent", F.explode(F.lit([0, 1])))
+        .withColumn("block", F.floor(day / DAYS_IN_52_WEEKS) + F.col("lent"))
+        .withColumn("offset", F.pmod(day, F.lit(DAYS_IN_52_WEEKS)))
+        .withColumns({"top": F.greatest(*parts(F.max)), "bottom": F.least(*parts(F.min))})
+        .where(~lent)
     )
     return ranged.select(
         *BAR_KEY,

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.audits.components import connected_components
-from candlewick.frames import salted_join
+from candlewick.frames import salted_join, skew_join
 from candlewick.functions.conditions import all_of
 from candlewick.functions.numbers import is_positive
 from candlewick.sources.scratch import checkpoint
@@ -31,7 +31,7 @@ def alias_groups(bars: DataFrame, min_shared: int = 20) -> DataFrame:
         groups = connected_components(groups.union(_confirmed(candidates, holdings, min_shared)))
 
     sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
-    return groups.join(sizes, "root").select(
+    return skew_join(groups, sizes, ["root"]).select(
         F.col("node").alias("symbol"), F.col("root").alias("group_symbol"), "group_size"
     )
 
@@ -41,7 +41,7 @@ def _shared_holdings(bars: DataFrame) -> DataFrame:
     content = ["date", *_COMPARED]
     good = bars.where(all_of(*[is_positive(F.col(name)) for name in _COMPARED]))
     held = good.groupBy(*content).agg(F.count("*").alias("holders"), F.min("symbol").alias("hub"))
-    shared = good.join(held.where(F.col("holders") > 1), content)
+    shared = skew_join(good, held.where(F.col("holders") > 1), content)
     return shared.select("symbol", F.struct("date", "hub").alias("bar"), "holders")
 
 

@@ -7,6 +7,7 @@ logarithmic number of passes, edges never multiply, and no node's neighbours are
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import skew_join
 from candlewick.sources.scratch import checkpoint
 
 
@@ -36,11 +37,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node on its parent's least parent."""
     above = _least_parents(edges).withColumnRenamed("node", "parent")
     raised = F.coalesce("least", "parent").alias("parent")
-    return edges.join(above, "parent", "left").select("node", raised)
+    return skew_join(edges, above, ["parent"], "left").select("node", raised)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and its other parents, on its least parent."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = edges.join(_least_parents(edges), "node")
+    joined = skew_join(edges, _least_parents(edges), ["node"])
     return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()

@@ -1,5 +1,8 @@
 """Faults in the stored price histories."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +88,32 @@ def unfinished_bar_ranges(bars: DataFrame) -> DataFrame:
     )
 
 
+def merge_ranges(findings: Mapping[str, DataFrame], within_days: int = 7) -> DataFrame:
+    """Join a symbol's date ranges that overlap or lie close, since each download has a fixed cost.
+
+    The ranges come by cause. The result lists the ``causes`` and counts the ``findings``.
+    """
+    labelled = [
+        rows.select("symbol", "start_date", "end_date", F.lit(cause).alias("cause"))
+        for cause, rows in findings.items()
+    ]
+    order = Window.partitionBy("symbol").orderBy("start_date")
+    reached = F.max("end_date").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        reduce(DataFrame.union, labelled)
+        .withColumn("apart", F.datediff("start_date", reached) > within_days)
+        .withColumn("stretch", F.count_if("apart").over(order))
+        .groupBy("symbol", "stretch")
+        .agg(
+            F.min("start_date").alias("start_date"),
+            F.max("end_date").alias("end_date"),
+            F.count("*").alias("findings"),
+            F.array_join(F.sort_array(F.collect_set("cause")), ",").alias("causes"),
+        )
+        .drop("stretch")
+    )
+
+
 def price_spikes(bars: DataFrame, neighbours: int = 5, factor: float = 4.0) -> DataFrame:
     """Closes that are more than ``factor`` times above or below the median of those around them."""
     close, median = F.col("close"), F.col("median_close")

@@ -3,6 +3,7 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from candlewick.audits import aliases, drift, feeds, histories
 from candlewick.operators.queries import fetch_windows, stored_bars
@@ -30,6 +31,17 @@ def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return histories.price_spikes(stored_bars(spark, folder, "close"))
 
 
+def suggested_backfills(spark: SparkSession, folder: str) -> DataFrame:
+    """Few date ranges per symbol whose reload would mend all gaps, unfinished bars and spikes."""
+    day = F.col("date")
+    findings = {
+        "gap": history_gaps(spark, folder),
+        "unfinished": unfinished_bar_ranges(spark, folder),
+        "spike": price_spikes(spark, folder).withColumns({"start_date": day, "end_date": day}),
+    }
+    return histories.merge_ranges(findings)
+
+
 def split_events(spark: SparkSession, folder: str) -> DataFrame:
     """Splits and other large adjustments, from jumps between adjusted and unadjusted closes."""
     return histories.split_events(stored_bars(spark, folder, "close", "adj_close"))

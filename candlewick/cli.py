@@ -23,7 +23,7 @@ from candlewick.plans.maintenance import complete_signals, merge_batch
 from candlewick.session import build_session
 from candlewick.sources.editions import publish
 from candlewick.sources.snapshot import Snapshot
-from candlewick.sources.store import Store
+from candlewick.sources.store import PERIODS, Store
 from candlewick.streaming.loads import load_responses
 
 _log = logging.getLogger(__name__)
@@ -57,6 +57,7 @@ class Commands:
             inputs.payloads(),
             inputs.feed_routes(),
             history=self.options.history,
+            repair=self.options.repair,
             **self._settings(),
         )
 
@@ -103,7 +104,7 @@ class Commands:
         return Snapshot(self.spark, self.options.inputs)
 
     def _store(self) -> Store:
-        return Store(self.spark, self.options.store)
+        return Store(self.spark, self.options.store, self.options.period)
 
     def _settings(self) -> dict:
         return {"now": self.options.now, "lengths": self.options.lengths}
@@ -171,6 +172,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         for name in needed:
             own.add_argument(f"--{name}", required=True, help=folders[name])
+        if "store" in needed:
+            own.add_argument("--period", choices=PERIODS, help="how a new store is partitioned")
         own.add_argument("--fast", type=int, default=DEFAULT_LENGTHS.fast, help="fast length")
         own.add_argument("--slow", type=int, default=DEFAULT_LENGTHS.slow, help="slow length")
         own.add_argument("--now", type=datetime.fromisoformat, help="the run's clock, in UTC")
@@ -183,6 +186,9 @@ def _parser() -> argparse.ArgumentParser:
     plan.add_argument("--end", type=date.fromisoformat, help="instead of today")
     run = add(Commands.run, "inputs", "store")
     run.add_argument("--history", type=History, choices=list(History), default=History.STORED)
+    run.add_argument(
+        "--no-repair", dest="repair", action="store_false", help="leave older signals unchecked"
+    )
     backfill = add(Commands.backfill, "inputs", "store")
     backfill.add_argument("--symbol", help="serve this one request instead of the request table")
     backfill.add_argument("--start", help="its first date")

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BROADCAST_ROWS = 500_000
+from candlewick.sources.scratch import checkpoint
 
-
-def broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
-    """Mark ``count`` narrow rows for broadcast, or leave them to a shuffle if they are many."""
-    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
+BROADCAST_ROWS = 500_000
 
 
 def keep_greatest(
@@ -36,25 +33,44 @@ def side_by_side(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
     return both.repartition(key[0]).groupBy(*key).agg(*values)
 
 
-def null_safe_join(
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count narrow rows and mark them for broadcast, or leave them to a shuffle if they are many."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Compute narrow rows once, to be joined to a frame that may have a hot key.
+
+    Few rows are broadcast. Many are shuffled, and adaptive execution splits the hot key.
+    """
+    return broadcast_if_few(checkpoint(rows))
+
+
+def skew_join(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left equi-join in which null matches null. The key comes from ``left``."""
+    """An inner or left equi-join whose hot keys adaptive execution can split. Null matches null.
+
+    Spark only splits a join whose two sides come straight from a shuffle, which an aggregate on
+    the join key does not. A null-safe join is on derived keys, so both sides always get their own.
+    """
     renamed = {name: f"right_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_join(many: DataFrame, few: DataFrame, key: str, rows_per_salt: int = 200) -> DataFrame:
-    """An inner join whose output is spread evenly, where ``few`` has a bounded size per key.
+def salted_join(many: DataFrame, other: DataFrame, key: str, rows_per_salt: int = 200) -> DataFrame:
+    """A many-to-many inner join whose output is spread evenly.
 
     Adaptive execution finds skew by input size, and so misses a key whose small input multiplies
     into a large output. Here each key's rows in ``many`` are dealt into groups of about
-    ``rows_per_salt``, and its rows in ``few`` are copied once per group; a cold key is not copied.
-    The group stays in the result as ``salt``, so later steps can reuse the partitioning.
+    ``rows_per_salt``, and its rows in ``other`` are copied once per group; a cold key is not
+    copied. The group stays in the result as ``salt``, so later steps can reuse the partitioning.
     """
     groups = many.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-    dealt = many.join(groups, key).withColumn("salt", F.pmod(F.xxhash64(*many.columns), "salts"))
+    own_salt = F.pmod(F.xxhash64(*many.columns), "salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-    copied = few.join(groups, key).withColumn("salt", every_salt)
-    return dealt.drop("salts").join(copied.drop("salts"), [key, "salt"])
+    dealt = skew_join(many, groups, [key]).withColumn("salt", own_salt)
+    copied = other.join(groups, key).withColumn("salt", every_salt)
+    # A broadcast would leave the rows where they are, and so undo the salting.
+    return dealt.drop("salts").hint("merge").join(copied.drop("salts"), [key, "salt"])

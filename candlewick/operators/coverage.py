@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import as_lookup
 from candlewick.functions.dates import midnight_millis, parse_date, utc_date
 from candlewick.functions.symbols import BITCOIN
 
@@ -88,7 +89,8 @@ def in_window() -> Column:
 def clip_to_window(bars: DataFrame, windows: DataFrame) -> DataFrame:
     """The bars that lie in a window of their symbol."""
     ranges = windows.select(F.col("symbol").alias("window_symbol"), "start_date", "end_date")
-    return bars.join(ranges, (F.col("symbol") == F.col("window_symbol")) & in_window(), "left_semi")
+    inside = (F.col("symbol") == F.col("window_symbol")) & in_window()
+    return bars.join(as_lookup(ranges), inside, "left_semi")
 
 
 def page_ranges(windows: DataFrame, size: int = BARS_PER_PAGE) -> DataFrame:
@@ -100,7 +102,7 @@ def page_ranges(windows: DataFrame, size: int = BARS_PER_PAGE) -> DataFrame:
     first = F.date_add("start_date", "offset")
     last = F.least(F.date_add(first, size - 1), "end_date")
     return pages.select(
-        "symbol",
+        *windows.drop("start_date", "end_date").columns,
         "page",
         first.alias("page_start"),
         last.alias("page_end"),

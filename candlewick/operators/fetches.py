@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest, null_safe_join
+from candlewick.frames import as_lookup, broadcast_if_few, keep_greatest, skew_join
 from candlewick.functions.symbols import asset_class
 from candlewick.operators.coverage import in_window, is_open
 from candlewick.schemas import BAR_KEY, BAR_VALUES
@@ -62,12 +62,13 @@ def route_feeds(symbols: DataFrame, routes: DataFrame) -> DataFrame:
     best_first = Window.partitionBy("asset_class").orderBy("priority", "feed")
     ranked = routes.where("enabled").withColumn("try_order", F.row_number().over(best_first))
     classed = symbols.withColumn("asset_class", asset_class(F.col("symbol")))
-    return classed.join(ranked, "asset_class").select("symbol", "feed", "asset_class", "try_order")
+    routed = classed.join(as_lookup(ranked), "asset_class")
+    return routed.select("symbol", "feed", "asset_class", "try_order")
 
 
 def with_priority(rows: DataFrame, routes: DataFrame, how: str = "inner") -> DataFrame:
     """Add the ``priority`` of each row's feed for its symbol, where that route is enabled."""
-    enabled = routes.where("enabled").select("asset_class", "feed", "priority")
+    enabled = broadcast_if_few(routes.where("enabled").select("asset_class", "feed", "priority"))
     classed = rows.withColumn("asset_class", asset_class(F.col("symbol")))
     return classed.join(enabled, ["asset_class", "feed"], how).drop("asset_class")
 
@@ -80,7 +81,7 @@ def concat_pages(payloads: DataFrame, formats: Formats = FORMATS) -> DataFrame:
     responses = with_upper_symbol(payloads.where(F.col("feed").isin(*formats)))
     failures = responses.where(has_failed(formats))
     cuts = failures.groupBy(*READ_KEY).agg(F.min("page").alias("failed_page"))
-    pages = null_safe_join(responses.where(is_usable()), cuts, READ_KEY, "left")
+    pages = skew_join(responses.where(is_usable()), cuts, READ_KEY, "left")
     kept = distinct_responses(pages.where(_precedes_failure("page")))
     bars = decode(kept, formats).where(is_bar())
     return bars.select("payload_id", *READ_KEY, "page", "date", *BAR_VALUES)
@@ -88,7 +89,7 @@ def concat_pages(payloads: DataFrame, formats: Formats = FORMATS) -> DataFrame:
 
 def scheduled_responses(payloads: DataFrame, windows: DataFrame) -> DataFrame:
     """The responses to daily fetches of symbols that have a window, with that window."""
-    return with_upper_symbol(scheduled(payloads)).join(windows, "symbol")
+    return with_upper_symbol(scheduled(payloads)).join(as_lookup(windows), "symbol")
 
 
 def requested_responses(payloads: DataFrame, windows: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def productive_reads(candidates: DataFrame) -> DataFrame:
 def bars_of_reads(candidates: DataFrame, reads: DataFrame) -> DataFrame:
     """The candidate bars that belong to the given reads and precede their first failed page."""
     cuts = reads.select(*READ_KEY, "failed_page")
-    bars = null_safe_join(candidates.where(~F.col("failed")), cuts, READ_KEY)
+    bars = skew_join(candidates.where(~F.col("failed")), cuts, READ_KEY)
     return bars.where(_precedes_failure("page")).select(*READ_KEY, "priority", "date", *BAR_VALUES)
 
 

@@ -48,11 +48,10 @@ def bar_revisions(loads: DataFrame, busy_above: int = 20_000) -> DataFrame:
     winners = keep_greatest(dated, order, PRICE_COLUMNS).select(*order, prices)
 
     busy = checkpoint(dated.groupBy(*BAR_KEY).count().where(F.col("count") > busy_above))
-    busy_bars = busy.count()
-    if not busy_bars:
+    if busy.isEmpty():
         return _versions(winners).select(*_REVISION)
 
-    busy = broadcast_if_few(busy, busy_bars)
+    busy = broadcast_if_few(busy)
     quiet = _versions(winners.join(busy, list(BAR_KEY), "left_anti"))
     minute = floor_div(F.unix_seconds("load_ts"), 60)
     sliced = winners.join(busy, list(BAR_KEY), "left_semi").withColumn("slice", minute)

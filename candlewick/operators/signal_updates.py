@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.frames import side_by_side
+from candlewick.frames import as_lookup, side_by_side
 from candlewick.functions.means import Mean
 from candlewick.operators.bars import by_date, stamp, stamped_at
 from candlewick.operators.signals import (
@@ -14,10 +14,10 @@ from candlewick.operators.signals import (
     Lengths,
     by_as_of,
     crossover_columns,
-    ma_crossover,
     next_signal,
     with_crossover,
     with_means,
+    with_signal_columns,
 )
 from candlewick.schemas import BAR_KEY, SIGNAL_KEY, SIGNAL_PRECEDENCE, SIGNAL_VALUES, SIGNALS
 
@@ -68,12 +68,19 @@ def signals_around(prices: DataFrame, touched: DataFrame, lengths: Lengths) -> D
     last bar that has a touched one in its frame.
     """
     spans = touched.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    signals = ma_crossover(prices.join(spans, "symbol", "left_semi"), lengths)
-    labelled_from = F.coalesce(F.lead("as_of").over(by_as_of()), "as_of")
-    frame_start = F.coalesce(F.lag("as_of", lengths.longest - 1).over(by_as_of()), "last")
+    bars = _with_lead_in(prices, as_lookup(spans), lengths.longest)
+    labelled_from = F.coalesce(F.lead("date").over(by_date()), "date")
+    frame_start = F.coalesce(F.lag("date", lengths.longest - 1).over(by_date()), "last")
     affected = (labelled_from >= F.col("first")) & (frame_start <= F.col("last"))
-    marked = signals.join(spans, "symbol").withColumn("affected", affected)
-    return marked.where("affected").select(*signals.columns)
+    marked = with_signal_columns(bars, lengths).withColumn("affected", affected)
+    return marked.where("affected").select(*SIGNAL_KEY, *SIGNAL_VALUES)
+
+
+def unsignalled_bars(prices: DataFrame, signals: DataFrame) -> DataFrame:
+    """The bars that follow their symbol's last signal row."""
+    last = signals.groupBy("symbol").agg(F.max("as_of").alias("last_signal"))
+    is_later = F.col("last_signal").isNull() | (F.col("date") > F.col("last_signal"))
+    return prices.join(as_lookup(last), "symbol", "left").where(is_later).select(*BAR_KEY)
 
 
 def changed_signals(bars: DataFrame, batch: DataFrame, lengths: Lengths) -> DataFrame:
@@ -115,6 +122,20 @@ def changed_signals(bars: DataFrame, batch: DataFrame, lengths: Lengths) -> Data
     return changes.select(*SIGNAL_KEY, *SIGNAL_VALUES, "change")
 
 
+def _with_lead_in(prices: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
+    """The bars of each span's symbol, with the span, from at least ``depth`` bars before it.
+
+    Most symbols find that many in a short stretch of days, and the filter on it skips older files.
+    Frames count bars, though, so for the others the whole history is taken.
+    """
+    early = spans.agg(F.percentile_approx("first", 0.25)).first()[0]
+    is_recent = F.col("date") >= F.date_sub(F.lit(early), 2 * depth + 14)
+    recent = prices.where(is_recent).join(spans, "symbol")
+    lead_ins = recent.where(F.col("date") < F.col("first")).groupBy("symbol").count()
+    short = spans.join(lead_ins.where(F.col("count") >= depth), "symbol", "left_anti")
+    return recent.unionByName(prices.where(~is_recent).join(as_lookup(short), "symbol"))
+
+
 def _relabel(signals: DataFrame) -> DataFrame:
     label = F.col("label")
     return signals.withColumn("label", next_signal(by_as_of())).withColumns(

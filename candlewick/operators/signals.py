@@ -107,11 +107,24 @@ def next_signal(order: WindowSpec, *, label_lone_row: bool = True) -> Column:
     return F.coalesce(F.lead("signal").over(order), own)
 
 
+def with_signal_columns(
+    bars: DataFrame, lengths: Lengths, *series: str, label_lone_row: bool = True
+) -> DataFrame:
+    """Add all columns of a signal row but ``load_ts``."""
+    return with_crossover(bars, lengths, *series).withColumns(
+        {
+            "as_of": F.col("date"),
+            "next_day_signal": next_signal(by_date(*series), label_lone_row=label_lone_row),
+            "model_version": F.lit(lengths.model_version),
+        }
+    )
+
+
 def ma_crossover(
     bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS, *, label_lone_row: bool = True
 ) -> DataFrame:
     """One signal row per bar, in the signal table's columns but for ``load_ts``."""
-    rows = _signal_rows(bars, lengths, label_lone_row=label_lone_row)
+    rows = with_signal_columns(bars, lengths, label_lone_row=label_lone_row)
     return rows.select(*SIGNAL_KEY, *SIGNAL_VALUES)
 
 
@@ -119,7 +132,7 @@ def batch_crossover(batches: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> D
     """Signal rows within each conformed batch alone, as a load without history computes them."""
     dated = batches.where(F.col("date").isNotNull())
     bars = keep_greatest(dated, ("batch_id", "symbol", "date"), precedence_through("close"))
-    return _signal_rows(bars, lengths, "batch_id", label_lone_row=False).select(
+    return with_signal_columns(bars, lengths, "batch_id", label_lone_row=False).select(
         "batch_id", *SIGNAL_KEY, *SIGNAL_VALUES, F.col("load_ts").alias("bar_load_ts")
     )
 
@@ -139,15 +152,3 @@ def one_signal_per_date(versions: DataFrame) -> DataFrame:
 def by_as_of() -> WindowSpec:
     """A symbol's signal rows in date order."""
     return Window.partitionBy("symbol").orderBy("as_of")
-
-
-def _signal_rows(
-    bars: DataFrame, lengths: Lengths, *series: str, label_lone_row: bool
-) -> DataFrame:
-    return with_crossover(bars, lengths, *series).withColumns(
-        {
-            "as_of": F.col("date"),
-            "next_day_signal": next_signal(by_date(*series), label_lone_row=label_lone_row),
-            "model_version": F.lit(lengths.model_version),
-        }
-    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import skew_join
 from candlewick.functions.means import MAX_LENGTH
 from candlewick.functions.symbols import clean_symbol
 from candlewick.operators.own_lengths import SETTING, crossover_per_setting, parse_length
@@ -49,7 +50,7 @@ def watchlist_signals(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
             F.count_if(F.col("signal") == BUY).alias("buy_bars"),
         )
     )
-    return entries.join(outcomes, list(SETTING)).select(
+    return skew_join(entries, outcomes, SETTING).select(
         "watchlist_id",
         "symbol",
         "latest.*",

@@ -12,8 +12,9 @@ from candlewick.operators.bars import stamp
 from candlewick.operators.coverage import fetch_windows, window_starts
 from candlewick.operators.fetches import feed_failover, scheduled_responses
 from candlewick.operators.replay import replay_runs
+from candlewick.operators.signal_updates import unsignalled_bars
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, ma_crossover
-from candlewick.plans.maintenance import complete_signals
+from candlewick.plans.maintenance import complete_signals, update_signals
 from candlewick.sources.decoding import Formats
 from candlewick.sources.formats import FORMATS
 from candlewick.sources.scratch import checkpoint
@@ -42,6 +43,7 @@ def run_daily(
     now: datetime,
     lengths: Lengths = DEFAULT_LENGTHS,
     history: History = History.STORED,
+    repair: bool = True,
     formats: Formats = FORMATS,
 ) -> DataFrame:
     """Load the bars after each symbol's last stored date, through the UTC day of ``now``.
@@ -50,6 +52,9 @@ def run_daily(
     from what is stored, so under ``History.STORED`` the next run finishes one that stopped between
     the two writes. A symbol whose responses cannot be decoded gets no bars and holds up no other.
 
+    With ``repair``, the run also adds missing signals and sets labels throughout the history, which
+    shuffles both tables. Without it, only the bars near each symbol's end are shuffled.
+
     Returns one row per symbol: the ``prices`` and ``predictions`` submitted, or, if it has
     ``failed``, an ``error``.
     """
@@ -63,8 +68,12 @@ def run_daily(
         if history is History.BATCH:
             signals = ma_crossover(loaded.rows, lengths, label_lone_row=False)
             written = store.signals.upsert(stamp(signals, now))
-        else:
+        elif repair:
             written = complete_signals(store, now=now, lengths=lengths)
+        else:
+            left_over = unsignalled_bars(store.prices.read(), store.signals.read())
+            touched = loaded.rows.select(*left_over.columns).union(left_over)
+            written = update_signals(store, touched, now=now, lengths=lengths)
     _log.info("Daily run wrote %d bars and %d signal rows", loaded.submitted, written)
 
     return fetches.outcomes(symbols, "symbol").select(

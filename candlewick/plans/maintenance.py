@@ -5,7 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from candlewick.operators.bars import conform_bars, stamp
-from candlewick.operators.signal_updates import changed_signals, corrected_labels, pending_signals
+from candlewick.operators.signal_updates import (
+    changed_signals,
+    corrected_labels,
+    pending_signals,
+    signals_around,
+)
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.sources.scratch import checkpoint
 from candlewick.sources.store import Store
@@ -21,6 +26,13 @@ def complete_signals(store: Store, *, now: datetime, lengths: Lengths = DEFAULT_
     return store.signals.upsert(pending)
 
 
+def update_signals(
+    store: Store, touched: DataFrame, *, now: datetime, lengths: Lengths = DEFAULT_LENGTHS
+) -> int:
+    """Rewrite the signals that the ``touched`` stored bars affect; returns how many there are."""
+    return store.signals.upsert(stamp(signals_around(store.prices.read(), touched, lengths), now))
+
+
 def repair_labels(signals: KeyedTable) -> int:
     """Set every next-day label from the row that follows it; returns how many were wrong."""
     return signals.upsert(corrected_labels(signals.read()))

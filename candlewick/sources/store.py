@@ -6,21 +6,33 @@ from typing import Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.schemas import BAR_KEY, PRICES, SIGNAL_KEY, SIGNALS
+from candlewick.sources.files import Location
 from candlewick.sources.scratch import work_folder
 from candlewick.sources.snapshot import Snapshot
-from candlewick.sources.tables import PRICE_LAYOUT, SIGNAL_LAYOUT, KeyedTable
+from candlewick.sources.tables import KeyedTable, Layout
+
+PERIODS = {"year": "year({day})", "month": "year({day}) * 100 + month({day})"}
 
 
 class Store:
-    """The tables ``prices`` and ``signals`` under one location, both partitioned by year.
+    """The tables ``prices`` and ``signals`` under one location, both partitioned by time.
 
-    They are named as in a snapshot, so every report can be run on the location directly.
+    A merge rewrites each ``period`` that it touches, so a large store should use "month". An
+    existing store keeps the period it has; a new one defaults to "year". The tables are named as in
+    a snapshot, so every report can be run on the location directly.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, period: str | None = None) -> None:
+        prices, signals = f"{location}/stored_prices.parquet", f"{location}/stored_signals.parquet"
+        in_use = {name.partition("=")[0] for name in Location(spark, prices).children()}
+        period = period or ("month" if "month" in in_use else "year")
+        if period not in PERIODS:
+            raise ValueError(f"A store is partitioned by year or by month, not by {period!r}")
+        by_date, by_as_of = (PERIODS[period].format(day=day) for day in ("date", "as_of"))
         self.spark = spark
-        self.prices = KeyedTable(spark, f"{location}/stored_prices.parquet", PRICE_LAYOUT)
-        self.signals = KeyedTable(spark, f"{location}/stored_signals.parquet", SIGNAL_LAYOUT)
+        self.prices = KeyedTable(spark, prices, Layout(PRICES, BAR_KEY, period, by_date))
+        self.signals = KeyedTable(spark, signals, Layout(SIGNALS, SIGNAL_KEY, period, by_as_of))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Self:

@@ -35,10 +35,6 @@ class Layout:
         return tuple(sorted(values, key=lambda name: name != "load_ts"))
 
 
-PRICE_LAYOUT = Layout(schemas.PRICES, schemas.BAR_KEY, "year", "year(date)")
-SIGNAL_LAYOUT = Layout(schemas.SIGNALS, schemas.SIGNAL_KEY, "year", "year(as_of)")
-
-
 @dataclass(frozen=True)
 class StagedBatch:
     """A written batch with one row per key, the partitions it touches and its raw row count."""

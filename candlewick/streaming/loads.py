@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.dates import as_utc
-from candlewick.operators.bars import conform_bars, stamp
+from candlewick.operators.bars import conform_bars
 from candlewick.operators.coverage import fetch_windows
 from candlewick.operators.fetches import feed_failover, scheduled_responses
-from candlewick.operators.signal_updates import signals_around
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
+from candlewick.plans.maintenance import update_signals
 from candlewick.sources.decoding import Formats
 from candlewick.sources.editions import publish_once
 from candlewick.sources.formats import FORMATS
@@ -46,8 +46,7 @@ def load_responses(
         with store.prices.stage(bars.withColumn("load_ts", F.col("fetched_at"))) as loaded:
             store.prices.merge(loaded, batch_wins=False)
             if loaded.partitions:
-                signals = signals_around(store.prices.read(), loaded.rows, lengths)
-                store.signals.upsert(stamp(signals, now))
+                update_signals(store, loaded.rows, now=now, lengths=lengths)
 
     catch_up(payloads, state, load)
     return windows

@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest, null_safe_join, salted_join, side_by_side
+from candlewick import frames
+from candlewick.frames import keep_greatest, salted_join, side_by_side, skew_join
 from candlewick.schemas import DOUBLE, INT, STRING, schema_of
 from tests.helpers import NAN, assert_same_rows, frame, rows_of
 
@@ -30,7 +32,7 @@ def test_side_by_side_is_a_full_outer_join(spark):
 def test_null_matches_null(spark):
     left = table(spark, [(None, 1), (0, 2), (5, 3)], key=INT, x=INT)
     right = table(spark, [(None, 10), (0, 20)], key=INT, y=INT)
-    joined = null_safe_join(left, right, ["key"], "left")
+    joined = skew_join(left, right, ["key"], "left")
     assert_same_rows(joined, [(None, 1, 10), (0, 2, 20), (5, 3, None)])
 
 
@@ -43,3 +45,32 @@ def test_salting_splits_only_the_hot_key_and_loses_nothing(spark):
     assert_same_rows(rows_of(joined, "key", "x", "y"), many.join(few, "key"))
     groups = Counter(key for key, _ in set(rows_of(joined, "key", "salt")))
     assert groups == {"hot": 10, "cold": 1}
+
+
+@pytest.fixture
+def small_cluster(spark):
+    """A session in which nothing is broadcast and a few kilobytes already count as skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session
+
+
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda rows, counts: skew_join(rows, counts, ["key"]),
+        lambda rows, counts: rows.join(frames.as_lookup(counts), "key"),
+    ],
+    ids=["skew_join", "large lookup"],
+)
+def test_a_hot_key_is_split_when_joined_to_an_aggregate(small_cluster, monkeypatch, capsys, join):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 10)
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 997)
+    rows = small_cluster.range(0, 50_000, numPartitions=8).withColumn("key", key)
+    joined = join(rows, rows.groupBy("key").count())
+
+    assert len(joined.collect()) == 50_000
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out

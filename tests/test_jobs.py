@@ -6,8 +6,14 @@ from candlewick.operators.signals import Lengths
 from candlewick.plans import export
 from candlewick.plans.backfill import INVALID_DATE, run_backfill
 from candlewick.plans.daily import History, run_daily
-from candlewick.plans.maintenance import complete_signals, merge_batch, repair_labels
+from candlewick.plans.maintenance import (
+    complete_signals,
+    merge_batch,
+    repair_labels,
+    update_signals,
+)
 from candlewick.schemas import BACKFILL_REQUESTS, FEED_ROUTES, PAYLOADS, SIGNALS, STAGED_BARS
+from candlewick.sources.store import Store
 from tests.brute_force import signal_rows
 from tests.helpers import (
     NOW,
@@ -52,10 +58,15 @@ def assert_store_holds(store, bars):
     assert_same_rows(store.signals.read().drop("load_ts"), signal_rows(bars, 2, 3))
 
 
-def test_several_runs_equal_one_full_load(store):
+def test_several_runs_equal_one_full_load(spark, tmp_path):
     responses = [response("aaa", "csv", csv_body(dict(enumerate(CLOSES, -1))))]
-    for today in (0, 1, 5):
-        daily(store, responses, now=at(today, 23))
+    daily(Store(spark, str(tmp_path), "month"), responses, now=at(0, 23))
+    store = Store(spark, str(tmp_path))
+    daily(store, responses, now=at(1, 23), repair=False)
+    daily(store, responses, now=at(5, 23))
+
+    months = {name.partition("/")[0] for name in data_files(store.signals.path)}
+    assert months == {"month=202312", "month=202401"}
     assert_store_holds(store, series("AAA", CLOSES, start=-1))
     stamps = [stamp for _, stamp in rows_of(store.prices.read(), "date", "load_ts")]
     assert stamps == [at(0, 23)] * 2 + [at(1, 23)] + [at(5, 23)] * 4
@@ -84,7 +95,8 @@ def test_a_failing_symbol_stops_no_other(store):
     assert_store_holds(store, stored + series("AAA", [1, 2]))
 
 
-def test_the_next_run_finishes_one_that_stopped_between_its_writes(store):
+@pytest.mark.parametrize("repair", [True, False])
+def test_the_next_run_finishes_one_that_stopped_between_its_writes(store, repair):
     seed(store, series("AAA", CLOSES[:2]))
     responses = [response("AAA", "csv", csv_body(dict(enumerate(CLOSES, 1))))]
     with stopped_before_merging(store.signals.path):
@@ -92,7 +104,7 @@ def test_the_next_run_finishes_one_that_stopped_between_its_writes(store):
     assert store.signals.read().count() == 2
     price_files = data_files(store.prices.path)
 
-    summary = daily(store, responses, now=at(10, 23))
+    summary = daily(store, responses, now=at(10, 23), repair=repair)
     assert rows_of(summary, "prices") == [(0,)]
     assert data_files(store.prices.path) == price_files
     assert_store_holds(store, series("AAA", CLOSES))
@@ -103,6 +115,7 @@ def test_repairs_leave_a_sound_store_alone(store):
     files = data_files(store.signals.path)
     assert complete_signals(store, now=NOW) == 0
     assert repair_labels(store.signals) == 0
+    assert update_signals(store, frame(store.spark, []), now=NOW) == 0
     assert data_files(store.signals.path) == files
 
 

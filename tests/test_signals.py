@@ -104,7 +104,7 @@ def correction():
     """Histories with holes; a batch that fills some and corrects other bars; and the merged bars."""
     rng, before, batch = random.Random(8), {}, {}
     for symbol in map(str, range(40)):
-        for day in rng.sample(range(30), rng.choice([0, 22, 22])):
+        for day in rng.sample(range(-90, 30), rng.choice([0, 8, 90, 90])):
             before[symbol, day] = bar(symbol, jan(day), rng.choice([1.0, 2.0, 3.0, None]))
         for day in rng.sample(range(32), rng.randrange(3)):
             batch[symbol, day] = bar(symbol, jan(day), rng.choice([1.0, 9.0, None]))
