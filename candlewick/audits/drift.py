@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.own_lengths import SETTING, crossover_per_setting, model_lengths
+from candlewick.operators.own_lengths import crossover_per_setting, model_lengths
+from candlewick.sources.scratch import checkpoint
 
 VERDICTS = ("unknown_model", "without_bar", "drifted", "agreed")
 
@@ -14,20 +15,24 @@ def signal_drift(signals: DataFrame, bars: DataFrame) -> DataFrame:
     Both inputs have one row per symbol and date. Each signal is recomputed with the lengths that
     its own model version names, so drift comes from the data and not from a change of settings.
     """
-    stored = signals.withColumns(model_lengths(F.col("model_version"))).select(
-        *SETTING, F.col("as_of").alias("date"), F.col("signal").alias("stored_signal")
+    model = ["symbol", "model_version"]
+    stored = checkpoint(
+        signals.select(*model, F.col("as_of").alias("date"), F.col("signal").alias("stored_signal"))
     )
-    recomputed = crossover_per_setting(bars, stored.dropna(subset=SETTING))
-    verdict = (
-        F.when(F.col("fast_len").isNull() | F.col("slow_len").isNull(), "unknown_model")
-        .when(F.col("signal").isNull(), "without_bar")
+    lengths = model_lengths(F.col("model_version"))
+    settings = checkpoint(stored.select(*model).distinct().withColumns(lengths)).dropna()
+    comparison = (
+        F.when(F.col("signal").isNull(), "without_bar")
         .when(F.col("signal") == F.col("stored_signal"), "agreed")
         .otherwise("drifted")
     )
-    counts = [F.count_if(F.col("verdict") == name).alias(name) for name in VERDICTS]
-    return (
-        stored.join(recomputed, [*SETTING, "date"], "left")
-        .withColumn("verdict", verdict)
-        .groupBy("symbol")
-        .agg(F.count("*").alias("signal_rows"), *counts)
+    compared = (
+        stored.join(crossover_per_setting(bars, settings), [*model, "date"], "left")
+        .groupBy(*model, comparison.alias("comparison"))
+        .agg(F.count("*").alias("rows"))
     )
+    verdict = F.when(F.col("fast_len").isNull(), "unknown_model").otherwise(F.col("comparison"))
+    rows = F.col("rows")
+    counts = [F.sum(F.when(verdict == name, rows).otherwise(0)).alias(name) for name in VERDICTS]
+    judged = compared.join(settings, model, "left")
+    return judged.groupBy("symbol").agg(F.sum(rows).alias("signal_rows"), *counts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import as_lookup, keep_greatest, side_by_side
+from candlewick.frames import as_lookup, keep_greatest, side_by_side, skew_join
 from candlewick.functions.dates import utc_date
 from candlewick.functions.numbers import is_positive
 from candlewick.operators.coverage import in_window
@@ -24,8 +24,7 @@ def feed_scorecard(payloads: DataFrame, windows: DataFrame, routes: DataFrame) -
         .agg(F.count("*").alias("responses"), F.count_if(F.col("status") == HTTP_OK).alias("ok"))
     )
     offered = (
-        concat_pages(daily)
-        .join(as_lookup(windows), "symbol", "left")
+        skew_join(concat_pages(daily), as_lookup(windows), ["symbol"], "left")
         .groupBy(*per_fetch)
         .agg(F.count("*").alias("bars"), F.bool_or(in_window()).alias("in_window"))
     )

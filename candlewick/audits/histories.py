@@ -1,11 +1,11 @@
 """Faults in the stored price histories."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.frames import as_lookup
 from candlewick.functions.conditions import any_of
 from candlewick.functions.dates import utc_date
 from candlewick.functions.numbers import is_finite, is_positive, sorted_median
@@ -36,14 +36,13 @@ def quality_audit(prices: DataFrame) -> DataFrame:
     )
 
 
-def history_gaps(prices: DataFrame) -> DataFrame:
+def history_gaps(bars: DataFrame) -> DataFrame:
     """Holes inside histories, as ranges to backfill.
 
     A coin is expected on every day. A stock is expected on market days, which are learned from the
     data, so that no holiday calendar has to be kept.
     """
-    stored = prices.select(*BAR_KEY).dropna().distinct()
-    steps = stored.withColumns(
+    steps = bars.select(*BAR_KEY).withColumns(
         {
             "is_first": F.lag("date").over(by_date()).isNull(),
             "next_date": F.lead("date").over(by_date()),
@@ -52,15 +51,12 @@ def history_gaps(prices: DataFrame) -> DataFrame:
     skipped = F.datediff("next_date", "date") - 1
     jumps, coin = steps.where(skipped > 0), is_coin(F.col("symbol"))
 
-    # The calendar has one row per date, whatever the number of symbols.
-    calendar = _market_calendar(steps.where(~coin))
+    calendar = as_lookup(_market_calendar(steps.where(~coin)))
     opening = calendar.select("date", "next_market_day", "market_days_through")
     closing = calendar.withColumnRenamed("date", "next_date").select(
         "next_date", "previous_market_day", "market_days_before"
     )
-    gaps = jumps.join(F.broadcast(opening), "date", "left").join(
-        F.broadcast(closing), "next_date", "left"
-    )
+    gaps = jumps.join(opening, "date", "left").join(closing, "next_date", "left")
     start = F.when(coin, F.date_add("date", 1)).otherwise(F.col("next_market_day"))
     end = F.when(coin, F.date_sub("next_date", 1)).otherwise(F.col("previous_market_day"))
     missed = F.col("market_days_before") - F.col("market_days_through")
@@ -88,11 +84,17 @@ def unfinished_bar_ranges(bars: DataFrame) -> DataFrame:
     )
 
 
-def merge_ranges(findings: Mapping[str, DataFrame], within_days: int = 7) -> DataFrame:
-    """Join a symbol's date ranges that overlap or lie close, since each download has a fixed cost.
+def suggested_backfills(bars: DataFrame, within_days: int = 7) -> DataFrame:
+    """Ranges that cover all gaps, unfinished bars and spikes, with their ``causes``.
 
-    The ranges come by cause. The result lists the ``causes`` and counts the ``findings``.
+    Each download has a fixed cost, so ``findings`` that lie close together share one range.
     """
+    day = F.col("date")
+    findings = {
+        "gap": history_gaps(bars),
+        "unfinished": unfinished_bar_ranges(bars),
+        "spike": price_spikes(bars).withColumns({"start_date": day, "end_date": day}),
+    }
     labelled = [
         rows.select("symbol", "start_date", "end_date", F.lit(cause).alias("cause"))
         for cause, rows in findings.items()
@@ -142,7 +144,8 @@ def split_events(bars: DataFrame, low: float = 0.9, high: float = 1.1) -> DataFr
 def _market_calendar(stock_steps: DataFrame) -> DataFrame:
     """Where each stored date lies among the market days.
 
-    Those are the dates stored for more than half of the stocks whose span covers them.
+    Those are the dates stored for more than half of the stocks whose span covers them. The
+    windows here see one row per date, whatever the number of symbols.
     """
     daily = stock_steps.groupBy("date").agg(
         F.count("*").alias("stored"),

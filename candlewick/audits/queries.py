@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.audits import aliases, drift, feeds, histories
 from candlewick.operators.queries import fetch_windows, stored_bars
@@ -18,7 +17,7 @@ def bar_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Holes inside stored histories, which daily runs never fill, as ranges to backfill."""
-    return histories.history_gaps(Snapshot(spark, folder).stored_prices())
+    return histories.history_gaps(stored_bars(spark, folder, "load_ts"))
 
 
 def unfinished_bar_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,13 +32,7 @@ def price_spikes(spark: SparkSession, folder: str) -> DataFrame:
 
 def suggested_backfills(spark: SparkSession, folder: str) -> DataFrame:
     """Few date ranges per symbol whose reload would mend all gaps, unfinished bars and spikes."""
-    day = F.col("date")
-    findings = {
-        "gap": history_gaps(spark, folder),
-        "unfinished": unfinished_bar_ranges(spark, folder),
-        "spike": price_spikes(spark, folder).withColumns({"start_date": day, "end_date": day}),
-    }
-    return histories.merge_ranges(findings)
+    return histories.suggested_backfills(stored_bars(spark, folder, "close", "load_ts"))
 
 
 def split_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,10 @@ from candlewick.sources.scratch import checkpoint
 
 BROADCAST_ROWS = 500_000
 
+# A group is hot if it has more rows than this, which is decades of daily bars.
+HOT_GROUP_ROWS = 10_000
+MAX_LISTED_GROUPS = 200
+
 
 def keep_greatest(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str], **aggregates: Column
@@ -23,6 +27,33 @@ def keep_greatest(
     return rows.groupBy(*key).agg(winner, *extras).select(*key, "winner.*", *aggregates)
 
 
+def reduce_hot_groups(rows: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Apply :func:`keep_greatest` to the hot groups, a group being one value of ``key[0]``.
+
+    The result is safe to shuffle by group. Reducing all rows would cost each a shuffle of its own,
+    so a count over that one column first lists the hot groups. Only if they are too many to list
+    are all rows reduced.
+    """
+    rows = rows.select(*key, *precedence)
+    large = rows.groupBy(key[0]).count().where(F.col("count") > HOT_GROUP_ROWS)
+    hot = [group for group, _ in large.take(MAX_LISTED_GROUPS + 1)]
+    if not hot:
+        return rows
+    if len(hot) > MAX_LISTED_GROUPS or None in hot:
+        return keep_greatest(rows, key, precedence)
+    is_hot = F.col(key[0]).isin(hot)
+    cold = rows.where(~is_hot | F.col(key[0]).isNull())
+    return cold.union(keep_greatest(rows.where(is_hot), key, precedence))
+
+
+def keep_greatest_grouped(
+    rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
+) -> DataFrame:
+    """:func:`keep_greatest`, partitioned by ``key[0]`` so that windows over it need no shuffle."""
+    grouped = reduce_hot_groups(rows, key, precedence).repartition(key[0])
+    return keep_greatest(grouped, key, precedence)
+
+
 def side_by_side(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """The full outer join of two frames that have one row per key and no other column in common.
 

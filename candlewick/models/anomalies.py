@@ -9,7 +9,7 @@ given the spread of the market's livelier symbols until it has enough bars of it
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest
+from candlewick.frames import keep_greatest_grouped
 from candlewick.functions.conditions import all_of
 from candlewick.functions.numbers import if_positive, is_positive, sorted_median
 from candlewick.operators.bars import by_date, has_bad_range
@@ -66,7 +66,8 @@ def _timeline(prices: DataFrame, batch: DataFrame) -> DataFrame:
     versions = prices.withColumn("stored", F.lit(True)).unionByName(
         batch.select(*prices.columns).withColumn("stored", F.lit(False))
     )
-    bars = keep_greatest(versions.dropna(subset="date"), BAR_KEY, ("stored", *BAR_PRECEDENCE))
+    dated = versions.where(F.col("date").isNotNull())
+    bars = keep_greatest_grouped(dated, BAR_KEY, ("stored", *BAR_PRECEDENCE))
     before = by_date().rowsBetween(-_LOOKBACK, -1)
     recent = {f"usual_{n}": F.collect_list(if_positive(F.col(n))).over(before) for n in _LEVELS}
     medians = {name: sorted_median(F.sort_array(name)) for name in recent}

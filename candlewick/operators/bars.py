@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick import schemas
-from candlewick.frames import keep_greatest
+from candlewick.frames import keep_greatest_grouped
 from candlewick.functions.conditions import all_of
 from candlewick.functions.dates import as_utc
 from candlewick.functions.numbers import if_positive, is_positive, parse_number, whole_volume
@@ -27,9 +27,13 @@ def so_far(order: WindowSpec) -> WindowSpec:
     return order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def coerce_volume(raw: Column) -> Column:
-    """A raw volume as a whole number, rounded half to even; null for anything else."""
-    return whole_volume(parse_number(raw.cast("string")))
+def coerce_volume(rows: DataFrame) -> DataFrame:
+    """Turn a raw ``volume`` into a whole number, rounded half to even; null for anything else."""
+    if rows.schema["volume"].dataType == schemas.LONG:
+        return rows
+    volume = F.col("volume")
+    parsed = rows.withColumn("volume", parse_number(volume.cast("string")))
+    return parsed.withColumn("volume", whole_volume(volume))
 
 
 def conform_bars(batch: DataFrame, *kept: str) -> DataFrame:
@@ -38,9 +42,8 @@ def conform_bars(batch: DataFrame, *kept: str) -> DataFrame:
     Raises ``ValueError`` if the batch lacks one of the table's columns.
     """
     schemas.require_columns(batch, schemas.PRICES)
-    if batch.schema["volume"].dataType != schemas.LONG:
-        batch = batch.withColumn("volume", coerce_volume(F.col("volume")))
-    return batch.withColumn("symbol", F.upper("symbol")).select(*kept, *schemas.PRICES.names)
+    conformed = coerce_volume(batch).withColumn("symbol", F.upper("symbol"))
+    return conformed.select(*kept, *schemas.PRICES.names)
 
 
 def stamp(rows: DataFrame, now: datetime) -> DataFrame:
@@ -59,10 +62,11 @@ def precedence_through(*columns: str) -> tuple[str, ...]:
 
 
 def one_bar_per_date(versions: DataFrame, *columns: str) -> DataFrame:
-    """The winning version of every dated bar, with the given value columns or with all."""
+    """The winning version of every dated bar, in the given value columns or in all, by symbol."""
     columns = columns or (*BAR_VALUES, "load_ts")
     dated = versions.where(F.col("date").isNotNull())
-    return keep_greatest(dated, BAR_KEY, precedence_through(*columns)).select(*BAR_KEY, *columns)
+    winners = keep_greatest_grouped(dated, BAR_KEY, precedence_through(*columns))
+    return winners.select(*BAR_KEY, *columns)
 
 
 def number_bars(bars: DataFrame) -> DataFrame:

@@ -76,12 +76,13 @@ def with_priority(rows: DataFrame, routes: DataFrame, how: str = "inner") -> Dat
 def concat_pages(payloads: DataFrame, formats: Formats = FORMATS) -> DataFrame:
     """The bars of all feeds in one schema, each read up to its first failed page.
 
-    Later pages are dropped because loading them would leave a hole that no daily run fills.
+    Later pages are dropped because loading them would leave a hole that no daily run fills. Few
+    reads have such pages, so these are found first and the bodies need not be shuffled by read.
     """
     responses = with_upper_symbol(payloads.where(F.col("feed").isin(*formats)))
-    failures = responses.where(has_failed(formats))
-    cuts = failures.groupBy(*READ_KEY).agg(F.min("page").alias("failed_page"))
-    pages = skew_join(responses.where(is_usable()), cuts, READ_KEY, "left")
+    reads = _page_bounds(responses.withColumn("failed", has_failed(formats)))
+    cuts = reads.where(~_precedes_failure("last_page")).select(*READ_KEY, "failed_page")
+    pages = skew_join(responses.where(is_usable()), as_lookup(cuts), READ_KEY, "left")
     kept = distinct_responses(pages.where(_precedes_failure("page")))
     bars = decode(kept, formats).where(is_bar())
     return bars.select("payload_id", *READ_KEY, "page", "date", *BAR_VALUES)
@@ -113,13 +114,8 @@ def decode_candidates(
 
 def productive_reads(candidates: DataFrame) -> DataFrame:
     """The reads that offer a bar before their first failed page, with ``failed_page``."""
-    failed = F.col("failed")
-    reads = candidates.groupBy(*READ_KEY, "priority").agg(
-        F.min(F.when(failed, F.col("page"))).alias("failed_page"),
-        F.min(F.when(~failed, F.col("page"))).alias("first_page"),
-    )
     productive = F.col("first_page").isNotNull() & _precedes_failure("first_page")
-    return reads.where(productive).drop("first_page")
+    return _page_bounds(candidates, "priority").where(productive)
 
 
 def bars_of_reads(candidates: DataFrame, reads: DataFrame) -> DataFrame:
@@ -143,5 +139,15 @@ def feed_failover(responses: DataFrame, routes: DataFrame, formats: Formats = FO
     )
 
 
+def _page_bounds(rows: DataFrame, *kept: str) -> DataFrame:
+    """Per read, its first ``failed_page`` and the ``first_page`` and ``last_page`` of the others."""
+    failed, page = F.col("failed"), F.col("page")
+    return rows.groupBy(*READ_KEY, *kept).agg(
+        F.min(F.when(failed, page)).alias("failed_page"),
+        F.min(F.when(~failed, page)).alias("first_page"),
+        F.max(F.when(~failed, page)).alias("last_page"),
+    )
+
+
 def _precedes_failure(page: str) -> Column:
     return F.col("failed_page").isNull() | (F.col(page) < F.col("failed_page"))

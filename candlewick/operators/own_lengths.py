@@ -34,17 +34,19 @@ def model_lengths(model_version: Column) -> dict[str, Column]:
 
 
 def crossover_per_setting(bars: DataFrame, settings: DataFrame) -> DataFrame:
-    """Averages and signal for every bar and every distinct ``SETTING`` of its symbol.
+    """Each of the distinct ``settings`` with the averages and signal of every bar of its symbol.
+
+    A setting has the columns in ``SETTING``, and may have others that identify it.
 
     ``lag`` only takes a constant offset. But among the bars whose numbers leave the same remainder
     by a length, the previous one lies exactly that length back, and its running sum is the one to
     subtract. Running sums are computed once per symbol and shared by all of its settings.
     """
     totals = number_bars(with_running_mean(bars, by_date()))
-    rows = salted_join(settings.select(*SETTING).distinct(), totals, "symbol")
+    rows = salted_join(settings, totals, "symbol")
     for mean, length in ((FAST, "fast_len"), (SLOW, "slow_len")):
         remainder = F.col("bar_no") % F.col(length)
-        stride = Window.partitionBy(*SETTING, "salt", "remainder").orderBy("bar_no")
+        stride = Window.partitionBy(*settings.columns, "salt", "remainder").orderBy("bar_no")
         rows = rows.withColumn("remainder", remainder).withColumns(
             {
                 name: F.col(running) - F.lag(running, 1, 0).over(stride)
@@ -52,4 +54,4 @@ def crossover_per_setting(bars: DataFrame, settings: DataFrame) -> DataFrame:
             }
         )
     signals = crossover_columns()
-    return rows.withColumns(signals).select(*SETTING, "date", *signals)
+    return rows.withColumns(signals).select(*settings.columns, "date", *signals)

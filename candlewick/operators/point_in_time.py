@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest
+from candlewick.frames import keep_greatest_grouped
 from candlewick.functions.dates import utc_date
 from candlewick.functions.means import Mean, price_terms
 from candlewick.operators.bars import precedence_through
@@ -20,7 +20,7 @@ def point_in_time_signals(
     it can be among the symbol's latest bars, which makes about one frame of rows per result row.
     """
     staged = _with_load_day(batches)
-    versions = keep_greatest(
+    versions = keep_greatest_grouped(
         _with_load_day(prices).unionByName(staged),
         (*BAR_KEY, "load_day"),
         precedence_through("close"),
@@ -62,7 +62,7 @@ def _with_end(versions: DataFrame, frame: int) -> DataFrame:
     """
     of_bar = Window.partitionBy(*BAR_KEY).orderBy("load_day")
     of_symbol = Window.partitionBy("symbol")
-    ranked = versions.repartition("symbol").withColumns(
+    ranked = versions.withColumns(
         {
             "replaced_on": F.lead("load_day").over(of_bar),
             "first_known": F.first("load_day").over(of_bar),

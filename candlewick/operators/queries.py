@@ -91,7 +91,7 @@ def coerce_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct staged volume text, how often it occurs and the whole number it becomes."""
     texts = Snapshot(spark, folder).staged_bars().groupBy(F.col("volume").alias("raw_volume"))
     counted = texts.agg(F.count("*").alias("staged_rows"))
-    return counted.withColumn("volume", bars.coerce_volume(F.col("raw_volume")))
+    return bars.coerce_volume(counted.withColumn("volume", F.col("raw_volume")))
 
 
 def conform_bars(spark: SparkSession, folder: str) -> DataFrame:

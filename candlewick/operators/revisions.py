@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import broadcast_if_few, keep_greatest
+from candlewick.frames import HOT_GROUP_ROWS, broadcast_if_few, keep_greatest
 from candlewick.functions.dates import floor_div
-from candlewick.operators.bars import one_bar_per_date
 from candlewick.schemas import BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, PRICE_COLUMNS
 from candlewick.sources.scratch import checkpoint
 
+_LOAD = (*BAR_KEY, "load_ts")
 _REVISION = (*BAR_KEY, "version", "prices.*", "valid_from", "valid_to")
 
 
@@ -18,7 +18,7 @@ def merge_change_counts(batch: DataFrame, prices: DataFrame) -> DataFrame:
     ``submitted`` counts raw rows, and ``stale`` the changes that would overwrite a later load.
     """
     incoming = keep_greatest(batch, BAR_KEY, BAR_PRECEDENCE, versions=F.count("*"))
-    stored = one_bar_per_date(prices).select(
+    stored = keep_greatest(prices, BAR_KEY, BAR_PRECEDENCE).select(
         *BAR_KEY, F.struct(*BAR_VALUES).alias("stored"), F.col("load_ts").alias("stored_ts")
     )
     same = F.struct(*BAR_VALUES) == F.col("stored")
@@ -35,27 +35,30 @@ def merge_change_counts(batch: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def bar_revisions(loads: DataFrame, busy_above: int = 20_000) -> DataFrame:
+def bar_revisions(loads: DataFrame, busy_above: int = HOT_GROUP_ROWS) -> DataFrame:
     """Every version of every bar, numbered from 1, with the time from and to which it was valid.
 
     A load starts a version if its prices differ from those of the load before. One bar can be
     reloaded without limit, so a bar with more than ``busy_above`` loads is cut into slices of one
     minute. Its versions are found within the slices and then mended across the cuts.
     """
-    order = (*BAR_KEY, "load_ts")
-    dated = loads.dropna(subset=order)
-    prices = F.struct(*PRICE_COLUMNS).alias("prices")
-    winners = keep_greatest(dated, order, PRICE_COLUMNS).select(*order, prices)
-
+    dated = loads.dropna(subset=_LOAD)
     busy = checkpoint(dated.groupBy(*BAR_KEY).count().where(F.col("count") > busy_above))
+    lookup = broadcast_if_few(busy)
+    quiet = dated.join(lookup, list(BAR_KEY), "left_anti").repartition(*BAR_KEY)
+    versions = _versions(_one_per_load(quiet)).select(*_REVISION)
     if busy.isEmpty():
-        return _versions(winners).select(*_REVISION)
+        return versions
+
+    reloaded = _one_per_load(dated).join(lookup, list(BAR_KEY), "left_semi")
+    sliced = reloaded.withColumn("slice", floor_div(F.unix_seconds("load_ts"), 60))
+    within_slices = _versions(sliced.repartition(*BAR_KEY, "slice"), "slice")
+    return versions.union(_mended(within_slices).select(*_REVISION))
+
 
-    busy = broadcast_if_few(busy)
-    quiet = _versions(winners.join(busy, list(BAR_KEY), "left_anti"))
-    minute = floor_div(F.unix_seconds("load_ts"), 60)
-    sliced = winners.join(busy, list(BAR_KEY), "left_semi").withColumn("slice", minute)
-    return quiet.select(*_REVISION).union(_mended(_versions(sliced, "slice")).select(*_REVISION))
+def _one_per_load(loads: DataFrame) -> DataFrame:
+    winners = keep_greatest(loads, _LOAD, PRICE_COLUMNS)
+    return winners.select(*_LOAD, F.struct(*PRICE_COLUMNS).alias("prices"))
 
 
 def _versions(loads: DataFrame, *within: str) -> DataFrame:

@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest
+from candlewick.frames import keep_greatest, keep_greatest_grouped
 from candlewick.functions.means import MAX_LENGTH, Mean, price_terms
 from candlewick.operators.bars import by_date, precedence_through, so_far
-from candlewick.schemas import SIGNAL_KEY, SIGNAL_PRECEDENCE, SIGNAL_VALUES, SIGNALS
+from candlewick.schemas import BAR_KEY, SIGNAL_KEY, SIGNAL_PRECEDENCE, SIGNAL_VALUES, SIGNALS
 
 BUY = "BUY"
 SELL = "SELL"
@@ -131,7 +131,7 @@ def ma_crossover(
 def batch_crossover(batches: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Signal rows within each conformed batch alone, as a load without history computes them."""
     dated = batches.where(F.col("date").isNotNull())
-    bars = keep_greatest(dated, ("batch_id", "symbol", "date"), precedence_through("close"))
+    bars = keep_greatest_grouped(dated, ("batch_id", *BAR_KEY), precedence_through("close"))
     return with_signal_columns(bars, lengths, "batch_id", label_lone_row=False).select(
         "batch_id", *SIGNAL_KEY, *SIGNAL_VALUES, F.col("load_ts").alias("bar_load_ts")
     )
@@ -146,7 +146,7 @@ def latest_batch_signals(signals: DataFrame) -> DataFrame:
 def one_signal_per_date(versions: DataFrame) -> DataFrame:
     """The winning version of every dated signal row."""
     dated = versions.where(F.col("as_of").isNotNull())
-    return keep_greatest(dated, SIGNAL_KEY, SIGNAL_PRECEDENCE).select(*SIGNALS.names)
+    return keep_greatest_grouped(dated, SIGNAL_KEY, SIGNAL_PRECEDENCE).select(*SIGNALS.names)
 
 
 def by_as_of() -> WindowSpec:

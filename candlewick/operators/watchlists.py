@@ -43,7 +43,7 @@ def watchlist_signals(watchlists: DataFrame, bars: DataFrame) -> DataFrame:
     entries = members(valid)
     latest = F.struct(F.col("date").alias("as_of"), "fast_ma", "slow_ma", "signal")
     outcomes = (
-        crossover_per_setting(bars, entries)
+        crossover_per_setting(bars, entries.select(*SETTING).distinct())
         .groupBy(*SETTING)
         .agg(
             F.max_by(latest, "date").alias("latest"),

@@ -156,7 +156,7 @@ def refresh_changed_signals(
 ) -> DataFrame:
     """Update a current signal table for the staged bars. Returns the rows that had to change."""
     snapshot, table = Snapshot(spark, folder), Store.scratch(spark).signals
-    bars = one_bar_per_date(snapshot.stored_prices(), "close")
+    bars = checkpoint(one_bar_per_date(snapshot.stored_prices(), "close"))
     table.rewrite(stamp(signals.ma_crossover(bars), now))
     batch = one_bar_per_date(conform_bars(snapshot.staged_bars()), "close")
     return maintenance.refresh_signals(table, bars, batch, now=now)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
-from candlewick.frames import keep_greatest
+from candlewick.frames import keep_greatest, reduce_hot_groups
 from candlewick.sources.files import Location
 from candlewick.sources.scratch import temporary_folder
 
@@ -70,9 +70,10 @@ class KeyedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, one row per key, sorted."""
-        rows = schemas.conform(rows, self.layout.schema).dropna(subset=self.layout.key)
-        winners = keep_greatest(rows, self.layout.key, self.layout.precedence)
-        self._overwrite(self._clustered(self._with_partition(winners)))
+        layout = self.layout
+        versions = schemas.conform(rows, layout.schema).dropna(subset=layout.key)
+        bounded = reduce_hot_groups(versions, layout.key, layout.precedence)
+        self._overwrite(bounded, layout.precedence)
 
     def upsert(self, batch: DataFrame, *, batch_wins: bool = True) -> int:
         """Stage and merge a batch, and return the number of rows that it held."""
@@ -115,16 +116,10 @@ class KeyedTable:
         if not staged.partitions:
             return
         layout = self.layout
-        stored = self._scan().where(F.col(layout.partition).isin(staged.partitions))
-        incoming = self._with_partition(staged.rows).withColumn("preferred", F.lit(batch_wins))
-        versions = stored.withColumn("preferred", F.lit(False)).unionByName(incoming)
-        # A key has at most two versions here, so the shuffle for the file layout also merges them.
-        merged = keep_greatest(
-            self._clustered(versions),
-            (layout.partition, *layout.key),
-            ("preferred", *layout.precedence),
-        )
-        self._overwrite(merged)
+        touched = self._scan().where(F.col(layout.partition).isin(staged.partitions))
+        stored = touched.drop(layout.partition).withColumn("preferred", F.lit(False))
+        incoming = staged.rows.withColumn("preferred", F.lit(batch_wins))
+        self._overwrite(stored.unionByName(incoming), ("preferred", *layout.precedence))
 
     def _scan(self) -> DataFrame:
         partition = T.StructField(self.layout.partition, schemas.INT)
@@ -134,19 +129,19 @@ class KeyedTable:
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self.layout.partition, F.expr(self.layout.partition_sql))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.layout.partition, self.layout.key[0])
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        layout = self.layout
+    def _overwrite(self, versions: DataFrame, precedence: tuple[str, ...]) -> None:
+        """Write each key's greatest version. One shuffle both picks it and lays out the files."""
+        partition, key = self.layout.partition, self.layout.key
         for name in Location(self.spark, self.path).children():
-            if not name.startswith((f"{layout.partition}=", "_", ".")):
-                raise ValueError(f"{self.path} is not partitioned by {layout.partition}: {name}")
+            if not name.startswith((f"{partition}=", "_", ".")):
+                raise ValueError(f"{self.path} is not partitioned by {partition}: {name}")
+        clustered = self._with_partition(versions).repartition(partition, key[0])
         (
-            rows.select(*layout.schema.names, layout.partition)
-            .sortWithinPartitions(layout.partition, *layout.key)
+            keep_greatest(clustered, (partition, *key), precedence)
+            .select(*self.layout.schema.names, partition)
+            .sortWithinPartitions(partition, *key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(layout.partition)
+            .partitionBy(partition)
             .parquet(self.path)
         )

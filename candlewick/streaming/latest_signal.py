@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candlewick.operators.bars import by_date, conform_bars, one_bar_per_date, precedence_through
+from candlewick.frames import keep_greatest
+from candlewick.operators.bars import by_date, conform_bars, precedence_through
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, with_crossover
-from candlewick.schemas import BOOLEAN, DATE, DOUBLE, PRICES, STRING, schema_of
+from candlewick.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, PRICES, STRING, schema_of
 from candlewick.sources.scratch import checkpoint
 from candlewick.sources.tables import KeyedTable, Layout
 from candlewick.streaming.runner import catch_up
@@ -58,7 +59,8 @@ def track_latest_signals(
 
 def _tails(versions: DataFrame, lengths: Lengths) -> DataFrame:
     depth = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("date")))
-    ranked = one_bar_per_date(versions, *_VERSION).withColumn("depth", depth)
+    bars = keep_greatest(versions.where(F.col("date").isNotNull()), BAR_KEY, _VERSION)
+    ranked = bars.withColumn("depth", depth)
     return ranked.where(F.col("depth") <= lengths.longest + 1).drop("depth")
 
 

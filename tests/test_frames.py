@@ -22,6 +22,21 @@ def test_null_is_least_and_nan_greatest(spark):
     assert_same_rows(winners, [("a", -1.0, 1, 2), ("b", NAN, 2, 3)])
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [{"a": 5, None: 5}, {"a": 40, "b": 5, None: 5}, {"a": 40, "b": 40, "c": 40}, {None: 40, "a": 5}],
+    ids=["none hot", "one hot", "too many to list", "null is hot"],
+)
+def test_hot_groups_change_the_plan_but_not_the_winners(spark, monkeypatch, sizes):
+    monkeypatch.setattr(frames, "HOT_GROUP_ROWS", 10)
+    monkeypatch.setattr(frames, "MAX_LISTED_GROUPS", 2)
+    rows = [(group, number % 3, number) for group, size in sizes.items() for number in range(size)]
+    arguments = table(spark, rows, group=STRING, day=INT, value=INT), ["group", "day"], ["value"]
+
+    assert max(Counter(rows_of(frames.reduce_hot_groups(*arguments), "group")).values()) <= 10
+    assert_same_rows(frames.keep_greatest_grouped(*arguments), keep_greatest(*arguments))
+
+
 def test_side_by_side_is_a_full_outer_join(spark):
     left = table(spark, [("a", 1, 10), ("a", 2, None)], key=STRING, day=INT, x=INT)
     right = table(spark, [("a", 2, 20), ("b", 1, 30)], key=STRING, day=INT, y=INT)

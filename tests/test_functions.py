@@ -25,7 +25,9 @@ def test_volumes_round_half_to_even_or_become_null(spark):
     expected[str(-(2**63))] = -(2**63)
     junk = [None, "", "abc", "1,250", "NaN", "Infinity", "1e30", str(2**63), "1d", "7\n", "\t7"]
     expected |= dict.fromkeys(junk)
-    assert evaluate(spark, coerce_volume, list(expected)) == expected
+    rows = [{"raw": text, "volume": text} for text in expected]
+    volumes = coerce_volume(frame(spark, rows, schema_of(raw=STRING, volume=STRING)))
+    assert dict(rows_of(volumes)) == expected
 
 
 def test_feed_dates_must_be_padded_real_days(spark):

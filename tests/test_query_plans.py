@@ -12,9 +12,9 @@ from candlewick.operators.signal_updates import pending_signals
 from candlewick.operators.signals import DEFAULT_LENGTHS, ma_crossover
 from candlewick.sources.queries import bars_from_row_arrays
 from candlewick.sources.snapshot import Snapshot
-from tests.helpers import NOW
+from tests.helpers import NOW, at, bar, jan, rows_of, write_tables
 
-# Queries that reduce each bar's versions with one shuffle and do all the rest after a second.
+# Queries that do all their work behind a single shuffle.
 PER_SYMBOL = [
     "ma_crossover",
     "batch_crossover",
@@ -53,14 +53,23 @@ def shuffles(text):
 
 
 @pytest.mark.parametrize("name", PER_SYMBOL)
-def test_versions_are_reduced_before_they_are_shuffled(spark, awkward_folder, plan, name):
+def test_one_scan_and_one_shuffle(spark, awkward_folder, plan, name):
     text = plan(queries()[name](spark, awkward_folder))
-    assert shuffles(text) == ["hashpartitioning"] * 2
-    assert "partial_" in text.rpartition("Exchange")[2]
+    assert shuffles(text) == ["hashpartitioning"]
     assert text.count("FileScan") == 1
     assert not re.search("Join|Python|Arrow", text)
 
 
+def test_a_hot_symbol_is_reduced_before_the_shuffle_by_symbol(spark, tmp_path, plan):
+    versions = [bar("HOT", jan(n % 3), n, load_ts=at(1, seconds=n)) for n in range(15_000)]
+    folder = write_tables(tmp_path, stored_prices=[*versions, bar("COLD", jan(1), 1)])
+    signals = stored_crossover(spark, folder, fast=1)
+
+    *_, below_last_shuffle = plan(signals).split("Exchange")
+    assert "partial_max" in below_last_shuffle and "= HOT" in below_last_shuffle
+    assert rows_of(signals, "fast_ma") == [(1,), (14_997,), (14_998,), (14_999,)]
+
+
 def test_signals_of_a_keyed_table_need_one_shuffle(spark, awkward_folder, plan):
     snapshot = Snapshot(spark, awkward_folder)
     prices, signals = snapshot.stored_prices(), snapshot.stored_signals()

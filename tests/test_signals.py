@@ -93,7 +93,7 @@ def test_hundreds_of_settings_for_one_symbol(spark):
     rng = random.Random(5)
     bars = series("HOT", rng.choices(DELICATE, k=25))
     pairs = [(fast, slow) for fast in range(1, 23) for slow in [*range(1, 22), 999_999]]
-    rows = [{"symbol": "HOT", "fast_len": fast, "slow_len": slow} for fast, slow in pairs * 2]
+    rows = [{"symbol": "HOT", "fast_len": fast, "slow_len": slow} for fast, slow in pairs]
     wanted = frame(spark, rows, schema_of(symbol=STRING, fast_len=INT, slow_len=INT))
     expected = [("HOT", *pair, *row[1:5]) for pair in pairs for row in signal_rows(bars, *pair)]
     assert_same_rows(crossover_per_setting(frame(spark, bars), wanted), expected)
