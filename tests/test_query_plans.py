@@ -30,7 +30,6 @@ PER_SYMBOL = [
     "max_drawdown",
     "yearly_range",
     "calendar_aligned_closes",
-    "bar_quality_audit",
     "unfinished_bar_ranges",
     "price_spikes",
     "split_events",
@@ -60,6 +59,13 @@ def test_one_scan_and_one_shuffle(spark, awkward_folder, plan, name):
     assert not re.search("Join|Python|Arrow", text)
 
 
+def test_raw_rows_are_counted_before_they_are_shuffled(spark, awkward_folder, plan):
+    text = plan(queries()["bar_quality_audit"](spark, awkward_folder))
+    assert shuffles(text) == ["hashpartitioning"] * 2
+    assert "partial_count" in text.rpartition("Exchange")[2]
+    assert text.count("FileScan") == 1
+
+
 def test_a_hot_symbol_is_reduced_before_the_shuffle_by_symbol(spark, tmp_path, plan):
     versions = [bar("HOT", jan(n % 3), n, load_ts=at(1, seconds=n)) for n in range(15_000)]
     folder = write_tables(tmp_path, stored_prices=[*versions, bar("COLD", jan(1), 1)])
