@@ -78,7 +78,10 @@ def _tiled(members: DataFrame, tile_size: int) -> DataFrame:
     """Add each member's ``tile`` and its list's number of ``tiles``. A list is one input row."""
     of_list = Window.partitionBy("watchlist_id")
     sized = members.select("watchlist_id", "symbol").withColumns(
-        {"place": F.row_number().over(of_list.orderBy("symbol")), "size": F.count("*").over(of_list)}
+        {
+            "place": F.row_number().over(of_list.orderBy("symbol")),
+            "size": F.count("*").over(of_list),
+        }
     )
     return sized.where(F.col("size") > 1).select(
         "watchlist_id",

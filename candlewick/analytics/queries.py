@@ -6,41 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.analytics import backtests, market, portfolios, prices, regimes
 from candlewick.operators.queries import stored_bars, symbol_universe
+from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.operators.watchlists import members
 from candlewick.sources.snapshot import SNAPSHOT_DAY, Snapshot
 
 _CLOSES = ("close", "adj_close")
 
 
-def latest_signal_board(spark: SparkSession, folder: str, today: date = SNAPSHOT_DAY) -> DataFrame:
+def latest_signal_board(
+    spark: SparkSession, folder: str, today: date = SNAPSHOT_DAY, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Each watched symbol's current signal, since when it has held and how old it is."""
     bars = stored_bars(spark, folder, "close")
-    return regimes.latest_signal_board(symbol_universe(spark, folder), bars, today)
+    return regimes.latest_signal_board(symbol_universe(spark, folder), bars, today, lengths)
 
 
-def crossover_events(spark: SparkSession, folder: str) -> DataFrame:
+def crossover_events(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """The bars on which a signal flips, with the growth over the next 5 and 20 bars."""
-    return regimes.crossover_events(stored_bars(spark, folder, *_CLOSES))
+    return regimes.crossover_events(stored_bars(spark, folder, *_CLOSES), lengths)
 
 
-def signal_regimes(spark: SparkSession, folder: str) -> DataFrame:
+def signal_regimes(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Every unbroken BUY or SELL period, with its entry and exit price."""
-    return regimes.signal_regimes(stored_bars(spark, folder, *_CLOSES))
+    return regimes.signal_regimes(stored_bars(spark, folder, *_CLOSES), lengths)
 
 
-def prediction_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+def prediction_accuracy(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Per symbol and year, how often the signal called the next bar's direction."""
-    return regimes.prediction_accuracy(stored_bars(spark, folder, *_CLOSES))
+    return regimes.prediction_accuracy(stored_bars(spark, folder, *_CLOSES), lengths)
 
 
-def adjusted_signal_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+def adjusted_signal_conflicts(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """The signals that would be the opposite on closes adjusted for splits and dividends."""
-    return regimes.adjusted_signal_conflicts(stored_bars(spark, folder, *_CLOSES))
+    return regimes.adjusted_signal_conflicts(stored_bars(spark, folder, *_CLOSES), lengths)
 
 
-def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+def crossover_backtest(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Per symbol, following the signal against holding throughout."""
-    return backtests.crossover_backtest(stored_bars(spark, folder, *_CLOSES))
+    return backtests.crossover_backtest(stored_bars(spark, folder, *_CLOSES), lengths)
 
 
 def window_length_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,9 +66,11 @@ def walk_forward_lengths(spark: SparkSession, folder: str) -> DataFrame:
     return backtests.walk_forward_lengths(stored_bars(spark, folder, *_CLOSES))
 
 
-def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
+def market_breadth(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Per date, how much of the market says BUY, and the running balance of risers over fallers."""
-    return market.market_breadth(stored_bars(spark, folder, *_CLOSES))
+    return market.market_breadth(stored_bars(spark, folder, *_CLOSES), lengths)
 
 
 def top_movers(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,10 +108,12 @@ def calendar_aligned_closes(spark: SparkSession, folder: str) -> DataFrame:
     return prices.calendar_aligned_closes(stored_bars(spark, folder, "close"))
 
 
-def watchlist_performance(spark: SparkSession, folder: str) -> DataFrame:
+def watchlist_performance(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Each watch list's monthly growth as an equal-weight portfolio, with and without signals."""
     listed = members(Snapshot(spark, folder).watchlists())
-    return portfolios.watchlist_performance(listed, stored_bars(spark, folder, *_CLOSES))
+    return portfolios.watchlist_performance(listed, stored_bars(spark, folder, *_CLOSES), lengths)
 
 
 def watchlist_correlations(spark: SparkSession, folder: str) -> DataFrame:

@@ -72,7 +72,7 @@ def signal_regimes(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataF
 def prediction_accuracy(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Per symbol and year, how often the signal called the next bar's direction.
 
-    An unchanged price is not "up". ``label_kept`` shows how often the label just repeats the signal.
+    An unchanged price is not "up". ``label_kept`` counts the labels that just repeat the signal.
     """
     outcomes = with_crossover(with_ratio(bars), lengths).withColumns(
         {

@@ -4,7 +4,9 @@ WITH bars AS (
     SELECT symbol, (symbol, fast, slow) AS series, date, price, ratio, fast, slow
     FROM (
         SELECT *, unnest([20, 50, 100, 200]) AS slow
-        FROM (SELECT symbol, date, price, ratio, unnest([5, 10, 20, 50]) AS fast FROM signal_history)
+        FROM (
+            SELECT symbol, date, price, ratio, unnest([5, 10, 20, 50]) AS fast FROM signal_history
+        )
     )
     WHERE fast < slow
 )

@@ -1,7 +1,10 @@
 -- uses: watchlist_members, signal_history
 WITH daily AS (
     SELECT
-        watchlist_id, date, avg(ratio) AS held, avg(if(previous_signal = 'BUY', ratio, 1)) AS followed
+        watchlist_id,
+        date,
+        avg(ratio) AS held,
+        avg(if(previous_signal = 'BUY', ratio, 1)) AS followed
     FROM watchlist_members JOIN signal_history USING (symbol)
     WHERE ratio IS NOT NULL
     GROUP BY ALL

@@ -15,7 +15,7 @@ from candlewick.audits.components import connected_components
 from candlewick.frames import salted_join, skew_join
 from candlewick.functions.conditions import all_of
 from candlewick.functions.numbers import is_positive
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 _COMPARED = ("open", "high", "low", "close", "volume")
 

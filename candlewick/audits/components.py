@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.frames import skew_join
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 
 def connected_components(links: DataFrame) -> DataFrame:

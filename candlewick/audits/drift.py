@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.own_lengths import crossover_per_setting, model_lengths
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 VERDICTS = ("unknown_model", "without_bar", "drifted", "agreed")
 

@@ -4,7 +4,8 @@ WITH stored AS (
         symbol,
         as_of AS date,
         signal AS stored_signal,
-        regexp_extract(model_version, '^ma_0*([1-9]\d{0,5})_0*([1-9]\d{0,5})_v1$', ['f', 's']) AS named,
+        regexp_extract(model_version, '^ma_0*([1-9]\d{0,5})_0*([1-9]\d{0,5})_v1$', ['f', 's'])
+            AS named,
         try_cast(named['f'] AS INTEGER) AS fast,
         try_cast(named['s'] AS INTEGER) AS slow
     FROM stored_signal_rows

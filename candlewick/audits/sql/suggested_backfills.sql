@@ -21,5 +21,6 @@ SELECT
     max(end_date) AS end_date,
     count(*) AS findings,
     string_agg(DISTINCT cause, ',' ORDER BY cause) AS causes
-FROM found ASOF JOIN starts ON found.symbol = starts.symbol AND found.start_date >= starts.start_date
+FROM found
+ASOF JOIN starts ON found.symbol = starts.symbol AND found.start_date >= starts.start_date
 GROUP BY starts.symbol, starts.start_date

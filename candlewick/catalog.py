@@ -9,7 +9,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.functions.dates import as_utc
-from candlewick.operators.signals import Lengths
+from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 
 _PACKAGES = ("sources", "operators", "plans", "streaming", "analytics", "audits", "models")
 
@@ -25,9 +25,13 @@ def queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def run(name: str, spark: SparkSession, folder: str, *, now: datetime, lengths: Lengths) -> DataFrame:
-    """Run a query under the given clock and lengths, as far as it depends on them."""
+def run(
+    name: str, spark: SparkSession, folder: str, *, now: datetime, lengths: Lengths
+) -> DataFrame:
+    """Run a query under the given clock and lengths. Lengths that it would ignore are an error."""
     query = queries()[name]
     settings = {"now": now, "today": as_utc(now).date(), "lengths": lengths, **asdict(lengths)}
     accepted = inspect.signature(query).parameters
+    if lengths != DEFAULT_LENGTHS and not {"lengths", "fast"} & accepted.keys():
+        raise ValueError(f"{name} takes no average lengths")
     return query(spark, folder, **{key: settings[key] for key in settings if key in accepted})

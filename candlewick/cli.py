@@ -6,13 +6,12 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick import catalog, schemas
 from candlewick.functions.dates import as_utc
 from candlewick.models.anomalies import anomaly_scores
 from candlewick.operators.bars import conform_bars
-from candlewick.operators.coverage import fetch_windows, page_ranges
+from candlewick.operators.coverage import fetch_windows, page_ranges, request_windows
 from candlewick.operators.fetches import route_feeds
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.operators.watchlists import symbol_universe
@@ -42,10 +41,13 @@ class Commands:
 
     def plan(self) -> DataFrame:
         """List the pages that a downloader should fetch, with the feeds to try for each."""
-        options, symbols = self.options, self._symbols()
-        prices = self._store().prices.read()
-        windows = fetch_windows(symbols, prices, options.now.date(), options.start, options.end)
-        feeds = route_feeds(symbols, self._inputs().feed_routes())
+        options, inputs = self.options, self._inputs()
+        if options.backfills:
+            windows = request_windows(inputs.backfill_requests())
+        else:
+            prices, today = self._store().prices.read(), options.now.date()
+            windows = fetch_windows(self._symbols(), prices, today, options.start, options.end)
+        feeds = route_feeds(windows.select("symbol").distinct(), inputs.feed_routes())
         return page_ranges(windows).join(feeds, "symbol")
 
     def run(self) -> DataFrame:
@@ -83,8 +85,10 @@ class Commands:
         """Merge staged bars and refresh the signals that they change."""
         store, batch = self._store(), self._inputs().staged_bars()
         if self.options.screen:
-            scored = anomaly_scores(store.prices.read(), conform_bars(batch))
-            batch = scored.where(~F.col("hold_back"))
+            scored = anomaly_scores(store.prices.read(), conform_bars(batch, "batch_id"))
+            held_back = publish(scored.where("hold_back"), self.options.screen)
+            _log.info("Held back %d bars under %s", held_back.count(), self.options.screen)
+            batch = scored.where("NOT hold_back")
         return merge_batch(store, batch, **self._settings())
 
     def repair(self) -> None:
@@ -184,6 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     plan = add(Commands.plan, "inputs", "store")
     plan.add_argument("--start", type=date.fromisoformat, help="instead of the first missing date")
     plan.add_argument("--end", type=date.fromisoformat, help="instead of today")
+    plan.add_argument("--backfills", action="store_true", help="for the backfill requests")
     run = add(Commands.run, "inputs", "store")
     run.add_argument("--history", type=History, choices=list(History), default=History.STORED)
     run.add_argument(
@@ -197,11 +202,11 @@ def _parser() -> argparse.ArgumentParser:
     stream = add(Commands.stream, "inputs", "store", "state")
     stream.add_argument("--files-per-batch", type=int, help="most files to load in one step")
     merge = add(Commands.merge, "inputs", "store")
-    merge.add_argument("--screen", action="store_true", help="hold back suspicious bars")
+    merge.add_argument("--screen", help="folder in which to set suspicious bars aside")
     add(Commands.repair, "store")
     add(Commands.export, "store", "to")
     query = add(Commands.query, "inputs")
-    query.add_argument("name", choices=sorted(catalog.queries()), metavar="name", help="%(choices)s")
+    query.add_argument("name", choices=catalog.queries(), metavar="name", help="%(choices)s")
     for command in (plan, run, stream):
         command.add_argument("--symbols", help="comma-separated, instead of the watch lists")
     return parser

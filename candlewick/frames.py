@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 BROADCAST_ROWS = 500_000
 
@@ -65,7 +65,7 @@ def side_by_side(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataF
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count narrow rows and mark them for broadcast, or leave them to a shuffle if they are many."""
+    """Count narrow rows, and mark them for broadcast unless they are many."""
     return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 

@@ -70,7 +70,7 @@ class Mean:
         return ((self.count() > 0) == (other.count() > 0)) & self._compare("=", other)
 
     def _compare(self, operator: str, other: "Mean") -> Column:
-        """Cross-multiply sums and counts: in doubles, or in decimals if that is too close to call."""
+        """Cross-multiply sums and counts: in doubles, or in decimals when too close to call."""
         left, right = self._scaled(other, "double"), other._scaled(self, "double")
         exact = [self._scaled(other, "decimal(19, 0)"), other._scaled(self, "decimal(19, 0)")]
         clear = f"abs({left} - {right}) > 1e-12 * abs({left})"

@@ -2,8 +2,8 @@
 
 A bar is measured against the median of the few bars before it. What is normal for each measure is
 learned from the symbol's stored history as a median and a spread between quantiles, which the bad
-bars in that history cannot distort. A symbol with little or no history may be a lively one, so it is
-given the spread of the market's livelier symbols until it has enough bars of its own.
+bars in that history cannot distort. A symbol with little or no history may be a lively one, so it
+is given the spread of the market's livelier symbols until it has enough bars of its own.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,12 +14,12 @@ from candlewick.functions.conditions import all_of
 from candlewick.functions.numbers import if_positive, is_positive, sorted_median
 from candlewick.operators.bars import by_date, has_bad_range
 from candlewick.schemas import BAR_KEY, BAR_PRECEDENCE, PRICE_COLUMNS
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 HOLD_BACK_SCORE = 10.0
 MAX_SCORE = 100.0
 
-# Per measure, the least spread that is believed, so that a flat history does not condemn every move.
+# Per measure, the least spread that is believed, lest a flat history condemn every move.
 _MIN_SPREADS = {"price_jump": 0.005, "wide_range": 0.005, "odd_volume": 0.2}
 _LEVELS = ("close", "adj_close", "volume")
 _LOOKBACK = 5
@@ -97,7 +97,7 @@ def _symbol_norms(stored: DataFrame) -> DataFrame:
 
 
 def _deviation(name: str, value: Column, market_spread: float | None) -> Column:
-    """How many spreads a measure lies from its norm; 0 if there is nothing to judge it by."""
+    """How many spreads a measure lies from its norm; 0 if there is nothing to compare it with."""
     if market_spread is None:
         return F.lit(0.0)
     centre, own, bars = (F.zeroifnull(f"{name}.{field}") for field in ("centre", "spread", "bars"))

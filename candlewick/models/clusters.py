@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from candlewick.analytics.regimes import flipped, signal_history
 from candlewick.operators.bars import with_ratio
 from candlewick.operators.signals import BUY
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 FEATURES = ("typical_move", "buy_share", "switch_rate")
 
@@ -43,7 +43,8 @@ def cluster_symbols(profiles: DataFrame, clusters: int = 5) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     # A start can end with an empty cluster; each further one samples more candidate centres.
     for start in range(_STARTS):
-        model = KMeans(k=clusters, seed=start, initSteps=2 + start, maxIter=60, tol=0.01).fit(points)
+        kmeans = KMeans(k=clusters, seed=start, initSteps=2 + start, maxIter=60, tol=0.01)
+        model = kmeans.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.kernels import gram_products
 from candlewick.functions.numbers import clamp
 from candlewick.operators.bars import with_ratio
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 # Returns are limited to this size, so that one bad price cannot become the factor.
 RETURN_LIMIT = 0.1

@@ -28,7 +28,7 @@ from candlewick.operators.signals import (
     signal_of,
     with_means,
 )
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 # Headroom enters once per limit, which lets the log-odds flatten in the fat tails.
 _HEADROOM_LIMITS = (1.5, 4.0, 12.0)

@@ -15,20 +15,26 @@ from candlewick.models import (
     volatility,
 )
 from candlewick.operators.queries import conform_bars, stored_bars
+from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.sources.snapshot import Snapshot
 
 # Forecasts learn from the bars before this day and are shown for those from it on.
 HOLD_OUT_FROM = date(2023, 7, 1)
 
 
-def ema_crossover(spark: SparkSession, folder: str) -> DataFrame:
+def ema_crossover(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """The crossover signal of every stored bar on exponential averages of 20 and 50 bars."""
-    return ema.ema_crossover(stored_bars(spark, folder, "close"))
+    return ema.ema_crossover(stored_bars(spark, folder, "close"), lengths)
 
 
-def next_return_regression(spark: SparkSession, folder: str) -> DataFrame:
+def next_return_regression(
+    spark: SparkSession, folder: str, lengths: Lengths = DEFAULT_LENGTHS
+) -> DataFrame:
     """Per symbol, a line from the gap between the two averages to the next bar's return."""
-    return regression.next_return_regression(stored_bars(spark, folder, "close", "adj_close"))
+    bars = stored_bars(spark, folder, "close", "adj_close")
+    return regression.next_return_regression(bars, lengths)
 
 
 def next_signal_classifier(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlewick.frames import salted_join
 from candlewick.functions.kernels import minhash_bands
 from candlewick.operators.bars import with_ratio
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 # Unrelated symbols agree on somewhat more than half of their days, which is about this similarity.
 _UNRELATED = 0.4
@@ -61,8 +61,8 @@ def _collisions(patterns: DataFrame, threshold: float, bands: int, band_size: in
     def buckets(moves: pa.Array) -> pa.Array:
         return minhash_bands(moves, bands, band_size)
 
-    sized = patterns.withColumn("size", F.size("moves"))
-    entries = checkpoint(sized.select("pattern", "size", F.explode(buckets("moves")).alias("bucket")))
+    bucket = F.explode(buckets("moves")).alias("bucket")
+    entries = checkpoint(patterns.select("pattern", F.size("moves").alias("size"), bucket))
     others = entries.withColumnsRenamed({"pattern": "other", "size": "other_size"})
     sizes = "size", "other_size"
     return (

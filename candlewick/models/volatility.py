@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.numbers import clamp
 from candlewick.operators.bars import by_date, so_far, with_ratio
 from candlewick.schemas import BAR_KEY
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 # The mean moves over a week, a month and a year of bars, as in Corsi's HAR model (2009).
 HORIZONS = (5, 21, 252)

@@ -13,6 +13,7 @@ from candlewick.frames import as_lookup, broadcast_if_few, keep_greatest, skew_j
 from candlewick.functions.symbols import asset_class
 from candlewick.operators.coverage import in_window, is_open
 from candlewick.schemas import BAR_KEY, BAR_VALUES
+from candlewick.scratch import checkpoint
 from candlewick.sources.decoding import Formats, decode, has_failed, is_bar
 from candlewick.sources.formats import FORMATS
 from candlewick.sources.payloads import (
@@ -23,7 +24,6 @@ from candlewick.sources.payloads import (
     scheduled,
     with_upper_symbol,
 )
-from candlewick.sources.scratch import checkpoint
 
 READ_RANK = ("priority", "feed", "attempt")
 
@@ -140,7 +140,7 @@ def feed_failover(responses: DataFrame, routes: DataFrame, formats: Formats = FO
 
 
 def _page_bounds(rows: DataFrame, *kept: str) -> DataFrame:
-    """Per read, its first ``failed_page`` and the ``first_page`` and ``last_page`` of the others."""
+    """Per read, its first ``failed_page``, and its good ``first_page`` and ``last_page``."""
     failed, page = F.col("failed"), F.col("page")
     return rows.groupBy(*READ_KEY, *kept).agg(
         F.min(F.when(failed, page)).alias("failed_page"),

@@ -25,7 +25,7 @@ def parse_length(text: Column) -> Column:
 
 
 def model_lengths(model_version: Column) -> dict[str, Column]:
-    """``fast_len`` and ``slow_len`` as a stored model version names them; null where it does not."""
+    """``fast_len`` and ``slow_len`` as a model version names them; null where it does not."""
     pattern = r"\A" + MODEL_VERSION % ("([0-9]+)", "([0-9]+)") + r"\z"
     return {
         "fast_len": parse_length(F.regexp_extract(model_version, pattern, 1)),

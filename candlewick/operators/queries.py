@@ -18,8 +18,8 @@ from candlewick.operators import (
 )
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.schemas import BAR_KEY, BAR_VALUES, SIGNAL_KEY
+from candlewick.scratch import work_folder
 from candlewick.sources.editions import publish
-from candlewick.sources.scratch import work_folder
 from candlewick.sources.snapshot import SNAPSHOT_CLOCK, SNAPSHOT_DAY, Snapshot
 
 _log = logging.getLogger(__name__)
@@ -161,7 +161,7 @@ def next_day_signal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watchlist_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """Each list's latest signals under its own lengths. Invalid lists are written out and logged."""
+    """Each list's latest signals under its own lengths. Invalid lists are reported apart."""
     report = work_folder(spark, "invalid-watchlists")
     rejected = publish(invalid_watchlists(spark, folder), report).count()
     if rejected:

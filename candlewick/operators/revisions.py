@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from candlewick.frames import HOT_GROUP_ROWS, broadcast_if_few, keep_greatest
 from candlewick.functions.dates import floor_div
 from candlewick.schemas import BAR_KEY, BAR_PRECEDENCE, BAR_VALUES, PRICE_COLUMNS
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 
 _LOAD = (*BAR_KEY, "load_ts")
 _REVISION = (*BAR_KEY, "version", "prices.*", "valid_from", "valid_to")

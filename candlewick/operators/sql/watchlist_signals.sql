@@ -1,7 +1,9 @@
 -- uses: watchlist_members, watchlist_lengths, stored_bars
 WITH bars AS (
     SELECT watchlist_id, symbol, (watchlist_id, symbol) AS series, date, close AS price, fast, slow
-    FROM watchlist_members JOIN watchlist_lengths USING (watchlist_id) JOIN stored_bars USING (symbol)
+    FROM watchlist_members
+    JOIN watchlist_lengths USING (watchlist_id)
+    JOIN stored_bars USING (symbol)
     WHERE fast IS NOT NULL AND slow IS NOT NULL
 )
 SELECT

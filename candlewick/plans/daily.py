@@ -15,9 +15,9 @@ from candlewick.operators.replay import replay_runs
 from candlewick.operators.signal_updates import unsignalled_bars
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, ma_crossover
 from candlewick.plans.maintenance import complete_signals, update_signals
+from candlewick.scratch import checkpoint
 from candlewick.sources.decoding import Formats
 from candlewick.sources.formats import FORMATS
-from candlewick.sources.scratch import checkpoint
 from candlewick.sources.store import Store
 from candlewick.sources.tables import KeyedTable
 

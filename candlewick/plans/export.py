@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
+from candlewick.files import Location
 from candlewick.functions.symbols import slug
 from candlewick.operators.bars import one_bar_per_date
 from candlewick.operators.signals import one_signal_per_date
+from candlewick.scratch import checkpoint
 from candlewick.sources.editions import current_edition, new_edition
-from candlewick.sources.files import Location
-from candlewick.sources.scratch import checkpoint
+
+_LONGEST_NAME = 200
 
 
 @dataclass(frozen=True)
@@ -29,8 +31,9 @@ class DataSets:
         return F.concat(F.lit(self.prefix), slug(symbol))
 
     def partition(self, symbol: Column) -> Column:
-        """That name in characters that every file system takes; ordinary names are unchanged."""
-        return F.translate(F.url_encode(self.name(symbol)), "%*", "~!")
+        """That name in a form that every file system takes; ordinary names are unchanged."""
+        escaped = F.translate(F.url_encode(self.name(symbol)), "%*", "~!")
+        return F.when(F.length(escaped) <= _LONGEST_NAME, escaped).otherwise(F.sha2(escaped, 256))
 
 
 PRICE_SETS = DataSets("prices", "prices_", schemas.PRICES, "date")

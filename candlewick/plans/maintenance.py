@@ -12,7 +12,7 @@ from candlewick.operators.signal_updates import (
     signals_around,
 )
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 from candlewick.sources.store import Store
 from candlewick.sources.tables import KeyedTable
 

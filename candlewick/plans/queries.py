@@ -17,7 +17,7 @@ from candlewick.plans import daily, export, maintenance
 from candlewick.plans.backfill import preview_backfill, run_backfill
 from candlewick.plans.daily import History
 from candlewick.schemas import BAR_KEY, BAR_VALUES, SIGNAL_KEY, SIGNAL_VALUES
-from candlewick.sources.scratch import checkpoint, work_folder
+from candlewick.scratch import checkpoint, work_folder
 from candlewick.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 from candlewick.sources.store import Store
 from candlewick.sources.tables import KeyedTable

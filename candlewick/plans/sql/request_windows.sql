@@ -1,7 +1,8 @@
 -- Each backfill request's range; both dates are null if either is invalid.
 WITH parsed AS (
     SELECT request_id, upper(symbol) AS symbol, [
-        if(regexp_full_match(text, '\d{4}-\d\d?-\d\d?') AND text >= '0001', try_cast(text AS DATE), NULL)
+        if(regexp_full_match(text, '\d{4}-\d\d?-\d\d?') AND text >= '0001',
+           try_cast(text AS DATE), NULL)
         FOR text IN [
             start_text,
             coalesce(nullif(end_text, ''), (requested_at AT TIME ZONE 'UTC')::DATE::VARCHAR)

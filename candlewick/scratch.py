@@ -14,7 +14,7 @@ from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources.files import OwnedFolder
+from candlewick.files import OwnedFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -26,7 +26,7 @@ def decode(responses: DataFrame, formats: Formats = FORMATS) -> DataFrame:
     * ``reason``: why the row is not a bar ("shape", "date" or "number"); null for a bar;
     * ``record_key`` and ``record``: where the record stood, and its JSON text.
     """
-    # Generators bind the document and the date, so no later filter is rewritten to parse them again.
+    # Generators bind the document and the date, so that no later filter parses them again.
     parsed = responses.withColumn("document", F.explode(F.array(_document(formats))))
     failed = F.col("document").isNull()
     cut = (

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.sources.files import Location
+from candlewick.files import Location
 
 _EDITION = re.compile(r"edition-(\d{8})")
 _COMPLETE = "_PUBLISHED"

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.schemas import BAR_VALUES
+from candlewick.scratch import work_folder
 from candlewick.sources import decoding
 from candlewick.sources.editions import publish
 from candlewick.sources.formats import FORMATS
 from candlewick.sources.payloads import distinct_responses, is_usable, with_upper_symbol
-from candlewick.sources.scratch import work_folder
 from candlewick.sources.snapshot import Snapshot
 
 

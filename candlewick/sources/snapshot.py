@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import schemas
-from candlewick.sources.files import Location
+from candlewick.files import Location
 from candlewick.sources.payloads import read_payloads, stream_payloads
 
 # Queries over a snapshot run under this clock unless they are given another, so results repeat.

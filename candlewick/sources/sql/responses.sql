@@ -5,7 +5,9 @@ SELECT
     coalesce(status = 200 AND body <> '', false) AS usable,
     usable AND feed NOT IN ('csv', 'adjusted_csv') AND (
         NOT json_valid(body)
-        OR regexp_matches(regexp_replace(body, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf')
+        OR regexp_matches(
+            regexp_replace(body, '"(?:[^"\\]|\\.)*"', '0', 'g'), '(?i),\s*[\]}]|nan|inf'
+        )
     ) AS garbled,
     CASE WHEN usable AND NOT garbled THEN try_cast(body AS JSON) END AS document
 FROM (SELECT DISTINCT * FROM payloads)

@@ -6,9 +6,9 @@ from typing import Self
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from candlewick.files import Location
 from candlewick.schemas import BAR_KEY, PRICES, SIGNAL_KEY, SIGNALS
-from candlewick.sources.files import Location
-from candlewick.sources.scratch import work_folder
+from candlewick.scratch import work_folder
 from candlewick.sources.snapshot import Snapshot
 from candlewick.sources.tables import KeyedTable, Layout
 
@@ -54,8 +54,11 @@ class Store:
     def adopt(self, prices: DataFrame, signals: DataFrame) -> None:
         """Start from tables that were kept elsewhere, dropping undated and repeated rows.
 
-        The two writes do not depend on each other, so they share the cluster.
+        The store must be empty. Its two tables do not depend on each other and are written at once.
         """
+        for table in (self.prices, self.signals):
+            if table.has_rows():
+                raise ValueError(f"{table.path} already has rows")
         with ThreadPoolExecutor() as pool:
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(table.rewrite), rows)

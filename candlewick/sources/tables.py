@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
+from candlewick.files import Location
 from candlewick.frames import keep_greatest, reduce_hot_groups
-from candlewick.sources.files import Location
-from candlewick.sources.scratch import temporary_folder
+from candlewick.scratch import temporary_folder
 
 
 @dataclass(frozen=True)
@@ -56,6 +56,10 @@ class KeyedTable:
         """Whether the table has been created."""
         return Location(self.spark, self.path).exists()
 
+    def has_rows(self) -> bool:
+        """Whether any partition has been written."""
+        return bool(self._entries())
+
     def create(self) -> None:
         """Create the table if it is missing. An existing table is left alone."""
         if not self.exists():
@@ -121,6 +125,10 @@ class KeyedTable:
         incoming = staged.rows.withColumn("preferred", F.lit(batch_wins))
         self._overwrite(stored.unionByName(incoming), ("preferred", *layout.precedence))
 
+    def _entries(self) -> list[str]:
+        names = Location(self.spark, self.path).children()
+        return [name for name in names if not name.startswith(("_", "."))]
+
     def _scan(self) -> DataFrame:
         partition = T.StructField(self.layout.partition, schemas.INT)
         schema = T.StructType([*self.layout.schema, partition])
@@ -132,8 +140,8 @@ class KeyedTable:
     def _overwrite(self, versions: DataFrame, precedence: tuple[str, ...]) -> None:
         """Write each key's greatest version. One shuffle both picks it and lays out the files."""
         partition, key = self.layout.partition, self.layout.key
-        for name in Location(self.spark, self.path).children():
-            if not name.startswith((f"{partition}=", "_", ".")):
+        for name in self._entries():
+            if not name.startswith(f"{partition}="):
                 raise ValueError(f"{self.path} is not partitioned by {partition}: {name}")
         clustered = self._with_partition(versions).repartition(partition, key[0])
         (

@@ -14,7 +14,7 @@ from candlewick.frames import keep_greatest
 from candlewick.operators.bars import by_date, conform_bars, precedence_through
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, with_crossover
 from candlewick.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, PRICES, STRING, schema_of
-from candlewick.sources.scratch import checkpoint
+from candlewick.scratch import checkpoint
 from candlewick.sources.tables import KeyedTable, Layout
 from candlewick.streaming.runner import catch_up
 

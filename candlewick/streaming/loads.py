@@ -34,7 +34,7 @@ def load_responses(
 
     Files land in any order, so the last stored date cannot mark progress. Instead the windows start
     after the dates that were stored when the stream first started, and run through the UTC day of
-    ``now``. A bar's ``load_ts`` is the time of its fetch, and the later fetch wins whenever it lands.
+    ``now``. A bar's ``load_ts`` is the time of its fetch, so a later fetch wins whenever it lands.
     """
     store.create()
     last_stored = store.prices.read().groupBy("symbol").agg(F.max("date").alias("date"))

@@ -14,8 +14,8 @@ from candlewick.frames import keep_greatest
 from candlewick.functions.dates import MICROS_PER_SECOND, floor_div, micros
 from candlewick.operators.bars import so_far
 from candlewick.schemas import LONG, STRING, TIMESTAMP, schema_of
+from candlewick.scratch import checkpoint
 from candlewick.sources.payloads import HTTP_TOO_MANY_REQUESTS, is_usable, with_upper_symbol
-from candlewick.sources.scratch import checkpoint
 from candlewick.sources.tables import KeyedTable, Layout
 from candlewick.streaming.runner import catch_up
 
@@ -103,8 +103,8 @@ def track_outages(
     """Keep the outages of each symbol and feed at ``path``, open ones too, and return them.
 
     Failures at most ``OUTAGE_GAP`` apart form one outage. A session window would send all of a hot
-    symbol's failures to one task. Instead they are counted in slots as long as the gap, inside which
-    they always chain, and only the slots are linked up.
+    symbol's failures to one task. Instead they are counted in slots as long as the gap, inside
+    which they always chain, and only the slots are linked up.
     """
     table = KeyedTable(payloads.sparkSession, path, OUTAGES)
     slots = (

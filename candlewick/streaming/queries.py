@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.coverage import clip_to_window
 from candlewick.operators.watchlists import symbol_universe
-from candlewick.sources.scratch import work_folder
+from candlewick.scratch import work_folder
 from candlewick.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
 from candlewick.sources.store import Store
 from candlewick.streaming import latest_signal, loads, monitors

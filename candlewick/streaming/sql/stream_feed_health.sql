@@ -6,5 +6,5 @@ SELECT
     count(*) FILTER (windowed.usable) AS usable,
     count(*) FILTER (status = 429) AS throttled,
     count(*) FILTER (status IS NULL) AS timed_out
-FROM (SELECT feed, fetched_at, status, usable, unnest(range(6)) AS hours_back FROM responses) AS windowed
+FROM (SELECT *, unnest(range(6)) AS hours_back FROM responses) AS windowed
 GROUP BY feed, window_start

@@ -2,10 +2,10 @@
 WITH failed AS (
     SELECT
         symbol, feed, fetched_at,
-        epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER (PARTITION BY symbol, feed ORDER BY fetched_at))
-            AS quiet
+        epoch_us(fetched_at) - epoch_us(lag(fetched_at) OVER by_time) AS quiet
     FROM responses
     WHERE NOT usable
+    WINDOW by_time AS (PARTITION BY symbol, feed ORDER BY fetched_at)
 ),
 numbered AS (
     SELECT

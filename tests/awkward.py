@@ -132,8 +132,9 @@ def _staged_bars(rng, prices):
 
 def _watchlists(rng):
     lengths = [None, None, None, "3", " 07 ", "60", "1", "999999", "0", "1000000", "+5", "", "٣"]
-    padding = ["", "", " ", "\t", "\n", " ", "　"]
-    lists = [WATCHED, [], ["", " "], *(rng.choices(WATCHED, k=rng.randint(1, 7)) for _ in range(20))]
+    padding = ["", "", " ", "\t", "\n", "\u00a0", "\u3000"]
+    lists = [WATCHED, [], ["", " "]]
+    lists += [rng.choices(WATCHED, k=rng.randint(1, 7)) for _ in range(20)]
     return [
         {
             "watchlist_id": number,
@@ -222,9 +223,11 @@ def _date_map(rng, days, series, fields):
         present = [name for name in fields if rng.random() < 0.9]
         values = {name: _sometimes(rng, 0.1, ODD_JSON, str(_price(rng))) for name in present}
         entry = _sometimes(rng, 0.15, [None, {}, [], 3, "x", json.dumps(values)], values)
-        entries.append(f"{json.dumps(_sometimes(rng, 0.1, ODD_DAYS, str(day)))}: {json.dumps(entry)}")
+        key = _sometimes(rng, 0.1, ODD_DAYS, str(day))
+        entries.append(f"{json.dumps(key)}: {json.dumps(entry)}")
     content = "{" + ", ".join(entries) + "}"
-    return f'{{"About": {{}}, "{series}": {_sometimes(rng, 0.1, ["[]", json.dumps(content)], content)}}}'
+    content = _sometimes(rng, 0.1, ["[]", json.dumps(content)], content)
+    return f'{{"About": {{}}, "{series}": {content}}}'
 
 
 def _epoch(rng, day, per_day):

@@ -36,8 +36,8 @@ def test_a_store_through_its_life(spark, tmp_path):
         settings = f"--fast 2 --slow 3 --now 2024-01-04T22:00 --output {reports}"
         execute(spark, parse_options(f"{command} {settings}".split()))
 
-    def report(*columns):
-        return rows_of(spark.read.parquet(current_edition(spark, reports)), *columns)
+    def report(*columns, path=reports):
+        return rows_of(spark.read.parquet(current_edition(spark, path)), *columns)
 
     call(f"adopt {folders}")
     call(f"plan {folders} --symbols aaa")
@@ -46,12 +46,15 @@ def test_a_store_through_its_life(spark, tmp_path):
     assert report() == [("AAA", 2, 2, False, None)]
     call(f"backfill {folders} --symbol aaa --start 2024-1-1 --request-id 7")
     assert report("status", "prices") == [("completed", 1)]
-    call(f"merge {folders} --screen")
+    call(f"merge {folders} --screen {tmp_path}/held")
+    assert report("close", path=f"{tmp_path}/held") == [(-1,)]
 
     expected = signal_rows(series("AAA", [9, 11, 14, 10]), 2, 3)
     assert_same_rows(Store(spark, location).signals.read().drop("load_ts"), expected)
     call(f"query ma_crossover --inputs {location}")
     assert_same_rows(report(), expected)
+    with pytest.raises(ValueError, match="takes no average lengths"):
+        call(f"query period_bars --inputs {location}")
 
 
 @pytest.mark.parametrize(

@@ -60,7 +60,11 @@ FAILOVERS = {
         [(jan(5), "adjusted_csv", 2)],
     ),
     "BARS BEHIND A FAILED PAGE LOSE": (
-        lambda s: [days(s, "csv", status=429), days(s, "csv", 5, page=1), days(s, "adjusted_csv", 6)],
+        lambda s: [
+            days(s, "csv", status=429),
+            days(s, "csv", 5, page=1),
+            days(s, "adjusted_csv", 6),
+        ],
         [(jan(6), "adjusted_csv", 1)],
     ),
     "FETCHES ARE DECIDED APART": (

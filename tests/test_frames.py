@@ -24,7 +24,7 @@ def test_null_is_least_and_nan_greatest(spark):
 
 @pytest.mark.parametrize(
     "sizes",
-    [{"a": 5, None: 5}, {"a": 40, "b": 5, None: 5}, {"a": 40, "b": 40, "c": 40}, {None: 40, "a": 5}],
+    [{"a": 5, None: 5}, {"a": 40, "b": 5, None: 5}, dict.fromkeys("abc", 40), {None: 40, "a": 5}],
     ids=["none hot", "one hot", "too many to list", "null is hot"],
 )
 def test_hot_groups_change_the_plan_but_not_the_winners(spark, monkeypatch, sizes):

@@ -62,7 +62,7 @@ def test_a_clock_without_a_zone_is_utc():
 
 
 def test_symbols_lose_only_outer_white_space(spark):
-    expected = {" \taaa\r\n": "AAA", "a b": "A B", "öñé": "ÖÑÉ", "straße": "STRASSE", " ": ""}
+    expected = {"\u00a0\taaa\r\n": "AAA", "a b": "A B", "öñé": "ÖÑÉ", "straße": "STRASSE", " ": ""}
     assert evaluate(spark, clean_symbol, list(expected)) == expected
 
 
@@ -75,7 +75,7 @@ def test_only_standard_json_parses(spark):
     valid = ["{}", " [1] \n", "null", "1", '"text"', '{"a": 1, "a": 2}', '["end"]', r'["\"", "\\"]']
     # Made-up corrupted bodies, several of which Spark's own JSON functions accept.
     invalid = [" ", "{} x", "[1]]", "[1] [2]", "{'a': 1}", "[NaN]", "[01]", "[1,]", "1,2", '["a']
-    invalid += ['1,"end"]', '["a\tb"]', "{a: 1}", "[1] // note", "﻿{}"]
+    invalid += ['1,"end"]', '["a\tb"]', "{a: 1}", "[1] // note", "\ufeff{}"]
     parsed = evaluate(spark, lambda _: F.expr(json_values.parse("value")), valid + invalid)
     assert [text for text, value in parsed.items() if value is not None] == valid
 

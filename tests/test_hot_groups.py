@@ -37,7 +37,8 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = random.Random(1).sample(range(100), 100)
     links = [*pairwise(chain), *((500, leaf) for leaf in range(200, 300)), (900, 900), (500, 200)]
     edges = frame(spark, [{"a": a, "b": b} for a, b in links], schema_of(a=INT, b=INT))
-    expected = [(node, 0) for node in range(100)] + [(node, 200) for node in [*range(200, 300), 500]]
+    expected = [(node, 0) for node in range(100)]
+    expected += [(node, 200) for node in [*range(200, 300), 500]]
     assert rows_of(connected_components(edges)) == expected
 
 

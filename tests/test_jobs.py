@@ -165,9 +165,9 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, store):
 
 
 def test_an_export_replaces_the_last_and_refuses_clashing_symbols(spark, tmp_path):
-    path, odd_name = str(tmp_path), "../É *%"
+    path, odd_name, long_name = str(tmp_path), "../É *%", "Z" * 300
     signals = frame(spark, [{"symbol": "A-B", "as_of": jan(1)}], SIGNALS)
-    prices = series("A-B", [1, 2]) * 2 + series(odd_name, [3])
+    prices = series("A-B", [1, 2]) * 2 + series(odd_name, [3]) + series(long_name, [4])
 
     def closes(symbol):
         return rows_of(export.read_exported(spark, path, export.PRICE_SETS, symbol), "close")
@@ -182,5 +182,6 @@ def test_an_export_replaces_the_last_and_refuses_clashing_symbols(spark, tmp_pat
         (odd_name, False, 1, 0),
         ("A-B", True, None, None),
         ("A_B", True, None, None),
+        (long_name, False, 1, 0),
     ]
-    assert closes("A-B") == []
+    assert (closes("A-B"), closes(long_name)) == ([], [(4,)])

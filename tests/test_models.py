@@ -119,9 +119,9 @@ def test_similar_symbols_are_exact_and_nearly_complete(spark):
     for family in range(12):
         base = rng.choices([0.5, 2.0], k=120)
         for member, changes in enumerate([0, 0, 0, 5, 11, 13, 16]):
-            own = dict(enumerate(base))
-            own |= {day: rng.choice([1 / base[day]] * 5 + [1.0]) for day in rng.sample(range(120), changes)}
-            moves[f"F{family:02}M{member}"] = list(own.values())
+            own = moves[f"F{family:02}M{member}"] = base.copy()
+            for day in rng.sample(range(120), changes):
+                own[day] = rng.choice([1 / base[day]] * 5 + [1.0])
     moves["SHORT"] = moves["SHORTER"] = [2.0, 0.5] * 29
     bars = [row for symbol, own in moves.items() for row in series(symbol, [*walk(own), NAN, None])]
 
@@ -173,7 +173,8 @@ def test_forecasts_do_not_change_when_later_bars_are_removed(spark, awkward_fold
     full = rows_of(forecast(bars, CUTOFF).drop("actual"))
     early = rows_of(forecast(bars.where(F.col("date") < horizon), CUTOFF).drop("actual"))
     assert early and all(np.isfinite(row[-1]) and row[-1] >= 0 for row in full)
-    assert [row[-1] for row in full if row[1] < horizon] == pytest.approx([row[-1] for row in early])
+    with_hindsight = [row[-1] for row in full if row[1] < horizon]
+    assert with_hindsight == pytest.approx([row[-1] for row in early])
 
 
 @pytest.mark.parametrize("forecast", [held_out_signal_forecast, held_out_move_forecast])

@@ -101,7 +101,7 @@ def test_hundreds_of_settings_for_one_symbol(spark):
 
 @pytest.fixture(scope="module")
 def correction():
-    """Histories with holes; a batch that fills some and corrects other bars; and the merged bars."""
+    """Histories with holes, a batch that fills or corrects some bars, and the merged bars."""
     rng, before, batch = random.Random(8), {}, {}
     for symbol in map(str, range(40)):
         for day in rng.sample(range(-90, 30), rng.choice([0, 8, 90, 90])):

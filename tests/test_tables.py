@@ -5,15 +5,17 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.sql import functions as F
 
+from candlewick import scratch
+from candlewick.files import OwnedFolder
 from candlewick.operators import queries
 from candlewick.operators.bars import conform_bars
-from candlewick.schemas import PRICES, STAGED_BARS
-from candlewick.sources import editions, scratch
-from candlewick.sources.files import OwnedFolder
+from candlewick.schemas import PRICES, SIGNALS, STAGED_BARS
+from candlewick.sources import editions
 from tests.helpers import at, bar, data_files, frame, jan, rows_of, staged, write_file
 
 OLD_YEAR = date(2020, 6, 1)
@@ -63,10 +65,8 @@ def test_an_older_batch_can_be_made_to_lose(spark, store):
 def test_files_hold_each_symbol_in_date_order(spark, store):
     rows = [bar(symbol, jan(day), day) for day in (9, 2, 5, -400, -402) for symbol in "BA"]
     store.prices.rewrite(frame(spark, rows * 2))
-    stored = [
-        [(row.symbol, row.date) for row in spark.read.parquet(f"{store.prices.path}/{name}").collect()]
-        for name in data_files(store.prices.path)
-    ]
+    files = [pq.read_table(Path(store.prices.path, name)) for name in data_files(store.prices.path)]
+    stored = [[(row["symbol"], row["date"]) for row in file.to_pylist()] for file in files]
     assert all(keys == sorted(keys) for keys in stored)
     assert sum(map(len, stored)) == len(rows)
 
@@ -111,6 +111,13 @@ def test_a_folder_with_other_files_is_not_written_to(spark, store):
     assert data_files(store.prices.path) == {"flat.parquet"}
 
 
+def test_a_store_that_has_rows_adopts_no_others(spark, store):
+    store.prices.rewrite(frame(spark, [bar("A", jan(1), 1)]))
+    with pytest.raises(ValueError, match="already has rows"):
+        store.adopt(frame(spark, [bar("B", jan(1), 1)]), frame(spark, [], SIGNALS))
+    assert rows_of(store.prices.read(), "symbol") == [("A",)]
+
+
 def test_an_existing_folder_cannot_be_owned(spark, tmp_path):
     with pytest.raises(FileExistsError):
         OwnedFolder(spark, str(tmp_path))
