@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.frames import as_lookup, side_by_side
+from candlewick.frames import as_lookup, broadcast_if_few, side_by_side
 from candlewick.functions.means import Mean
 from candlewick.operators.bars import by_date, stamp, stamped_at
 from candlewick.operators.signals import (
@@ -20,6 +20,7 @@ from candlewick.operators.signals import (
     with_signal_columns,
 )
 from candlewick.schemas import BAR_KEY, SIGNAL_KEY, SIGNAL_PRECEDENCE, SIGNAL_VALUES, SIGNALS
+from candlewick.scratch import checkpoint
 
 
 def corrected_labels(signals: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def signals_around(prices: DataFrame, touched: DataFrame, lengths: Lengths) -> D
     last bar that has a touched one in its frame.
     """
     spans = touched.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    bars = _with_lead_in(prices, as_lookup(spans), lengths.longest)
+    bars = _with_lead_in(prices, checkpoint(spans), lengths.longest)
     labelled_from = F.coalesce(F.lead("date").over(by_date()), "date")
     frame_start = F.coalesce(F.lag("date", lengths.longest - 1).over(by_date()), "last")
     affected = (labelled_from >= F.col("first")) & (frame_start <= F.col("last"))
@@ -130,7 +131,7 @@ def _with_lead_in(prices: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
     """
     early = spans.agg(F.percentile_approx("first", 0.25)).first()[0]
     is_recent = F.col("date") >= F.date_sub(F.lit(early), 2 * depth + 14)
-    recent = prices.where(is_recent).join(spans, "symbol")
+    recent = prices.where(is_recent).join(broadcast_if_few(spans), "symbol")
     lead_ins = recent.where(F.col("date") < F.col("first")).groupBy("symbol").count()
     short = spans.join(lead_ins.where(F.col("count") >= depth), "symbol", "left_anti")
     return recent.unionByName(prices.where(~is_recent).join(as_lookup(short), "symbol"))

@@ -22,6 +22,7 @@ def complete_signals(store: Store, *, now: datetime, lengths: Lengths = DEFAULT_
 
     This is the second half of a daily run, and so also finishes one that stopped half-way.
     """
+    store.create()
     pending = pending_signals(store.prices.read(), store.signals.read(), lengths, now)
     return store.signals.upsert(pending)
 
@@ -35,6 +36,7 @@ def update_signals(
 
 def repair_labels(signals: KeyedTable) -> int:
     """Set every next-day label from the row that follows it; returns how many were wrong."""
+    signals.create()
     return signals.upsert(corrected_labels(signals.read()))
 
 

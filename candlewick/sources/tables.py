@@ -2,9 +2,11 @@
 
 A merge rewrites only the partitions that its batch touches, through Spark's dynamic partition
 overwrite. Old files stay in place until every task has succeeded, so a lost executor or a failed
-job leaves the table as it was. Plain Parquet has no transactions: run one writer per table.
+job leaves the table as it was. If the application dies while the partitions are being swapped, the
+next writer finishes the swap. Plain Parquet has no transactions: run one writer per table.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -18,6 +20,13 @@ from candlewick.files import Location
 from candlewick.frames import keep_greatest, reduce_hot_groups
 from candlewick.scratch import temporary_folder
 
+# Spark gathers an overwrite's partitions in a folder with this prefix, which it marks when full.
+_SWAP_PREFIX = ".spark-staging-"
+_SWAP_READY = "_SUCCESS"
+_SWAP_FINISHED = "_FINISHED"
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -61,8 +70,10 @@ class KeyedTable:
         return bool(self._entries())
 
     def create(self) -> None:
-        """Create the table if it is missing. An existing table is left alone."""
-        if not self.exists():
+        """Make the table ready for a job: create it if it is missing, and else keep its rows."""
+        if self.exists():
+            self._finish_stopped_swaps()
+        else:
             empty = self._with_partition(schemas.no_rows(self.spark, self.layout.schema))
             empty.write.mode("ignore").partitionBy(self.layout.partition).parquet(self.path)
 
@@ -125,6 +136,17 @@ class KeyedTable:
         incoming = staged.rows.withColumn("preferred", F.lit(batch_wins))
         self._overwrite(stored.unionByName(incoming), ("preferred", *layout.precedence))
 
+    def _finish_stopped_swaps(self) -> None:
+        """Write the partitions that a complete but only partly swapped-in overwrite left behind."""
+        names = Location(self.spark, self.path).children()
+        for folder in (f"{self.path}/{name}" for name in names if name.startswith(_SWAP_PREFIX)):
+            left = Location(self.spark, folder).children()
+            partitions = [f"{folder}/{name}" for name in left if "=" in name]
+            if partitions and _SWAP_READY in left and _SWAP_FINISHED not in left:
+                _log.warning("Finishing a stopped write from %s", folder)
+                self.rewrite(self.spark.read.schema(self.layout.schema).parquet(*partitions))
+                Location(self.spark, f"{folder}/{_SWAP_FINISHED}").touch()
+
     def _entries(self) -> list[str]:
         names = Location(self.spark, self.path).children()
         return [name for name in names if not name.startswith(("_", "."))]

@@ -45,6 +45,7 @@ def track_latest_signals(
     ``crossed`` is the alert: the latest bar's signal differs from that of the bar before.
     """
     board = KeyedTable(batches.sparkSession, path, BOARD)
+    board.create()
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(_tails(batch, lengths))

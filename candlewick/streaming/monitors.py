@@ -81,6 +81,7 @@ def track_feed_health(
 ) -> DataFrame:
     """Keep each feed's response counts over sliding windows at ``path``, and return them."""
     table = KeyedTable(payloads.sparkSession, path, HEALTH)
+    table.create()
     status = F.col("status")
     counts = (
         _each_once(payloads.withColumn("is_usable", is_usable()), lateness)
@@ -107,6 +108,7 @@ def track_outages(
     which they always chain, and only the slots are linked up.
     """
     table = KeyedTable(payloads.sparkSession, path, OUTAGES)
+    table.create()
     slots = (
         _each_once(with_upper_symbol(payloads.where(~is_usable())), lateness)
         .groupBy("symbol", "feed", F.window("fetched_at", f"{micros(OUTAGE_GAP)} microseconds"))
@@ -140,6 +142,7 @@ def track_backfill_latency(
     A request is written as soon as it is seen, unanswered. Its answers may land before or after it.
     """
     table = KeyedTable(requests.sparkSession, path, LATENCY)
+    table.create()
     asked = requests.select("request_id", F.upper("symbol").alias("symbol"), "requested_at")
     if lateness:
         asked = asked.withWatermark("requested_at", lateness)

@@ -85,6 +85,20 @@ def test_an_empty_or_failing_batch_changes_nothing(spark, store, shared_folder):
     assert list(shared_folder.iterdir()) == []
 
 
+def test_the_next_writer_finishes_a_swap_that_was_cut_short(spark, store):
+    table, days = store.prices, [OLD_YEAR, jan(1)]
+    table.rewrite(frame(spark, [bar("A", OLD_YEAR, 1)]))
+    complete, partial = (Path(table.path, f".spark-staging-{job}") for job in "ab")
+    for day in days:
+        write_file(complete / f"year={day.year}" / "part.parquet", [bar("A", day, 2)], PRICES)
+        write_file(partial / f"year={day.year}" / "part.parquet", [bar("A", day, -1)], PRICES)
+    (complete / "_SUCCESS").touch()
+
+    table.upsert(frame(spark, [bar("B", jan(1), 3)]))
+    table.create()
+    assert rows_of(table.read(), "close", "date") == [(2, OLD_YEAR), (2, jan(1)), (3, jan(1))]
+
+
 def test_a_failed_clean_up_is_only_logged(spark, store, shared_folder, monkeypatch, caplog):
     monkeypatch.setattr(OwnedFolder, "remove", Mock(side_effect=Py4JError("denied")))
     assert store.prices.upsert(frame(spark, [bar("A", jan(1), 1)])) == 1
