@@ -1 +1 @@
-"""Column expressions built from Spark's own functions, and three NumPy kernels."""
+"""Column expressions built from Spark's own functions, and a few NumPy kernels."""

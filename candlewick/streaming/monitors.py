@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from candlewick.frames import keep_greatest
 from candlewick.functions.dates import MICROS_PER_SECOND, floor_div, micros
+from candlewick.functions.kernels import first_of_each
 from candlewick.operators.bars import so_far
 from candlewick.schemas import LONG, STRING, TIMESTAMP, schema_of
 from candlewick.scratch import checkpoint
@@ -171,7 +172,13 @@ def track_backfill_latency(
 
 
 def _each_once(payloads: DataFrame, lateness: str | None) -> DataFrame:
-    responses = payloads.drop("body")
+    """Each response once, without its body.
+
+    A stream's ``dropDuplicates`` has no map-side step, and would send all copies of a response to
+    one task. So they are thinned out first, where they are read.
+    """
+    narrow = payloads.drop("body")
+    responses = narrow.mapInArrow(lambda rows: first_of_each(rows, "payload_id"), narrow.schema)
     if lateness:
         responses = responses.withWatermark("fetched_at", lateness)
     return responses.dropDuplicates(["payload_id", "fetched_at"])
