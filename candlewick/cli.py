@@ -23,7 +23,9 @@ from candlewick.session import build_session
 from candlewick.sources.editions import publish
 from candlewick.sources.snapshot import Snapshot
 from candlewick.sources.store import PERIODS, Store
+from candlewick.streaming.latest_signal import track_latest_signals
 from candlewick.streaming.loads import load_responses
+from candlewick.streaming.monitors import track_backfill_latency, track_feed_health, track_outages
 
 _log = logging.getLogger(__name__)
 
@@ -81,6 +83,17 @@ class Commands:
             **self._settings(),
         )
 
+    def monitor(self) -> DataFrame:
+        """Bring a monitoring table up to date with the files landed since the last call."""
+        options, inputs = self.options, self._inputs()
+        if options.subject == "signals":
+            batches = inputs.stream("staged_bars")
+            return track_latest_signals(batches, options.to, options.state, options.lengths)
+        arguments = inputs.payload_stream(), options.to, options.state, options.lateness
+        if options.subject == "latency":
+            return track_backfill_latency(inputs.stream("backfill_requests"), *arguments)
+        return (track_outages if options.subject == "outages" else track_feed_health)(*arguments)
+
     def merge(self) -> DataFrame:
         """Merge staged bars and refresh the signals that they change."""
         store, batch = self._store(), self._inputs().staged_bars()
@@ -167,7 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         "inputs": "folder of input tables",
         "store": "folder of the price and signal tables",
         "state": "folder in which the stream records its progress",
-        "to": "folder of the export",
+        "to": "folder to write to",
     }
 
     def add(command: Callable, *needed: str) -> argparse.ArgumentParser:
@@ -201,6 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--request-id", type=int, help="the id under which its responses landed")
     stream = add(Commands.stream, "inputs", "store", "state")
     stream.add_argument("--files-per-batch", type=int, help="most files to load in one step")
+    monitor = add(Commands.monitor, "inputs", "to", "state")
+    monitor.add_argument("subject", choices=("health", "outages", "latency", "signals"))
+    monitor.add_argument("--lateness", help='how late a response may land, such as "7 days"')
     merge = add(Commands.merge, "inputs", "store")
     merge.add_argument("--screen", help="folder in which to set suspicious bars aside")
     add(Commands.repair, "store")

@@ -1,4 +1,4 @@
-"""Declared schemas of everything the library reads or stores. No schema is ever inferred."""
+"""Declared schemas of everything the library reads or stores."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

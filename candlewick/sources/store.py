@@ -54,15 +54,17 @@ class Store:
     def adopt(self, prices: DataFrame, signals: DataFrame) -> None:
         """Start from tables that were kept elsewhere, dropping undated and repeated rows.
 
-        The store must be empty. Its two tables do not depend on each other and are written at once.
+        Only an empty table is filled, so no stored row is ever lost. The two tables do not depend
+        on each other and are written at once.
         """
-        for table in (self.prices, self.signals):
-            if table.has_rows():
-                raise ValueError(f"{table.path} already has rows")
+        offered = ((self.prices, prices), (self.signals, signals))
+        empty = [(table, rows) for table, rows in offered if not table.has_rows()]
+        if not empty:
+            raise ValueError("The store already has rows in both of its tables")
         with ThreadPoolExecutor() as pool:
             writes = [
                 pool.submit(inheritable_thread_target(self.spark)(table.rewrite), rows)
-                for table, rows in ((self.prices, prices), (self.signals, signals))
+                for table, rows in empty
             ]
         for write in writes:
             write.result()

@@ -85,6 +85,7 @@ class KeyedTable:
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, one row per key, sorted."""
+        self._finish_stopped_swaps()
         layout = self.layout
         versions = schemas.conform(rows, layout.schema).dropna(subset=layout.key)
         bounded = reduce_hot_groups(versions, layout.key, layout.precedence)
@@ -144,7 +145,8 @@ class KeyedTable:
             partitions = [f"{folder}/{name}" for name in left if "=" in name]
             if partitions and _SWAP_READY in left and _SWAP_FINISHED not in left:
                 _log.warning("Finishing a stopped write from %s", folder)
-                self.rewrite(self.spark.read.schema(self.layout.schema).parquet(*partitions))
+                rows = self.spark.read.schema(self.layout.schema).parquet(*partitions)
+                self._overwrite(rows, self.layout.precedence)
                 Location(self.spark, f"{folder}/{_SWAP_FINISHED}").touch()
 
     def _entries(self) -> list[str]:

@@ -125,11 +125,15 @@ def test_a_folder_with_other_files_is_not_written_to(spark, store):
     assert data_files(store.prices.path) == {"flat.parquet"}
 
 
-def test_a_store_that_has_rows_adopts_no_others(spark, store):
+def test_only_empty_tables_adopt_rows(spark, store):
     store.prices.rewrite(frame(spark, [bar("A", jan(1), 1)]))
+    prices = frame(spark, [bar("B", jan(1), 1)])
+    signals = frame(spark, [{"symbol": "B", "as_of": jan(1)}], SIGNALS)
+    store.adopt(prices, signals)
     with pytest.raises(ValueError, match="already has rows"):
-        store.adopt(frame(spark, [bar("B", jan(1), 1)]), frame(spark, [], SIGNALS))
+        store.adopt(prices, signals)
     assert rows_of(store.prices.read(), "symbol") == [("A",)]
+    assert rows_of(store.signals.read(), "symbol") == [("B",)]
 
 
 def test_an_existing_folder_cannot_be_owned(spark, tmp_path):
