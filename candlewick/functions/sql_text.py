@@ -14,8 +14,9 @@ def let(body: str, **values: str) -> str:
     """``body`` with each named value evaluated once. A value may use the names before it.
 
     Spark does not share common subexpressions inside lambdas, so without this the parse of a whole
-    response would run again for every one of its records.
+    response would run again for every one of its records. A fold over no items hands its start
+    value to its last lambda, and unlike ``transform`` does not copy the result.
     """
     for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
+        body = f"aggregate(array(), {value}, (kept, unused) -> kept, {name} -> {body})"
     return body

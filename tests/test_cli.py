@@ -57,6 +57,14 @@ def test_a_store_through_its_life(spark, tmp_path):
         call(f"query period_bars --inputs {location}")
 
 
+def test_a_monitor_keeps_its_table_where_it_is_told(spark, tmp_path, capsys):
+    inputs = write_tables(tmp_path / "inputs", payloads=[response("aaa", "csv", None, status=500)])
+    command = f"monitor outages --inputs {inputs} --to {tmp_path}/table --state {tmp_path}/state"
+    execute(spark, parse_options(command.split()))
+    assert "|AAA" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(f"{tmp_path}/table"), "symbol", "failures") == [("AAA", 1)]
+
+
 @pytest.mark.parametrize(
     ("command", "complaint"),
     [

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from datetime import timedelta
 from itertools import combinations
+from statistics import NormalDist
 
 import numpy as np
 import pytest
@@ -167,6 +168,18 @@ def test_the_move_forecast_beats_the_median_move(spark, sample_folder):
     assert (scored.forecast - scored.actual).abs().mean() < (median - scored.actual).abs().mean()
 
 
+def test_the_move_forecast_finds_each_symbols_level_despite_bad_prices(spark):
+    rng, swings, bars = np.random.default_rng(2), {"CALM": 0.005, "USUAL": 0.02, "WILD": 0.06}, []
+    for symbol, swing in swings.items():
+        closes = walk(rng.lognormal(0, swing, 900))
+        closes[100:104] = [None, NAN, 0.0, 1e9]
+        bars += series(symbol, closes)
+    forecasts = held_out_move_forecast(frame(spark, bars), jan(600))
+    levels = dict(rows_of(forecasts.groupBy("symbol").avg("forecast")))
+    median_moves = {symbol: NormalDist(0, swing).inv_cdf(0.75) for symbol, swing in swings.items()}
+    assert levels == pytest.approx(median_moves, rel=0.15)
+
+
 @pytest.mark.parametrize("forecast", [held_out_signal_forecast, held_out_move_forecast])
 def test_forecasts_do_not_change_when_later_bars_are_removed(spark, awkward_folder, forecast):
     bars, horizon = stored_bars(spark, awkward_folder), CUTOFF + timedelta(40)
