@@ -15,8 +15,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.files import OwnedFolder
+from candlewick.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
 
@@ -40,6 +42,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` now into a compressed table, and give up the shuffle files behind them.
+
+    The table is made inside ``folder``. Without one it lasts as long as the application.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or work_folder(spark, 'table')}/{uuid.uuid4().hex}"
+    with setting(spark, _SHUFFLE_CLEANUP, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder that lasts as long as the application, for tables behind a returned frame."""
     folder = _new_folder(spark, label)
