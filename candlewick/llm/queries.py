@@ -17,10 +17,14 @@ from pyspark.sql import functions as F
 from candlewick.llm.bpe import ByteLevelBpe, decode_tokens, encode_texts
 from candlewick.llm.chat import format_conversations, read_conversations
 from candlewick.llm.decontamination import find_contamination
+from candlewick.llm.language_model import score_documents, train_model
 from candlewick.llm.licenses import scan_licenses
+from candlewick.llm.lines import dedup_lines
+from candlewick.llm.passages import cut_repeated_passages
 from candlewick.llm.quality import judge_quality
 from candlewick.llm.simhash import near_duplicate_groups
 from candlewick.llm.urls import filter_urls, mine_rules, rule_list
+from candlewick.scratch import work_folder
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
@@ -54,6 +58,11 @@ def load_bpe(tokenizer_dir: str | None = None) -> ByteLevelBpe:
     return ByteLevelBpe.from_rank_file(Path(folder, RANK_FILE))
 
 
+def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the lines that repeat an earlier one exactly or nearly."""
+    return dedup_lines(read_table(spark, folder, "documents"))
+
+
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts, the rules that it breaks, its host's verdict and its own."""
     base_rules = F.array(F.lit("too_short"), F.lit("repetitive"))
@@ -95,6 +104,34 @@ def url_filters(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", pattern, "confidence")
 
 
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's score under a trigram model that has not seen a tenth of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
+    model = train_model(docs.where(~held_out), work_folder(spark, "language-model"))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "lm.n_tokens",
+        "lm.n_known",
+        F.lit(model.words.total).cast("long").alias("train_tokens"),
+        F.col("lm.unigram_score").alias("base_score"),
+        "lm.score",
+        "lm.perplexity",
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses to the 50-byte strings that an earlier one holds too."""
+    return cut_repeated_passages(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint and the smallest id among its near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
