@@ -1,9 +1,9 @@
 """Narrow a corpus down to the pieces that can hold a repeated window, without losing any.
 
 A *window* is a fixed number of consecutive bytes of a text. Its *anchor* is the least hash of the
-shorter strings inside it (winnowing: Schleimer, Wilkerson and Aiken, 2003). Equal windows have equal
-anchors, and about ten neighbouring windows share one. So a window whose anchor occurs nowhere else
-is unique, which takes a tenth of the records to find out.
+shorter strings inside it (winnowing: Schleimer, Wilkerson and Aiken, 2003). Equal windows have
+equal anchors, and about ten neighbouring windows share one. So a window whose anchor occurs nowhere
+else is unique, which takes a tenth of the records to find out.
 """
 
 from collections.abc import Iterator
@@ -56,10 +56,10 @@ def suspect_pieces(docs: DataFrame, window: int, folder: str) -> DataFrame:
     texts = docs.select(owner(), "text")
     grouped = exchange(texts, partial(_anchor_records, window), ["anchor", "copy"], buckets)
     shared = grouped.applyInArrow(_shared_stretches, "owner long, stretches binary")
-    marks = materialize(shared.groupBy("owner").agg(F.collect_list("stretches").alias("marks")), folder)
-    marked = docs.select(identity(), owner(), "text").join(marks, "owner")
-    schema = f"tag long, {marked.select('identity', 'owner').schema.toDDL()}, start int, bytes binary"
-    return marked.mapInArrow(partial(_pieces, window), schema)
+    marks = shared.groupBy("owner").agg(F.collect_list("stretches").alias("marks"))
+    marked = docs.select(identity(), owner(), "text").join(materialize(marks, folder), "owner")
+    keys = marked.select("identity", "owner").schema.toDDL()
+    return marked.mapInArrow(partial(_pieces, window), f"tag long, {keys}, start int, bytes binary")
 
 
 def leading_bytes(data: np.ndarray, count: int = WORD_BYTES) -> np.ndarray:
@@ -130,7 +130,8 @@ def _shared_stretches(packets: pa.Table) -> pa.Table:
     _, anchors, counts = np.unique(records["anchor"], return_inverse=True, return_counts=True)
     shared = np.flatnonzero((counts[anchors] > 1) | (records["repeated"] > 0))
     records = select(records, shared[np.argsort(records["owner"][shared])])
-    stretches = np.rec.fromarrays([records[name] for name in ("start", "anchor", "windows")], _STRETCH)
+    fields = [records[name] for name in ("start", "anchor", "windows")]
+    stretches = np.rec.fromarrays(fields, _STRETCH)
     firsts = np.flatnonzero(run_starts(records["owner"]))
     bounds = np.append(firsts, len(stretches)) * _STRETCH.itemsize
     packed = as_binary(np.frombuffer(stretches.tobytes(), np.uint8), bounds)

@@ -44,9 +44,9 @@ def format_conversations(
     number come first, ties are ordered by role and text, and a repeated row is a turn each time.
     Other columns are ignored, and an empty table gives no rows.
     """
-    content = [F.make_valid_utf8(F.coalesce(name, F.lit(""))).alias(name) for name in ("role", "text")]
+    content = [F.make_valid_utf8(F.coalesce(own, F.lit(""))).alias(own) for own in ("role", "text")]
     block = F.floor(F.col("turn") / max_turns).alias("block")
-    place = F.row_number().over(Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text"))
+    in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text")
     turn = F.struct(
         "place",
         escape(F.col("role")).alias("role"),
@@ -55,7 +55,7 @@ def format_conversations(
     )
     parts = (
         turns.select("conv_id", "turn", block, *content)
-        .withColumn("place", place - 1)
+        .withColumn("place", F.row_number().over(in_order) - 1)
         .groupBy("conv_id", "block", F.floor(F.col("place") / max_turns).alias("part"))
         .agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     )

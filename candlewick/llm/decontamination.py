@@ -29,6 +29,7 @@ from candlewick.llm.buffers import (
     word_numbers,
     word_table,
 )
+from candlewick.llm.documents import unwrapped, wrapped
 from candlewick.llm.shipping import broadcast
 from candlewick.scratch import materialize
 
@@ -67,15 +68,15 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_contamination` does not call contaminated."""
-    scanned = _scanned(docs.select(F.struct("*").alias("document")), "document.text", items, rule)
-    return scanned.where(~F.col("contaminated")).select("document.*")
+    scanned = _scanned(wrapped(docs), "document.text", items, rule)
+    return unwrapped(scanned.where(~F.col("contaminated")))
 
 
 def cut_contamination(
     docs: DataFrame, items: DataFrame, rule: ContaminationRule = ContaminationRule()
 ) -> DataFrame:
     """All rows, with every hit word cut from the text along with the separators that follow it."""
-    scanned = _scanned(docs.select(F.struct("*").alias("document")), "document.text", items, rule)
+    scanned = _scanned(wrapped(docs), "document.text", items, rule)
     text, hits = F.col("document.text"), F.col("hit_words")
     words = F.array_prepend(F.regexp_extract_all(text, F.lit(WORD), 0), "")
     numbered = F.transform(
@@ -85,7 +86,7 @@ def cut_contamination(
     pieces, cut = F.map_from_entries(numbered), F.map_from_arrays(hits, hits)
     left = F.map_zip_with(pieces, cut, lambda _, piece, hit: F.when(hit.isNull(), piece))
     cleaned = F.when(F.size(hits) > 0, F.concat_ws("", F.map_values(left))).otherwise(text)
-    return scanned.select(F.col("document").withField("text", cleaned).alias("row")).select("row.*")
+    return unwrapped(scanned, text=cleaned)
 
 
 class WindowIndex:
@@ -165,7 +166,7 @@ def _scanned(rows: DataFrame, text: str, items: DataFrame, rule: ContaminationRu
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)) == share)
         index = broadcast(rows.sparkSession, WindowIndex(own.toArrow(), rule.window))
         hits = _hits(F.col(text), index)
-        merged = {name: F.sort_array(F.array_compact(F.array_union(name, hits[name]))) for name in none}
+        merged = {own: F.sort_array(F.array_compact(F.array_union(own, hits[own]))) for own in none}
         rows = rows.withColumns({"n_words": hits.n_words, **merged})
         if share + 1 < shares:
             rows = materialize(rows)

@@ -22,3 +22,11 @@ def whole_text() -> Column:
 def wrapped(docs: DataFrame) -> DataFrame:
     """Each row as one struct, ``document``, beside its identity, so that no name can clash."""
     return docs.select(F.struct("*").alias("document"), identity())
+
+
+def unwrapped(rows: DataFrame, **changes: Column) -> DataFrame:
+    """The fields of the struct ``document`` as columns again, with some replaced or added."""
+    document = F.col("document")
+    for name, value in changes.items():
+        document = document.withField(name, value)
+    return rows.select(document.alias("document")).select("document.*")

@@ -35,7 +35,7 @@ _BUCKET = ["part", "key"]
 class Partition:
     """Some bits, cut into blocks that are narrow enough to count every value of.
 
-    ``nearby[b][v, d]`` is the share of fingerprints whose block ``b`` is ``d`` bits away from ``v``.
+    ``nearby[b][v, d]`` is the share of fingerprints whose block ``b`` is ``d`` bits from ``v``.
     """
 
     blocks: list[list[int]]

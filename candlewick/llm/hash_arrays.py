@@ -82,7 +82,8 @@ class HashArrays:
                 self._open.popitem()
             with pa.memory_map(path) if mounted else files.open_input_file(path) as source:
                 batch = pa.ipc.open_file(source).get_batch(0)
-            self._open[number] = {name: batch[name].values.to_numpy() for name in batch.schema.names}
+            arrays = (column.values.to_numpy() for column in batch.columns)
+            self._open[number] = dict(zip(batch.schema.names, arrays))
         return self._open[number]
 
 

@@ -4,10 +4,10 @@ Texts are normalised to lower-case runs of ASCII letters and digits with one spe
 comment marks, quotes and line wrapping do not matter. A *passage* is any run of whole lines or
 sentences, from a single one to the whole text.
 
-A passage with ``a`` distinct bigrams and a template with ``b`` can reach a coefficient of ``t`` only
-if ``a`` lies between ``b * t / (2 - t)`` and ``b * (2 - t) / t``, and if they share at least the
-first of these. Those bounds discard nearly all templates for a document, and nearly all passages
-for the others, without losing a match.
+A passage with ``a`` distinct bigrams and a template with ``b`` can reach a coefficient of ``t``
+only if ``a`` lies between ``b * t / (2 - t)`` and ``b * (2 - t) / t``, and if they share at least
+the first of these. Those bounds discard nearly all templates for a document, and nearly all
+passages for the others, without losing a match.
 """
 
 import re

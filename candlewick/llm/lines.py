@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.frames import broadcast_if_few, salted_join, skew_join
-from candlewick.llm.documents import identity, wrapped
+from candlewick.llm.documents import identity, unwrapped, wrapped
 from candlewick.llm.shingles import LineSimilarity
 from candlewick.llm.union_find import find, union_find
 from candlewick.scratch import materialize, temporary_folder
@@ -28,7 +28,7 @@ def drop_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity
     """
     cleaned = _cleaned(docs, alike)
     left = cleaned.where((F.col("n_removed") == 0) | F.col("kept").isNotNull())
-    return left.select(F.col("document").withField("text", F.col("text")).alias("row")).select("row.*")
+    return unwrapped(left, text=F.col("text"))
 
 
 def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -96,7 +96,8 @@ def _first_occurrences(occurrences: DataFrame, members: DataFrame) -> DataFrame:
     A second hash tells apart the few lines of a large corpus that have the same key.
     """
     marked = broadcast_if_few(members.select("line", F.lit(True).alias("is_member")).distinct())
-    first = F.struct("identity", "number", F.when(F.col("is_member"), F.col("content")).alias("content"))
+    content = F.when(F.col("is_member"), F.col("content")).alias("content")
+    first = F.struct("identity", "number", content)
     return (
         occurrences.join(marked, "line", "left")
         .groupBy("line", F.xxhash64("line", "content"))

@@ -20,7 +20,7 @@ _CUT = "struct<spans: array<struct<start: int, end: int>>, kept: binary>"
 
 
 def cut_repeated_passages(docs: DataFrame, min_bytes: int = 50, waves: int = 2) -> DataFrame:
-    """Per row: ``doc_id``, ``n_bytes``, the removed ``spans``, the ``kept`` bytes and their ``text``.
+    """Per row: ``doc_id``, ``n_bytes``, the removed ``spans``, the bytes ``kept`` and a ``text``.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that a document with a smaller id also
     holds. Spans are the maximal removed runs, in bytes from 0 with the end exclusive. Where one

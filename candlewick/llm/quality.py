@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.frames import broadcast_if_few, skew_join
-from candlewick.llm.documents import identity, whole_text, wrapped
+from candlewick.llm.documents import identity, unwrapped, whole_text, wrapped
 from candlewick.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -55,7 +55,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
     Repeated rows all stay or all go. If they name different hosts, one blocked host removes all.
     """
     rejected = materialize(judge_quality(docs, rules).where(~F.col("kept")).select("identity"))
-    return wrapped(docs).join(broadcast_if_few(rejected), "identity", "anti").select("document.*")
+    return unwrapped(wrapped(docs).join(broadcast_if_few(rejected), "identity", "anti"))
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -147,5 +147,5 @@ def _repeated_words(windows: Column) -> Column:
         )
         return before | after
 
-    covered = F.transform(F.filter(windows, is_repeated), lambda one: F.sequence(one.at, one.at + 2))
+    covered = F.transform(F.filter(windows, is_repeated).at, lambda at: F.sequence(at, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))

@@ -57,7 +57,7 @@ class LineSimilarity:
         return partial.groupBy("line").agg(F.array(*bands).alias("buckets"))
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
-        """Each ``line`` with the ``size`` of its set and a ``bitmap``, of which each flips a bit."""
+        """Each ``line`` with its set's ``size`` and a ``bitmap``, where each shingle flips a bit."""
         hashed = F.col("hash")
         word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
         bit = F.expr("shiftleft(1L, int(hash & 63))")

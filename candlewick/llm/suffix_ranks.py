@@ -6,7 +6,7 @@ among them. A suffix that is alone in its rank is unique and leaves the later ro
 Myers, 1993; Dementiev et al., 2008). After the round that reaches the window's length, suffixes of
 one rank start with the same window.
 
-Pieces are laid out in *blocks*, whose ranks are arrays, so that the rank at an offset takes no join.
+Pieces are laid out in *blocks*, whose ranks are arrays, so the rank at an offset takes no join.
 A block holds equal pieces once, and sends each of its distinct pairs to the sort once, through a
 *speaker*. No text is therefore frequent enough to overload a task.
 """
@@ -55,7 +55,8 @@ def later_windows(pieces: DataFrame, window: int, waves: int, folder: str) -> Da
     identity = pieces.select("identity").schema.toDDL()
     uses = f"uses array<struct<{identity}, owner long, start int, piece int>>"
     ordered = pieces.repartitionByRange("tag", "owner", "start").sortWithinPartitions("tag")
-    blocks = materialize(ordered.mapInArrow(partial(_blocks, steps[0]), f"{_STATE}, {uses}"), folder)
+    laid_out = ordered.mapInArrow(partial(_blocks, steps[0]), f"{_STATE}, {uses}")
+    blocks = materialize(laid_out, folder)
 
     def with_ranks(states: DataFrame, step: tuple[int, int]):
         shares = waves if step == steps[0] else 1
@@ -122,7 +123,7 @@ def _blocks(step: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> Iterato
             pieces, uses = batch["bytes"][rows].dictionary_encode(), batch[rows]
             least = np.full(len(pieces.dictionary), NO_ID)
             np.minimum.at(least, pieces.indices.to_numpy(), uses["owner"].to_numpy())
-            uses = uses.select(["identity", "owner", "start"]).append_column("piece", pieces.indices)
+            uses = uses.drop_columns(["tag", "bytes"]).append_column("piece", pieces.indices)
             columns = {"pieces": _one_list(pieces.dictionary), "owners": _one_list(least)}
             block = _Block(pa.record_batch({"block": [next(numbers)], **columns}))
             state = block.elect(np.ones(len(block.data), bool), step)
@@ -154,8 +155,9 @@ def _sorted_pairs(
     own = states.select("block", "pieces", "owners", "ranks")
     pairs = own.mapInArrow(send, ", ".join(f"{name} long" for name in names))
     equal = Window.partitionBy("left", "right")
-    ranked = pairs.withColumns({"rank": F.min(names[-1]).over(equal), "n": F.count("*").over(equal)})
-    return ranked.where(F.col("n") > 1).select("position", "rank")
+    rank, senders = F.min(names[-1]).over(equal), F.count("*").over(equal)
+    ranked = pairs.select("position", rank.alias("rank"), senders.alias("senders"))
+    return ranked.where(F.col("senders") > 1).drop("senders")
 
 
 def _reranker(following: tuple[int, int]):

@@ -24,7 +24,8 @@ def union_find(links: DataFrame) -> DataFrame:
             hooks = _flattened(edges.groupBy("node").agg(F.min("root").alias("root")), few, folder)
             lookup = F.broadcast(hooks) if few else hooks
             forest = find(forest, "root", lookup).union(hooks)
-            edges = materialize(_downhill(find(find(edges, "node", lookup), "root", lookup)), folder)
+            between_roots = find(find(edges, "node", lookup), "root", lookup)
+            edges = materialize(_downhill(between_roots), folder)
         return materialize(forest)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.frames import skew_join
+from candlewick.llm.documents import unwrapped
 from candlewick.scratch import materialize
 
 # The host, the path and the query that follow the first "://".
@@ -53,19 +54,18 @@ def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFr
     best = F.max(F.struct("confidence", "support", "pattern")).alias("best")
     patterns = _matches(urls.withColumn("tokens", url_tokens(url)), mined).groupBy("url").agg(best)
 
-    rows = pages.select(F.struct("*").alias("page"), "url")
+    rows = pages.select(F.struct("*").alias("document"), "url")
     judged = skew_join(rows, entries.join(patterns, "url", "full"), ["url"], "left")
     by_pattern = F.when(F.col("best").isNull(), "allow").otherwise("block")
-    page = (
-        F.col("page")
-        .withField("host", url_host(url))
-        .withField("path", url_path(url))
-        .withField("rule", F.col("entry.rule"))
-        .withField("pattern", F.col("best.pattern"))
-        .withField("confidence", F.col("best.confidence"))
-        .withField("verdict", F.coalesce("entry.verdict", by_pattern))
+    return unwrapped(
+        judged,
+        host=url_host(url),
+        path=url_path(url),
+        rule=F.col("entry.rule"),
+        pattern=F.col("best.pattern"),
+        confidence=F.col("best.confidence"),
+        verdict=F.coalesce("entry.verdict", by_pattern),
     )
-    return judged.select(page.alias("page")).select("page.*")
 
 
 def rule_list(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -90,7 +90,8 @@ def mine_rules(labelled: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
     needed = max(limits.min_count, math.ceil(limits.min_support * examples.where("bad").count()))
     tallies = [F.count("*").alias("urls"), F.count_if("bad").alias("support")]
     postings = examples.select("url", "bad", F.explode("tokens").alias("token"))
-    frequent = materialize(postings.groupBy("token").agg(*tallies).where(F.col("support") >= needed))
+    is_frequent = F.col("support") >= needed
+    frequent = materialize(postings.groupBy("token").agg(*tallies).where(is_frequent))
 
     telling = postings.where("bad").join(frequent, "token", "semi")
     baskets = telling.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
@@ -104,7 +105,7 @@ def mine_rules(labelled: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
     counted = _matches(examples, materialize(candidates)).groupBy("pattern", "token").agg(*tallies)
     rules = materialize(
         counted.withColumn("confidence", F.col("support") / F.col("urls"))
-        .where((F.col("support") >= needed) & (F.col("confidence") >= limits.min_confidence))
+        .where(is_frequent & (F.col("confidence") >= limits.min_confidence))
         .drop("urls")
     )
     within = _matches(rules.select(F.col("pattern").alias("tokens")), rules)
@@ -153,7 +154,8 @@ def _frequent_patterns(baskets: DataFrame, needed: int, max_tokens: int) -> Data
     if not (size := short.count()):
         return short.toDF("pattern")
     itemsets = FPGrowth(minSupport=(needed - 0.5) / size).fit(short).freqItemsets
-    return itemsets.where(F.size("items") <= max_tokens).select(F.sort_array("items").alias("pattern"))
+    patterns = itemsets.select(F.sort_array("items").alias("pattern"))
+    return patterns.where(F.size("pattern") <= max_tokens)
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -168,7 +170,8 @@ def _listed_matches(urls: DataFrame, listed: DataFrame) -> DataFrame:
     deepest = listed.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
     domains = [F.substring_index("own_host", ".", -depth) for depth in range(1, deepest + 1)]
     parts = urls.withColumns({"own_host": url_host(urls.url), "own_path": url_path(urls.url)})
-    met = parts.withColumn("host", F.explode(F.array_distinct(F.array(*domains)))).join(listed, "host")
+    domain = F.explode(F.array_distinct(F.array(*domains)))
+    met = parts.withColumn("host", domain).join(listed, "host")
     rule = F.concat("host", "path")
     entry = F.struct(F.length(rule), "verdict", rule.alias("rule")).alias("entry")
     return met.where(F.col("own_path").startswith(F.col("path"))).select("url", entry)

@@ -29,7 +29,7 @@ def line_frame(spark, lines):
 
 def plain_dedup(rows, buckets):
     """Compares all pairs of lines that share a bucket."""
-    lines = [(doc_id, line) for doc_id, text in rows if text is not None for line in text.split("\n")]
+    lines = [(key, line) for key, text in rows if text is not None for line in text.split("\n")]
     sets = {at: shingles(line) for at, (_, line) in enumerate(lines) if words_of(line)}
     candidates = (
         (a, b) for a, b in combinations(sets, 2) if buckets[lines[a][1]] & buckets[lines[b][1]]
@@ -73,7 +73,8 @@ def test_the_bitmap_bound_spares_every_link_and_few_others(spark):
     sketches = ALIKE.bitmaps(line_frame(spark, lines)).select(F.struct("*").alias("one"))
     one, other = F.col("one"), F.col("other")
     pairs = sketches.join(sketches.toDF("other"), one.line < other.line)
-    for a, b, possible in pairs.select(one.line, other.line, ALIKE.may_be_alike(one, other)).collect():
+    bounded = pairs.select(one.line, other.line, ALIKE.may_be_alike(one, other))
+    for a, b, possible in bounded.collect():
         similarity = jaccard(shingles(lines[a]), shingles(lines[b]))
         assert similarity > 0.7 if possible else similarity < 0.8
 

@@ -41,7 +41,7 @@ def plain_cuts(rows, window):
         for at in range(len(data) - window + 1):
             if first[data[at : at + window]] < rank:
                 gone[at : at + window] = b"\1" * window
-        runs = [list(run) for is_gone, run in groupby(range(len(data)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(data)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, is_gone in zip(data, gone) if not is_gone)
         yield doc_id, len(data), [(run[0], run[-1] + 1) for run in runs], kept
 
