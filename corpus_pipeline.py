@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm.bpe import encode_texts
 from candlewick.llm.decontamination import drop_contaminated
+from candlewick.llm.documents import unwrapped, wrapped
 from candlewick.llm.lines import drop_duplicate_lines
 from candlewick.llm.quality import keep_good_documents
 from candlewick.llm.queries import load_bpe, read_table
@@ -43,10 +44,8 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def bpe_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's ``token_ids`` and ``n_tokens``, in place of any such columns."""
-    rows = docs.select(F.struct("*").alias("row"))
-    ids = F.col("tokens.ids")
-    row = F.col("row").withField("token_ids", ids).withField("n_tokens", F.size(ids).cast("long"))
-    return encode_texts(rows, load_bpe(), "row.text").select(row.alias("row")).select("row.*")
+    encoded, ids = encode_texts(wrapped(docs), load_bpe(), "document.text"), F.col("tokens.ids")
+    return unwrapped(encoded, token_ids=ids, n_tokens=F.size(ids).cast("long"))
 
 
 STAGES = [
