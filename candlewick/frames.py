@@ -49,8 +49,11 @@ def reduce_hot_groups(rows: DataFrame, key: Sequence[str], precedence: Sequence[
 def keep_greatest_grouped(
     rows: DataFrame, key: Sequence[str], precedence: Sequence[str]
 ) -> DataFrame:
-    """:func:`keep_greatest`, partitioned by ``key[0]`` so that windows over it need no shuffle."""
-    grouped = reduce_hot_groups(rows, key, precedence).repartition(key[0])
+    """:func:`keep_greatest`, partitioned by all of the key but its last column.
+
+    Windows over those columns then need no further shuffle.
+    """
+    grouped = reduce_hot_groups(rows, key, precedence).repartition(*key[:-1])
     return keep_greatest(grouped, key, precedence)
 
 

@@ -1,14 +1,15 @@
 """Signals as they stood at the end of each load day, before later corrections arrived."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest_grouped
+from candlewick.frames import keep_greatest, skew_join
 from candlewick.functions.dates import utc_date
 from candlewick.functions.means import Mean, price_terms
-from candlewick.operators.bars import precedence_through
+from candlewick.operators.bars import by_date, precedence_through
 from candlewick.operators.signals import DEFAULT_LENGTHS, FAST, SLOW, Lengths, crossover_columns
 from candlewick.schemas import BAR_KEY
+from candlewick.scratch import checkpoint
 
 
 def point_in_time_signals(
@@ -20,16 +21,20 @@ def point_in_time_signals(
     it can be among the symbol's latest bars, which makes about one frame of rows per result row.
     """
     staged = _with_load_day(batches)
-    versions = keep_greatest_grouped(
-        _with_load_day(prices).unionByName(staged),
-        (*BAR_KEY, "load_day"),
-        precedence_through("close"),
-    )
-    report_days = staged.groupBy("symbol").agg(F.collect_set("load_day").alias("days"))
-
+    loads = _with_load_day(prices).unionByName(staged)
+    versions = checkpoint(keep_greatest(loads, (*BAR_KEY, "load_day"), precedence_through("close")))
     start, end = F.col("load_day"), F.col("ends_on")
-    days_in_force = F.filter("days", lambda day: (day >= start) & (end.isNull() | (day < end)))
-    in_force = _with_end(versions, lengths.longest).join(report_days, "symbol")
+    report_days = staged.groupBy("symbol", _stretch(start)).agg(F.collect_set(start).alias("days"))
+    spans = staged.groupBy("symbol").agg(F.min(start).alias("first"), F.max(start).alias("last"))
+
+    first, last = F.greatest(start, "first"), F.least(F.date_sub(end, 1), "last")
+    lasting = (
+        skew_join(_with_end(versions, lengths.longest), spans, ["symbol"])
+        .where(first <= last)
+        .withColumn("stretch", F.explode(F.sequence(_stretch(first), _stretch(last))))
+    )
+    in_force = skew_join(lasting, report_days, ["symbol", "stretch"])
+    days_in_force = F.filter("days", lambda day: day.between(first, last))
     terms = dict(zip(Mean("own").columns, price_terms("close")))
     known = in_force.withColumns(terms).withColumn("known_on", F.explode(days_in_force))
 
@@ -58,18 +63,17 @@ def _with_end(versions: DataFrame, frame: int) -> DataFrame:
     """Add ``ends_on``, a day from which a version is certainly in no frame; null if there is none.
 
     That is when the next version replaces it or when the ``frame`` bars after it are all known.
-    A symbol has one row per date and load day here, so the calendar bounds its partition.
+    Only the window over a symbol's distinct dates sees the whole symbol, and not its versions.
     """
-    of_bar = Window.partitionBy(*BAR_KEY).orderBy("load_day")
-    of_symbol = Window.partitionBy("symbol")
-    ranked = versions.withColumns(
-        {
-            "replaced_on": F.lead("load_day").over(of_bar),
-            "first_known": F.first("load_day").over(of_bar),
-            "depth": F.dense_rank().over(of_symbol.orderBy(F.desc("date"))),
-        }
-    )
-    next_bars = of_symbol.orderBy("depth").rangeBetween(-frame, -1)
-    buried_on = F.when(F.col("depth") > frame, F.max("first_known").over(next_bars))
-    ended = ranked.withColumn("ends_on", F.least("replaced_on", buried_on))
-    return ended.where(F.col("ends_on").isNull() | (F.col("load_day") < F.col("ends_on")))
+    replaced_on = F.lead("load_day").over(Window.partitionBy(*BAR_KEY).orderBy("load_day"))
+    next_bars = by_date().rowsBetween(1, frame)
+    buried_on = F.when(F.count("*").over(next_bars) == frame, F.max("known").over(next_bars))
+    bars = versions.groupBy(*BAR_KEY).agg(F.min("load_day").alias("known"))
+    burials = bars.select(*BAR_KEY, buried_on.alias("buried_on"))
+    joined = versions.join(burials, list(BAR_KEY))
+    return joined.withColumn("ends_on", F.least(replaced_on, "buried_on"))
+
+
+def _stretch(day: Column) -> Column:
+    """Days are looked up a few weeks at a time, lest every version meet all of its symbol's."""
+    return F.shiftright(F.unix_date(day), 4).alias("stretch")

@@ -1,18 +1,35 @@
 """The paths that split hot groups give the same rows as the plain ones, or as brute force."""
 
 import random
+from collections import Counter
 from itertools import combinations, pairwise
 
+from pyspark.sql import functions as F
+
 from candlewick.analytics.portfolios import watchlist_correlations
 from candlewick.audits import aliases
 from candlewick.audits.components import connected_components
-from candlewick.operators.queries import stored_bars
+from candlewick.operators.bars import conform_bars
+from candlewick.operators.queries import point_in_time_signals, stored_bars
 from candlewick.operators.revisions import bar_revisions
+from candlewick.operators.signals import batch_crossover
 from candlewick.operators.watchlists import members
-from candlewick.schemas import INT, schema_of
+from candlewick.schemas import INT, STAGED_BARS, schema_of
+from candlewick.session import setting
 from candlewick.sources.snapshot import Snapshot
 from candlewick.statements import statement
-from tests.helpers import NAN, assert_same_rows, at, bar, frame, jan, rows_of, run_sql, write_tables
+from tests.helpers import (
+    NAN,
+    assert_same_rows,
+    at,
+    bar,
+    frame,
+    jan,
+    rows_of,
+    run_sql,
+    staged,
+    write_tables,
+)
 
 
 def test_versions_of_busy_bars_are_mended_across_slices(spark, tmp_path):
@@ -27,6 +44,31 @@ def test_versions_of_busy_bars_are_mended_across_slices(spark, tmp_path):
     assert_same_rows(bar_revisions(frame(spark, loads), busy_above=10), expected)
 
 
+def largest_share(rows):
+    """The share of the rows that the fullest partition holds."""
+    with setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        sizes = Counter(rows_of(rows.select(F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
+def test_one_batch_of_many_symbols_is_spread(spark):
+    rows = [staged(f"S{n}", jan(day), day) for n in range(100) for day in (1, 2)]
+    batch = conform_bars(frame(spark, rows, STAGED_BARS), "batch_id")
+    assert largest_share(batch_crossover(batch)) < 0.25
+
+
+def test_a_symbol_that_is_reloaded_on_many_days_is_spread(spark, tmp_path):
+    rows = [
+        staged("HOT", jan(day), (day * load) % 17 + 1, load_ts=at(load))
+        for load in range(100)
+        for day in range(load % 3, load, 2)
+    ]
+    folder = write_tables(tmp_path, staged_bars=rows)
+    signals = point_in_time_signals(spark, folder)
+    assert largest_share(signals) < 0.25
+    assert_same_rows(signals, run_sql(folder, statement("point_in_time_signals")))
+
+
 def test_correlations_do_not_depend_on_the_tiling(spark, awkward_folder):
     listed = members(Snapshot(spark, awkward_folder).watchlists())
     tiled = watchlist_correlations(listed, stored_bars(spark, awkward_folder), tile_size=2)
