@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.analytics import backtests, market, portfolios, prices, regimes
+from candlewick.analytics import backtests, indicators, market, portfolios, prices, regimes
 from candlewick.operators.queries import stored_bars, symbol_universe
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.operators.watchlists import members
@@ -93,6 +93,11 @@ def returns_and_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return prices.returns_and_volatility(stored_bars(spark, folder, "adj_close"))
 
 
+def technical_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Every good bar's relative strength, average true range and price bands."""
+    return indicators.technical_indicators(stored_bars(spark, folder, "high", "low", "close"))
+
+
 def max_drawdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each symbol's worst fall from a peak, and when it recovered."""
     return prices.max_drawdown(stored_bars(spark, folder, "adj_close"))

@@ -1,52 +1,25 @@
 """The crossover signal on exponential averages."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.means import is_averaged
 from candlewick.operators.bars import by_date, so_far
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, signal_of
+from candlewick.operators.smoothing import with_smoothed
 
 # The fast average must lead by this share of the slow one, so that noise in the last digits of a
 # constant price is no signal.
 MARGIN = 1e-9
 
-# The largest weight that, times a price and summed over a block, is still a finite double.
-_MAX_WEIGHT = 1e280
-
 
 def ema_crossover(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
     """Both exponential averages and the signal of every bar. An unusable close changes neither."""
     close, fast, slow = F.col("close"), F.col("fast_ema"), F.col("slow_ema")
     rows = bars.withColumn("price", F.when(is_averaged(close), close))
     rows = rows.withColumn("step", F.count("price").over(so_far(by_date())) - 1)
-    rows = _with_ema(_with_ema(rows, "fast_ema", lengths.fast), "slow_ema", lengths.slow)
+    for name, length in (("fast_ema", lengths.fast), ("slow_ema", lengths.slow)):
+        decay = (length - 1) / (length + 1)
+        rows = with_smoothed(rows, F.col("step"), decay, **{name: F.col("price")})
     signal = signal_of(fast - slow > MARGIN * F.abs(slow)).alias("signal")
     return rows.select("symbol", F.col("date").alias("as_of"), fast, slow, signal)
-
-
-def _with_ema(rows: DataFrame, name: str, length: int) -> DataFrame:
-    """Add ``ema = decay * previous ema + (1 - decay) * price``, which starts at the first price.
-
-    Unrolled, this is a running sum of ``price / decay**step``, scaled back by ``decay**step``, and
-    so needs no loop. The weights would overflow, so they restart in blocks of thousands of bars.
-    Each block adds the decayed sum of the one before; anything older weighs less than 1e-279.
-    """
-    price, step, history = F.col("price"), F.col("step"), so_far(by_date())
-    if length == 1:
-        return rows.withColumn(name, F.last(price, ignorenulls=True).over(history))
-    decay = (length - 1) / (length + 1)
-    block_size = int(math.log(_MAX_WEIGHT, 1 / decay))
-    scale = F.pow(decay, step % block_size)
-    weighted = F.when(step == 0, price).otherwise(price * (1 - decay)) / scale
-    opens_block = price.isNotNull() & (step % block_size == 0)
-    carried = F.coalesce(F.last("handed_on", ignorenulls=True).over(history), F.lit(0.0))
-    return (
-        rows.withColumn("block", F.floor(step / block_size))
-        .withColumn("own", F.sum(weighted).over(so_far(by_date("block"))) * scale)
-        .withColumn("handed_on", F.when(opens_block, F.lag("own").over(by_date())))
-        .withColumn(name, F.col("own") + carried * decay * scale)
-        .drop("block", "own", "handed_on")
-    )
