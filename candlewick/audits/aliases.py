@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.audits.components import connected_components
-from candlewick.frames import salted_join, skew_join
+from candlewick.frames import as_lookup, salted_join, skew_join
 from candlewick.functions.conditions import all_of
 from candlewick.functions.numbers import is_positive
+from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, with_crossover
+from candlewick.schemas import BAR_KEY, BAR_VALUES
 from candlewick.scratch import checkpoint
 
 _COMPARED = ("open", "high", "low", "close", "volume")
@@ -36,6 +38,26 @@ def alias_groups(bars: DataFrame, min_shared: int = 20) -> DataFrame:
     )
 
 
+def continuous_histories(bars: DataFrame, lengths: Lengths = DEFAULT_LENGTHS) -> DataFrame:
+    """One series per ``instrument``, with averages and signals that run on across renames.
+
+    The aliases of an instrument rank by their last date, latest first, and then by symbol. The best
+    one names it, and the best one that has a bar on a date is that date's ``source_symbol``.
+    """
+    bars = checkpoint(bars)
+    rank = F.struct((-F.unix_date(F.max("date"))).alias("lateness"), "symbol").alias("rank")
+    members = bars.groupBy("symbol").agg(rank).join(alias_groups(bars), "symbol")
+    names = members.groupBy("group_symbol").agg(F.min("rank").symbol.alias("instrument"))
+    aliases = as_lookup(skew_join(members, names, ["group_symbol"]))
+
+    own = bars.select(*BAR_KEY, F.col("symbol").alias("source_symbol"), *BAR_VALUES)
+    best = F.min_by(F.struct("source_symbol", *BAR_VALUES), "rank").alias("best")
+    joined = own.join(aliases, "symbol").groupBy("instrument", "date").agg(best)
+    alone = own.join(aliases, "symbol", "anti")
+    series = alone.union(joined.select("instrument", "date", "best.*"))
+    return with_crossover(series, lengths).withColumnRenamed("symbol", "instrument")
+
+
 def _shared_holdings(bars: DataFrame) -> DataFrame:
     """One row per symbol and ``bar`` that has other ``holders``. Date and hub identify the bar."""
     content = ["date", *_COMPARED]

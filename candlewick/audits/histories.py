@@ -12,6 +12,7 @@ from candlewick.functions.numbers import is_finite, is_positive, sorted_median
 from candlewick.functions.symbols import is_coin
 from candlewick.operators.bars import by_date, has_bad_range, so_far
 from candlewick.schemas import BAR_KEY, PRICE_COLUMNS
+from candlewick.scratch import checkpoint
 
 
 def quality_audit(prices: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def suggested_backfills(bars: DataFrame, within_days: int = 7) -> DataFrame:
 
     Each download has a fixed cost, so ``findings`` that lie close together share one range.
     """
-    day = F.col("date")
+    bars, day = checkpoint(bars), F.col("date")
     findings = {
         "gap": history_gaps(bars),
         "unfinished": unfinished_bar_ranges(bars),

@@ -45,6 +45,11 @@ def alias_groups(spark: SparkSession, folder: str) -> DataFrame:
     return aliases.alias_groups(stored_bars(spark, folder))
 
 
+def continuous_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """The histories of each group of aliases as one series, with its averages and signals."""
+    return aliases.continuous_histories(stored_bars(spark, folder))
+
+
 def signal_drift_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol, how many stored signals agree with a recomputation under their own lengths."""
     signals = one_signal_per_date(Snapshot(spark, folder).stored_signals())
