@@ -1,18 +1,23 @@
 """Scores for staged bars, so that suspicious ones can be held back before a merge.
 
-A bar is measured against the median of the few bars before it. What is normal for each measure is
-learned from the symbol's stored history as a median and a spread between quantiles, which the bad
-bars in that history cannot distort. A symbol with little or no history may be a lively one, so it
-is given the spread of the market's livelier symbols until it has enough bars of its own.
+What is normal for each measure is learned from the symbol's stored history as a median and a spread
+between quantiles, which the bad bars in that history cannot distort. A symbol with little or no
+history may be a lively one, so it is given the spread of the market's livelier symbols until it has
+enough bars of its own.
+
+A bar's level is first held against the nearest stored bars alone, so a batch that is wrong
+throughout cannot vouch for itself. A new level is believed once two feeds, or two batches with
+different dates, report it within days of each other. The bars that pass then join the stored ones
+as the baseline, and each is measured against the median of the few bars before it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest_grouped
+from candlewick.frames import keep_greatest_grouped, side_by_side, skew_join
 from candlewick.functions.conditions import all_of
 from candlewick.functions.numbers import if_positive, is_positive, sorted_median
-from candlewick.operators.bars import by_date, has_bad_range
+from candlewick.operators.bars import by_date, has_bad_range, one_bar_per_date, so_far
 from candlewick.schemas import BAR_KEY, BAR_PRECEDENCE, PRICE_COLUMNS
 from candlewick.scratch import checkpoint
 
@@ -21,11 +26,18 @@ MAX_SCORE = 100.0
 
 # Per measure, the least spread that is believed, lest a flat history condemn every move.
 _MIN_SPREADS = {"price_jump": 0.005, "wide_range": 0.005, "odd_volume": 0.2}
-_LEVELS = ("close", "adj_close", "volume")
+_CLOSES = ("close", "adj_close")
+_LEVELS = (*_CLOSES, "volume")
 _LOOKBACK = 5
 _ENOUGH_BARS = 60
 _LIVELY = 0.9
 
+# A jump spans about this many days, and a price wanders with the square root of time.
+_JUMP_DAYS = 3
+# Two reports of a level agree if they are at most this many days and this log ratio apart.
+_AGREE_DAYS = 4
+_AGREE_RATIO = 0.1
+
 # The median and the points one standard deviation either side of it in a normal distribution.
 _QUANTILES = [0.16, 0.5, 0.84]
 
@@ -37,20 +49,39 @@ def anomaly_scores(
 
     The score is the bar's greatest deviation in spreads, and the reason names that measure. A bar
     that cannot be right at all, such as one whose high is below its low, gets ``MAX_SCORE``.
+    Batches are told apart by ``load_ts`` and, where there are such columns, by id and feed.
     """
-    timeline = checkpoint(_timeline(prices, batch))
-    norms = checkpoint(_symbol_norms(timeline.where("stored")))
+    stored = checkpoint(_with_usual_levels(one_bar_per_date(prices), F.lit(True)))
+    norms = checkpoint(_symbol_norms(stored))
     spreads = [F.percentile_approx(f"{name}.spread", _LIVELY).alias(name) for name in _MIN_SPREADS]
     market = norms.agg(*spreads).first()
 
-    deviations = [
-        F.struct(_deviation(name, value, market[name]).alias("score"), F.lit(name).alias("reason"))
+    anchors = _anchors(stored, batch).join(norms, "symbol", "left")
+    days = F.abs(F.datediff("date", "anchor.date")) + _JUMP_DAYS
+    shift = _price_change("anchor.{}") / F.sqrt(days / _JUMP_DAYS)
+    levelled = checkpoint(
+        skew_join(batch, anchors, BAR_KEY, "left")
+        .withColumns({"fault": _fault(), "level": _spreads_of(shift, "price_jump", market)})
+        .withColumn("shifted", F.col("level") >= threshold)
+    )
+    confirmed = checkpoint(_confirmed(levelled))
+    believed = skew_join(levelled, confirmed, [*BAR_KEY, "close"], "left")
+    believed = believed.fillna(False, "confirmed")
+
+    deviations = {
+        name: _spreads_of(value - F.zeroifnull(f"{name}.centre"), name, market)
         for name, value in _measures().items()
+    }
+    deviations["level_shift"] = F.col("level")
+    for name in ("price_jump", "level_shift"):
+        deviations[name] = F.when(F.col("confirmed"), 0.0).otherwise(deviations[name])
+    reasoned = [
+        F.struct(score.alias("score"), F.lit(name).alias("reason"))
+        for name, score in deviations.items()
     ]
-    usual = timeline.select(*BAR_KEY, *[f"usual_{name}" for name in _LEVELS])
     judged = (
-        batch.join(usual.join(norms, "symbol", "left"), list(BAR_KEY), "left")
-        .withColumns({"worst": F.greatest(*deviations), "fault": _fault()})
+        skew_join(believed, _baselines(stored, believed), BAR_KEY, "left")
+        .withColumn("worst", F.greatest(*reasoned))
         .withColumn("score", F.when(F.isnull("fault"), F.col("worst.score")).otherwise(MAX_SCORE))
     )
     return judged.select(
@@ -61,28 +92,76 @@ def anomaly_scores(
     )
 
 
-def _timeline(prices: DataFrame, batch: DataFrame) -> DataFrame:
-    """One bar per date, stored if there is one, with the usual levels of the bars before it."""
-    versions = prices.withColumn("stored", F.lit(True)).unionByName(
-        batch.select(*prices.columns).withColumn("stored", F.lit(False))
+def _anchors(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """For each staged date, the median closes around the latest stored bar, or else the first."""
+    around = by_date().rowsBetween(-(_LOOKBACK // 2), _LOOKBACK // 2)
+    closes = {name: F.collect_list(if_positive(F.col(name))).over(around) for name in _CLOSES}
+    medians = [sorted_median(F.sort_array(values)).alias(name) for name, values in closes.items()]
+    good = stored.where(is_positive(F.col("close")))
+    own = good.select(*BAR_KEY, F.struct("date", *medians).alias("anchor"))
+    dates = batch.select(*BAR_KEY, F.lit(True).alias("staged")).dropna().distinct()
+    latest = F.last("anchor", True).over(so_far(by_date()))
+    first = F.min("anchor").over(Window.partitionBy("symbol"))
+    timeline = side_by_side(own, dates, BAR_KEY).withColumn("anchor", F.coalesce(latest, first))
+    return timeline.where("staged").drop("staged")
+
+
+def _confirmed(levelled: DataFrame) -> DataFrame:
+    """The symbol, date and close of each shifted bar whose level a separate witness reports too.
+
+    A bar is no witness where most staged versions of its date stay at the old level.
+    """
+    sound = levelled.where(F.isnull("fault"))
+    shares = sound.groupBy(*BAR_KEY).agg(F.avg(F.col("shifted").cast("int")).alias("share"))
+    shifted = skew_join(sound.where("shifted"), shares.where("share > 0.5"), BAR_KEY)
+
+    def cells(value: Column, reach: float) -> Column:
+        """Values within reach of each other have one of their two cells in common."""
+        return F.explode(F.sequence(F.floor(value / reach), F.floor(value / reach) + 1))
+
+    cell = ["symbol", "stretch", "band"]
+    placed = shifted.withColumn("stretch", cells(F.unix_date("date"), _AGREE_DAYS))
+    placed = placed.withColumn("band", cells(F.log("close"), _AGREE_RATIO))
+    feed, number = ([name] if name in sound.columns else [] for name in ("feed", "batch_id"))
+    reports = placed.groupBy(*cell, *feed, *number, "load_ts").agg(F.max("date").alias("reach"))
+    witnesses = reports.groupBy(*cell).agg(F.count_distinct(F.struct(*feed, "reach")).alias("many"))
+    agreed = skew_join(placed, witnesses.where("many > 1"), cell)
+    return agreed.select(*BAR_KEY, "close", F.lit(True).alias("confirmed")).distinct()
+
+
+def _baselines(stored: DataFrame, believed: DataFrame) -> DataFrame:
+    """The usual levels before each date, from stored bars and from staged ones at a sound level."""
+    is_trusted = F.isnull("fault") & (~F.col("shifted") | F.col("confirmed"))
+    columns = [*BAR_KEY, *BAR_PRECEDENCE]
+    versions = stored.select(*columns, F.lit(2).alias("trust")).union(
+        believed.dropna(subset="date").select(*columns, is_trusted.cast("int"))
     )
-    dated = versions.where(F.col("date").isNotNull())
-    bars = keep_greatest_grouped(dated, BAR_KEY, ("stored", *BAR_PRECEDENCE))
+    bars = keep_greatest_grouped(versions, BAR_KEY, ("trust", *BAR_PRECEDENCE))
+    usual = [f"usual_{name}" for name in _LEVELS]
+    return _with_usual_levels(bars, F.col("trust") > 0).select(*BAR_KEY, *usual)
+
+
+def _with_usual_levels(bars: DataFrame, counts: Column) -> DataFrame:
     before = by_date().rowsBetween(-_LOOKBACK, -1)
-    recent = {f"usual_{n}": F.collect_list(if_positive(F.col(n))).over(before) for n in _LEVELS}
+    recent = {
+        f"usual_{name}": F.collect_list(F.when(counts, if_positive(F.col(name)))).over(before)
+        for name in _LEVELS
+    }
     medians = {name: sorted_median(F.sort_array(name)) for name in recent}
     return bars.withColumns(recent).withColumns(medians)
 
 
+def _price_change(base: str) -> Column:
+    """A split moves only one of the two closes and a bad price both, so the lesser counts."""
+    close, adjusted = (F.log(if_positive(F.col(n))) - F.log(base.format(n)) for n in _CLOSES)
+    return F.when(F.abs(adjusted) < F.abs(close), adjusted).otherwise(close)
+
+
 def _measures() -> dict[str, Column]:
-    close, adjusted, volume = (
-        F.log(if_positive(F.col(name))) - F.log(f"usual_{name}") for name in _LEVELS
-    )
     return {
-        # A split moves only one of the two closes; a bad price moves both.
-        "price_jump": F.when(F.abs(adjusted) < F.abs(close), adjusted).otherwise(close),
+        "price_jump": _price_change("usual_{}"),
         "wide_range": F.log(if_positive(F.col("high"))) - F.log(if_positive(F.col("low"))),
-        "odd_volume": volume,
+        "odd_volume": F.log(if_positive(F.col("volume"))) - F.log("usual_volume"),
     }
 
 
@@ -96,15 +175,15 @@ def _symbol_norms(stored: DataFrame) -> DataFrame:
     return stored.groupBy("symbol").agg(*norms)
 
 
-def _deviation(name: str, value: Column, market_spread: float | None) -> Column:
-    """How many spreads a measure lies from its norm; 0 if there is nothing to compare it with."""
-    if market_spread is None:
+def _spreads_of(distance: Column, name: str, market: Row) -> Column:
+    """A distance in spreads of the named measure; 0 if there is nothing to compare it with."""
+    if market[name] is None:
         return F.lit(0.0)
-    centre, own, bars = (F.zeroifnull(f"{name}.{field}") for field in ("centre", "spread", "bars"))
+    own, bars = (F.zeroifnull(f"{name}.{field}") for field in ("spread", "bars"))
     trust = F.least(bars / _ENOUGH_BARS, F.lit(1.0))
-    spread = own * trust + market_spread * (1 - trust)
-    distance = F.abs(value - centre) / F.greatest(spread, F.lit(_MIN_SPREADS[name]))
-    return F.least(F.zeroifnull(distance), F.lit(MAX_SCORE))
+    spread = own * trust + market[name] * (1 - trust)
+    spreads = F.abs(distance) / F.greatest(spread, F.lit(_MIN_SPREADS[name]))
+    return F.least(F.zeroifnull(spreads), F.lit(MAX_SCORE))
 
 
 def _fault() -> Column:

@@ -4,8 +4,6 @@ Only symbols that collide in a band are compared, and each candidate is then che
 every returned pair qualifies, and a qualifying one is missed with a small, known probability.
 """
 
-import math
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,27 +13,19 @@ from candlewick.functions.kernels import minhash_bands
 from candlewick.operators.bars import with_ratio
 from candlewick.scratch import checkpoint
 
-# Unrelated symbols agree on somewhat more than half of their days, which is about this similarity.
-_UNRELATED = 0.4
-
-
-def band_layout(sets: int, threshold: float, miss_rate: float) -> tuple[int, int]:
-    """How many bands, and how many hashes in each, to use for this many distinct sets.
-
-    Bands grow with the logarithm of the universe, which keeps chance collisions near one per set
-    and band. There are enough of them to miss a pair at the threshold with at most ``miss_rate``.
-    """
-    band_size = max(math.ceil(math.log(max(sets, 2), 1 / min(_UNRELATED, threshold / 2))), 8)
-    collides = min(threshold**band_size, 1 - miss_rate)
-    return math.ceil(math.log(miss_rate) / math.log1p(-collides)), band_size
-
 
 def similar_symbols(
-    bars: DataFrame, threshold: float = 0.8, min_moves: int = 60, miss_rate: float = 0.005
+    bars: DataFrame,
+    threshold: float = 0.8,
+    min_moves: int = 60,
+    bands: int = 186,
+    band_size: int = 16,
 ) -> DataFrame:
     """Pairs whose sets of (date, direction) have a Jaccard ``similarity`` of ``threshold`` or more.
 
-    Symbols with the very same moves are searched once, as one *pattern*, and paired up at the end.
+    A pair is missed with a chance of ``(1 - similarity ** band_size) ** bands``, whatever the other
+    symbols are: by default 0.5% at 0.8. Unrelated symbols reach about 0.4, and one such pair in
+    12,000 is compared. Symbols with the very same moves are searched once, as one *pattern*.
     """
     ratio = F.col("ratio")
     move = F.unix_date("date").cast("long") * 2 + (ratio > 1).cast("long")
@@ -48,7 +38,7 @@ def similar_symbols(
         .withColumn("pattern", F.unhex(F.sha1(F.to_json("moves"))))
     )
     patterns = sets.select("pattern", "moves").dropDuplicates(["pattern"])
-    candidates = _collisions(patterns, threshold, *band_layout(sets.count(), threshold, miss_rate))
+    candidates = _collisions(patterns, threshold, bands, band_size)
     twins = patterns.select("pattern", F.col("pattern").alias("other"), F.lit(1.0))
     alike = _with_similarity(candidates, patterns).where(F.col("similarity") >= threshold)
     return _symbol_pairs(alike.union(twins), sets.select("pattern", "symbol"))

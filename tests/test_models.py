@@ -16,9 +16,10 @@ from candlewick.catalog import queries as all_queries
 from candlewick.models import anomalies, clusters, ema, factor, queries, similarity
 from candlewick.models.next_signal import held_out_signal_forecast
 from candlewick.models.volatility import held_out_move_forecast
+from candlewick.operators.bars import conform_bars
 from candlewick.operators.queries import stored_bars
 from candlewick.operators.signals import Lengths
-from candlewick.schemas import DOUBLE, STRING, schema_of
+from candlewick.schemas import DOUBLE, STAGED_BARS, STRING, schema_of
 from candlewick.statements import has_statement, statement
 from tests.brute_force import exponential_means
 from tests.helpers import (
@@ -30,6 +31,7 @@ from tests.helpers import (
     rows_of,
     run_sql,
     series,
+    staged,
     write_tables,
 )
 
@@ -136,11 +138,10 @@ def test_similar_symbols_are_exact_and_nearly_complete(spark):
     assert len(found) >= 0.97 * len(qualifying) > 100
 
 
-@pytest.mark.parametrize("sets", [10, 10**4, 10**9])
-def test_bands_keep_misses_and_chance_collisions_rare(sets):
-    bands, size = similarity.band_layout(sets, 0.8, 0.005)
-    assert (1 - 0.8**size) ** bands <= 0.005
-    assert sets * 0.4**size <= 1
+def test_the_fixed_bands_keep_misses_and_chance_collisions_rare():
+    threshold, _, bands, size = similarity.similar_symbols.__defaults__
+    assert (1 - threshold**size) ** bands <= 0.005
+    assert bands * 0.4**size <= 1e-4
 
 
 def test_the_signal_forecast_beats_repeating_the_signal(spark, folder):
@@ -255,6 +256,36 @@ def test_planted_faults_are_held_back_and_sound_bars_pass(spark):
     assert verdicts == {"passed": len(sound)} | {name: len(rows) for name, rows in planted.items()}
 
 
+def test_a_new_level_is_held_until_a_separate_batch_or_feed_shows_it(spark):
+    closes = walk(np.random.default_rng(6).normal(1, 0.008, 150))
+
+    def batch(symbol, days, factor, number=1, feed="csv"):
+        return [
+            staged(symbol, jan(day), closes[day - 1] * factor, batch_id=number, feed=feed)
+            for day in days
+        ]
+
+    month = range(121, 151)
+    sent = [
+        *batch("WRONG", month, 100),
+        *batch("RESENT", month, 100),
+        *batch("RESENT", month, 100, number=2),
+        *batch("LONE", [121], 1.4),
+        *batch("TWO_DAYS", [121], 1.4),
+        *batch("TWO_DAYS", [122], 1.4, number=2),
+        *batch("TWO_FEEDS", [121], 1.4),
+        *batch("TWO_FEEDS", [121], 1.4, number=2, feed="equity_map"),
+        *batch("RECOVERS", month[:10], 100),
+        *batch("RECOVERS", month[10:], 1, number=2),
+    ]
+    symbols = {row["symbol"] for row in sent}
+    stored = [row for symbol in symbols for row in series(symbol, closes[:120])]
+    offered = conform_bars(frame(spark, sent, STAGED_BARS), "batch_id", "feed")
+    held = anomalies.anomaly_scores(frame(spark, stored), offered).where("hold_back")
+    counts = dict(rows_of(held.groupBy("symbol").count()))
+    assert counts == {"WRONG": 30, "RESENT": 60, "LONE": 1, "RECOVERS": 10}
+
+
 def test_every_staged_row_gets_a_finite_score(spark, folder):
     scores = queries.bar_anomaly_scores(spark, folder).toArrow().to_pandas()
     assert [(len(scores),)] == rows_of(run_sql(folder, "SELECT count(*) FROM staged_bars"))
