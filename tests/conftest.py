@@ -37,7 +37,9 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_folder():
-    """The sample snapshot of about fifty symbols."""
+    """The sample snapshot of about fifty symbols. Tests that need it are skipped without it."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample data")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
