@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick import catalog, schemas
 from candlewick.functions.dates import as_utc
-from candlewick.models.anomalies import anomaly_scores
 from candlewick.operators.bars import conform_bars
 from candlewick.operators.coverage import fetch_windows, page_ranges, request_windows
 from candlewick.operators.fetches import route_feeds
@@ -19,6 +18,8 @@ from candlewick.plans.backfill import run_backfill
 from candlewick.plans.daily import History, run_daily
 from candlewick.plans.export import export_by_symbol
 from candlewick.plans.maintenance import complete_signals, merge_batch
+from candlewick.plans.screening import merge_screened
+from candlewick.plans.symbol_loads import load_symbol_tables
 from candlewick.session import build_session
 from candlewick.sources.editions import publish
 from candlewick.sources.snapshot import Snapshot
@@ -63,13 +64,14 @@ class Commands:
             history=self.options.history,
             repair=self.options.repair,
             **self._settings(),
-        )
+        ).summary
 
     def backfill(self) -> DataFrame:
         """Reload requested date ranges over the stored bars."""
         inputs = self._inputs()
         payloads, routes = inputs.payloads(), inputs.feed_routes()
-        return run_backfill(self._store(), self._requests(), payloads, routes, **self._settings())
+        run = run_backfill(self._store(), self._requests(), payloads, routes, **self._settings())
+        return run.summary
 
     def stream(self) -> None:
         """Load the response files that have landed since the last call."""
@@ -87,9 +89,9 @@ class Commands:
         """Bring a monitoring table up to date with the files landed since the last call."""
         options, inputs = self.options, self._inputs()
         if options.subject == "signals":
-            batches = inputs.stream("staged_bars")
-            return track_latest_signals(batches, options.to, options.state, options.lengths)
-        arguments = inputs.payload_stream(), options.to, options.state, options.lateness
+            board = options.to, options.state, options.lengths, options.buckets
+            return track_latest_signals(inputs.stream("staged_bars"), *board)
+        arguments = inputs.payload_stream(), options.to, options.state
         if options.subject == "latency":
             return track_backfill_latency(inputs.stream("backfill_requests"), *arguments)
         return (track_outages if options.subject == "outages" else track_feed_health)(*arguments)
@@ -98,10 +100,7 @@ class Commands:
         """Merge staged bars and refresh the signals that they change."""
         store, batch = self._store(), self._inputs().staged_bars()
         if self.options.screen:
-            scored = anomaly_scores(store.prices.read(), conform_bars(batch, "batch_id"))
-            held_back = publish(scored.where("hold_back"), self.options.screen)
-            _log.info("Held back %d bars under %s", held_back.count(), self.options.screen)
-            batch = scored.where("NOT hold_back")
+            return merge_screened(store, batch, self.options.screen, **self._settings())
         return merge_batch(store, batch, **self._settings())
 
     def repair(self) -> None:
@@ -113,6 +112,13 @@ class Commands:
         store = self._store()
         return export_by_symbol(store.prices.read(), store.signals.read(), self.options.to)
 
+    def tables(self) -> DataFrame:
+        """Merge staged bars into a price and a signal table of each symbol's own."""
+        inputs = self._inputs()
+        starts = inputs.stored_prices(), inputs.stored_signals()
+        symbols, batch = self._symbols(), conform_bars(inputs.staged_bars())
+        return load_symbol_tables(self.options.to, symbols, batch, *starts, **self._settings())
+
     def query(self) -> DataFrame:
         """Run one of the named queries on a folder of tables, which is left unchanged."""
         return catalog.run(self.options.name, self.spark, self.options.inputs, **self._settings())
@@ -121,7 +127,7 @@ class Commands:
         return Snapshot(self.spark, self.options.inputs)
 
     def _store(self) -> Store:
-        return Store(self.spark, self.options.store, self.options.period)
+        return Store(self.spark, self.options.store, self.options.period, self.options.buckets)
 
     def _settings(self) -> dict:
         return {"now": self.options.now, "lengths": self.options.lengths}
@@ -156,7 +162,10 @@ def parse_options(arguments: Sequence[str] | None = None) -> argparse.Namespace:
 
 
 def execute(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a parsed command. Its report is shown, and written in full if ``--output`` is given."""
+    """Run a parsed command. The start of its report is shown; ``--output`` writes all of it.
+
+    Daily runs and backfills also keep their whole report in the store, with or without that.
+    """
     report = options.command(Commands(spark, options))
     if report is not None:
         if options.output:
@@ -191,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(f"--{name}", required=True, help=folders[name])
         if "store" in needed:
             own.add_argument("--period", choices=PERIODS, help="how a new store is partitioned")
+            own.add_argument("--buckets", type=int, help="how many symbol buckets a new store has")
         own.add_argument("--fast", type=int, default=DEFAULT_LENGTHS.fast, help="fast length")
         own.add_argument("--slow", type=int, default=DEFAULT_LENGTHS.slow, help="slow length")
         own.add_argument("--now", type=datetime.fromisoformat, help="the run's clock, in UTC")
@@ -205,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add(Commands.run, "inputs", "store")
     run.add_argument("--history", type=History, choices=list(History), default=History.STORED)
     run.add_argument(
-        "--no-repair", dest="repair", action="store_false", help="leave older signals unchecked"
+        "--no-repair", dest="repair", action="store_false", help="skip symbols without new bars"
     )
     backfill = add(Commands.backfill, "inputs", "store")
     backfill.add_argument("--symbol", help="serve this one request instead of the request table")
@@ -216,13 +226,14 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, help="most files to load in one step")
     monitor = add(Commands.monitor, "inputs", "to", "state")
     monitor.add_argument("subject", choices=("health", "outages", "latency", "signals"))
-    monitor.add_argument("--lateness", help='how late a response may land, such as "7 days"')
+    monitor.add_argument("--buckets", type=int, help="how many buckets a new signal board has")
     merge = add(Commands.merge, "inputs", "store")
     merge.add_argument("--screen", help="folder in which to set suspicious bars aside")
     add(Commands.repair, "store")
     add(Commands.export, "store", "to")
+    tables = add(Commands.tables, "inputs", "to")
     query = add(Commands.query, "inputs")
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="%(choices)s")
-    for command in (plan, run, stream):
+    for command in (plan, run, stream, tables):
         command.add_argument("--symbols", help="comma-separated, instead of the watch lists")
     return parser

@@ -21,6 +21,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def size(self) -> int:
+        """The bytes in the file or in all files below the folder; 0 if it is missing."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def touch(self) -> None:
         """Create an empty file; raises if the path is taken."""
         self._files.create(self._path, False).close()

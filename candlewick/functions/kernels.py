@@ -71,12 +71,6 @@ def minhash_bands(sets: pa.Array, bands: int, band_size: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, keys.view(np.int64).ravel())
 
 
-def first_of_each(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Each batch with just the first row of every value of an integer column."""
-    for batch in batches:
-        yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-
 def _unnest(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The items of a list column, each with the number of its row."""
     owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())

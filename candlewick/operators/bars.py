@@ -51,11 +51,6 @@ def stamp(rows: DataFrame, now: datetime) -> DataFrame:
     return rows.withColumn("load_ts", F.lit(as_utc(now)))
 
 
-def stamped_at(now: datetime) -> Column:
-    """Whether a row was written by the run with this clock; never null."""
-    return F.col("load_ts").eqNullSafe(F.lit(as_utc(now)))
-
-
 def precedence_through(*columns: str) -> tuple[str, ...]:
     """As much of the bar precedence as decides the given columns; the rest need not be read."""
     return BAR_PRECEDENCE[: max(map(BAR_PRECEDENCE.index, columns)) + 1]

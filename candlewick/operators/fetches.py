@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from candlewick.frames import as_lookup, broadcast_if_few, keep_greatest, skew_join
 from candlewick.functions.symbols import asset_class
-from candlewick.operators.coverage import in_window, is_open
+from candlewick.operators.coverage import in_window
 from candlewick.schemas import BAR_KEY, BAR_VALUES
 from candlewick.scratch import checkpoint
 from candlewick.sources.decoding import Formats, decode, has_failed, is_bar
@@ -32,12 +32,14 @@ READ_RANK = ("priority", "feed", "attempt")
 class Fetches:
     """What a set of fetches came to.
 
-    ``bars`` has the bars of each fetch's winning read, repeated dates included. ``garbled`` has a
-    row for each response from a routed feed whose body should be JSON but is not.
+    ``bars`` has the bars of each fetch's winning read, repeated dates included. ``routed`` has the
+    responses of enabled feeds as they were delivered. ``failed`` has a row for each of these that
+    is unusable or ``garbled``, which is a body that should be JSON but is not.
     """
 
     bars: DataFrame
-    garbled: DataFrame
+    routed: DataFrame
+    failed: DataFrame
 
     def newest_bars(self) -> DataFrame:
         """One bar per symbol and date, from the latest fetch that supplied it."""
@@ -49,20 +51,29 @@ class Fetches:
         Getting nothing is an error only if a garbled response may be the cause.
         """
         counts = self.bars.groupBy(key).agg(F.count_distinct("date").alias("dates"))
-        faults = self.garbled.groupBy(key).agg(F.min("feed").alias("garbled_feed"))
+        faults = self.failed.where("garbled").groupBy(key).agg(F.min("feed").alias("garbled_feed"))
         message = F.concat(F.lit("No bars: invalid JSON from feed "), "garbled_feed")
         error = F.when(F.col("dates").isNull(), message)
         prices = F.when(error.isNull(), F.coalesce("dates", F.lit(0)))
         joined = callers.join(counts, key, "left").join(faults, key, "left")
         return joined.select(*callers.columns, prices.alias("prices"), error.alias("error"))
 
+    def with_response_counts(self, callers: DataFrame, key: str) -> DataFrame:
+        """Add to each of the ``callers`` its distinct ``responses`` and ``failed_responses``."""
+        each_once = self.routed.select(key, "payload_id").distinct()
+        both = each_once.unionByName(self.failed.select(key, "failed"), allowMissingColumns=True)
+        counts = both.groupBy(key).agg(
+            F.count("payload_id").alias("responses"), F.count("failed").alias("failed_responses")
+        )
+        return callers.join(counts, key, "left").fillna(0, ["responses", "failed_responses"])
+
 
 def route_feeds(symbols: DataFrame, routes: DataFrame) -> DataFrame:
     """The enabled feeds of each symbol, numbered from 1 in the order in which to try them."""
     best_first = Window.partitionBy("asset_class").orderBy("priority", "feed")
     ranked = routes.where("enabled").withColumn("try_order", F.row_number().over(best_first))
     classed = symbols.withColumn("asset_class", asset_class(F.col("symbol")))
-    routed = classed.join(as_lookup(ranked), "asset_class")
+    routed = classed.join(broadcast_if_few(ranked), "asset_class")
     return routed.select("symbol", "feed", "asset_class", "try_order")
 
 
@@ -78,10 +89,15 @@ def concat_pages(payloads: DataFrame, formats: Formats = FORMATS) -> DataFrame:
 
     Later pages are dropped because loading them would leave a hole that no daily run fills. Few
     reads have such pages, so these are found first and the bodies need not be shuffled by read.
+    Only a page that another one follows is parsed for that, so most bodies are parsed just once.
     """
     responses = with_upper_symbol(payloads.where(F.col("feed").isin(*formats)))
-    reads = _page_bounds(responses.withColumn("failed", has_failed(formats)))
-    cuts = reads.where(~_precedes_failure("last_page")).select(*READ_KEY, "failed_page")
+    page, last = F.col("page"), F.col("last_page")
+    ends = F.min(page).alias("page"), F.max(page).alias("last_page")
+    reads = responses.groupBy(*READ_KEY).agg(*ends)
+    paged = skew_join(responses, as_lookup(reads.where(page < last).drop("page")), READ_KEY)
+    failed_page = F.min(F.when((page < last) & has_failed(formats), page)).alias("failed_page")
+    cuts = paged.groupBy(*READ_KEY).agg(failed_page).dropna(subset="failed_page")
     pages = skew_join(responses.where(is_usable()), as_lookup(cuts), READ_KEY, "left")
     kept = distinct_responses(pages.where(_precedes_failure("page")))
     bars = decode(kept, formats).where(is_bar())
@@ -94,18 +110,16 @@ def scheduled_responses(payloads: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def requested_responses(payloads: DataFrame, windows: DataFrame) -> DataFrame:
-    """The responses to backfill requests that have a usable range, with that range."""
-    return with_upper_symbol(payloads).join(windows.where(is_open()), ["request_id", "symbol"])
+    """The responses to backfill requests with their range. No date lies in one that is bad."""
+    return with_upper_symbol(payloads).join(windows, ["request_id", "symbol"])
 
 
-def decode_candidates(
-    responses: DataFrame, routes: DataFrame, formats: Formats = FORMATS
-) -> DataFrame:
-    """The bars that routed feeds offer inside the window, and an undated row per failed response.
+def decode_candidates(routed: DataFrame, formats: Formats = FORMATS) -> DataFrame:
+    """The bars that routed responses offer inside the window, and an undated row per failed one.
 
     Decoding is the costly step of a load, so the result is checkpointed for its several uses.
     """
-    records = decode(distinct_responses(with_priority(responses, routes)), formats)
+    records = decode(distinct_responses(routed), formats)
     wanted = records.where(F.col("failed") | (in_window() & is_bar()))
     return checkpoint(
         wanted.select(*READ_KEY, "priority", "page", "failed", "garbled", "date", *BAR_VALUES)
@@ -114,8 +128,12 @@ def decode_candidates(
 
 def productive_reads(candidates: DataFrame) -> DataFrame:
     """The reads that offer a bar before their first failed page, with ``failed_page``."""
-    productive = F.col("first_page").isNotNull() & _precedes_failure("first_page")
-    return _page_bounds(candidates, "priority").where(productive)
+    failed, page = F.col("failed"), F.col("page")
+    reads = candidates.groupBy(*READ_KEY, "priority").agg(
+        F.min(F.when(failed, page)).alias("failed_page"),
+        F.min(F.when(~failed, page)).alias("first_page"),
+    )
+    return reads.where(F.col("first_page").isNotNull() & _precedes_failure("first_page"))
 
 
 def bars_of_reads(candidates: DataFrame, reads: DataFrame) -> DataFrame:
@@ -125,28 +143,21 @@ def bars_of_reads(candidates: DataFrame, reads: DataFrame) -> DataFrame:
     return bars.where(_precedes_failure("page")).select(*READ_KEY, "priority", "date", *BAR_VALUES)
 
 
-def feed_failover(responses: DataFrame, routes: DataFrame, formats: Formats = FORMATS) -> Fetches:
-    """Let the best-ranked read with any bar in the window supply its whole fetch.
+def supplied_bars(candidates: DataFrame) -> DataFrame:
+    """The bars of each fetch's best-ranked read that has any.
 
     Feeds differ in their prices, so the winner's gaps are never filled from another feed.
     """
-    candidates = decode_candidates(responses, routes, formats)
     best = F.min(F.struct(*READ_RANK, "failed_page")).alias("best")
     winners = productive_reads(candidates).groupBy(*FETCH_KEY).agg(best)
-    return Fetches(
-        bars=bars_of_reads(candidates, winners.select(*FETCH_KEY, "best.*")),
-        garbled=candidates.where("garbled").select(*READ_KEY),
-    )
+    return bars_of_reads(candidates, winners.select(*FETCH_KEY, "best.*"))
 
 
-def _page_bounds(rows: DataFrame, *kept: str) -> DataFrame:
-    """Per read, its first ``failed_page``, and its good ``first_page`` and ``last_page``."""
-    failed, page = F.col("failed"), F.col("page")
-    return rows.groupBy(*READ_KEY, *kept).agg(
-        F.min(F.when(failed, page)).alias("failed_page"),
-        F.min(F.when(~failed, page)).alias("first_page"),
-        F.max(F.when(~failed, page)).alias("last_page"),
-    )
+def feed_failover(responses: DataFrame, routes: DataFrame, formats: Formats = FORMATS) -> Fetches:
+    """Let the best-ranked read with any bar in the window supply its whole fetch."""
+    routed = with_priority(responses, routes)
+    candidates = decode_candidates(routed, formats)
+    return Fetches(supplied_bars(candidates), routed, candidates.where("failed"))
 
 
 def _precedes_failure(page: str) -> Column:

@@ -26,7 +26,7 @@ def replay_runs(payloads: DataFrame, starts: DataFrame, routes: DataFrame) -> Da
     """
     responses = fetches.scheduled_responses(payloads, starts)
     windowed = responses.withColumn("end_date", utc_date(F.col("fetched_at")))
-    candidates = fetches.decode_candidates(windowed, routes)
+    candidates = fetches.decode_candidates(fetches.with_priority(windowed, routes))
     bars = fetches.bars_of_reads(candidates, fetches.productive_reads(candidates))
 
     most_reads = candidates.select("feed", "attempt").distinct().count()

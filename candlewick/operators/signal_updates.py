@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.frames import as_lookup, broadcast_if_few, side_by_side
+from candlewick.frames import side_by_side
+from candlewick.functions.conditions import all_of
 from candlewick.functions.means import Mean
-from candlewick.operators.bars import by_date, stamp, stamped_at
+from candlewick.operators.bars import by_date, stamp
 from candlewick.operators.signals import (
     FAST,
     SLOW,
@@ -15,73 +16,57 @@ from candlewick.operators.signals import (
     by_as_of,
     crossover_columns,
     next_signal,
-    with_crossover,
     with_means,
     with_signal_columns,
 )
 from candlewick.schemas import BAR_KEY, SIGNAL_KEY, SIGNAL_PRECEDENCE, SIGNAL_VALUES, SIGNALS
-from candlewick.scratch import checkpoint
 
 
 def corrected_labels(signals: DataFrame) -> DataFrame:
     """The stored signal rows whose next-day label is wrong, with the right one."""
-    return _relabel(signals).where("relabelled").select(*SIGNALS.names)
+    labelled = signals.withColumn("label", next_signal(by_as_of()))
+    wrong = labelled.where(~F.col("label").eqNullSafe(F.col("next_day_signal")))
+    return wrong.withColumn("next_day_signal", F.col("label")).select(*SIGNALS.names)
 
 
 def pending_signals(
-    prices: DataFrame, signals: DataFrame, lengths: Lengths, now: datetime
+    prices: DataFrame,
+    signals: DataFrame,
+    lengths: Lengths,
+    now: datetime,
+    label_by_bars: bool = False,
 ) -> DataFrame:
     """The rows that bring the signal table level with the price table.
 
-    Bars loaded at ``now`` and bars without a signal get one from their symbol's whole history.
-    Other signal rows keep their values, and appear only if their label has to change.
+    Bars marked ``renew`` and bars without a signal get one from the bars before them. Other signal
+    rows keep their values. Every label comes from the next signal row or, for a renewed bar under
+    ``label_by_bars``, from the next bar. A row appears only if one of its values has to change.
     """
-    bars = prices.select(*BAR_KEY, "close", stamped_at(now).alias("just_loaded"))
     stored = signals.select(
         "symbol", F.col("as_of").alias("date"), F.struct(*SIGNAL_PRECEDENCE).alias("stored")
     )
-    has_bar = F.col("just_loaded").isNotNull()
-    rows = side_by_side(bars, stored, BAR_KEY).withColumns(
+    renew, has_bar = F.col("renew"), F.col("renew").isNotNull()
+    rows = side_by_side(prices.select(*BAR_KEY, "close", "renew"), stored, BAR_KEY)
+    fresh = stamp(with_signal_columns(rows.withColumn("has_bar", has_bar), lengths, "has_bar"), now)
+
+    computed = has_bar & (renew | F.col("stored").isNull())
+    chosen = fresh.withColumns(
         {
-            "has_bar": has_bar,
-            "computed": has_bar & (F.col("just_loaded") | F.col("stored").isNull()),
-            "model_version": F.lit(lengths.model_version),
-        }
-    )
-    chosen = stamp(with_crossover(rows, lengths, "has_bar"), now).select(
-        "symbol",
-        F.col("date").alias("as_of"),
-        "computed",
-        "stored.next_day_signal",
-        *[
-            F.when(F.col("computed"), F.col(name)).otherwise(F.col("stored")[name]).alias(name)
+            name: F.when(computed, F.col(name)).otherwise(F.col("stored")[name])
             for name in SIGNAL_PRECEDENCE
-            if name != "next_day_signal"
-        ],
+        }
     )
-    return _relabel(chosen).where("computed OR relabelled").select(*SIGNALS.names)
-
-
-def signals_around(prices: DataFrame, touched: DataFrame, lengths: Lengths) -> DataFrame:
-    """The signal rows that the ``touched`` bars of the price table can have an effect on.
-
-    They run from the bar before a symbol's first touched one, whose label may change, through the
-    last bar that has a touched one in its frame.
-    """
-    spans = touched.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    bars = _with_lead_in(prices, checkpoint(spans), lengths.longest)
-    labelled_from = F.coalesce(F.lead("date").over(by_date()), "date")
-    frame_start = F.coalesce(F.lag("date", lengths.longest - 1).over(by_date()), "last")
-    affected = (labelled_from >= F.col("first")) & (frame_start <= F.col("last"))
-    marked = with_signal_columns(bars, lengths).withColumn("affected", affected)
-    return marked.where("affected").select(*SIGNAL_KEY, *SIGNAL_VALUES)
+    by_bars = F.when(renew & F.lit(label_by_bars), F.col("next_day_signal"))
+    labelled = chosen.withColumn("next_day_signal", F.coalesce(by_bars, next_signal(by_date())))
+    unchanged = all_of(*(F.col(name).eqNullSafe(F.col("stored")[name]) for name in SIGNAL_VALUES))
+    return labelled.where(~unchanged).select(*SIGNALS.names)
 
 
-def unsignalled_bars(prices: DataFrame, signals: DataFrame) -> DataFrame:
-    """The bars that follow their symbol's last signal row."""
+def unsignalled_symbols(progress: DataFrame, signals: DataFrame) -> DataFrame:
+    """The symbols whose bar of ``last_date`` follows their last signal row."""
     last = signals.groupBy("symbol").agg(F.max("as_of").alias("last_signal"))
-    is_later = F.col("last_signal").isNull() | (F.col("date") > F.col("last_signal"))
-    return prices.join(as_lookup(last), "symbol", "left").where(is_later).select(*BAR_KEY)
+    is_later = F.col("last_signal").isNull() | (F.col("last_date") > F.col("last_signal"))
+    return progress.join(last, "symbol", "left").where(is_later).select("symbol")
 
 
 def changed_signals(bars: DataFrame, batch: DataFrame, lengths: Lengths) -> DataFrame:
@@ -121,24 +106,3 @@ def changed_signals(bars: DataFrame, batch: DataFrame, lengths: Lengths) -> Data
         }
     )
     return changes.select(*SIGNAL_KEY, *SIGNAL_VALUES, "change")
-
-
-def _with_lead_in(prices: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
-    """The bars of each span's symbol, with the span, from at least ``depth`` bars before it.
-
-    Most symbols find that many in a short stretch of days, and the filter on it skips older files.
-    Frames count bars, though, so for the others the whole history is taken.
-    """
-    early = spans.agg(F.percentile_approx("first", 0.25)).first()[0]
-    is_recent = F.col("date") >= F.date_sub(F.lit(early), 2 * depth + 14)
-    recent = prices.where(is_recent).join(broadcast_if_few(spans), "symbol")
-    lead_ins = recent.where(F.col("date") < F.col("first")).groupBy("symbol").count()
-    short = spans.join(lead_ins.where(F.col("count") >= depth), "symbol", "left_anti")
-    return recent.unionByName(prices.where(~is_recent).join(as_lookup(short), "symbol"))
-
-
-def _relabel(signals: DataFrame) -> DataFrame:
-    label = F.col("label")
-    return signals.withColumn("label", next_signal(by_as_of())).withColumns(
-        {"relabelled": ~label.eqNullSafe(F.col("next_day_signal")), "next_day_signal": label}
-    )

@@ -1,6 +1,7 @@
 """Backfills: reload requested date ranges over whatever is stored."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,13 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import stamp
 from candlewick.operators.coverage import request_windows
-from candlewick.operators.fetches import Fetches, feed_failover, requested_responses
+from candlewick.operators.fetches import feed_failover, requested_responses
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, ma_crossover
+from candlewick.plans.reports import INVALID_DATE, Run, record_run
 from candlewick.sources.decoding import Formats
 from candlewick.sources.formats import FORMATS
 from candlewick.sources.store import Store
 
-INVALID_DATE = "Invalid date format. Use YYYY-MM-DD."
-
 _log = logging.getLogger(__name__)
 
 
@@ -28,25 +28,30 @@ def run_backfill(
     now: datetime,
     lengths: Lengths = DEFAULT_LENGTHS,
     formats: Formats = FORMATS,
-) -> DataFrame:
+) -> Run:
     """Overwrite the requested bars and recompute all signals of the symbols that got any.
 
     A request names a symbol, which need not be watched or stored, a start and optionally an end.
     Where requests overlap the latest fetch wins. What is written does not depend on what an earlier
     attempt wrote, so a stopped backfill is finished by running it again.
 
-    Returns the reply to every request; a bad request only affects its own.
+    Only the buckets of those symbols are read, and only signal rows that differ are written. The
+    summary has the reply to every request; a bad request only affects its own. It is also written
+    to the store, as are the causes of all failures.
     """
     windows = request_windows(requests)
     fetches = feed_failover(requested_responses(payloads, windows), routes, formats)
     store.create()
     with store.prices.stage(stamp(fetches.newest_bars(), now)) as reloaded:
         store.prices.merge(reloaded)
-        symbols = reloaded.rows.select("symbol").distinct()
-        histories = store.prices.read().join(symbols, "symbol", "left_semi")
-        written = store.signals.upsert(stamp(ma_crossover(histories, lengths), now))
+        stored = store.signals.read(buckets=reloaded.buckets).drop("load_ts")
+        differing = ma_crossover(store.histories(reloaded), lengths).subtract(stored)
+        written = store.signals.upsert(stamp(differing, now))
     _log.info("Backfill wrote %d bars and %d signal rows", reloaded.submitted, written)
-    return _replies(windows, fetches)
+
+    named = {"task": F.col("request_id").cast("string"), "bad_date": F.isnull("start_date")}
+    run = record_run(store, "backfill", windows.withColumns(named), "request_id", fetches, now)
+    return replace(run, summary=_replies(run.summary))
 
 
 def preview_backfill(
@@ -54,14 +59,15 @@ def preview_backfill(
 ) -> DataFrame:
     """The replies of :func:`run_backfill`, which do not depend on the store, without its writes."""
     windows = request_windows(requests)
-    return _replies(windows, feed_failover(requested_responses(payloads, windows), routes, formats))
+    fetches = feed_failover(requested_responses(payloads, windows), routes, formats)
+    return _replies(fetches.outcomes(windows, "request_id"))
 
 
-def _replies(windows: DataFrame, fetches: Fetches) -> DataFrame:
+def _replies(outcomes: DataFrame) -> DataFrame:
     message = F.when(F.col("start_date").isNull(), INVALID_DATE).otherwise(F.col("error"))
     count = F.when(message.isNull(), F.col("prices"))
-    return fetches.outcomes(windows, "request_id").select(
-        *windows.columns,
+    return outcomes.select(
+        *("request_id", "symbol", "start_date", "end_date"),
         F.when(message.isNull(), "completed").otherwise("error").alias("status"),
         count.alias("prices"),
         count.alias("predictions"),

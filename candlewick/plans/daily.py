@@ -1,6 +1,7 @@
 """The daily run: load what each symbol is missing, then bring its signals up to date."""
 
 import logging
+from dataclasses import replace
 from datetime import datetime
 from enum import StrEnum
 
@@ -12,9 +13,10 @@ from candlewick.operators.bars import stamp
 from candlewick.operators.coverage import fetch_windows, window_starts
 from candlewick.operators.fetches import feed_failover, scheduled_responses
 from candlewick.operators.replay import replay_runs
-from candlewick.operators.signal_updates import unsignalled_bars
+from candlewick.operators.signal_updates import unsignalled_symbols
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, ma_crossover
-from candlewick.plans.maintenance import complete_signals, update_signals
+from candlewick.plans.maintenance import update_signals
+from candlewick.plans.reports import Run, record_run
 from candlewick.scratch import checkpoint
 from candlewick.sources.decoding import Formats
 from candlewick.sources.formats import FORMATS
@@ -45,22 +47,26 @@ def run_daily(
     history: History = History.STORED,
     repair: bool = True,
     formats: Formats = FORMATS,
-) -> DataFrame:
+) -> Run:
     """Load the bars after each symbol's last stored date, through the UTC day of ``now``.
 
     ``symbols`` holds distinct upper-case symbols. Prices are written first and signals are derived
     from what is stored, so under ``History.STORED`` the next run finishes one that stopped between
     the two writes. A symbol whose responses cannot be decoded gets no bars and holds up no other.
 
-    With ``repair``, the run also adds missing signals and sets labels throughout the history, which
-    shuffles both tables. Without it, only the bars near each symbol's end are shuffled.
+    With ``repair``, the run also adds missing signals and sets labels throughout the history of
+    every symbol that the store's ledger does not know to be sound. So the first run reads both
+    tables in full, and later ones just their recent periods. Without it, only the symbols that get
+    bars, or whose latest bars lack signals, are seen to.
 
-    Returns one row per symbol: the ``prices`` and ``predictions`` submitted, or, if it has
-    ``failed``, an ``error``.
+    The summary has one row per symbol: the ``prices`` and ``predictions`` submitted, or, if it has
+    ``failed``, an ``error``. It is also written to the store, as are the causes of all failures.
     """
     history = History(history)
     store.create()
-    windows = fetch_windows(symbols, store.prices.read(), as_utc(now).date())
+    before = store.progress()
+    last_bars = before.withColumnRenamed("last_date", "date")
+    windows = fetch_windows(symbols, last_bars, as_utc(now).date())
     fetches = feed_failover(scheduled_responses(payloads, windows), routes, formats)
 
     with store.prices.stage(stamp(fetches.newest_bars(), now)) as loaded:
@@ -68,21 +74,24 @@ def run_daily(
         if history is History.BATCH:
             signals = ma_crossover(loaded.rows, lengths, label_lone_row=False)
             written = store.signals.upsert(stamp(signals, now))
-        elif repair:
-            written = complete_signals(store, now=now, lengths=lengths)
         else:
-            left_over = unsignalled_bars(store.prices.read(), store.signals.read())
-            touched = loaded.rows.select(*left_over.columns).union(left_over)
-            written = update_signals(store, touched, now=now, lengths=lengths)
+            unsound = before.where(F.isnull("recent")).withColumn("since", F.expr("date(NULL)"))
+            if not repair:
+                unsound = unsignalled_symbols(unsound, store.signals.read_since(unsound))
+            settings = {"now": now, "lengths": lengths, "also": unsound}
+            written = update_signals(store, before, loaded.rows, **settings)
     _log.info("Daily run wrote %d bars and %d signal rows", loaded.submitted, written)
 
-    return fetches.outcomes(symbols, "symbol").select(
+    tasks = symbols.select("symbol", F.lit("daily").alias("task"), F.lit(False).alias("bad_date"))
+    run = record_run(store, "daily", tasks.join(windows, "symbol", "left"), "symbol", fetches, now)
+    summary = run.summary.select(
         "symbol",
         "prices",
         F.col("prices").alias("predictions"),
         F.col("error").isNotNull().alias("failed"),
         "error",
     )
+    return replace(run, summary=summary)
 
 
 def replay_daily_runs(
@@ -92,6 +101,7 @@ def replay_daily_runs(
 
     Each bar is stamped with the time of the fetch that loaded it.
     """
+    prices.create()
     loaded = checkpoint(replay_runs(payloads, window_starts(symbols, prices.read()), routes))
     written = prices.upsert(loaded.withColumn("load_ts", F.col("fetched_at")))
     _log.info("Replay wrote %d bars", written)

@@ -1,6 +1,7 @@
 """One price data set and one signal data set per symbol, for tools that open a single symbol."""
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,10 +12,13 @@ from candlewick.files import Location
 from candlewick.functions.symbols import slug
 from candlewick.operators.bars import one_bar_per_date
 from candlewick.operators.signals import one_signal_per_date
-from candlewick.scratch import checkpoint
+from candlewick.scratch import checkpoint, work_folder
+from candlewick.session import setting
 from candlewick.sources.editions import current_edition, new_edition
 
 _LONGEST_NAME = 200
+_SHELVES_MARK = "_shelves-"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -40,27 +44,33 @@ PRICE_SETS = DataSets("prices", "prices_", schemas.PRICES, "date")
 SIGNAL_SETS = DataSets("signals", "pred_ma_crossover_", schemas.SIGNALS, "as_of")
 
 
-def export_by_symbol(prices: DataFrame, signals: DataFrame, path: str) -> DataFrame:
+def with_slugs(*tables: DataFrame) -> DataFrame:
+    """Each symbol of the tables with its ``slug``, and whether there is a ``clash`` over it."""
+    symbols = reduce(DataFrame.union, (rows.select("symbol") for rows in tables)).distinct()
+    named = symbols.withColumn("slug", slug(F.col("symbol")))
+    return named.join(named.groupBy("slug").agg((F.count("*") > 1).alias("clash")), "slug")
+
+
+def export_by_symbol(
+    prices: DataFrame, signals: DataFrame, path: str, sets_per_shelf: int = 20_000
+) -> DataFrame:
     """Publish all data sets under ``path`` in place of the last export, and list them.
 
     Symbols that share a slug would share a data set, so they are marked ``clash`` and left out.
-    The row counts of the others come from the written files.
+    The others are dealt by hash to folders, *shelves*, of about ``sets_per_shelf``. Their rows are
+    counted in the written files, a shelf at a time, so no listing grows with the number of symbols.
     """
     spark, symbol = prices.sparkSession, F.col("symbol")
-    symbols = prices.select(symbol).union(signals.select(symbol)).distinct()
-    named = symbols.withColumn("slug", slug(symbol))
-    clashes = named.groupBy("slug").agg((F.count("*") > 1).alias("clash"))
-    catalog = checkpoint(named.join(clashes, "slug"))
-
-    refused = catalog.where("clash")
+    catalog = checkpoint(with_slugs(prices, signals))
+    refused, shelves = catalog.where("clash"), catalog.count() // sets_per_shelf + 1
     with new_edition(spark, path) as edition:
-        _write(one_bar_per_date(prices), refused, edition, PRICE_SETS)
-        _write(one_signal_per_date(signals), refused, edition, SIGNAL_SETS)
+        _write(one_bar_per_date(prices), refused, edition, PRICE_SETS, shelves)
+        _write(one_signal_per_date(signals), refused, edition, SIGNAL_SETS, shelves)
+        Location(spark, f"{edition}/{_SHELVES_MARK}{shelves}").touch()
 
     for sets, counted in ((PRICE_SETS, "price_rows"), (SIGNAL_SETS, "signal_rows")):
-        written = spark.read.schema(sets.schema).parquet(f"{edition}/{sets.folder}")
         rows = F.when(~F.col("clash"), F.coalesce("count", F.lit(0)))
-        catalog = catalog.join(written.groupBy("symbol").count(), "symbol", "left")
+        catalog = catalog.join(_count_rows(spark, edition, sets), "symbol", "left")
         catalog = catalog.withColumn(counted, rows).drop("count")
     return catalog.select(
         "symbol",
@@ -75,22 +85,41 @@ def export_by_symbol(prices: DataFrame, signals: DataFrame, path: str) -> DataFr
 
 def read_exported(spark: SparkSession, path: str, sets: DataSets, symbol: str) -> DataFrame:
     """One symbol's data set from the current export, without listing or opening any other."""
-    partition = spark.range(1).select(sets.partition(F.lit(symbol))).first()[0]
-    folder = f"{current_edition(spark, path)}/{sets.folder}/data_set={partition}"
+    edition, name = current_edition(spark, path), sets.partition(F.lit(symbol))
+    (mark,) = (one for one in Location(spark, edition).children() if one.startswith(_SHELVES_MARK))
+    shelves = int(mark.removeprefix(_SHELVES_MARK))
+    shelf, partition = spark.range(1).select(_shelf(name, shelves), name).first()
+    folder = f"{edition}/{sets.folder}/shelf={shelf}/data_set={partition}"
     if not Location(spark, folder).exists():
         return schemas.no_rows(spark, sets.schema)
     rows = spark.read.schema(sets.schema).parquet(folder)
     return rows.where(F.upper("symbol") == symbol.upper())
 
 
-def _write(rows: DataFrame, refused: DataFrame, edition: str, sets: DataSets) -> None:
+def _shelf(name: Column, shelves: int) -> Column:
+    return F.pmod(F.xxhash64(name), F.lit(shelves))
+
+
+def _count_rows(spark: SparkSession, edition: str, sets: DataSets) -> DataFrame:
+    counts, folder = work_folder(spark, "export-counts"), f"{edition}/{sets.folder}"
+    reader = spark.read.schema(sets.schema).option("recursiveFileLookup", True)
+    # Spark would start one listing task for every data set.
+    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        for shelf in (name for name in Location(spark, folder).children() if "=" in name):
+            sizes = reader.parquet(f"{folder}/{shelf}").groupBy("symbol").count()
+            sizes.write.mode("append").parquet(counts)
+    return spark.read.schema("symbol string, count long").parquet(counts)
+
+
+def _write(rows: DataFrame, refused: DataFrame, edition: str, sets: DataSets, shelves: int) -> None:
     accepted = rows.join(refused, "symbol", "left_anti")
     # The cost is per file and not per byte, so small partitions must not be coalesced.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
         accepted.repartition(tasks, "symbol")
         .withColumn("data_set", sets.partition(F.col("symbol")))
-        .sortWithinPartitions("data_set", sets.date_column)
-        .write.partitionBy("data_set")
+        .withColumn("shelf", _shelf(F.col("data_set"), shelves))
+        .sortWithinPartitions("shelf", "data_set", sets.date_column)
+        .write.partitionBy("shelf", "data_set")
         .parquet(f"{edition}/{sets.folder}")
     )

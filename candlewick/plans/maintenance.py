@@ -3,15 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick.operators.bars import conform_bars, stamp
-from candlewick.operators.signal_updates import (
-    changed_signals,
-    corrected_labels,
-    pending_signals,
-    signals_around,
-)
+from candlewick.operators.signal_updates import changed_signals, corrected_labels, pending_signals
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
+from candlewick.schemas import BAR_KEY, SIGNAL_KEY
 from candlewick.scratch import checkpoint
 from candlewick.sources.store import Store
 from candlewick.sources.tables import KeyedTable
@@ -20,18 +17,49 @@ from candlewick.sources.tables import KeyedTable
 def complete_signals(store: Store, *, now: datetime, lengths: Lengths = DEFAULT_LENGTHS) -> int:
     """Give every bar a signal, set every label, and return the number of rows written.
 
-    This is the second half of a daily run, and so also finishes one that stopped half-way.
+    This reads both tables in full, whatever the ledger says, and so also mends outside changes.
     """
     store.create()
-    pending = pending_signals(store.prices.read(), store.signals.read(), lengths, now)
-    return store.signals.upsert(pending)
+    prices = store.prices.read().withColumn("renew", F.lit(False))
+    return store.signals.upsert(pending_signals(prices, store.signals.read(), lengths, now))
 
 
 def update_signals(
-    store: Store, touched: DataFrame, *, now: datetime, lengths: Lengths = DEFAULT_LENGTHS
+    store: Store,
+    before: DataFrame,
+    loaded: DataFrame,
+    *,
+    now: datetime,
+    lengths: Lengths = DEFAULT_LENGTHS,
+    also: DataFrame | None = None,
+    label_by_bars: bool = False,
 ) -> int:
-    """Rewrite the signals that the ``touched`` stored bars affect; returns how many there are."""
-    return store.signals.upsert(stamp(signals_around(store.prices.read(), touched, lengths), now))
+    """Make the symbols of the ``loaded`` bars sound, and ``also`` some others; counts rows written.
+
+    ``before`` is the store's :meth:`~Store.progress` from before the bars were merged. A symbol's
+    signals are renewed from its first loaded bar on; older rows keep their values. Of a symbol that
+    was sound, only the recent bars are read, if enough of them precede the loaded ones.
+    """
+    firsts = loaded.groupBy("symbol").agg(F.min("date").alias("first"))
+    if also is not None:
+        firsts = firsts.join(also.select("symbol"), "symbol", "full")
+    lead_in = F.array_size(F.filter("recent", lambda day: day < F.col("first")))
+    suffices = (lead_in >= lengths.longest) | (F.col("complete") & (lead_in > 0))
+    since = F.when(suffices, F.array_min("recent"))
+    complete = since.isNull() | F.col("complete")
+    scope = firsts.join(before, "symbol", "left")
+    scope = checkpoint(scope.select("symbol", "first", since.alias("since"), complete.alias("all")))
+
+    bars = store.prices.read_since(scope).withColumn("renew", F.expr("(date >= first) IS TRUE"))
+    signals = store.signals.read_since(scope)
+    written = store.signals.upsert(pending_signals(bars, signals, lengths, now, label_by_bars))
+
+    if label_by_bars:
+        # A label may have passed over a signal row without a bar, which a repair would not do.
+        renewed = store.signals.read_since(scope).where("as_of >= first").select(*SIGNAL_KEY)
+        scope = scope.join(renewed.subtract(bars.select(*BAR_KEY)), "symbol", "anti")
+    store.ledger.vouch(_ledger_rows(scope, bars, 2 * lengths.longest), before)
+    return written
 
 
 def repair_labels(signals: KeyedTable) -> int:
@@ -64,8 +92,17 @@ def merge_batch(
     """
     store.create()
     with store.prices.stage(conform_bars(batch)) as staged:
-        symbols = staged.rows.select("symbol").distinct()
-        before = store.prices.read().join(symbols, "symbol", "left_semi")
+        before = store.histories(staged)
         changes = refresh_signals(store.signals, before, staged.rows, now=now, lengths=lengths)
         store.prices.merge(staged)
     return changes
+
+
+def _ledger_rows(scope: DataFrame, bars: DataFrame, depth: int) -> DataFrame:
+    """A symbol has at most 366 dates a year, so they fit into one row."""
+    latest_first = F.sort_array(F.collect_list("date"), asc=False).alias("dates")
+    dated = scope.join(bars.groupBy("symbol").agg(latest_first), "symbol", "left")
+    dates = F.coalesce("dates", F.array())
+    complete = F.col("all") & (F.size(dates) <= depth)
+    recent = F.reverse(F.slice(dates, 1, depth))
+    return dated.select("symbol", recent.alias("recent"), complete.alias("complete"))

@@ -10,16 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.operators import signals
-from candlewick.operators.bars import conform_bars, number_bars, one_bar_per_date, stamp, stamped_at
+from candlewick.operators.bars import conform_bars, number_bars, one_bar_per_date, stamp
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.operators.watchlists import symbol_universe
-from candlewick.plans import daily, export, maintenance
+from candlewick.plans import daily, export, maintenance, symbol_loads
 from candlewick.plans.backfill import preview_backfill, run_backfill
 from candlewick.plans.daily import History
+from candlewick.plans.reports import Run
 from candlewick.schemas import BAR_KEY, BAR_VALUES, SIGNAL_KEY, SIGNAL_VALUES
 from candlewick.scratch import checkpoint, work_folder
 from candlewick.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
-from candlewick.sources.store import Store
+from candlewick.sources.store import Store, scratch_prices
 from candlewick.sources.tables import KeyedTable
 
 _log = logging.getLogger(__name__)
@@ -34,20 +35,21 @@ def incremental_load(
     """Run the daily load. Returns every stored bar with its signal; ``loaded`` marks new bars."""
     snapshot = Snapshot(spark, folder)
     store = Store.copy_of(snapshot)
-    _run_daily(snapshot, store, now, lengths)
-    return _marked_bars(store, "loaded", now)
+    loaded = _run_daily(snapshot, store, now, lengths).loaded
+    return _marked_bars(store, "loaded", loaded)
 
 
 def run_summary(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Run the daily load. Returns each watched symbol's row counts, or its error."""
     snapshot = Snapshot(spark, folder)
-    return _run_daily(snapshot, Store.copy_of(snapshot), now)
+    return _run_daily(snapshot, Store.copy_of(snapshot), now).summary
 
 
 def first_load(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Run the daily load where no table exists yet. Returns every bar with its signal."""
-    store = Store.scratch(spark)
-    _run_daily(Snapshot(spark, folder), store, now)
+    snapshot = Snapshot(spark, folder)
+    store = Store.scratch(snapshot)
+    _run_daily(snapshot, store, now)
     return store.bars_with_signals().drop("load_ts")
 
 
@@ -57,15 +59,14 @@ def incremental_load_batch_history(
     """Run the daily load with averages over the new bars alone. Returns the signal table."""
     snapshot = Snapshot(spark, folder)
     store = Store.copy_of(snapshot)
-    _run_daily(snapshot, store, now, history=History.BATCH)
-    return _marked_signals(store, "loaded", now)
+    loaded = _run_daily(snapshot, store, now, history=History.BATCH).loaded
+    return _marked(store.signals.read().drop("load_ts"), "loaded", loaded.toDF(*SIGNAL_KEY))
 
 
 def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Store what one daily run per landed fetch would have stored. Returns those bars."""
-    snapshot, prices = Snapshot(spark, folder), Store.scratch(spark).prices
-    prices.rewrite(snapshot.stored_prices())
-    symbols = symbol_universe(snapshot.watchlists())
+    snapshot = Snapshot(spark, folder)
+    prices, symbols = scratch_prices(snapshot), symbol_universe(snapshot.watchlists())
     return daily.replay_daily_runs(prices, symbols, snapshot.payloads(), snapshot.feed_routes())
 
 
@@ -78,10 +79,16 @@ def backfill(
     """Serve all backfill requests. Returns the whole history of each symbol that got a bar."""
     snapshot = Snapshot(spark, folder)
     store = Store.copy_of(snapshot)
-    requests, routes = snapshot.backfill_requests(), snapshot.feed_routes()
-    run_backfill(store, requests, snapshot.payloads(), routes, now=now, lengths=lengths)
-    symbols = store.prices.read().where(stamped_at(now)).select("symbol").distinct()
-    return _marked_bars(store, "reloaded", now).join(symbols, "symbol", "left_semi")
+    reloaded = _run_backfill(snapshot, store, now, lengths).loaded
+    return _marked_bars(store, "reloaded", reloaded).join(reloaded, "symbol", "left_semi")
+
+
+def load_failure_log(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK) -> DataFrame:
+    """Run the daily load and all backfills. Returns each task that got no bars, with the cause."""
+    snapshot = Snapshot(spark, folder)
+    store = Store.copy_of(snapshot)
+    scheduled, requested = _run_daily(snapshot, store, now), _run_backfill(snapshot, store, now)
+    return scheduled.failures.union(requested.failures).drop("load_ts")
 
 
 def backfill_replies(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,38 +103,40 @@ def resume_stopped_run(
 ) -> DataFrame:
     """Add the signals that stopped runs left out and set all labels. Returns the signal table."""
     store = Store.copy_of(Snapshot(spark, folder))
+    bars = store.prices.read().select(*BAR_KEY).toDF(*SIGNAL_KEY)
+    lacking = checkpoint(bars.join(store.signals.read(), list(SIGNAL_KEY), "anti"))
     maintenance.complete_signals(store, now=now)
-    return _marked_signals(store, "added", now)
+    return _marked(store.signals.read().drop("load_ts"), "added", lacking)
 
 
 def create_price_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create the price table and move the stored prices in. Returns what each year holds."""
-    return _create_from(Store.scratch(spark).prices, Snapshot(spark, folder).stored_prices())
+    snapshot = Snapshot(spark, folder)
+    return _create_from(Store.scratch(snapshot).prices, snapshot.stored_prices())
 
 
 def create_signal_table(spark: SparkSession, folder: str) -> DataFrame:
     """Create the signal table and move the stored signals in. Returns what each year holds."""
-    return _create_from(Store.scratch(spark).signals, Snapshot(spark, folder).stored_signals())
+    snapshot = Snapshot(spark, folder)
+    return _create_from(Store.scratch(snapshot).signals, snapshot.stored_signals())
 
 
 def order_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the stored prices with one bar per symbol and date. Returns them numbered."""
-    prices = Store.scratch(spark).prices
-    prices.rewrite(Snapshot(spark, folder).stored_prices())
-    return number_bars(prices.read())
+    return number_bars(scratch_prices(Snapshot(spark, folder)).read())
 
 
 def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Stage all staged bars for a merge. Returns the rows that the merge would apply."""
-    batch = conform_bars(Snapshot(spark, folder).staged_bars())
-    with Store.scratch(spark).prices.stage(batch) as staged:
+    snapshot = Snapshot(spark, folder)
+    with Store.scratch(snapshot).prices.stage(conform_bars(snapshot.staged_bars())) as staged:
         return checkpoint(staged.rows)
 
 
 def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Merge all staged bars over the stored prices. Returns the price table."""
-    snapshot, prices = Snapshot(spark, folder), Store.scratch(spark).prices
-    prices.rewrite(snapshot.stored_prices())
+    snapshot = Snapshot(spark, folder)
+    prices = scratch_prices(snapshot)
     submitted = prices.upsert(conform_bars(snapshot.staged_bars()))
     _log.info("Submitted %d price rows", submitted)
     return prices.read()
@@ -135,7 +144,8 @@ def upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_signals(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK) -> DataFrame:
     """Merge the signals of all staged batches over the stored ones. Returns the signal table."""
-    snapshot, table = Snapshot(spark, folder), Store.scratch(spark).signals
+    snapshot = Snapshot(spark, folder)
+    table = Store.scratch(snapshot).signals
     table.rewrite(snapshot.stored_signals())
     per_batch = signals.batch_crossover(conform_bars(snapshot.staged_bars(), "batch_id"))
     submitted = table.upsert(stamp(signals.latest_batch_signals(per_batch), now))
@@ -145,8 +155,9 @@ def upsert_signals(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CL
 
 def repair_next_signal(spark: SparkSession, folder: str) -> DataFrame:
     """Set every stored label from the row that follows it. Returns the signal table."""
-    table = Store.scratch(spark).signals
-    table.rewrite(Snapshot(spark, folder).stored_signals())
+    snapshot = Snapshot(spark, folder)
+    table = Store.scratch(snapshot).signals
+    table.rewrite(snapshot.stored_signals())
     maintenance.repair_labels(table)
     return table.read()
 
@@ -155,7 +166,8 @@ def refresh_changed_signals(
     spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK
 ) -> DataFrame:
     """Update a current signal table for the staged bars. Returns the rows that had to change."""
-    snapshot, table = Snapshot(spark, folder), Store.scratch(spark).signals
+    snapshot = Snapshot(spark, folder)
+    table = Store.scratch(snapshot).signals
     bars = checkpoint(one_bar_per_date(snapshot.stored_prices(), "close"))
     table.rewrite(stamp(signals.ma_crossover(bars), now))
     batch = one_bar_per_date(conform_bars(snapshot.staged_bars()), "close")
@@ -169,26 +181,49 @@ def export_by_symbol(spark: SparkSession, folder: str) -> DataFrame:
     return export.export_by_symbol(snapshot.stored_prices(), snapshot.stored_signals(), path)
 
 
+def load_symbol_tables(
+    spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK
+) -> DataFrame:
+    """Merge the staged bars into tables of each symbol's own. Returns what each then holds."""
+    snapshot = Snapshot(spark, folder)
+    return symbol_loads.load_symbol_tables(
+        work_folder(spark, "symbol-tables"),
+        symbol_universe(snapshot.watchlists()),
+        conform_bars(snapshot.staged_bars()),
+        snapshot.stored_prices(),
+        snapshot.stored_signals(),
+        now=now,
+    )
+
+
 def _run_daily(
     snapshot: Snapshot,
     store: Store,
     now: datetime,
     lengths: Lengths = DEFAULT_LENGTHS,
     history: History = History.STORED,
-) -> DataFrame:
+) -> Run:
     symbols, routes = symbol_universe(snapshot.watchlists()), snapshot.feed_routes()
     return daily.run_daily(
         store, symbols, snapshot.payloads(), routes, now=now, lengths=lengths, history=history
     )
 
 
-def _marked_bars(store: Store, mark: str, now: datetime) -> DataFrame:
-    marked = stamped_at(now).alias(mark)
-    return store.bars_with_signals().select(*BAR_KEY, *BAR_VALUES, marked, *SIGNAL_VALUES)
+def _run_backfill(
+    snapshot: Snapshot, store: Store, now: datetime, lengths: Lengths = DEFAULT_LENGTHS
+) -> Run:
+    requests, routes = snapshot.backfill_requests(), snapshot.feed_routes()
+    return run_backfill(store, requests, snapshot.payloads(), routes, now=now, lengths=lengths)
+
+
+def _marked(rows: DataFrame, mark: str, keys: DataFrame) -> DataFrame:
+    joined = rows.join(keys.withColumn(mark, F.lit(True)), keys.columns, "left")
+    return joined.fillna(False, mark)
 
 
-def _marked_signals(store: Store, mark: str, now: datetime) -> DataFrame:
-    return store.signals.read().select(*SIGNAL_KEY, *SIGNAL_VALUES, stamped_at(now).alias(mark))
+def _marked_bars(store: Store, mark: str, keys: DataFrame) -> DataFrame:
+    marked = _marked(store.bars_with_signals(), mark, keys)
+    return marked.select(*BAR_KEY, *BAR_VALUES, mark, *SIGNAL_VALUES)
 
 
 def _create_from(table: KeyedTable, rows: DataFrame) -> DataFrame:

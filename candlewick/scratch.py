@@ -3,8 +3,10 @@
 Intermediate results live there and never on an executor's disk, so they outlast its loss.
 """
 
+import atexit
 import logging
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,6 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="candlewick-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder

@@ -42,14 +42,28 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of the newest complete edition under ``path``, if there is one."""
+    try:
+        return spark.read.parquet(current_edition(spark, path))
+    except FileNotFoundError:
+        return None
+
+
 def publish_once(rows: DataFrame, path: str) -> DataFrame:
     """Read what is published under ``path``, after publishing ``rows`` there if nothing is."""
-    spark = rows.sparkSession
+    current = read_current(rows.sparkSession, path)
+    return publish(rows, path) if current is None else current
+
+
+def add_to_current(rows: DataFrame, path: str) -> None:
+    """Append ``rows`` to the newest complete edition under ``path``, or publish the first."""
     try:
-        folder = current_edition(spark, path)
+        folder = current_edition(rows.sparkSession, path)
     except FileNotFoundError:
-        return publish(rows, path)
-    return spark.read.schema(rows.schema).parquet(folder)
+        publish(rows, path)
+    else:
+        rows.write.mode("append").parquet(folder)
 
 
 def _numbers(spark: SparkSession, path: str) -> list[int]:

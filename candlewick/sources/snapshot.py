@@ -4,14 +4,17 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from candlewick import schemas
 from candlewick.files import Location
 from candlewick.sources.payloads import read_payloads, stream_payloads
+from candlewick.sources.required import read_requiring
+from candlewick.sources.tables import refuse_stopped_swaps
 
 # Queries over a snapshot run under this clock unless they are given another, so results repeat.
-SNAPSHOT_CLOCK = datetime(2024, 1, 10, 23, 41, 7, 318_204, tzinfo=UTC)
+SNAPSHOT_CLOCK = datetime(2024, 1, 10, 23, 45, tzinfo=UTC)
 SNAPSHOT_DAY = SNAPSHOT_CLOCK.date()
 
 TABLES = {
@@ -38,13 +41,8 @@ class Snapshot:
         return read_payloads(self.spark, f"{self.folder}/{name}", file_format)
 
     def staged_bars(self) -> DataFrame:
-        """Decoded batches that wait for a merge.
-
-        A declared schema would read an absent column as nulls, which the merge would write over
-        good prices. The files' own columns are therefore checked against it.
-        """
-        batches = self.spark.read.parquet(self._path("staged_bars"))
-        return schemas.conform(batches, schemas.STAGED_BARS)
+        """Decoded batches that wait for a merge. Raises if any file lacks a bar's column."""
+        return self._staged(self.spark.read, self._path("staged_bars"))
 
     def stored_prices(self) -> DataFrame:
         """The price table as earlier runs left it; no rows if there has been no run."""
@@ -74,8 +72,18 @@ class Snapshot:
     def stream(self, table: str) -> DataFrame:
         """One of the Parquet tables as a stream of files."""
         pattern = self._pattern(f"{table}.parquet")
+        if table == "staged_bars":
+            return self._staged(self.spark.readStream, pattern)
         return self.spark.readStream.schema(TABLES[table]).parquet(pattern)
 
+    def size(self, table: str) -> int:
+        """The bytes in one of the Parquet tables."""
+        return Location(self.spark, self._path(table)).size()
+
+    @staticmethod
+    def _staged(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return read_requiring(reader, path, schemas.STAGED_BARS, schemas.PRICES.names)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -91,6 +99,7 @@ class Snapshot:
     def _read_if_present(self, table: str) -> DataFrame:
         if not self._has(f"{table}.parquet") and self._has("."):
             return schemas.no_rows(self.spark, TABLES[table])
+        refuse_stopped_swaps(self.spark, self._path(table))
         return self._read(table)
 
     def _payload_files(self) -> tuple[str, str]:

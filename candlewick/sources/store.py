@@ -5,44 +5,65 @@ from typing import Self
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from candlewick.files import Location
 from candlewick.schemas import BAR_KEY, PRICES, SIGNAL_KEY, SIGNALS
 from candlewick.scratch import work_folder
+from candlewick.sources.ledger import Ledger
 from candlewick.sources.snapshot import Snapshot
-from candlewick.sources.tables import KeyedTable, Layout
+from candlewick.sources.tables import KeyedTable, Layout, StagedBatch, stored_buckets
 
 PERIODS = {"year": "year({day})", "month": "year({day}) * 100 + month({day})"}
+DEFAULT_BUCKETS = 8
+
+# A scratch copy gets one bucket for this many bytes of stored prices.
+_BYTES_PER_BUCKET = 1 << 30
 
 
 class Store:
-    """The tables ``prices`` and ``signals`` under one location, both partitioned by time.
+    """The tables ``prices`` and ``signals`` under one location, partitioned by time and symbol.
 
-    A merge rewrites each ``period`` that it touches, so a large store should use "month". An
-    existing store keeps the period it has; a new one defaults to "year". The tables are named as in
-    a snapshot, so every report can be run on the location directly.
+    A merge rewrites each ``period`` of each of the symbol ``buckets`` that it touches, so a large
+    store should use "month" and have many buckets. An existing store keeps what it has; a new one
+    defaults to "year". The tables are named as in a snapshot, so every report can be run on the
+    location directly.
     """
 
-    def __init__(self, spark: SparkSession, location: str, period: str | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        period: str | None = None,
+        buckets: int | None = None,
+    ) -> None:
         prices, signals = f"{location}/stored_prices.parquet", f"{location}/stored_signals.parquet"
         in_use = {name.partition("=")[0] for name in Location(spark, prices).children()}
         period = period or ("month" if "month" in in_use else "year")
         if period not in PERIODS:
             raise ValueError(f"A store is partitioned by year or by month, not by {period!r}")
-        by_date, by_as_of = (PERIODS[period].format(day=day) for day in ("date", "as_of"))
-        self.spark = spark
-        self.prices = KeyedTable(spark, prices, Layout(PRICES, BAR_KEY, period, by_date))
-        self.signals = KeyedTable(spark, signals, Layout(SIGNALS, SIGNAL_KEY, period, by_as_of))
+        if buckets is None:
+            buckets = stored_buckets(spark, prices) or DEFAULT_BUCKETS
+        self.spark, self.location = spark, location
+        self.ledger = Ledger(spark, f"{location}/ledger", buckets)
+
+        def table(path: str, schema: StructType, key: tuple[str, str]) -> KeyedTable:
+            layout = Layout(schema, key, period, PERIODS[period].format(day=key[1]), buckets)
+            return KeyedTable(spark, path, layout, self.ledger.doubt)
+
+        self.prices = table(prices, PRICES, BAR_KEY)
+        self.signals = table(signals, SIGNALS, SIGNAL_KEY)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Self:
-        """A store without tables in the shared scratch folder."""
-        return cls(spark, work_folder(spark, "store"))
+    def scratch(cls, snapshot: Snapshot) -> Self:
+        """A store without tables in the shared scratch folder, with buckets to suit a snapshot."""
+        spark, buckets = snapshot.spark, snapshot.size("stored_prices") // _BYTES_PER_BUCKET + 1
+        return cls(spark, work_folder(spark, "store"), buckets=buckets)
 
     @classmethod
     def copy_of(cls, snapshot: Snapshot) -> Self:
         """A scratch store that starts from a snapshot's stored prices and signals."""
-        store = cls.scratch(snapshot.spark)
+        store = cls.scratch(snapshot)
         store.adopt(snapshot.stored_prices(), snapshot.stored_signals())
         return store
 
@@ -69,7 +90,23 @@ class Store:
         for write in writes:
             write.result()
 
+    def progress(self) -> DataFrame:
+        """Every stored symbol's ``last_date`` and its entry in the ledger, as of now."""
+        return self.ledger.entries(self.prices, self.signals)
+
+    def histories(self, batch: StagedBatch) -> DataFrame:
+        """All stored bars of a batch's symbols, from their buckets alone."""
+        symbols = batch.rows.select("symbol").distinct()
+        return self.prices.read(buckets=batch.buckets).join(symbols, "symbol", "semi")
+
     def bars_with_signals(self) -> DataFrame:
         """Every stored bar with the values of its signal row; ``load_ts`` is the bar's."""
         signals = self.signals.read().drop("load_ts").withColumnRenamed("as_of", "date")
         return self.prices.read().join(signals, ["symbol", "date"], "left")
+
+
+def scratch_prices(snapshot: Snapshot) -> KeyedTable:
+    """A scratch price table that starts from a snapshot's stored prices."""
+    prices = Store.scratch(snapshot).prices
+    prices.rewrite(snapshot.stored_prices())
+    return prices

@@ -1,25 +1,31 @@
 """Partitioned Parquet tables with one row per key, kept current by idempotent upserts.
 
-A merge rewrites only the partitions that its batch touches, through Spark's dynamic partition
-overwrite. Old files stay in place until every task has succeeded, so a lost executor or a failed
-job leaves the table as it was. If the application dies while the partitions are being swapped, the
-next writer finishes the swap. Plain Parquet has no transactions: run one writer per table.
+A table is partitioned by time and by a hash bucket of its first key column. A merge rewrites only
+the partitions that its batch touches, through Spark's dynamic partition overwrite. Old files stay
+in place until every task has succeeded, so a lost executor or a failed job leaves the table as it
+was. If the application dies while the partitions are being swapped, readers are refused until the
+next writer has finished the swap. Plain Parquet has no transactions: run one writer per table.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick import schemas
 from candlewick.files import Location
-from candlewick.frames import keep_greatest, reduce_hot_groups
+from candlewick.frames import broadcast_if_few, keep_greatest, reduce_hot_groups
 from candlewick.scratch import temporary_folder
 
+BUCKET = "bucket"
+
+# An empty file with this prefix records the number of buckets, where there is more than one.
+_BUCKETS_MARK = "_buckets-"
+
 # Spark gathers an overwrite's partitions in a folder with this prefix, which it marks when full.
 _SWAP_PREFIX = ".spark-staging-"
 _SWAP_READY = "_SUCCESS"
@@ -30,12 +36,21 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of a keyed table. ``partition_sql`` gives one integer for all versions of a key."""
+    """The shape of a keyed table.
+
+    ``period`` names its time partitions, if it has any, and ``period_sql`` gives one integer for
+    all versions of a key. The number of ``buckets`` is fixed once the table has been created.
+    """
 
     schema: T.StructType
     key: tuple[str, ...]
-    partition: str
-    partition_sql: str
+    period: str | None = None
+    period_sql: str = "0"
+    buckets: int = 1
+
+    def __post_init__(self) -> None:
+        if self.buckets < 1:
+            raise ValueError(f"A table needs at least one bucket, not {self.buckets}")
 
     @property
     def precedence(self) -> tuple[str, ...]:
@@ -43,53 +58,103 @@ class Layout:
         values = [name for name in self.schema.names if name not in self.key]
         return tuple(sorted(values, key=lambda name: name != "load_ts"))
 
+    @property
+    def levels(self) -> list[str]:
+        """The partition columns, from the outer folders in."""
+        by_time = [self.period] if self.period else []
+        return [*by_time, BUCKET] if self.buckets > 1 or not by_time else by_time
+
+    def bucket(self) -> Column:
+        """The bucket of a row."""
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self.buckets)).cast("int")
+
 
 @dataclass(frozen=True)
 class StagedBatch:
-    """A written batch with one row per key, the partitions it touches and its raw row count."""
+    """A written batch with one row per key, each period and bucket it touches, and its raw size."""
 
     rows: DataFrame
-    partitions: list[int]
+    partitions: list[tuple[int, int]]
     submitted: int
 
+    @property
+    def periods(self) -> set[int]:
+        """The periods that the batch touches."""
+        return {period for period, _ in self.partitions}
+
+    @property
+    def buckets(self) -> set[int]:
+        """The buckets that the batch touches."""
+        return {bucket for _, bucket in self.partitions}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table of the given layout at ``path``, which need not exist yet."""
+    """A table of the given layout at ``path``, which need not exist yet.
+
+    ``before_write`` is told of all rows that are about to be merged or rewritten.
+    """
 
     spark: SparkSession
     path: str
     layout: Layout
+    before_write: Callable[[DataFrame], None] = lambda _: None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return Location(self.spark, self.path).exists()
 
     def has_rows(self) -> bool:
-        """Whether any partition has been written."""
-        return bool(self._entries())
+        """Whether any row has been written. This finishes a stopped write, as a writer must."""
+        self._finish_stopped_swaps()
+        return bool(self._entries()) and not self._scan().isEmpty()
 
     def create(self) -> None:
-        """Make the table ready for a job: create it if it is missing, and else keep its rows."""
-        if self.exists():
-            self._finish_stopped_swaps()
-        else:
-            empty = self._with_partition(schemas.no_rows(self.spark, self.layout.schema))
-            empty.write.mode("ignore").partitionBy(self.layout.partition).parquet(self.path)
-
-    def read(self) -> DataFrame:
-        """The current rows; none if the table is missing. Read again after every write."""
-        if not self.exists():
-            return schemas.no_rows(self.spark, self.layout.schema)
-        return self._scan().drop(self.layout.partition)
+        """Make the table ready for a job: create it if it is missing, and else keep its rows.
+
+        A new table gets one file without rows, from which any reader can learn its columns.
+        """
+        self._prepare()
+        if not self._entries():
+            first = "/".join(f"{level}=0" for level in self.layout.levels)
+            schemas.no_rows(self.spark, self.layout.schema).write.parquet(f"{self.path}/{first}")
+
+    def read(
+        self, *, periods: Collection[int] | None = None, buckets: Collection[int] | None = None
+    ) -> DataFrame:
+        """The current rows, or those of some partitions. Read again after every write."""
+        refuse_stopped_swaps(self.spark, self.path)
+        rows = self._scan()
+        for level, wanted in ((self.layout.period, periods), (BUCKET, buckets)):
+            if wanted is not None:
+                rows = rows.where(self._folder(level).isin(*wanted))
+        return rows.select(*self.layout.schema.names)
+
+    def read_since(self, starts: DataFrame) -> DataFrame:
+        """The rows of some series, each joined to its row in ``starts``.
+
+        That has the first key column and ``since``, the least value of the last one or null for
+        all. Only the buckets of these series are opened, each from the earliest period it needs.
+        """
+        refuse_stopped_swaps(self.spark, self.path)
+        layout, since = self.layout, F.col("since")
+        series, time = layout.key[0], layout.key[-1]
+        first = F.min(F.coalesce(F.expr(layout.period_sql), F.lit(-(2**31))))
+        firsts = starts.withColumn(time, since).groupBy(layout.bucket()).agg(first).collect()
+        by_bucket = F.expr(f"map({', '.join(str(n) for pair in firsts for n in pair)})")
+        needed = by_bucket.cast("map<int, int>")[self._folder(BUCKET)]
+        rows = self._scan().where(self._folder(layout.period) >= needed).select(layout.schema.names)
+        joined = rows.join(broadcast_if_few(starts), series)
+        return joined.where(since.isNull() | (F.col(time) >= since))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the content of the partitions they fall in, one row per key, sorted."""
-        self._finish_stopped_swaps()
+        self._prepare()
         layout = self.layout
         versions = schemas.conform(rows, layout.schema).dropna(subset=layout.key)
+        self.before_write(versions)
         bounded = reduce_hot_groups(versions, layout.key, layout.precedence)
-        self._overwrite(bounded, layout.precedence)
+        self._overwrite(bounded, layout.precedence, layout.buckets)
 
     def upsert(self, batch: DataFrame, *, batch_wins: bool = True) -> int:
         """Stage and merge a batch, and return the number of rows that it held."""
@@ -111,15 +176,16 @@ class KeyedTable:
             layout.precedence,
             submitted=F.count("*"),
         )
+        is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in layout.key))
+        partition = F.when(is_keyed, F.struct(F.expr(layout.period_sql), layout.bucket()))
         with temporary_folder(self.spark, "staging") as folder:
             winners.write.parquet(f"{folder}/batch")
             staged = self.spark.read.schema(winners.schema).parquet(f"{folder}/batch")
-            per_partition = self._with_partition(staged).groupBy(layout.partition).sum("submitted")
-            counts = dict(per_partition.collect())
+            partitions, submitted = staged.agg(F.collect_set(partition), F.sum("submitted")).first()
             yield StagedBatch(
-                rows=staged.dropna(subset=layout.key).select(*layout.schema.names),
-                partitions=sorted(counts.keys() - {None}),
-                submitted=sum(counts.values()),
+                rows=staged.where(is_keyed).select(*layout.schema.names),
+                partitions=sorted(map(tuple, partitions)),
+                submitted=submitted or 0,
             )
 
     def merge(self, staged: StagedBatch, *, batch_wins: bool = True) -> None:
@@ -128,52 +194,99 @@ class KeyedTable:
         With ``batch_wins=False`` a stored row stays unless the batch's row has precedence over it,
         so the order in which batches arrive does not matter. An empty batch writes no rows.
         """
-        self.create()
         if not staged.partitions:
+            self.create()
             return
+        self._prepare()
+        self.before_write(staged.rows)
         layout = self.layout
-        touched = self._scan().where(F.col(layout.partition).isin(staged.partitions))
-        stored = touched.drop(layout.partition).withColumn("preferred", F.lit(False))
+        number = self._folder(layout.period).cast("long") * layout.buckets + self._folder(BUCKET)
+        numbers = [period * layout.buckets + bucket for period, bucket in staged.partitions]
+        touched = self._scan().where(number.isin(numbers)).select(*layout.schema.names)
+        stored = touched.withColumn("preferred", F.lit(False))
         incoming = staged.rows.withColumn("preferred", F.lit(batch_wins))
-        self._overwrite(stored.unionByName(incoming), ("preferred", *layout.precedence))
+        self._overwrite(stored.union(incoming), ("preferred", *layout.precedence), len(numbers))
+
+    def _prepare(self) -> None:
+        """Check that the folder is a table of this layout, or claim it, and finish old writes."""
+        layout, entries = self.layout, self._entries()
+        for name in entries:
+            if not name.startswith(f"{layout.levels[0]}="):
+                raise ValueError(f"{self.path} is not partitioned by {layout.levels[0]}: {name}")
+        buckets = stored_buckets(self.spark, self.path)
+        if buckets not in (None, layout.buckets):
+            raise ValueError(f"{self.path} has {buckets} buckets, not {layout.buckets}")
+        if buckets is None and layout.buckets > 1:
+            Location(self.spark, f"{self.path}/{_BUCKETS_MARK}{layout.buckets}").touch()
+        self._finish_stopped_swaps()
 
     def _finish_stopped_swaps(self) -> None:
         """Write the partitions that a complete but only partly swapped-in overwrite left behind."""
-        names = Location(self.spark, self.path).children()
-        for folder in (f"{self.path}/{name}" for name in names if name.startswith(_SWAP_PREFIX)):
-            left = Location(self.spark, folder).children()
-            partitions = [f"{folder}/{name}" for name in left if "=" in name]
-            if partitions and _SWAP_READY in left and _SWAP_FINISHED not in left:
-                _log.warning("Finishing a stopped write from %s", folder)
-                rows = self.spark.read.schema(self.layout.schema).parquet(*partitions)
-                self._overwrite(rows, self.layout.precedence)
-                Location(self.spark, f"{folder}/{_SWAP_FINISHED}").touch()
+        layout = self.layout
+        for folder in _stopped_swaps(self.spark, self.path):
+            _log.warning("Finishing a stopped write from %s", folder)
+            names = Location(self.spark, folder).children()
+            partitions = [f"{folder}/{name}" for name in names if "=" in name]
+            reader = self.spark.read.schema(layout.schema).option("recursiveFileLookup", True)
+            self._overwrite(reader.parquet(*partitions), layout.precedence, layout.buckets)
+            Location(self.spark, f"{folder}/{_SWAP_FINISHED}").touch()
 
     def _entries(self) -> list[str]:
         names = Location(self.spark, self.path).children()
         return [name for name in names if not name.startswith(("_", "."))]
 
     def _scan(self) -> DataFrame:
-        partition = T.StructField(self.layout.partition, schemas.INT)
-        schema = T.StructType([*self.layout.schema, partition])
+        levels = [T.StructField(level, schemas.INT) for level in self.layout.levels]
+        schema = T.StructType([*self.layout.schema, *levels])
+        if not self.exists():
+            return schemas.no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(self.layout.partition, F.expr(self.layout.partition_sql))
+    def _folder(self, level: str | None) -> Column:
+        """A scanned row's period or bucket, which is 0 where the table has no such folders."""
+        return F.col(level) if level in self.layout.levels else F.lit(0)
+
+    def _overwrite(self, versions: DataFrame, precedence: tuple[str, ...], partitions: int) -> None:
+        """Write each key's greatest version. One shuffle both picks it and lays out the files.
 
-    def _overwrite(self, versions: DataFrame, precedence: tuple[str, ...]) -> None:
-        """Write each key's greatest version. One shuffle both picks it and lays out the files."""
-        partition, key = self.layout.partition, self.layout.key
-        for name in self._entries():
-            if not name.startswith(f"{partition}="):
-                raise ValueError(f"{self.path} is not partitioned by {partition}: {name}")
-        clustered = self._with_partition(versions).repartition(partition, key[0])
+        A partition goes to one task, unless there are fewer ``partitions`` than tasks to share.
+        """
+        layout, key, levels = self.layout, self.layout.key, self.layout.levels
+        lanes = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // partitions, 1)
+        values = {layout.period: F.expr(layout.period_sql), BUCKET: layout.bucket()}
+        clustered = (
+            versions.withColumns({level: values[level] for level in levels})
+            .withColumn("lane", F.pmod(F.hash(key[0]), F.lit(lanes)))
+            .repartition(*levels, "lane")
+        )
         (
-            keep_greatest(clustered, (partition, *key), precedence)
-            .select(*self.layout.schema.names, partition)
-            .sortWithinPartitions(partition, *key)
+            keep_greatest(clustered, (*levels, *key, "lane"), precedence)
+            .select(*layout.schema.names, *levels)
+            .sortWithinPartitions(*levels, *key)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(*levels)
             .parquet(self.path)
         )
+
+
+def stored_buckets(spark: SparkSession, path: str) -> int | None:
+    """The number of buckets of the table at ``path``; none if it has not been created."""
+    names = Location(spark, path).children()
+    for name in names:
+        if name.startswith(_BUCKETS_MARK):
+            return int(name.removeprefix(_BUCKETS_MARK))
+    return 1 if any("=" in name for name in names) else None
+
+
+def refuse_stopped_swaps(spark: SparkSession, path: str) -> None:
+    """Raise if the table may lack partitions, because a write was stopped while swapping them."""
+    if _stopped_swaps(spark, path):
+        raise RuntimeError(f"A write to {path} was cut short. The next writer will finish it")
+
+
+def _stopped_swaps(spark: SparkSession, path: str) -> list[str]:
+    names = Location(spark, path).children()
+    folders = [f"{path}/{name}" for name in names if name.startswith(_SWAP_PREFIX)]
+    marks = {_SWAP_READY, _SWAP_FINISHED}
+    return [one for one in folders if marks & {*Location(spark, one).children()} == {_SWAP_READY}]

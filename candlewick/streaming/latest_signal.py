@@ -6,6 +6,8 @@ state. Unlike a stateful operator keyed by symbol, it lets a hot symbol's versio
 they are shuffled.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,7 +17,7 @@ from candlewick.operators.bars import by_date, conform_bars, precedence_through
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, with_crossover
 from candlewick.schemas import BAR_KEY, BOOLEAN, DATE, DOUBLE, PRICES, STRING, schema_of
 from candlewick.scratch import checkpoint
-from candlewick.sources.tables import KeyedTable, Layout
+from candlewick.sources.tables import KeyedTable, Layout, stored_buckets
 from candlewick.streaming.runner import catch_up
 
 _VERSION = precedence_through("close")
@@ -32,24 +34,31 @@ BOARD = Layout(
         tail=T.ArrayType(_TAIL_BAR),
     ),
     key=("symbol",),
-    partition="shard",
-    partition_sql="pmod(hash(symbol), 8)",
+    buckets=16,
 )
 
 
 def track_latest_signals(
-    batches: DataFrame, path: str, state: str, lengths: Lengths = DEFAULT_LENGTHS
+    batches: DataFrame,
+    path: str,
+    state: str,
+    lengths: Lengths = DEFAULT_LENGTHS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Bring the board at ``path`` up to date with a stream of staged bars, and return it.
 
-    ``crossed`` is the alert: the latest bar's signal differs from that of the bar before.
+    ``crossed`` is the alert: the latest bar's signal differs from that of the bar before. A change
+    rewrites its symbol's bucket, so give a new board many ``buckets`` if it has many symbols.
     """
-    board = KeyedTable(batches.sparkSession, path, BOARD)
+    spark = batches.sparkSession
+    buckets = buckets or stored_buckets(spark, path) or BOARD.buckets
+    board = KeyedTable(spark, path, replace(BOARD, buckets=buckets))
     board.create()
 
     def update(batch: DataFrame, _: int) -> None:
         arrived = checkpoint(_tails(batch, lengths))
-        before = board.read().join(arrived.select("symbol").distinct(), "symbol", "left_semi")
+        touched = board.read(buckets=arrived.agg(F.collect_set(board.layout.bucket())).first()[0])
+        before = touched.join(arrived.select("symbol").distinct(), "symbol", "left_semi")
         known = before.select("symbol", F.inline("tail")).unionByName(arrived)
         after = _board_rows(_tails(known, lengths), lengths)
         board.upsert(after.subtract(before))

@@ -1,19 +1,26 @@
 """Keeping the stored tables current as responses and batches land."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import as_lookup, skew_join
 from candlewick.functions.dates import as_utc
 from candlewick.operators.bars import conform_bars
-from candlewick.operators.coverage import fetch_windows
-from candlewick.operators.fetches import feed_failover, scheduled_responses
+from candlewick.operators.coverage import fetch_windows, window_starts
+from candlewick.operators.fetches import (
+    decode_candidates,
+    scheduled_responses,
+    supplied_bars,
+    with_priority,
+)
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.plans.maintenance import update_signals
 from candlewick.sources.decoding import Formats
-from candlewick.sources.editions import publish_once
+from candlewick.sources.editions import add_to_current, publish, publish_once, read_current
 from candlewick.sources.formats import FORMATS
+from candlewick.sources.payloads import FETCH_KEY, with_upper_symbol
 from candlewick.sources.store import Store
 from candlewick.sources.tables import KeyedTable
 from candlewick.streaming.runner import catch_up
@@ -35,20 +42,42 @@ def load_responses(
     Files land in any order, so the last stored date cannot mark progress. Instead the windows start
     after the dates that were stored when the stream first started, and run through the UTC day of
     ``now``. A bar's ``load_ts`` is the time of its fetch, so a later fetch wins whenever it lands.
+
+    A file is read only once. So a fetch with bars past that day, or of a symbol that is not watched
+    yet, waits under ``state``, and is judged again by the first start whose window has such a bar.
     """
     store.create()
     last_stored = store.prices.read().groupBy("symbol").agg(F.max("date").alias("date"))
-    baseline = publish_once(last_stored, f"{state}/baseline")
-    windows = fetch_windows(symbols, baseline, as_utc(now).date())
+    baseline, waiting_room = publish_once(last_stored, f"{state}/baseline"), f"{state}/waiting"
+    windows = as_lookup(fetch_windows(symbols, baseline, as_utc(now).date()))
+    is_reached = F.expr("(date <= end_date) IS TRUE")
 
-    def load(batch: DataFrame, _: int) -> None:
-        bars = feed_failover(scheduled_responses(batch, windows), routes, formats).bars
+    def load(candidates: DataFrame) -> DataFrame:
+        """Store what the fetches supply within the windows, and return those that have more."""
+        rows = candidates.join(windows, "symbol", "left")
+        bars = supplied_bars(rows.where(F.col("failed") | is_reached))
         with store.prices.stage(bars.withColumn("load_ts", F.col("fetched_at"))) as loaded:
-            store.prices.merge(loaded, batch_wins=False)
             if loaded.partitions:
-                update_signals(store, loaded.rows, now=now, lengths=lengths)
+                before = store.progress()
+                store.prices.merge(loaded, batch_wins=False)
+                settings = {"now": now, "lengths": lengths, "label_by_bars": True}
+                update_signals(store, before, loaded.rows, **settings)
+        later = rows.where(~F.col("failed") & ~is_reached).groupBy(*FETCH_KEY)
+        return skew_join(candidates, later.agg(F.min("date").alias("due_on")), FETCH_KEY)
+
+    def load_batch(batch: DataFrame, _: int) -> None:
+        starts = window_starts(with_upper_symbol(batch).select("symbol").distinct(), baseline)
+        responses = scheduled_responses(batch, starts.withColumn("end_date", F.lit(date.max)))
+        candidates = decode_candidates(with_priority(responses, routes), formats)
+        add_to_current(load(candidates), waiting_room)
 
-    catch_up(payloads, state, load)
+    if (waiting := read_current(store.spark, waiting_room)) is not None:
+        is_due = (waiting.symbol == windows.symbol) & (waiting.due_on <= windows.end_date)
+        due = waiting.join(windows, is_due, "semi")
+        if not due.isEmpty():
+            others = waiting.join(windows, is_due, "anti")
+            publish(others.unionByName(load(due.drop("due_on"))), waiting_room)
+    catch_up(payloads, state, load_batch)
     return windows
 
 

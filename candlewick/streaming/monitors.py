@@ -1,20 +1,21 @@
 """Monitors over the stream of landed responses: feed health, outages and backfill latency.
 
-By default no response is ever too late to count, so state holds a few bytes for each. A stream that
-runs for ever should pass ``lateness``, such as "7 days", beyond which state is dropped and
-responses may be ignored.
+No response is ever too late to count, so each has to be remembered for good. That memory is not in
+Spark's state store but in a table of responses without their bodies, under the ``state`` folder.
+Merging a micro-batch into it drops repeated deliveries. The figures that the batch bears on are
+then counted anew from the weeks around it, so a batch that is replayed changes nothing.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candlewick.frames import keep_greatest
+from candlewick.frames import keep_greatest, skew_join
 from candlewick.functions.dates import MICROS_PER_SECOND, floor_div, micros
-from candlewick.functions.kernels import first_of_each
 from candlewick.operators.bars import so_far
-from candlewick.schemas import LONG, STRING, TIMESTAMP, schema_of
+from candlewick.schemas import BOOLEAN, INT, LONG, STRING, TIMESTAMP, schema_of
 from candlewick.scratch import checkpoint
 from candlewick.sources.payloads import HTTP_TOO_MANY_REQUESTS, is_usable, with_upper_symbol
 from candlewick.sources.tables import KeyedTable, Layout
@@ -25,10 +26,23 @@ HEALTH_SLIDE = "1 hour"
 OUTAGE_GAP = timedelta(hours=36)
 ANSWER_DEADLINE = timedelta(hours=1)
 
-# Over how many state partitions the responses to one request are spread.
-_REQUEST_SALTS = 16
+# A week is longer than each of the spans above, so none reaches past the neighbouring weeks.
+_WEEK = "cast(unix_seconds({}) div (7 * 86400) as int)"
 
-_THIRTY_DAYS = "cast(unix_seconds({}) div (30 * 86400) as int)"
+RESPONSES = Layout(
+    schema_of(
+        payload_id=LONG,
+        symbol=STRING,
+        fetched_at=TIMESTAMP,
+        request_id=LONG,
+        feed=STRING,
+        status=INT,
+        is_usable=BOOLEAN,
+    ),
+    key=("payload_id",),
+    period="week",
+    period_sql=_WEEK.format("fetched_at"),
+)
 
 HEALTH = Layout(
     schema_of(
@@ -40,8 +54,8 @@ HEALTH = Layout(
         timed_out=LONG,
     ),
     key=("feed", "window_start"),
-    partition="period",
-    partition_sql=_THIRTY_DAYS.format("window_start"),
+    period="week",
+    period_sql=_WEEK.format("window_start"),
 )
 
 # One row per time slot with failures. The slot that opens an outage also holds the outage's end and
@@ -58,50 +72,45 @@ OUTAGES = Layout(
         failures=LONG,
     ),
     key=("symbol", "feed", "slot"),
-    partition="period",
-    partition_sql=_THIRTY_DAYS.format("slot"),
+    period="week",
+    period_sql=_WEEK.format("slot"),
 )
 
 LATENCY = Layout(
     schema_of(
         request_id=LONG,
-        last_batch=LONG,
         symbol=STRING,
         requested_at=TIMESTAMP,
         answers=LONG,
         first_answer_at=TIMESTAMP,
     ),
     key=("request_id",),
-    partition="period",
-    partition_sql=_THIRTY_DAYS.format("requested_at"),
+    period="week",
+    period_sql=_WEEK.format("requested_at"),
 )
 
 
-def track_feed_health(
-    payloads: DataFrame, path: str, state: str, lateness: str | None = None
-) -> DataFrame:
+def track_feed_health(payloads: DataFrame, path: str, state: str) -> DataFrame:
     """Keep each feed's response counts over sliding windows at ``path``, and return them."""
     table = KeyedTable(payloads.sparkSession, path, HEALTH)
     table.create()
-    status = F.col("status")
-    counts = (
-        _each_once(payloads.withColumn("is_usable", is_usable()), lateness)
-        .groupBy("feed", F.window("fetched_at", HEALTH_WINDOW, HEALTH_SLIDE))
-        .agg(
+    status, start = F.col("status"), F.window("fetched_at", HEALTH_WINDOW, HEALTH_SLIDE).start
+
+    def update(arrived: DataFrame, nearby: DataFrame) -> None:
+        counts = nearby.groupBy("feed", start.alias("window_start")).agg(
             F.count("*").alias("responses"),
             F.count_if("is_usable").alias("usable"),
             F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
             F.count_if(status.isNull()).alias("timed_out"),
         )
-        .withColumn("window_start", F.col("window.start"))
-    )
-    catch_up(counts, state, lambda changed, _: table.upsert(changed), "update")
+        touched = arrived.select("feed", start.alias("window_start")).distinct()
+        table.upsert(counts.join(touched, list(HEALTH.key), "semi"))
+
+    _follow(payloads, state, update)
     return table.read()
 
 
-def track_outages(
-    payloads: DataFrame, path: str, state: str, lateness: str | None = None
-) -> DataFrame:
+def track_outages(payloads: DataFrame, path: str, state: str) -> DataFrame:
     """Keep the outages of each symbol and feed at ``path``, open ones too, and return them.
 
     Failures at most ``OUTAGE_GAP`` apart form one outage. A session window would send all of a hot
@@ -110,78 +119,89 @@ def track_outages(
     """
     table = KeyedTable(payloads.sparkSession, path, OUTAGES)
     table.create()
-    slots = (
-        _each_once(with_upper_symbol(payloads.where(~is_usable())), lateness)
-        .groupBy("symbol", "feed", F.window("fetched_at", f"{micros(OUTAGE_GAP)} microseconds"))
-        .agg(
+    slot = F.window("fetched_at", f"{micros(OUTAGE_GAP)} microseconds").start.alias("slot")
+
+    def update(arrived: DataFrame, nearby: DataFrame) -> None:
+        slots = nearby.groupBy("symbol", "feed", slot).agg(
             F.count("*").alias("slot_failures"),
             F.max("fetched_at").alias("slot_last"),
             F.min("fetched_at").alias("first_failure"),
         )
-        .withColumn("slot", F.col("window.start"))
-        .drop("window")
-    )
-
-    def update(batch: DataFrame, _: int) -> None:
-        changed = checkpoint(batch)
+        touched = arrived.select("symbol", "feed", slot).distinct()
+        changed = checkpoint(slots.join(touched, list(OUTAGES.key), "semi"))
         before = table.read().join(changed, ["symbol", "feed"], "left_semi")
         # A slot's count only grows, so its greatest version is the current one.
         versions = before.unionByName(changed, allowMissingColumns=True)
         after = _link_slots(keep_greatest(versions, OUTAGES.key, OUTAGES.precedence))
         table.upsert(after.subtract(before))
 
-    catch_up(slots, state, update, "update")
+    _follow(payloads.where(~is_usable()), state, update)
     outages = table.read().where(F.col("failures").isNotNull())
     return outages.select("symbol", "feed", "first_failure", "last_failure", "failures")
 
 
 def track_backfill_latency(
-    requests: DataFrame, payloads: DataFrame, path: str, state: str, lateness: str | None = None
+    requests: DataFrame, payloads: DataFrame, path: str, state: str
 ) -> DataFrame:
     """Keep at ``path`` how often and how soon each request was answered in time, and return it.
 
     A request is written as soon as it is seen, unanswered. Its answers may land before or after it.
     """
-    table = KeyedTable(requests.sparkSession, path, LATENCY)
+    table, seen = KeyedTable(requests.sparkSession, path, LATENCY), _seen(payloads, state)
     table.create()
     asked = requests.select("request_id", F.upper("symbol").alias("symbol"), "requested_at")
-    if lateness:
-        asked = asked.withWatermark("requested_at", lateness)
-    replies = _each_once(payloads.where(is_usable() & F.col("request_id").isNotNull()), lateness)
-    events = asked.unionByName(_timely_answers(asked, replies), allowMissingColumns=True)
-
-    def add_up(batch: DataFrame, number: int) -> None:
-        news = batch.groupBy(*asked.columns).agg(
-            F.count("fetched_at").alias("new_answers"), F.min("fetched_at").alias("new_first")
+    replies = _without_body(payloads.where(is_usable() & F.col("request_id").isNotNull()))
+
+    def update(batch: DataFrame, _: int) -> None:
+        batch = checkpoint(batch)
+        seen.upsert(batch)
+        week = _WEEK.format("coalesce(requested_at, fetched_at)")
+        weeks = _around({number for (number,) in batch.selectExpr(week).distinct().collect()})
+        known = table.read(periods=weeks).join(batch, "request_id", "semi").select(*asked.columns)
+        due = known.union(batch.dropna(subset="requested_at").select(*asked.columns)).distinct()
+        answers = seen.read(periods=_around(weeks)).select("request_id", "fetched_at")
+        in_time = _wait("fetched_at").between(0, micros(ANSWER_DEADLINE))
+        timely = skew_join(answers, due, ["request_id"]).where(in_time)
+        events = due.unionByName(timely, allowMissingColumns=True)
+        totals = events.groupBy(*asked.columns).agg(
+            F.count("fetched_at").alias("answers"), F.min("fetched_at").alias("first_answer_at")
         )
-        stored = table.read().drop("symbol", "requested_at")
-        # Each row remembers the last batch that it has counted, so a replay adds nothing.
-        uncounted = F.col("last_batch").isNull() | (F.col("last_batch") < number)
-        totals = {
-            "answers": F.coalesce("answers", F.lit(0)) + F.col("new_answers"),
-            "first_answer_at": F.least("first_answer_at", "new_first"),
-            "last_batch": F.lit(number),
-        }
-        joined = stored.join(checkpoint(news), "request_id", "right")
-        table.upsert(joined.where(uncounted).withColumns(totals))
-
-    catch_up(events, state, add_up)
-    wait = F.unix_micros("first_answer_at") - F.unix_micros("requested_at")
-    seconds = floor_div(wait, MICROS_PER_SECOND).alias("wait_seconds")
+        table.upsert(totals)
+
+    catch_up(asked.unionByName(replies, allowMissingColumns=True), state, update)
+    seconds = floor_div(_wait("first_answer_at"), MICROS_PER_SECOND).alias("wait_seconds")
     return table.read().select("request_id", "symbol", "answers", "first_answer_at", seconds)
 
 
-def _each_once(payloads: DataFrame, lateness: str | None) -> DataFrame:
-    """Each response once, without its body.
+def _follow(
+    payloads: DataFrame, state: str, update: Callable[[DataFrame, DataFrame], None]
+) -> None:
+    """Give ``update`` each micro-batch's responses, and all those of the weeks around them."""
+    seen = _seen(payloads, state)
+
+    def remember(batch: DataFrame, _: int) -> None:
+        with seen.stage(batch) as arrived:
+            seen.merge(arrived)
+            update(arrived.rows, seen.read(periods=_around(arrived.periods)))
+
+    catch_up(_without_body(payloads), state, remember)
+
+
+def _seen(payloads: DataFrame, state: str) -> KeyedTable:
+    return KeyedTable(payloads.sparkSession, f"{state}/responses", RESPONSES)
 
-    A stream's ``dropDuplicates`` has no map-side step, and would send all copies of a response to
-    one task. So they are thinned out first, where they are read.
-    """
-    narrow = payloads.drop("body")
-    responses = narrow.mapInArrow(lambda rows: first_of_each(rows, "payload_id"), narrow.schema)
-    if lateness:
-        responses = responses.withWatermark("fetched_at", lateness)
-    return responses.dropDuplicates(["payload_id", "fetched_at"])
+
+def _without_body(payloads: DataFrame) -> DataFrame:
+    marked = with_upper_symbol(payloads).withColumn("is_usable", is_usable())
+    return marked.select(*RESPONSES.schema.names)
+
+
+def _around(weeks: set[int]) -> set[int]:
+    return {week + step for week in weeks for step in (-1, 0, 1)}
+
+
+def _wait(answered_at: str) -> Column:
+    return F.unix_micros(answered_at) - F.unix_micros("requested_at")
 
 
 def _link_slots(slots: DataFrame) -> DataFrame:
@@ -195,18 +215,3 @@ def _link_slots(slots: DataFrame) -> DataFrame:
         .withColumn("failures", F.when(opens, F.sum("slot_failures").over(outage)))
         .select(*OUTAGES.schema.names)
     )
-
-
-def _timely_answers(asked: DataFrame, replies: DataFrame) -> DataFrame:
-    """A stream-to-stream join. Streams get no adaptive skew handling, so it is salted by hand."""
-    copies = asked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_REQUEST_SALTS - 1))))
-    salt = F.pmod(F.hash("payload_id"), F.lit(_REQUEST_SALTS)).alias("reply_salt")
-    dealt = replies.select(F.col("request_id").alias("replies_to"), salt, "fetched_at")
-    since = F.col("requested_at")
-    deadline = since + F.expr(f"INTERVAL {ANSWER_DEADLINE.total_seconds():.0f} SECONDS")
-    matches = [
-        F.col("request_id") == F.col("replies_to"),
-        F.col("salt") == F.col("reply_salt"),
-        F.col("fetched_at").between(since, deadline),
-    ]
-    return copies.join(dealt, matches).select(*asked.columns, "fetched_at")

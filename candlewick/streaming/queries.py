@@ -8,7 +8,7 @@ from candlewick.operators.coverage import clip_to_window
 from candlewick.operators.watchlists import symbol_universe
 from candlewick.scratch import work_folder
 from candlewick.sources.snapshot import SNAPSHOT_CLOCK, Snapshot
-from candlewick.sources.store import Store
+from candlewick.sources.store import Store, scratch_prices
 from candlewick.streaming import latest_signal, loads, monitors
 
 
@@ -24,8 +24,8 @@ def stream_load(spark: SparkSession, folder: str, now: datetime = SNAPSHOT_CLOCK
 
 def stream_upsert_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staged bars as they arrive, the newer load always winning. Returns the price table."""
-    snapshot, prices = Snapshot(spark, folder), Store.scratch(spark).prices
-    prices.rewrite(snapshot.stored_prices())
+    snapshot = Snapshot(spark, folder)
+    prices = scratch_prices(snapshot)
     loads.upsert_batches(prices, snapshot.stream("staged_bars"), work_folder(spark, "stream"))
     return prices.read()
 

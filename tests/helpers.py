@@ -145,6 +145,19 @@ def data_files(path):
     return {str(file.relative_to(path)) for file in Path(path).rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(paths):
+    """Spoil some files on purpose for the length of the block, so that opening one would fail."""
+    contents = {path: path.read_bytes() for path in paths}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        assert path.read_bytes() == bytes(len(content))
+        path.write_bytes(content)
+
+
 def stopped_before_merging(path):
     """Expect the job in the block to be stopped just before it writes the table at ``path``."""
     return _stopped(path, after_writing=False)

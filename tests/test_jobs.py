@@ -1,10 +1,13 @@
 """The daily run, backfills, merges and exports against a written store."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from candlewick.operators.signals import Lengths
-from candlewick.plans import export
-from candlewick.plans.backfill import INVALID_DATE, run_backfill
+from candlewick.plans import export, queries
+from candlewick.plans.backfill import run_backfill
 from candlewick.plans.daily import History, run_daily
 from candlewick.plans.maintenance import (
     complete_signals,
@@ -12,8 +15,21 @@ from candlewick.plans.maintenance import (
     repair_labels,
     update_signals,
 )
-from candlewick.schemas import BACKFILL_REQUESTS, FEED_ROUTES, PAYLOADS, SIGNALS, STAGED_BARS
+from candlewick.plans.reports import INVALID_DATE
+from candlewick.plans.screening import merge_screened
+from candlewick.plans.symbol_loads import load_symbol_tables
+from candlewick.schemas import (
+    BACKFILL_REQUESTS,
+    FEED_ROUTES,
+    PAYLOADS,
+    PRICES,
+    SIGNALS,
+    STAGED_BARS,
+)
+from candlewick.sources.editions import read_current
+from candlewick.sources.payloads import stream_payloads
 from candlewick.sources.store import Store
+from candlewick.streaming.loads import load_responses
 from tests.brute_force import signal_rows
 from tests.helpers import (
     NOW,
@@ -31,6 +47,9 @@ from tests.helpers import (
     staged,
     stopped_before_merging,
     symbol_frame,
+    unreadable,
+    write_file,
+    write_tables,
 )
 
 LENGTHS = Lengths(2, 3)
@@ -39,12 +58,17 @@ CLOSES = [10, 12, 14, 10, 6, 8, 16]
 # A deliberately cut-off body, made up for the tests.
 CUT_OFF = '{"Time Series (Daily)": {"2024-01'
 
+RETIRED = [
+    dict(zip(SIGNALS.names, ("AAA", jan(day), 2, 1, "BUY", "BUY", "ma_9_30_v1", NOW)))
+    for day in (1, 2, 3)
+]
+
 
 def daily(store, responses, symbols=("AAA",), now=NOW, **options):
     spark = store.spark
     payloads, routes = frame(spark, responses, PAYLOADS), frame(spark, ROUTES, FEED_ROUTES)
     watched = symbol_frame(spark, *symbols)
-    return run_daily(store, watched, payloads, routes, now=now, lengths=LENGTHS, **options)
+    return run_daily(store, watched, payloads, routes, now=now, lengths=LENGTHS, **options).summary
 
 
 def seed(store, bars):
@@ -66,7 +90,7 @@ def test_several_runs_equal_one_full_load(spark, tmp_path):
     daily(store, responses, now=at(5, 23))
 
     months = {name.partition("/")[0] for name in data_files(store.signals.path)}
-    assert months == {"month=202312", "month=202401"}
+    assert months == {"month=0", "month=202312", "month=202401"}
     assert_store_holds(store, series("AAA", CLOSES, start=-1))
     stamps = [stamp for _, stamp in rows_of(store.prices.read(), "date", "load_ts")]
     assert stamps == [at(0, 23)] * 2 + [at(1, 23)] + [at(5, 23)] * 4
@@ -79,7 +103,7 @@ def test_batch_history_restarts_the_averages(store):
     assert signals[-2:] == [(jan(3), 2, "BUY", "BUY"), (jan(4), 9, "SELL", None)]
 
 
-def test_a_failing_symbol_stops_no_other(store):
+def test_a_failing_symbol_stops_no_other(store, caplog):
     stored = series("BROKEN", [5]) + series("CURRENT", [5], start=10)
     seed(store, stored)
     responses = [response(name, "equity_map", CUT_OFF) for name in ("AAA", "BROKEN", "CURRENT")]
@@ -93,6 +117,88 @@ def test_a_failing_symbol_stops_no_other(store):
         ("SILENT", 0, 0, False, None),
     ]
     assert_store_holds(store, stored + series("AAA", [1, 2]))
+    assert read_current(store.spark, f"{store.location}/runs/daily").count() == 4
+    assert "had 2 failures" in caplog.text
+
+    down = response("DOWN", "csv", None, status=503)
+    daily(store, [down, down, response("EMPTY", "csv", csv_body({}))], ("DOWN", "EMPTY"))
+    log = store.spark.read.parquet(f"{store.location}/failures/*")
+    assert rows_of(log, "symbol", "cause", "responses", "failed_responses") == [
+        ("BROKEN", "undecodable", 1, 1),
+        ("DOWN", "feeds_down", 1, 1),
+        ("EMPTY", "no_data", 1, 0),
+        ("SILENT", "no_response", 0, 0),
+    ]
+
+
+@pytest.mark.parametrize("job", ["repair", "no repair", "stream"])
+def test_signals_of_retired_lengths_change_only_in_their_label(spark, store, tmp_path, job):
+    store.adopt(frame(spark, series("AAA", [9, 8, 7])), frame(spark, RETIRED, SIGNALS))
+    responses = [response("AAA", "csv", csv_body({4: 6}))]
+    if job == "stream":
+        write_file(tmp_path / "landed" / "1.parquet", responses, PAYLOADS)
+        inputs = stream_payloads(spark, f"{tmp_path}/landed"), frame(spark, ROUTES, FEED_ROUTES)
+        watched, state = symbol_frame(spark, "AAA"), f"{tmp_path}/state"
+        load_responses(store, watched, *inputs, state, now=NOW, lengths=LENGTHS)
+    else:
+        daily(store, responses, repair=job == "repair")
+    assert rows_of(store.signals.read()) == [
+        ("AAA", jan(1), 2, 1, "BUY", "BUY", "ma_9_30_v1", NOW),
+        ("AAA", jan(2), 2, 1, "BUY", "BUY", "ma_9_30_v1", NOW),
+        ("AAA", jan(3), 2, 1, "BUY", "SELL", "ma_9_30_v1", NOW),
+        ("AAA", jan(4), 6.5, 7, "SELL", "SELL", "ma_2_3_v1", NOW),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("query", "mark"),
+    [
+        (queries.incremental_load, "loaded"),
+        (queries.incremental_load_batch_history, "loaded"),
+        (queries.resume_stopped_run, "added"),
+    ],
+)
+def test_rows_stamped_with_the_same_clock_are_not_taken_for_new(spark, tmp_path, query, mark):
+    bars = [bar("AAA", jan(day), day, load_ts=NOW) for day in (1, 2, 3)]
+    folder = write_tables(tmp_path, stored_prices=bars, stored_signals=RETIRED)
+    assert rows_of(query(spark, folder, NOW), mark, "model_version") == [(False, "ma_9_30_v1")] * 3
+
+
+def test_a_later_run_reads_only_recent_periods_until_a_symbol_is_written_to(spark, store):
+    old = series("AAA", CLOSES, start=-800) + series("GONE", CLOSES, start=-800)
+    seed(store, old + series("AAA", CLOSES) + series("YOUNG", [1]))
+    daily(store, [], now=at(7))
+    responses = [response(symbol, "csv", csv_body({8: 3})) for symbol in ("AAA", "YOUNG")]
+    with unreadable(Path(store.location).glob("*/year=2021/**/*.parquet")):
+        daily(store, responses, ("AAA", "GONE", "YOUNG"))
+    bars = old + series("AAA", [*CLOSES, 3]) + [bar("YOUNG", jan(1), 1), bar("YOUNG", jan(8), 3)]
+    assert_store_holds(store, bars)
+
+    late = bar("GONE", jan(-700), 5)
+    store.prices.upsert(frame(spark, [late]))
+    daily(store, [])
+    assert_store_holds(store, [*bars, late])
+
+
+def test_a_backfill_rewrites_one_bucket_and_a_repeat_no_signal(spark, store):
+    bars = [row for n in range(20) for start in (-800, 1) for row in series(f"S{n}", CLOSES, start)]
+    seed(store, bars)
+    request = dict(zip(BACKFILL_REQUESTS.names, (1, "S3", "2024-1-4", "2024-1-4", at(9))))
+    inputs = (
+        frame(spark, [request], BACKFILL_REQUESTS),
+        frame(spark, [response("S3", "csv", csv_body({4: 99}), request_id=1)], PAYLOADS),
+        frame(spark, ROUTES, FEED_ROUTES),
+    )
+
+    def replaced_files():
+        before = [data_files(table.path) for table in (store.prices, store.signals)]
+        assert len(before[0]) == len(before[1]) > 10
+        run_backfill(store, *inputs, now=NOW, lengths=LENGTHS)
+        return before[0] - data_files(store.prices.path), before[1] - data_files(store.signals.path)
+
+    (price_file,), (signal_file,) = replaced_files()
+    assert Path(price_file).parent == Path(signal_file).parent and "year=2024" in price_file
+    assert replaced_files()[1] == set()
 
 
 @pytest.mark.parametrize("repair", [True, False])
@@ -115,7 +221,7 @@ def test_repairs_leave_a_sound_store_alone(store):
     files = data_files(store.signals.path)
     assert complete_signals(store, now=NOW) == 0
     assert repair_labels(store.signals) == 0
-    assert update_signals(store, frame(store.spark, []), now=NOW) == 0
+    assert update_signals(store, store.progress(), frame(store.spark, []), now=NOW) == 0
     assert data_files(store.signals.path) == files
 
 
@@ -140,7 +246,7 @@ def test_a_stopped_backfill_is_finished_by_running_it_again(spark, store):
 
     with stopped_before_merging(store.signals.path):
         run_backfill(store, *inputs, now=NOW, lengths=LENGTHS)
-    replies = run_backfill(store, *inputs, now=at(11), lengths=LENGTHS)
+    replies = run_backfill(store, *inputs, now=at(11), lengths=LENGTHS).summary
 
     assert rows_of(replies, "request_id", "status", "prices", "message") == [
         (0, "completed", 2, None),
@@ -164,6 +270,37 @@ def test_a_stopped_merge_is_finished_by_running_it_again(spark, store):
     assert_store_holds(store, series("AAA", [10, 1, *CLOSES[2:]]) + series("OTHER", CLOSES))
 
 
+def test_a_held_bar_is_merged_once_the_next_batch_bears_it_out(spark, store, tmp_path):
+    history, held = series("AAA", [100, 101] * 40, start=-79), str(tmp_path / "held")
+    seed(store, history)
+    for day, still_held in ((1, 1), (2, 0)):
+        batch = frame(spark, [staged("AAA", jan(day), 140, batch_id=day)], STAGED_BARS)
+        merge_screened(store, batch, held, now=NOW, lengths=LENGTHS)
+        assert read_current(spark, held).count() == still_held
+    assert_store_holds(store, history + series("AAA", [140, 140]))
+
+
+def test_a_symbol_load_opens_only_its_own_tables(spark, tmp_path):
+    watched, stored = symbol_frame(spark, "EMPTY", "A-B"), series("AAA", [1]) + series("IDLE", [1])
+    starts = frame(spark, stored), frame(spark, RETIRED, SIGNALS)
+
+    def load(*bars):
+        batch = frame(spark, bars)
+        return load_symbol_tables(str(tmp_path), watched, batch, *starts, now=NOW, lengths=LENGTHS)
+
+    load(bar("AAA", jan(2), 2))
+    assert pq.read_table(tmp_path / "prices_empty").schema.names == PRICES.names
+    with unreadable(tmp_path.glob("*_idle/*.parquet")):
+        report = load(bar("AAA", jan(4), 4), bar("A_B", jan(4), 4))
+    assert rows_of(report.drop("slug")) == [
+        ("A-B", "refused", None, None, None, None, None),
+        ("AAA", "loaded", 3, 4, 2, jan(4), 4),
+        ("A_B", "refused", None, None, None, None, None),
+        ("EMPTY", "untouched", 0, 0, 0, None, None),
+        ("IDLE", "untouched", 1, 0, 0, jan(1), 1),
+    ]
+
+
 def test_an_export_replaces_the_last_and_refuses_clashing_symbols(spark, tmp_path):
     path, odd_name, long_name = str(tmp_path), "../É *%", "Z" * 300
     signals = frame(spark, [{"symbol": "A-B", "as_of": jan(1)}], SIGNALS)
@@ -172,7 +309,7 @@ def test_an_export_replaces_the_last_and_refuses_clashing_symbols(spark, tmp_pat
     def closes(symbol):
         return rows_of(export.read_exported(spark, path, export.PRICE_SETS, symbol), "close")
 
-    first = export.export_by_symbol(frame(spark, prices), signals, path)
+    first = export.export_by_symbol(frame(spark, prices), signals, path, sets_per_shelf=1)
     assert rows_of(first)[1] == ("A-B", "a_b", "prices_a_b", "pred_ma_crossover_a_b", False, 2, 1)
     assert (closes("A-B"), closes("A_B"), closes(odd_name)) == ([(1,), (2,)], [], [(3,)])
     assert any("data_set=pred_ma_crossover_a_b/" in name for name in data_files(path))

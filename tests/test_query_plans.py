@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from candlewick.analytics.queries import top_movers
 from candlewick.catalog import queries
+from candlewick.operators import fetches
 from candlewick.operators.queries import concat_pages
 from candlewick.operators.queries import ma_crossover as stored_crossover
 from candlewick.operators.signal_updates import pending_signals
 from candlewick.operators.signals import DEFAULT_LENGTHS, ma_crossover
 from candlewick.sources.queries import bars_from_row_arrays
 from candlewick.sources.snapshot import Snapshot
-from tests.helpers import NOW, at, bar, jan, rows_of, write_tables
+from tests.helpers import NOW, at, bar, csv_body, jan, response, rows_of, write_tables
 
 # Queries that do all their work behind a single shuffle.
 PER_SYMBOL = [
@@ -27,6 +29,7 @@ PER_SYMBOL = [
     "walk_forward_lengths",
     "period_bars",
     "returns_and_volatility",
+    "technical_indicators",
     "max_drawdown",
     "yearly_range",
     "calendar_aligned_closes",
@@ -80,7 +83,8 @@ def test_signals_of_a_keyed_table_need_one_shuffle(spark, awkward_folder, plan):
     snapshot = Snapshot(spark, awkward_folder)
     prices, signals = snapshot.stored_prices(), snapshot.stored_signals()
     assert len(shuffles(plan(ma_crossover(prices)))) == 1
-    assert len(shuffles(plan(pending_signals(prices, signals, DEFAULT_LENGTHS, NOW)))) == 1
+    marked = prices.withColumn("renew", prices.date >= jan(1))
+    assert len(shuffles(plan(pending_signals(marked, signals, DEFAULT_LENGTHS, NOW)))) == 1
 
 
 def test_the_crossover_reads_only_the_columns_that_decide_a_close(spark, awkward_folder, plan):
@@ -98,5 +102,13 @@ def test_all_feeds_are_decoded_in_one_pass(spark, awkward_folder, plan):
     assert plan(concat_pages(spark, awkward_folder)).count("Generate inline") == 1
 
 
+def test_a_read_of_one_page_is_not_parsed_to_find_failed_pages(spark, tmp_path, monkeypatch):
+    pages = [response("A", "csv", csv_body({page + 1: 1}), page=page) for page in (0, 1)]
+    folder = write_tables(tmp_path, payloads=[*pages, response("B", "csv", csv_body({1: 1}))])
+    only_first_of_a = F.assert_true(F.expr("symbol = 'A' AND page = 0")).isNotNull()
+    monkeypatch.setattr(fetches, "has_failed", lambda _: only_first_of_a)
+    assert concat_pages(spark, folder).count() == 3
+
+
 def test_top_movers_are_cut_before_the_shuffle_by_date(spark, awkward_folder, plan):
     assert re.search(r"WindowGroupLimit .* Partial", plan(top_movers(spark, awkward_folder)))

@@ -9,8 +9,9 @@ from hypothesis import strategies as st
 
 from candlewick.operators.bars import one_bar_per_date
 from candlewick.operators.own_lengths import crossover_per_setting
-from candlewick.operators.signal_updates import changed_signals, signals_around
+from candlewick.operators.signal_updates import changed_signals
 from candlewick.operators.signals import Lengths, ma_crossover
+from candlewick.plans.maintenance import update_signals
 from candlewick.schemas import INT, SIGNALS, STRING, schema_of
 from tests.brute_force import signal_rows
 from tests.helpers import NAN, assert_same_rows, at, bar, frame, jan, rows_of, series
@@ -118,9 +119,12 @@ def test_changed_signals_are_exactly_the_difference(spark, correction):
     assert_same_rows(changes.drop("change"), list(difference))
 
 
-def test_signals_around_touched_bars_equal_a_full_recomputation(spark, correction):
+def test_updates_from_recent_bars_equal_a_full_recomputation(spark, store, correction):
     before, batch, after = correction
-    rewritten = rows_of(signals_around(frame(spark, after), frame(spark, batch), Lengths(4, 2)))
-    table = {row[:2]: row for row in signal_rows(before, 4, 2) + rewritten}
-    assert_same_rows(list(table.values()), signal_rows(after, 4, 2))
-    assert len(rewritten) < len(after) / 2
+    settings = {"now": at(40), "lengths": Lengths(4, 2)}
+    for bars in (before, batch):
+        progress, loaded = store.progress(), frame(spark, bars)
+        store.prices.upsert(loaded)
+        rewritten = update_signals(store, progress, loaded, **settings)
+    assert_same_rows(store.signals.read().drop("load_ts"), signal_rows(after, 4, 2))
+    assert rewritten < len(after) / 2

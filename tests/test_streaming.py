@@ -10,6 +10,7 @@ from candlewick.operators.watchlists import symbol_universe
 from candlewick.schemas import BACKFILL_REQUESTS, FEED_ROUTES, PAYLOADS, STAGED_BARS
 from candlewick.sources.payloads import stream_payloads
 from candlewick.sources.snapshot import TABLES, Snapshot
+from candlewick.sources.tables import stored_buckets
 from candlewick.statements import statement
 from candlewick.streaming import latest_signal, loads, monitors
 from tests.helpers import (
@@ -108,22 +109,29 @@ def test_tracking(landing, query, job, tables):
     )
 
 
-def test_a_load_takes_only_new_files_and_moves_on_with_the_clock(spark, store, tmp_path):
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_bars_wait_for_the_start_whose_window_reaches_them(spark, store, tmp_path, order):
     landed, state = tmp_path / "landed", str(tmp_path / "state")
-    symbols, routes = symbol_frame(spark, "AAA"), frame(spark, ROUTES, FEED_ROUTES)
 
-    def start(today):
-        payloads = stream_payloads(spark, str(landed), files_per_batch=1)
-        loads.load_responses(store, symbols, payloads, routes, state, now=at(today))
-
-    for day in (1, 2):
-        sent = response("AAA", "csv", csv_body({day: day, 3: 0}), fetched_at=at(day))
-        write_file(landed / f"{day}.parquet", [sent], PAYLOADS)
-        start(day)
+    def start(today, *symbols):
+        inputs = stream_payloads(spark, str(landed)), frame(spark, ROUTES, FEED_ROUTES)
+        loads.load_responses(store, symbol_frame(spark, *symbols), *inputs, state, now=at(today))
+
+    for today, day in enumerate(order, 1):
+        bodies = {"AAA": csv_body({day: day, 3: 0, 900: 1}), "LATER": csv_body({day: 4})}
+        sent = [response(name, "csv", body, fetched_at=at(day)) for name, body in bodies.items()]
+        write_file(landed / f"{today}.parquet", sent, PAYLOADS)
+        start(today, "AAA")
+    assert rows_of(store.prices.read(), "date") == [(jan(1),), (jan(2),)]
+    start(3, "AAA", "LATER")
     files = data_files(store.prices.path)
-    start(3)
+    start(4, "AAA", "LATER")
+
     assert data_files(store.prices.path) == files
-    assert rows_of(store.bars_with_signals(), "date", "slow_ma") == [(jan(1), 1), (jan(2), 1.5)]
+    assert rows_of(store.bars_with_signals(), "symbol", "date", "slow_ma") == [
+        *[("AAA", jan(1), 1), ("AAA", jan(2), 1.5), ("AAA", jan(3), 1)],
+        *[("LATER", jan(1), 4), ("LATER", jan(2), 4)],
+    ]
 
 
 def test_the_board_is_not_rewritten_for_bars_that_change_nothing(spark, landing):
@@ -133,25 +141,30 @@ def test_the_board_is_not_rewritten_for_bars_that_change_nothing(spark, landing)
     for number, rows in enumerate(arrivals):
         write_file(landing.folder / "staged_bars.parquet" / f"{number}.parquet", rows, STAGED_BARS)
         batches = landing.inputs.stream("staged_bars")
-        latest_signal.track_latest_signals(batches, landing.table, landing.state)
+        latest_signal.track_latest_signals(batches, landing.table, landing.state, buckets=3)
         files.append(data_files(landing.table))
     assert files[0] and files[0] == files[1]
+    assert stored_buckets(spark, landing.table) == 3
 
 
-def test_monitors_keep_their_bounds_under_a_limit_on_lateness(landing):
+def test_monitors_keep_their_bounds_however_late_a_response_lands(landing):
     folder, inputs = landing.folder, landing.inputs
     moments = [at(1), at(2, 12), at(4, microseconds=1)]
     failures = [response("A", "csv", None, status=None, fetched_at=when) for when in moments]
     waits = [at(1, 1), at(1, 1, microseconds=1), at(1, microseconds=-1)]
     answers = [response("A", "other", "x", request_id=1, fetched_at=when) for when in waits]
     request = {"request_id": 1, "symbol": "a", "start_text": "", "requested_at": at(1)}
-    write_file(folder / "payloads.parquet", failures + answers, PAYLOADS)
+    much_later = response("B", "csv", "x", fetched_at=at(900))
+    write_file(folder / "payloads.parquet" / "1.parquet", [much_later, failures[1]], PAYLOADS)
     write_file(folder / "backfill_requests.parquet", [request], BACKFILL_REQUESTS)
 
     def run(job, *streams):
         own = folder / job.__name__
-        return job(*streams, inputs.payload_stream(), f"{own}/table", f"{own}/state", "1 day")
+        return job(*streams, inputs.payload_stream(), f"{own}/table", f"{own}/state")
 
+    run(monitors.track_feed_health)
+    run(monitors.track_outages)
+    write_file(folder / "payloads.parquet" / "2.parquet", failures + answers, PAYLOADS)
     assert sum(count for (count,) in rows_of(run(monitors.track_feed_health), "timed_out")) == 18
     outages = rows_of(run(monitors.track_outages), "first_failure", "failures")
     assert outages == [(moments[0], 2), (moments[2], 1)]

@@ -14,8 +14,12 @@ from candlewick import scratch
 from candlewick.files import OwnedFolder
 from candlewick.operators import queries
 from candlewick.operators.bars import conform_bars
+from candlewick.plans.queries import upsert_prices
 from candlewick.schemas import PRICES, SIGNALS, STAGED_BARS
 from candlewick.sources import editions
+from candlewick.sources.snapshot import Snapshot
+from candlewick.sources.store import Store
+from candlewick.streaming.loads import upsert_batches
 from tests.helpers import at, bar, data_files, frame, jan, rows_of, staged, write_file
 
 OLD_YEAR = date(2020, 6, 1)
@@ -36,6 +40,22 @@ def test_missing_and_empty_tables_read_as_no_rows(store):
         assert rows.schema == PRICES and rows.isEmpty()
 
 
+def test_an_outside_reader_can_open_a_new_table(spark, store):
+    store.create()
+    assert spark.read.parquet(store.signals.path).drop("year", "bucket").schema == SIGNALS
+    assert pq.read_table(store.prices.path).schema.names == [*PRICES.names, "year", "bucket"]
+
+
+def test_a_store_keeps_the_buckets_that_it_was_created_with(spark, tmp_path):
+    rows = frame(spark, [bar("A", jan(1), 1)])
+    for buckets in (1, 5):
+        location = f"{tmp_path}/{buckets}"
+        Store(spark, location, buckets=buckets).prices.rewrite(rows)
+        assert Store(spark, location).prices.layout.buckets == buckets
+        with pytest.raises(ValueError, match=f"has {buckets} buckets"):
+            Store(spark, location, buckets=4).prices.upsert(rows)
+
+
 def test_upsert_replaces_and_adds_but_leaves_other_rows_and_years(spark, store, shared_folder):
     table = store.prices
     table.rewrite(frame(spark, [bar("A", OLD_YEAR, 1), bar("A", jan(2), 2), bar("B", jan(2), 3)]))
@@ -90,9 +110,14 @@ def test_the_next_writer_finishes_a_swap_that_was_cut_short(spark, store):
     table.rewrite(frame(spark, [bar("A", OLD_YEAR, 1)]))
     complete, partial = (Path(table.path, f".spark-staging-{job}") for job in "ab")
     for day in days:
-        write_file(complete / f"year={day.year}" / "part.parquet", [bar("A", day, 2)], PRICES)
-        write_file(partial / f"year={day.year}" / "part.parquet", [bar("A", day, -1)], PRICES)
+        file = f"year={day.year}/bucket=0/part.parquet"
+        write_file(complete / file, [bar("A", day, 2)], PRICES)
+        write_file(partial / file, [bar("A", day, -1)], PRICES)
+    assert table.read().count() == 1
     (complete / "_SUCCESS").touch()
+    for read in (table.read, Snapshot(spark, store.location).stored_prices):
+        with pytest.raises(RuntimeError, match="cut short"):
+            read()
 
     table.upsert(frame(spark, [bar("B", jan(1), 3)]))
     table.create()
@@ -117,6 +142,25 @@ def test_a_batch_without_a_price_column_is_refused(spark, store, tmp_path):
         queries.conform_bars(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(("bad", "column"), [("0", "close"), ("2", "volume"), ("2", "load_ts")])
+def test_one_staged_file_without_a_column_stops_every_merge(spark, store, tmp_path, bad, column):
+    store.prices.rewrite(frame(spark, [bar("A", jan(1), 10)]))
+    files, rows = data_files(store.prices.path), [staged("A", jan(1), None, volume=None)]
+    snapshot = Snapshot(spark, str(tmp_path))
+    write_file(tmp_path / "staged_bars.parquet" / "1.parquet", rows, STAGED_BARS)
+    assert rows_of(snapshot.staged_bars(), "close", "volume") == [(None, None)]
+
+    lacking = frame(spark, rows, STAGED_BARS).drop(column).schema
+    write_file(tmp_path / "staged_bars.parquet" / f"{bad}.parquet", rows, lacking)
+    complaint = f"{bad}.parquet lacks the columns: {column}"
+    for query in (queries.conform_bars, upsert_prices):
+        with pytest.raises(ValueError, match=complaint):
+            query(spark, snapshot.folder)
+    with pytest.raises(Exception, match=complaint):
+        upsert_batches(store.prices, snapshot.stream("staged_bars"), f"{tmp_path}/state")
+    assert data_files(store.prices.path) == files
+
+
 def test_a_folder_with_other_files_is_not_written_to(spark, store):
     rows = [bar("A", jan(1), 1)]
     write_file(f"{store.prices.path}/flat.parquet", rows, PRICES)
