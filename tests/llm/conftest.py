@@ -1,5 +1,7 @@
 """Fixtures for the corpus operators."""
 
+import os
+
 import pytest
 
 from candlewick.llm.queries import load_bpe
@@ -8,4 +10,6 @@ from candlewick.llm.queries import load_bpe
 @pytest.fixture(scope="session")
 def bpe():
     """The production vocabulary, from the folder in ``TOKENIZER_DIR``."""
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR does not name the vocabulary files")
     return load_bpe()

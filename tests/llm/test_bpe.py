@@ -25,6 +25,8 @@ from tests.llm.corpus import (
     write_folder,
 )
 
+pytestmark = pytest.mark.usefixtures("bpe")
+
 # The pattern by which texts are split for the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = st.text(" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000'stelv1é€—あ😀.")

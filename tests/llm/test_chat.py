@@ -10,6 +10,8 @@ from candlewick.llm import queries
 from candlewick.llm.chat import MARKS, escape, format_conversations, read_conversations, unescape
 from tests.llm.corpus import ODD_TEXTS, by_id, prose, sha256
 
+pytestmark = pytest.mark.usefixtures("bpe")
+
 TURNS = "conv_id long, turn long, role string, text string"
 DIGESTS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256")
 

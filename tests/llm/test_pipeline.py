@@ -8,6 +8,8 @@ from candlewick.llm.simhash import fingerprint
 from candlewick.scratch import materialize
 from tests.llm.corpus import by_id, document_table, documents, edited, prose, write_folder
 
+pytestmark = pytest.mark.usefixtures("bpe")
+
 ITEM = prose("item", 30)
 
 
