@@ -105,6 +105,6 @@ def salted_join(many: DataFrame, other: DataFrame, key: str, rows_per_salt: int
     own_salt = F.pmod(F.xxhash64(*many.columns), "salts")
     every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
     dealt = skew_join(many, groups, [key]).withColumn("salt", own_salt)
-    copied = other.join(groups, key).withColumn("salt", every_salt)
+    copied = skew_join(other, groups, [key]).withColumn("salt", every_salt)
     # A broadcast would leave the rows where they are, and so undo the salting.
     return dealt.drop("salts").hint("merge").join(copied.drop("salts"), [key, "salt"])
