@@ -18,7 +18,8 @@ from candlewick.llm.shingles import LineSimilarity
 from candlewick.llm.union_find import find, union_find
 from candlewick.scratch import materialize, temporary_folder
 
-_NOT_BLANK = r"[^\x20\x09-\x0D]"
+_WHITE_SPACE = " \t\n\v\f\r"
+_PLACE = ("identity", "number")
 
 
 def drop_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -26,8 +27,7 @@ def drop_duplicate_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity
 
     Rows that lose nothing all stay, also with a null or empty text. No other column changes.
     """
-    cleaned = _cleaned(docs, alike)
-    left = cleaned.where((F.col("n_removed") == 0) | F.col("kept").isNotNull())
+    left = _cleaned(docs, alike).where(F.isnull("removed") | _is_written(F.col("text")))
     return unwrapped(left, text=F.col("text"))
 
 
@@ -39,71 +39,74 @@ def dedup_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> Da
     its exact copies. A null text stays null and has no lines. Documents without an id come last, a
     hash of the text orders equal ids, and rows that are equal in id and text get the same result.
     """
-    cleaned = _cleaned(docs.select("doc_id", "text"), alike)
-    return cleaned.select("document.doc_id", "text", "n_lines", "n_removed")
+    sizes = {"n_lines": F.split("document.text", "\n"), "n_removed": F.col("removed")}
+    counts = (F.zeroifnull(F.array_size(own)).cast("long").alias(n) for n, own in sizes.items())
+    return _cleaned(docs.select("doc_id", "text"), alike).select("document.doc_id", "text", *counts)
+
+
+def _is_written(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_WHITE_SPACE)) != ""
 
 
 def _cleaned(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
-    lines, staying = F.col("lines"), F.col("staying")
-    blank = F.transform(lines, lambda line, number: F.when(~line.rlike(_NOT_BLANK), number))
-    numbers = F.concat(F.coalesce("kept", F.array()), F.array_compact(blank))
+    """Each ``document`` with the numbers of its ``removed`` lines and the ``text`` that is left."""
+    lines = F.col("lines")
+    staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
+    rebuilt = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    # A generator binds the text, so that a filter on it does not rebuild it a second time.
     return (
         wrapped(docs)
-        .join(_kept_lines(docs, alike), "identity", "left")
-        .withColumn("lines", F.split("document.text", "\n"))
-        .withColumn("staying", F.sort_array(numbers))
-        .select(
-            "document",
-            "kept",
-            F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),
-            _length(lines).alias("n_lines"),
-            (_length(lines) - _length(staying)).alias("n_removed"),
-        )
+        .join(_removed_lines(docs, alike), "identity", "left")
+        .withColumn("lines", F.when(F.isnotnull("removed"), F.split("document.text", "\n")))
+        .withColumn("text", F.explode(F.array(F.coalesce(rebuilt, "document.text"))))
     )
 
 
-def _length(items: Column) -> Column:
-    return F.zeroifnull(F.array_size(items)).cast("long")
-
-
-def _kept_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Each ``identity`` with ``kept``, the numbers of its lines that lead a component."""
+def _removed_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
+    """Each ``identity`` with ``removed``, the numbers of its lines that lead no component."""
     split = F.posexplode(F.split("text", "\n")).alias("number", "content")
     occurrences = (
         docs.select(identity(), "text")
         .select("identity", split)
-        .where(F.col("content").rlike(_NOT_BLANK))
+        .where(_is_written(F.col("content")))
         .withColumn("line", F.xxhash64("content"))
     )
     with temporary_folder(docs.sparkSession, "lines") as folder:
-        distinct = occurrences.groupBy("line").agg(F.min("content").alias("content"))
-        signed = materialize(alike.buckets(distinct), folder)
+        tallies = F.count("*").alias("copies"), F.min("content").alias("content")
+        signed = materialize(alike.buckets(occurrences.groupBy("line").agg(*tallies)), folder)
         entries = signed.select("line", F.explode("buckets").alias("bucket"))
         shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
         shared = broadcast_if_few(materialize(shared, folder))
         members = materialize(entries.join(shared, "bucket", "semi"), folder)
 
-        firsts = materialize(_first_occurrences(occurrences, members), folder)
-        suspects = materialize(firsts.where(F.col("content").isNotNull()), folder)
+        copied = signed.where(F.col("copies") > 1).select("line", F.lit(False).alias("is_member"))
+        kinds = copied.union(members.select("line", F.lit(True))).groupBy("line")
+        marked = materialize(kinds.agg(F.max("is_member").alias("is_member")), folder)
+        at_stake = materialize(_narrowed(occurrences, marked), folder)
+        firsts = materialize(_first_occurrences(at_stake), folder)
+
+        suspects = firsts.where(F.col("content").isNotNull())
         followers = _followers(suspects, _components(suspects, members, alike, folder))
-        leaders = firsts.join(broadcast_if_few(materialize(followers, folder)), "node", "anti")
-        return materialize(leaders.groupBy("identity").agg(F.collect_list("number").alias("kept")))
+        removed = at_stake.join(firsts.join(followers, "node", "anti"), list(_PLACE), "anti")
+        numbers = F.collect_set("number").alias("removed")
+        return materialize(removed.groupBy("identity").agg(numbers))
 
 
-def _first_occurrences(occurrences: DataFrame, members: DataFrame) -> DataFrame:
-    """Each distinct line's first place, ``copies`` and ``node``; a member also has its content.
+def _narrowed(occurrences: DataFrame, marked: DataFrame) -> DataFrame:
+    """The occurrences of marked lines, with content only for members of a bucket.
 
     A second hash tells apart the few lines of a large corpus that have the same key.
     """
-    marked = broadcast_if_few(members.select("line", F.lit(True).alias("is_member")).distinct())
     content = F.when(F.col("is_member"), F.col("content")).alias("content")
-    first = F.struct("identity", "number", content)
-    return (
-        occurrences.join(marked, "line", "left")
-        .groupBy("line", F.xxhash64("line", "content"))
-        .agg(F.min(first).alias("first"), F.count("*").alias("copies"))
-        .select("line", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
-    )
+    chosen = occurrences.join(broadcast_if_few(marked), "line")
+    return chosen.select(*_PLACE, "line", F.xxhash64("line", "content").alias("check"), content)
+
+
+def _first_occurrences(occurrences: DataFrame) -> DataFrame:
+    """Each distinct line's first place, its content, its ``copies`` and a ``node`` number."""
+    first = F.min(F.struct(*_PLACE, "content")).alias("first")
+    lines = occurrences.groupBy("line", "check").agg(first, F.count("*").alias("copies"))
+    return lines.select("line", "first.*", "copies", F.monotonically_increasing_id().alias("node"))
 
 
 def _components(
@@ -155,7 +158,7 @@ def _remaining_pairs(
 
 def _followers(suspects: DataFrame, forest: DataFrame) -> DataFrame:
     """The ``node`` of every line that is not the first of its component."""
-    place = F.struct("identity", "number").alias("place")
+    place = F.struct(*_PLACE).alias("place")
     placed = find(suspects.select("node", F.col("node").alias("root"), place), "root", forest)
     firsts = placed.groupBy("root").agg(F.min("place").alias("first"))
     return skew_join(placed, firsts, ["root"]).where("place != first").select("node")

@@ -3,8 +3,8 @@
 Rows are a ``line``, which is an integer key, and its ``content``. Everything here runs in the JVM.
 """
 
+import math
 import operator
-import random
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 _CHARACTER = 4
 _BITMAP_WORDS = 16
 
+# A placed hash has its group in its top bits, then its bin within the group, and then its value.
+_GROUP_BITS = 3
+_GROUP_SHIFT = 60
+_VALUE_BITS = 40
+_SHINGLES_PER_BIN = 3
+
 
 @dataclass(frozen=True)
 class LineSimilarity:
@@ -30,34 +36,42 @@ class LineSimilarity:
     rows: int = 4
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """Each ``line`` with ``buckets``, the hashes of the bands of its MinHash signature.
-
-        The permutations are a shingle's hash XOR a mask. Masks that differ only in their top bits
-        order the hashes with equal top bits alike, so those are reduced first, with few minimums
-        per shingle. If the lines are partitioned by key, neither step shuffles.
+        """The rows with ``buckets``, the hashes of their signatures' bands, for their content.
+
+        The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is
+        hashed once, into one of the bins, and each bin keeps its least hash. An empty bin borrows
+        from the bin whose number is nearest under XOR. A long line's least hashes are nearly always
+        small ones, so its large ones are discarded at once, but for one that makes sure of a row.
+        Bins are reduced a group at a time, with few minimums per shingle. If the lines are
+        partitioned by key, nothing is shuffled.
         """
-        top_bits = (2 * self.rows - 1).bit_length()
-        shift, masks = 64 - top_bits, random.Random(0)
-        lows = [masks.getrandbits(shift) for _ in range(0, self.bands * self.rows, 1 << top_bits)]
-        tops = [top << shift for top in range(-1 << top_bits - 1, 1 << top_bits - 1)]
-
-        wide, hashed = F.col("wide"), F.col("hash")
-        partial = (
-            lines.select("line", F.encode("content", "UTF-32").alias("wide"))
-            .withColumn("start", F.explode(self._starts(wide)))
-            .select("line", self._hash(wide, F.col("start")).alias("hash"))
-            .groupBy("line", F.shiftright(hashed, shift))
-            .agg(*(F.min(hashed.bitwiseXOR(low)).alias(f"min{low}") for low in lows))
+        keys, hashed = lines.drop("content").columns, F.col("hash")
+        groups, bins = 1 << _GROUP_BITS, math.ceil(self.bands * self.rows / 2**_GROUP_BITS)
+        share = _SHINGLES_PER_BIN * groups * bins / self._rough_size(F.col("content"))
+        limit = F.least(share * 2**_VALUE_BITS, F.lit(2**_VALUE_BITS)).cast("long")
+
+        value, group = F.shiftrightunsigned(hashed, 64 - _VALUE_BITS), hashed.bitwiseAND(groups - 1)
+        own_bin = F.shiftright(hashed.bitwiseAND(0xFFFFFF), _GROUP_BITS).cast("int") % bins
+        placed = F.shiftleft(group, _GROUP_SHIFT) + own_bin * F.lit(2**_VALUE_BITS) + value
+        in_group = {f"bin{n}": F.min(placed.bitwiseXOR(n << _VALUE_BITS)) for n in range(bins)}
+        by_group = (
+            lines.select(*keys, limit.alias("limit"), F.encode("content", "UTF-32").alias("wide"))
+            .withColumn("start", F.explode(self._starts(F.col("wide"))))
+            .withColumn("hash", self._hash(F.col("wide"), F.col("start")))
+            .where((value < F.col("limit")) | (F.col("start") == 1))
+            .groupBy(*keys, group)
+            .agg(*(least.alias(name) for name, least in in_group.items()))
         )
-        signature = [F.min(F.col(f"min{low}").bitwiseXOR(top)) for low in lows for top in tops]
+        masks = [n << _GROUP_SHIFT for n in range(groups)]
+        signature = [F.min(F.col(name).bitwiseXOR(mask)) for name in in_group for mask in masks]
         bands = [
             F.xxhash64(F.lit(band), *signature[band * self.rows : (band + 1) * self.rows])
             for band in range(self.bands)
         ]
-        return partial.groupBy("line").agg(F.array(*bands).alias("buckets"))
+        return by_group.groupBy(*keys).agg(F.array(*bands).alias("buckets"))
 
     def bitmaps(self, lines: DataFrame) -> DataFrame:
-        """Each ``line`` with its set's ``size`` and a ``bitmap``, where each shingle flips a bit."""
+        """Each ``line`` with its set's ``size`` and a ``bitmap``; each shingle flips a bit."""
         hashed = F.col("hash")
         word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
         bit = F.expr("shiftleft(1L, int(hash & 63))")
@@ -82,6 +96,17 @@ class LineSimilarity:
         similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
         return hashed.withColumn("similarity", similarity).drop(one, other)
 
+    def _rough_size(self, content: Column) -> Column:
+        """About how many distinct shingles a line has: its length over how often some recur."""
+        length = F.length(content)
+
+        def occurrences(at: float) -> Column:
+            shingle = F.substring(content, (length * at).cast("int"), self.shingle_chars)
+            covered = F.octet_length(content) - F.octet_length(F.replace(content, shingle))
+            return F.try_divide(covered, F.octet_length(shingle))
+
+        return (length + 1) / F.greatest(*map(occurrences, (0.2, 0.6)))
+
     def _hashes(self, content: Column) -> Column:
         """All of a line's shingles. The fold over nothing names the bytes without copying them."""
         return F.aggregate(

@@ -68,6 +68,14 @@ def test_banding_finds_pairs_at_the_threshold_and_no_strangers(spark):
     assert len(close) > 500 and collisions(1) >= 0.99 * len(close) and collisions(-1) == 0
 
 
+def test_banding_finds_shortened_lines_and_lines_that_repeat_themselves(spark):
+    shortened = [(prose(n, 200), prose(n, 164)) for n in range(500)]
+    repeating = [(f"{prose(n, 5)} " * 40, f"{prose(n, 5)} " * 500) for n in range(100)]
+    signed = by_id(ALIKE.buckets(line_frame(spark, sum(shortened + repeating, ()))), "buckets")
+    met = [bool({*signed[n]} & {*signed[n + 1]}) for n in range(0, len(signed), 2)]
+    assert sum(met[:500]) >= 0.98 * 500 and all(met[500:])
+
+
 def test_the_bitmap_bound_spares_every_link_and_few_others(spark):
     lines = [edited(prose(1, 60), n, changes=n % 12) for n in range(60)]
     sketches = ALIKE.bitmaps(line_frame(spark, lines)).select(F.struct("*").alias("one"))
