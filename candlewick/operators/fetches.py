@@ -89,14 +89,13 @@ def concat_pages(payloads: DataFrame, formats: Formats = FORMATS) -> DataFrame:
 
     Later pages are dropped because loading them would leave a hole that no daily run fills. Few
     reads have such pages, so these are found first and the bodies need not be shuffled by read.
-    Only a page that another one follows is parsed for that, so most bodies are parsed just once.
+    Only reads of several responses are parsed for that, so most bodies are parsed just once.
     """
     responses = with_upper_symbol(payloads.where(F.col("feed").isin(*formats)))
-    page, last = F.col("page"), F.col("last_page")
-    ends = F.min(page).alias("page"), F.max(page).alias("last_page")
-    reads = responses.groupBy(*READ_KEY).agg(*ends)
-    paged = skew_join(responses, as_lookup(reads.where(page < last).drop("page")), READ_KEY)
-    failed_page = F.min(F.when((page < last) & has_failed(formats), page)).alias("failed_page")
+    several = F.min("payload_id") < F.max("payload_id")
+    reads = responses.groupBy(*READ_KEY).agg(several.alias("several")).where("several")
+    paged = skew_join(responses, as_lookup(reads), READ_KEY)
+    failed_page = F.min(F.when(has_failed(formats), F.col("page"))).alias("failed_page")
     cuts = paged.groupBy(*READ_KEY).agg(failed_page).dropna(subset="failed_page")
     pages = skew_join(responses.where(is_usable()), as_lookup(cuts), READ_KEY, "left")
     kept = distinct_responses(pages.where(_precedes_failure("page")))
@@ -110,8 +109,9 @@ def scheduled_responses(payloads: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def requested_responses(payloads: DataFrame, windows: DataFrame) -> DataFrame:
-    """The responses to backfill requests with their range. No date lies in one that is bad."""
-    return with_upper_symbol(payloads).join(windows, ["request_id", "symbol"])
+    """The responses to requests whose range is not reversed, with it. A bad range holds no date."""
+    unreversed = windows.where(is_open() | F.isnull("start_date"))
+    return with_upper_symbol(payloads).join(unreversed, ["request_id", "symbol"])
 
 
 def decode_candidates(routed: DataFrame, formats: Formats = FORMATS) -> DataFrame:

@@ -1,3 +1,3 @@
 -- uses: ma_crossover
-SELECT *, TIMESTAMPTZ '2024-01-10 23:41:07.318204+00' AS load_ts
+SELECT *, TIMESTAMPTZ '2024-01-10 23:45:00+00' AS load_ts
 FROM ma_crossover

@@ -105,8 +105,8 @@ def test_all_feeds_are_decoded_in_one_pass(spark, awkward_folder, plan):
 def test_a_read_of_one_page_is_not_parsed_to_find_failed_pages(spark, tmp_path, monkeypatch):
     pages = [response("A", "csv", csv_body({page + 1: 1}), page=page) for page in (0, 1)]
     folder = write_tables(tmp_path, payloads=[*pages, response("B", "csv", csv_body({1: 1}))])
-    only_first_of_a = F.assert_true(F.expr("symbol = 'A' AND page = 0")).isNotNull()
-    monkeypatch.setattr(fetches, "has_failed", lambda _: only_first_of_a)
+    fails_for_b = F.assert_true(F.col("symbol") == "A").isNotNull()
+    monkeypatch.setattr(fetches, "has_failed", lambda _: fails_for_b)
     assert concat_pages(spark, folder).count() == 3
 
 
