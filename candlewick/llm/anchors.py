@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from candlewick.llm.buffers import (
     as_binary,
     bounds_of,
-    lengths_of,
     owners,
     raw_bytes,
     run_starts,
@@ -25,7 +24,7 @@ from candlewick.llm.buffers import (
     spread,
 )
 from candlewick.llm.documents import identity
-from candlewick.llm.packets import Records, buckets_for, exchange, select, unpack
+from candlewick.llm.packets import Records, buckets_for, exchange, pack, select, unpack
 from candlewick.scratch import materialize
 
 NO_ID = np.iinfo(np.int64).max
@@ -36,6 +35,8 @@ _STRETCH = np.dtype([("start", "i4"), ("tag", "u4"), ("windows", "u1")])
 _MAX_WINDOWS = 255
 # A piece has about this many stretches, and at most eight times as many.
 _STRETCHES = 16
+# An anchor that a slice has more often than this is taken for shared without asking.
+_FREQUENT = 16
 _TEXT_BYTES = 8 << 20
 _CACHED_BYTES = 64 << 10
 
@@ -51,17 +52,31 @@ def suspect_pieces(docs: DataFrame, window: int, folder: str) -> DataFrame:
     Each window is in one piece at most. Pieces end where their content says so and are tagged by
     it, so sorting by tag brings the pieces of copies and near copies together.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = buckets_for(2 * size // (window - _gram(window) + 2))
-    texts = docs.select(owner(), "text")
-    grouped = exchange(texts, partial(_anchor_records, window), ["anchor", "copy"], buckets)
-    shared = grouped.applyInArrow(_shared_stretches, "owner long, stretches binary")
-    marks = shared.groupBy("owner").agg(F.collect_list("stretches").alias("marks"))
+    marks = shared_windows(docs.select(owner(), F.lit(0).alias("start"), "text"), window)
     marked = docs.select(identity(), owner(), "text").join(materialize(marks, folder), "owner")
     keys = marked.select("identity", "owner").schema.toDDL()
     return marked.mapInArrow(partial(_pieces, window), f"tag long, {keys}, start int, bytes binary")
 
 
+def shared_windows(texts: DataFrame, window: int) -> DataFrame:
+    """Each ``owner`` with ``marks`` on at least those of its windows that another owner has too.
+
+    An owner may have several rows of ``text``, whose bytes are numbered from their ``start``.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = buckets_for(2 * size // (window - _gram(window) + 2))
+    grouped = exchange(texts, partial(_anchor_records, window), ["anchor", "copy"], buckets)
+    shared = grouped.applyInArrow(_shared_records, "payload binary")
+    by_owner = exchange(shared, lambda rows: map(unpack, rows[0].to_pylist()), ["owner"], buckets)
+    return by_owner.applyInArrow(_marks, "owner long, marks binary")
+
+
+def read_marks(marks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The marked stretches, each a ``start`` and a number of ``windows``, and the row of each."""
+    packed, bounds = raw_bytes(marks)
+    return np.frombuffer(packed.tobytes(), _STRETCH), owners(bounds // _STRETCH.itemsize)
+
+
 def leading_bytes(data: np.ndarray, count: int = WORD_BYTES) -> np.ndarray:
     """The next ``count`` bytes from every position as one number, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(WORD_BYTES, np.uint8)])
@@ -81,16 +96,26 @@ def _places_in_runs(is_start: np.ndarray) -> np.ndarray:
 
 
 def _anchor_records(window: int, batch: pa.RecordBatch) -> Iterator[Records]:
-    """A record per stretch. Repeats within a slice are numbered, which salts a hot anchor."""
+    """A record per stretch. Those already ``known`` to be shared are numbered, as a salt."""
     for rows in slices(batch["text"], _TEXT_BYTES):
         docs = batch[rows]
         parts = [_stretches(docs[few], window) for few in slices(docs["text"], _CACHED_BYTES)]
         records = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-        order = np.argsort(records["anchor"])
-        places = _places_in_runs(run_starts(records["anchor"][order]))
-        copy, repeated = np.empty((2, len(order)), np.int32)
-        copy[order], repeated[order] = places, (places > 0) | (np.roll(places, -1) > 0)
-        yield {**records, "copy": copy, "repeated": repeated}
+        known, copy = _compare(records, np.zeros(len(records["anchor"]), np.int32))
+        yield {**records, "known": known.astype(np.int32), "copy": copy * known}
+
+
+def _compare(records: Records, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each record's anchor is shared, and its number among the records of that anchor."""
+    order = np.argsort(records["anchor"])
+    is_new = run_starts(records["anchor"][order])
+    places, anchors = _places_in_runs(is_new), np.cumsum(is_new) - 1
+    other_owner = run_starts(records["owner"][order]) & ~is_new
+    is_shared = np.zeros(len(order), bool)
+    is_shared[anchors[other_owner | (places >= _FREQUENT) | (known[order] > 0)]] = True
+    shared, copy = np.empty(len(order), bool), np.empty(len(order), np.int32)
+    shared[order], copy[order] = is_shared[anchors], places
+    return shared, copy
 
 
 def _stretches(docs: pa.RecordBatch, window: int) -> Records:
@@ -119,23 +144,27 @@ def _stretches(docs: pa.RecordBatch, window: int) -> Records:
     records = {
         "anchor": (least[starts] & np.uint64((1 << 48) - 1)).view(np.int64),
         "owner": docs["owner"].to_numpy()[rows],
-        "start": (starts - bounds[rows]).astype(np.int32),
+        "start": (starts - bounds[rows] + docs["start"].to_numpy()[rows]).astype(np.int32),
         "windows": np.diff(cuts).astype(np.int32),
     }
     return select(records, starts < limits[rows])
 
 
-def _shared_stretches(packets: pa.Table) -> pa.Table:
+def _shared_records(packets: pa.Table) -> pa.Table:
+    records = unpack(*packets["payload"].to_pylist())
+    shared = select(records, _compare(records, records.pop("known"))[0])
+    tagged = {name: shared[name] for name in ("owner", "start", "windows")}
+    return pa.table({"payload": [pack({**tagged, "tag": shared["anchor"].astype(np.uint32)})]})
+
+
+def _marks(packets: pa.Table) -> pa.Table:
     records = unpack(*packets["payload"].to_pylist())
-    _, anchors, counts = np.unique(records["anchor"], return_inverse=True, return_counts=True)
-    shared = np.flatnonzero((counts[anchors] > 1) | (records["repeated"] > 0))
-    records = select(records, shared[np.argsort(records["owner"][shared])])
-    fields = [records[name] for name in ("start", "anchor", "windows")]
-    stretches = np.rec.fromarrays(fields, _STRETCH)
+    records = select(records, np.argsort(records["owner"]))
+    stretches = np.rec.fromarrays([records[name] for name in _STRETCH.names], _STRETCH)
     firsts = np.flatnonzero(run_starts(records["owner"]))
     bounds = np.append(firsts, len(stretches)) * _STRETCH.itemsize
     packed = as_binary(np.frombuffer(stretches.tobytes(), np.uint8), bounds)
-    return pa.table({"owner": records["owner"][firsts], "stretches": packed})
+    return pa.table({"owner": records["owner"][firsts], "marks": packed})
 
 
 def _pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,9 +172,7 @@ def _pieces(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         for some in slices(batch["text"]):
             docs = batch[some]
             data, bounds = raw_bytes(docs["text"])
-            packed, mark_bounds = raw_bytes(docs["marks"].flatten())
-            marks = np.frombuffer(packed.tobytes(), _STRETCH)
-            rows = owners(mark_bounds[bounds_of(lengths_of(docs["marks"]))] // _STRETCH.itemsize)
+            marks, rows = read_marks(docs["marks"])
 
             # Texts under one id get each other's marks, which may reach past their ends.
             starts = bounds[rows] + marks["start"]

@@ -19,20 +19,19 @@ from candlewick.scratch import materialize, temporary_folder
 _CUT = "struct<spans: array<struct<start: int, end: int>>, kept: binary>"
 
 
-def cut_repeated_passages(docs: DataFrame, min_bytes: int = 50, waves: int = 2) -> DataFrame:
+def cut_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes``, the removed ``spans``, the bytes ``kept`` and a ``text``.
 
     A byte goes if it lies in a string of ``min_bytes`` bytes that a document with a smaller id also
     holds. Spans are the maximal removed runs, in bytes from 0 with the end exclusive. Where one
     divides a character, ``text`` has U+FFFD. A null text is empty. A repeat within one document or
-    between equal ids stays, so repeated rows get the same result; a null id is greater than all
-    others. More ``waves`` need less shuffle space at a time, and change nothing else.
+    between equal ids stays, so repeated rows get the same result; a null id is the greatest.
     """
-    if min_bytes < 1 or waves < 1:
-        raise ValueError("The passage length and the number of waves must be positive")
+    if min_bytes < 1:
+        raise ValueError(f"A passage has at least one byte, not {min_bytes}")
     with temporary_folder(docs.sparkSession, "passages") as folder:
         pieces = materialize(suspect_pieces(docs, min_bytes, folder), folder)
-        runs = later_windows(pieces, min_bytes, waves, folder)
+        runs = later_windows(pieces, min_bytes, folder)
         in_order = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("runs")
         found = materialize(runs.groupBy("identity").agg(in_order))
     cut = F.arrow_udf(_cut, _CUT)("text", "runs").alias("cut")

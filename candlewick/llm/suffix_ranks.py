@@ -7,12 +7,13 @@ Myers, 1993; Dementiev et al., 2008). After the round that reaches the window's
 one rank start with the same window.
 
 Pieces are laid out in *blocks*, whose ranks are arrays, so the rank at an offset takes no join.
-A block holds equal pieces once, and sends each of its distinct pairs to the sort once, through a
-*speaker*. No text is therefore frequent enough to overload a task.
+A block holds equal pieces once, and one position, a *speaker*, stands for all that have the same
+pair, so no text is frequent enough to overload a task. Copies and near copies mostly meet in one
+block. A speaker goes to the sort only if its anchors say that another block may have its window.
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -20,8 +21,9 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from candlewick.llm.anchors import NO_ID, WORD_BYTES, leading_bytes
+from candlewick.llm.anchors import NO_ID, WORD_BYTES, leading_bytes, read_marks, shared_windows
 from candlewick.llm.buffers import (
     as_lists,
     bounds_of,
@@ -39,14 +41,14 @@ from candlewick.scratch import materialize
 # A position is its task's number, its block's within the task, and its offset within the block.
 _BLOCK_BITS = 16
 _OFFSET_BITS = 23
-_STATE = "block long, pieces array<binary>, owners array<long>, ranks binary"
+_BLOCK = "block long, pieces array<struct<start long, text binary, least long>>"
 
+# The lengths that ranks stand for before a round and after it.
+Step = tuple[int, int]
 
-def later_windows(pieces: DataFrame, window: int, waves: int, folder: str) -> DataFrame:
-    """As ``identity``, ``start`` and ``end``: the runs of windows that a smaller owner also has.
 
-    The first and largest sort is done in ``waves``, which divides the disk that it needs.
-    """
+def later_windows(pieces: DataFrame, window: int, folder: str) -> DataFrame:
+    """As ``identity``, ``start`` and ``end``: the runs of windows that a smaller owner also has."""
     widths = [min(WORD_BYTES, window)]
     while len(widths) == 1 or widths[-1] < window:
         widths.append(min(2 * widths[-1], window))
@@ -55,21 +57,23 @@ def later_windows(pieces: DataFrame, window: int, waves: int, folder: str) -> Da
     identity = pieces.select("identity").schema.toDDL()
     uses = f"uses array<struct<{identity}, owner long, start int, piece int>>"
     ordered = pieces.repartitionByRange("tag", "owner", "start").sortWithinPartitions("tag")
-    laid_out = ordered.mapInArrow(partial(_blocks, steps[0]), f"{_STATE}, {uses}")
+    laid_out = ordered.mapInArrow(partial(_blocks, steps[0]), f"{_BLOCK}, {uses}, ranks binary")
     blocks = materialize(laid_out, folder)
+    texts = blocks.select(F.col("block").alias("owner"), F.inline("pieces"))
+    marks = materialize(shared_windows(texts.drop("least"), window), folder)
 
-    def with_ranks(states: DataFrame, step: tuple[int, int]):
-        shares = waves if step == steps[0] else 1
-        sorts = (_sorted_pairs(states, step, step == steps[-1], n, shares) for n in range(shares))
-        ranked = reduce(DataFrame.union, [materialize(one, folder) for one in sorts])
-        block = F.shiftright("position", _OFFSET_BITS)
-        return states.groupBy("block").cogroup(ranked.withColumn("block", block).groupBy("block"))
+    def with_ranks(states: DataFrame, step: Step, *more: DataFrame) -> PandasCogroupedOps:
+        ranked = materialize(_sorted_pairs(states, step, window), folder)
+        ranked = ranked.withColumn("block", F.shiftright("position", _OFFSET_BITS))
+        for columns in more:
+            states = states.join(columns, "block")
+        return states.groupBy("block").cogroup(ranked.groupBy("block"))
 
-    states = blocks.drop("uses")
+    states = blocks.drop("uses").join(marks.toDF("block", "marks"), "block", "left")
     for step, following in pairwise(steps):
-        reranked = with_ranks(states, step).applyInArrow(_reranker(following), _STATE)
+        reranked = with_ranks(states, step).applyInArrow(_reranker(following), states.schema)
         states = materialize(reranked, folder)
-    last = with_ranks(states.join(blocks.select("block", "uses"), "block", "left"), steps[-1])
+    last = with_ranks(states, steps[-1], blocks.select("block", "uses"))
     spans = f"{identity}, start int, end int"
     return last.applyInArrow(lambda state, ranked: _later_runs(state, ranked, window), spans)
 
@@ -78,21 +82,21 @@ class _Block:
     """The arrays of one block. ``speakers`` has -1 at positions that have left the rounds."""
 
     def __init__(self, state: pa.RecordBatch | pa.Table) -> None:
-        self._state = state.select(["block", "pieces", "owners"])
-        self.data, self.bounds = raw_bytes(state["pieces"][0].values)
+        self._state, self._pieces = state, state["pieces"][0].values
+        self.data, self.bounds = raw_bytes(self._pieces.field("text"))
         self.offsets = np.arange(len(self.data))
         self.origin = state["block"][0].as_py() << _OFFSET_BITS
-        stored = unpack(state["ranks"][0].as_py()) if "ranks" in state.column_names else {}
+        stored = unpack(packed) if (packed := state["ranks"][0].as_py()) else {}
         self.speakers = self.offsets + stored.get("speakers", 0)
         self.ranks = self.offsets + stored["ranks"] if "ranks" in stored else None
 
-    def pairs(self, at: np.ndarray, step: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, at: np.ndarray, step: Step) -> tuple[np.ndarray, np.ndarray]:
         """The two ranks that together cover a step's new width from each of the positions."""
         width, new_width = step
         ranks = leading_bytes(self.data, width).view(np.int64) if self.ranks is None else self.ranks
         return ranks[at], ranks[at + new_width - width]
 
-    def elect(self, is_shared: np.ndarray, step: tuple[int, int]) -> pa.RecordBatch | pa.Table:
+    def elect(self, is_shared: np.ndarray, step: Step) -> pa.RecordBatch | pa.Table:
         """The block's state with a speaker for each distinct pair of two ranks that are shared.
 
         Along a repeat, ranks and speakers grow with the position, so they are stored less it.
@@ -106,61 +110,68 @@ class _Block:
         stored = {"speakers": (speakers - self.offsets).astype(np.int32)}
         if self.ranks is not None:
             stored["ranks"] = self.ranks - self.offsets
-        return self._state.append_column("ranks", pa.array([pack(stored)]))
+        place = self._state.column_names.index("ranks")
+        return self._state.set_column(place, "ranks", pa.array([pack(stored)]))
+
+    def outward_speakers(self, reach: int) -> np.ndarray:
+        """The speakers of all positions up to ``reach`` past the start of a marked window."""
+        marks, _ = read_marks(pa.array([self._state["marks"][0]]))
+        edges = marks["start"], marks["start"] + marks["windows"] + reach
+        opened, closed = (np.bincount(edge, minlength=len(self.data) + 1) for edge in edges)
+        speakers = self.speakers[np.cumsum(opened - closed)[:-1] > 0]
+        return np.flatnonzero(np.bincount(speakers[speakers >= 0]))
 
     def least_owners(self) -> np.ndarray:
         """For a speaker, the least owner of all it speaks for; elsewhere, that of the piece."""
-        least = np.repeat(self._state["owners"][0].values.to_numpy(), np.diff(self.bounds))
+        least = np.repeat(self._pieces.field("least").to_numpy(), np.diff(self.bounds))
         at = np.flatnonzero(self.speakers >= 0)
         np.minimum.at(least, self.speakers[at], least[at])
         return least
 
 
-def _blocks(step: tuple[int, int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(step: Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << _BLOCK_BITS)
     for batch in batches:
         for rows in slices(batch["bytes"]):
-            pieces, uses = batch["bytes"][rows].dictionary_encode(), batch[rows]
-            least = np.full(len(pieces.dictionary), NO_ID)
-            np.minimum.at(least, pieces.indices.to_numpy(), uses["owner"].to_numpy())
-            uses = uses.drop_columns(["tag", "bytes"]).append_column("piece", pieces.indices)
-            columns = {"pieces": _one_list(pieces.dictionary), "owners": _one_list(least)}
-            block = _Block(pa.record_batch({"block": [next(numbers)], **columns}))
-            state = block.elect(np.ones(len(block.data), bool), step)
-            yield state.append_column("uses", _one_list(uses.to_struct_array()))
+            texts, uses = batch["bytes"][rows].dictionary_encode(), batch[rows]
+            least = np.full(len(texts.dictionary), NO_ID)
+            np.minimum.at(least, texts.indices.to_numpy(), uses["owner"].to_numpy())
+            starts = raw_bytes(texts.dictionary)[1][:-1]
+            pieces = pa.record_batch({"start": starts, "text": texts.dictionary, "least": least})
+            uses = uses.drop_columns(["tag", "bytes"]).append_column("piece", texts.indices)
+            columns = [[next(numbers)], _one_list(pieces), _one_list(uses), [None]]
+            block = _Block(pa.record_batch(columns, ["block", "pieces", "uses", "ranks"]))
+            yield block.elect(np.ones(len(block.data), bool), step)
 
 
-def _one_list(items: np.ndarray | pa.Array) -> pa.Array:
-    return as_lists(items, np.array([0, len(items)]))
+def _one_list(rows: pa.RecordBatch) -> pa.Array:
+    return as_lists(rows.to_struct_array(), np.array([0, len(rows)]))
 
 
-def _sorted_pairs(
-    states: DataFrame, step: tuple[int, int], is_last: bool, wave: int, waves: int
-) -> DataFrame:
+def _sorted_pairs(states: DataFrame, step: Step, window: int) -> DataFrame:
     """The ``position`` and new ``rank`` of each speaker whose pair another one also has.
 
     The last round needs no further position, and ranks by the least owner instead.
     """
+    is_last = step[1] == window
     names = ["left", "right", "position", "owner"][: 3 + is_last]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
                 block = _Block(batch[row : row + 1])
-                at = np.flatnonzero(block.speakers == block.offsets)
-                at = at[mix(*block.pairs(at, step)) % np.uint64(waves) == wave]
+                at = block.outward_speakers(window - step[1])
                 least = [block.least_owners()[at]] if is_last else []
                 yield pa.record_batch([*block.pairs(at, step), block.origin + at, *least], names)
 
-    own = states.select("block", "pieces", "owners", "ranks")
-    pairs = own.mapInArrow(send, ", ".join(f"{name} long" for name in names))
+    pairs = states.mapInArrow(send, ", ".join(f"{name} long" for name in names))
     equal = Window.partitionBy("left", "right")
     rank, senders = F.min(names[-1]).over(equal), F.count("*").over(equal)
     ranked = pairs.select("position", rank.alias("rank"), senders.alias("senders"))
     return ranked.where(F.col("senders") > 1).drop("senders")
 
 
-def _reranker(following: tuple[int, int]):
+def _reranker(following: Step) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def rerank(state: pa.Table, ranked: pa.Table) -> pa.Table:
         block = _Block(state)
         speakers, answered = block.speakers, ranked["position"].to_numpy() - block.origin

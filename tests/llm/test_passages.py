@@ -62,20 +62,20 @@ def test_the_query_matches_all_windows(spark, sample_folder, tmp_path, small_blo
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
 
 
-@pytest.mark.parametrize(("window", "waves"), [(5, 1), (19, 3)])
-def test_texts_of_few_letters_with_odd_ids(spark, small_blocks, window, waves):
+@pytest.mark.parametrize("window", [5, 19])
+def test_texts_of_few_letters_with_odd_ids(spark, small_blocks, window):
     chooser = random.Random(window)
     letters = ["a", "b", "\0", "é", "ab" * 5] if window > 8 else "abcdef\0"
     texts = ["".join(chooser.choices(letters, k=chooser.randrange(90))) for _ in range(150)]
     rows = [(chooser.choice([None, -(2**40), *range(60)]), text) for text in texts]
     rows += rows[:5]
     docs = documents(spark, rows, clashing=True)
-    assert_same_rows(cuts(docs, window, waves), list(plain_cuts(rows, window)))
+    assert_same_rows(cuts(docs, window), list(plain_cuts(rows, window)))
 
 
 def test_a_span_that_divides_a_character(spark):
     docs = documents(spark, [(1, "abcdé"), (2, "abcdè!")])
-    later = cut_repeated_passages(docs, 5, 1).where("doc_id = 2").first()
+    later = cut_repeated_passages(docs, 5).where("doc_id = 2").first()
     assert (later.spans, later.kept, later.text) == ([(0, 5)], b"\xa8!", "\ufffd!")
 
 
