@@ -20,6 +20,7 @@ from candlewick.files import OwnedFolder
 from candlewick.session import setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_ZSTD_LEVEL = "parquet.compression.codec.zstd.level"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _log = logging.getLogger(__name__)
@@ -53,7 +54,7 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     path = f"{folder or work_folder(spark, 'table')}/{uuid.uuid4().hex}"
     with setting(spark, _SHUFFLE_CLEANUP, "true"):
-        rows.write.parquet(path, compression="zstd")
+        rows.write.option(_ZSTD_LEVEL, 1).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
 
