@@ -53,8 +53,11 @@ class HashArrays:
     columns: list[str]
     _open: dict[int, Records] = field(default_factory=dict, init=False, compare=False)
 
-    def look_up(self, hashes: np.ndarray) -> Records:
-        """Each hash's values and ``slot``, a small number of its own from 1; all 0 if unknown."""
+    def look_up(self, hashes: np.ndarray) -> tuple[Records, np.ndarray]:
+        """A record for each distinct hash, and the index of each hash's record.
+
+        Beside its values it has ``slot``, a small number of its own from 1. All are 0 if unknown.
+        """
         order = np.argsort(hashes)
         is_new = run_starts(hashes[order])
         wanted = hashes[order[is_new]]
@@ -65,14 +68,17 @@ class HashArrays:
                 continue
             shard, keys = self._shard(number), wanted[start:end]
             places = np.searchsorted(shard["hashes"][:-1], keys)
-            known = np.flatnonzero(shard["hashes"][places] == keys)
-            found["slot"][start + known] = places[known] * self.shards + number + 1
-            codes = shard["codes"][places[known]]
+            is_known = shard["hashes"][places] == keys
+            found["slot"][start:end] = (places * self.shards + number + 1) * is_known
+            codes = shard["codes"][places].astype(np.intp)
             for name in self.columns:
-                found[name][start + known] = shard[name][codes]
+                found[name][start:end] = shard[name][codes] * is_known
         origin = np.empty(len(hashes), np.int64)
         origin[order] = np.cumsum(is_new) - 1
-        return select(found, origin)
+        return found, origin
+
+    def __getstate__(self) -> dict:
+        return {**vars(self), "_open": {}}
 
     def _shard(self, number: int) -> Records:
         if number not in self._open:

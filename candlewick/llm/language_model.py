@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from candlewick.llm.buffers import (
+    bounds_of,
     mix,
     owners,
     run_starts,
@@ -30,7 +31,8 @@ from candlewick.llm.buffers import (
     word_table,
 )
 from candlewick.llm.hash_arrays import HashArrays, write_shard
-from candlewick.llm.packets import Records, buckets_for, exchange, pack, select, unpack
+from candlewick.llm.packets import Records, buckets_for, exchange, pack, received, unpack
+from candlewick.llm.shipping import broadcast
 from candlewick.scratch import materialize, temporary_folder
 
 # For counts of 1, 2, and 3 or more, where a corpus is too small to estimate them.
@@ -45,6 +47,7 @@ _BEGIN = 0
 _FOLLOWERS = ("total", "once", "twice", "often")
 _SCORES = "struct<n_tokens: long, n_known: long, unigram_score: double, score: double>"
 _TEXT_BYTES = 4 << 20
+_GRAMS_AT_ONCE = 400_000
 
 
 @dataclass(frozen=True)
@@ -90,17 +93,20 @@ class KneserNeyModel:
 
         unigrams = self.grams[0]
         once, twice = unigrams.spectrum[:2]
-        total, *followers = unigrams.total, once, twice, unigrams.distinct - once - twice
+        often = unigrams.distinct - once - twice
+        contexts, context_rows = np.array([[unigrams.total], [once], [twice], [often]]), 0
         chances = np.full(len(ends), 1 / (words.distinct + 1))
         for length, table in enumerate(self.grams, 1):
             ending_here = [np.roll(padded, back) for back in reversed(range(length))]
-            found = table.arrays.look_up(mix(*ending_here))
-            count = found["count"][ends]
+            found, rows = table.arrays.look_up(mix(*ending_here))
+            count = found["count"][rows[ends]]
             kept = count - np.array([0, *table.discounts])[np.minimum(count, 3)]
+            total, *followers = contexts
             freed = sum(discount * many for discount, many in zip(table.discounts, followers))
+            total, freed = total[context_rows], freed[context_rows]
             chances = np.where(total > 0, (kept + freed * chances) / np.maximum(total, 1), chances)
             if length < order:
-                total, *followers = (found[name][ends - 1] for name in _FOLLOWERS)
+                contexts, context_rows = [found[name] for name in _FOLLOWERS], rows[ends - 1]
 
         def per_text(values: np.ndarray) -> np.ndarray:
             return np.bincount(owners(bounds), values)
@@ -154,7 +160,9 @@ def score_documents(docs: DataFrame, model: KneserNeyModel, pseudo_count: float
     in training. For comparison, ``unigram_score`` is the log10 probability under plain word counts,
     each raised by ``pseudo_count``. Every row is scored on its own.
     """
-    scores = sliced_udf(partial(model.score, pseudo_count=pseudo_count), _SCORES, _TEXT_BYTES)
+    # The broadcast holds only the model's summary. Workers keep it, and so their mapped shards.
+    shared = broadcast(docs.sparkSession, model)
+    scores = sliced_udf(lambda texts: shared.value.score(texts, pseudo_count), _SCORES, _TEXT_BYTES)
     perplexity = F.pow(10.0, -F.col("lm.score") / F.col("lm.n_tokens"))
     scored = docs.withColumn("lm", scores("text"))
     return scored.withColumn("lm", F.col("lm").withField("perplexity", perplexity))
@@ -164,7 +172,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hashes of the distinct tokens, each token's index among them, and the texts' bounds."""
     words, bounds = split_words(texts, _TABLE)
     words = words.dictionary_encode()
-    hashes = np.fromiter(map(xxh64_intdigest, [*words.dictionary.to_pylist(), _END]), np.uint64)
+    distinct = [*words.dictionary.to_numpy(zero_copy_only=False), _END]
+    hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64)
     indices = np.insert(words.indices.to_numpy(), bounds[1:], len(hashes) - 1)
     return hashes, indices, bounds + np.arange(len(bounds))
 
@@ -172,8 +181,8 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _numbered_tokens(texts: pa.Array, words: HashArrays) -> tuple[np.ndarray, ...]:
     """Each token's number and its count in training, and the texts' bounds."""
     hashes, indices, bounds = _tokens(texts)
-    found = words.look_up(mix(hashes))
-    return found["slot"][indices] + 1, found["count"][indices], bounds
+    found, rows = words.look_up(mix(hashes))
+    return _narrowed(found["slot"][rows] + 1)[indices], found["count"][rows][indices], bounds
 
 
 def _padded(numbers: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -204,13 +213,14 @@ def _shorter_records(length: int, batch: pa.RecordBatch) -> Iterator[Records]:
     """Each n-gram counts once for its tail, and is a follower of its head."""
     for payload in batch["payload"]:
         grams = unpack(payload.as_py())
-        grams = select({name: grams[name] for name in (*_key(length), "count")}, grams["count"] > 0)
-        *words, count = grams.values()
-        none = np.zeros(len(count), bool)
-        tails = [*words[1:], ~none, none, none, none, none]
-        heads = [*words[:-1], none, count, count == 1, count == 2, count > 2]
-        names = [*_key(length - 1), "count", *_FOLLOWERS]
-        yield {name: np.concatenate(halves) for name, *halves in zip(names, tails, heads)}
+        counted = np.flatnonzero(grams["count"])
+        for some in np.array_split(counted, len(counted) // _GRAMS_AT_ONCE + 1):
+            *words, count = (grams[name][some] for name in (*_key(length), "count"))
+            none = np.zeros(len(count), bool)
+            tails = [*words[1:], ~none, none, none, none, none]
+            heads = [*words[:-1], none, count, count == 1, count == 2, count > 2]
+            names = [*_key(length - 1), "count", *_FOLLOWERS]
+            yield {name: np.concatenate(halves) for name, *halves in zip(names, tails, heads)}
 
 
 def _summed(length: int, records: Records) -> Records:
@@ -220,12 +230,17 @@ def _summed(length: int, records: Records) -> Records:
         width = int(words.max(initial=0)).bit_length()
         if int(rank.max(initial=0)).bit_length() + width > 63:
             rank = np.unique(rank, return_inverse=True)[1]
-        rank = rank << width | words
+        rank = rank.astype(np.int64) << width | words
     order = np.argsort(rank)
-    firsts = np.flatnonzero(run_starts(rank[order]))
-    grams = {name: records[name][order[firsts]] for name in _key(length)}
-    counts = (name for name in records if name not in grams)
-    return grams | {name: np.add.reduceat(records[name][order], firsts) for name in counts}
+    bounds = np.append(np.flatnonzero(run_starts(rank[order])), len(order))
+    firsts = order[bounds[:-1]]
+    grams = {name: records[name][firsts] for name in _key(length)}
+    running = ((name, bounds_of(records[name][order])) for name in records if name not in grams)
+    return grams | {name: _narrowed(np.diff(sums[bounds])) for name, sums in running}
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    return values.astype(np.int32) if values.max(initial=0) < 2**31 else values
 
 
 def _counted(
@@ -237,7 +252,7 @@ def _counted(
     """One row per bucket, with its summed records and the figures of a :class:`CountTable`."""
 
     def add_up(group: pa.Table) -> pa.Table:
-        records = _summed(length, unpack(*group["payload"].to_pylist()))
+        records = _summed(length, received(group))
         counts = records["count"]
         figures = {
             "bucket": group["bucket"][0].as_py(),

@@ -22,20 +22,21 @@ RECORDS_PER_BUCKET = 1 << 20
 # Records are dealt to at most this many packets at a time, lest the packets get tiny.
 FAN_OUT = 512
 
-_PACKETS = "bucket long, payload binary"
+_PACKETS = "bucket long, salt long, payload binary"
 
 
 def exchange(
-    rows: DataFrame,
-    to_records: Callable[[pa.RecordBatch], Iterable[Records]],
+    rows: DataFrame | GroupedData,
+    to_records: Callable[[pa.RecordBatch | pa.Table], Iterable[Records]],
     key: Sequence[str],
     buckets: int,
     combine: Callable[[Records], Records] = dict,
 ) -> GroupedData:
-    """The records made from ``rows``, as packets that are grouped by the bucket of their key.
+    """The records made from batches or groups of rows, as packets grouped by their key's bucket.
 
     ``combine`` reduces records before they are sent. More than ``FAN_OUT`` buckets are reached in
-    several hops, each of which narrows the range of buckets that a packet is for.
+    several hops, each of which narrows the range of buckets that a packet is for. Where a record
+    goes never depends on the order in which rows arrive, so a lost task can be run again.
     """
     fan_out, spans = FAN_OUT, [1]
     while spans[0] * fan_out < buckets:
@@ -43,28 +44,39 @@ def exchange(
 
     def deal(span: int, records: Records) -> pa.RecordBatch:
         records = combine(records)
-        targets = bucket_of(mix(*(records[name] for name in key)), buckets) // span
+        hashes = mix(*(records[name] for name in key))
+        targets = bucket_of(hashes, buckets) // span
         order = np.argsort((targets % fan_out).astype(np.uint16), kind="stable")
         cuts = np.flatnonzero(run_starts(targets[order]))
         payloads = [pack(select(records, order[a:b])) for a, b in pairwise([*cuts, len(order)])]
-        return pa.record_batch(
-            {"bucket": targets[order[cuts]], "payload": pa.array(payloads, pa.binary())}
-        )
+        salts = bucket_of(mix(np.add.reduceat(hashes[order], cuts)), span)
+        columns = [targets[order[cuts]], salts, pa.array(payloads, pa.binary())]
+        return pa.record_batch(columns, ["bucket", "salt", "payload"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from map(partial(deal, spans[0]), to_records(batch))
 
-    def relay(span: int) -> Callable[[pa.Table], pa.Table]:
-        return lambda group: pa.table(deal(span, unpack(*group["payload"].to_pylist())))
+    def relay(groups: GroupedData, read: Callable, span: int) -> DataFrame:
+        def resend(group: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([deal(span, records) for records in read(group)])
 
-    packets = rows.mapInArrow(send, _PACKETS)
-    for wide, narrow in pairwise(spans):
-        salted = packets.withColumn("salt", F.pmod(F.xxhash64("payload"), F.lit(wide)))
-        packets = salted.groupBy("bucket", "salt").applyInArrow(relay(narrow), _PACKETS)
+        return groups.applyInArrow(resend, _PACKETS)
+
+    if isinstance(rows, GroupedData):
+        packets = relay(rows, to_records, spans[0])
+    else:
+        packets = rows.sortWithinPartitions(*rows.columns).mapInArrow(send, _PACKETS)
+    for span in spans[1:]:
+        packets = relay(packets.groupBy("bucket", "salt"), lambda group: [received(group)], span)
     return packets.groupBy("bucket")
 
 
+def received(packets: pa.Table) -> Records:
+    """The records in a group that :func:`exchange` has delivered."""
+    return unpack(*packets["payload"].to_pylist())
+
+
 def buckets_for(records: int) -> int:
     """How many buckets keep about this many records within a task's memory."""
     return records // RECORDS_PER_BUCKET + 1
@@ -99,5 +111,6 @@ def pack(records: Records) -> bytes:
 def unpack(*payloads: bytes) -> Records:
     """The records of one or more packets."""
     files = (pq.ParquetFile(pa.BufferReader(payload)) for payload in payloads)
-    table = pa.concat_tables(file.read(use_threads=False) for file in files)
+    tables = [file.read(use_threads=False) for file in files]
+    table = pa.concat_tables(tables, promote_options="permissive")
     return {name: table[name].to_numpy() for name in table.column_names}

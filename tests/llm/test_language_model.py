@@ -102,6 +102,6 @@ def test_shards_are_mapped_and_not_copied(tmp_path):
     for _ in range(2):
         write_shard(str(tmp_path), 0, hashes, {"count": np.arange(len(hashes)) % 7})
     arrays, before = HashArrays(str(tmp_path), 2, [1], ["count"]), pa.total_allocated_bytes()
-    found = arrays.look_up(np.array([6, 7, 2**63, 6, 10**9], np.uint64))
-    assert found["count"].tolist() == [3, 0, 0, 3, 0]
+    found, rows = arrays.look_up(np.array([6, 7, 2**63, 6, 10**9], np.uint64))
+    assert found["count"][rows].tolist() == [3, 0, 0, 3, 0]
     assert pa.total_allocated_bytes() - before < 10_000 and len(list(tmp_path.iterdir())) == 1
