@@ -4,7 +4,8 @@ Decisions about a read or a fetch are made by aggregating its rows and joining t
 neither a symbol that is polled all day nor a fetch with very many pages ends up in one task.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,6 +42,10 @@ class Fetches:
     routed: DataFrame
     failed: DataFrame
 
+    def settled(self) -> Self:
+        """The same with the bars computed now, for a job that needs them several times."""
+        return replace(self, bars=checkpoint(self.bars))
+
     def newest_bars(self) -> DataFrame:
         """One bar per symbol and date, from the latest fetch that supplied it."""
         return keep_greatest(self.bars, BAR_KEY, ("fetched_at", *BAR_VALUES))

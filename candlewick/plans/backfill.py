@@ -40,7 +40,7 @@ def run_backfill(
     to the store, as are the causes of all failures.
     """
     windows = request_windows(requests)
-    fetches = feed_failover(requested_responses(payloads, windows), routes, formats)
+    fetches = feed_failover(requested_responses(payloads, windows), routes, formats).settled()
     store.create()
     with store.prices.stage(stamp(fetches.newest_bars(), now)) as reloaded:
         store.prices.merge(reloaded)

@@ -67,7 +67,7 @@ def run_daily(
     before = store.progress()
     last_bars = before.withColumnRenamed("last_date", "date")
     windows = fetch_windows(symbols, last_bars, as_utc(now).date())
-    fetches = feed_failover(scheduled_responses(payloads, windows), routes, formats)
+    fetches = feed_failover(scheduled_responses(payloads, windows), routes, formats).settled()
 
     with store.prices.stage(stamp(fetches.newest_bars(), now)) as loaded:
         store.prices.merge(loaded)
