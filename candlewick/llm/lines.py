@@ -12,13 +12,16 @@ comparing all pairs of every bucket would give.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.frames import broadcast_if_few, salted_join, skew_join
+from candlewick.frames import BROADCAST_ROWS, broadcast_if_few, salted_join, skew_join
 from candlewick.llm.documents import identity, unwrapped, wrapped
-from candlewick.llm.shingles import LineSimilarity
+from candlewick.llm.shingles import SKETCH, LineSimilarity
 from candlewick.llm.union_find import find, union_find
 from candlewick.scratch import materialize, temporary_folder
+from candlewick.session import setting
 
 _WHITE_SPACE = " \t\n\v\f\r"
+# Signatures make more groups in a task than the aggregate's fast hash table holds by default.
+_LARGE_FAST_TABLE = ("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "19")
 _PLACE = ("identity", "number")
 
 
@@ -53,10 +56,14 @@ def _cleaned(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
     lines = F.col("lines")
     staying = F.array_except(F.sequence(F.lit(0), F.array_size(lines) - 1), "removed")
     rebuilt = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    removed = _removed_lines(docs, alike)
+    # A number takes about a tenth of the space of a narrow row.
+    if (removed.agg(F.sum(1 + F.size("removed") / 10)).first()[0] or 0) <= BROADCAST_ROWS:
+        removed = F.broadcast(removed)
     # A generator binds the text, so that a filter on it does not rebuild it a second time.
     return (
         wrapped(docs)
-        .join(_removed_lines(docs, alike), "identity", "left")
+        .join(removed, "identity", "left")
         .withColumn("lines", F.when(F.isnotnull("removed"), F.split("document.text", "\n")))
         .withColumn("text", F.explode(F.array(F.coalesce(rebuilt, "document.text"))))
     )
@@ -72,14 +79,15 @@ def _removed_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
         .withColumn("line", F.xxhash64("content"))
     )
     with temporary_folder(docs.sparkSession, "lines") as folder:
-        tallies = F.count("*").alias("copies"), F.min("content").alias("content")
-        signed = materialize(alike.buckets(occurrences.groupBy("line").agg(*tallies)), folder)
-        entries = signed.select("line", F.explode("buckets").alias("bucket"))
+        tallies = (F.count("*") > 1).alias("is_copied"), F.min("content").alias("content")
+        with setting(docs.sparkSession, *_LARGE_FAST_TABLE):
+            signed = materialize(alike.buckets(occurrences.groupBy("line").agg(*tallies)), folder)
+        entries = signed.select("line", "bucket").dropna()
         shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
         shared = broadcast_if_few(materialize(shared, folder))
         members = materialize(entries.join(shared, "bucket", "semi"), folder)
 
-        copied = signed.where(F.col("copies") > 1).select("line", F.lit(False).alias("is_member"))
+        copied = signed.where("is_copied").select("line", F.lit(False).alias("is_member"))
         kinds = copied.union(members.select("line", F.lit(True))).groupBy("line")
         marked = materialize(kinds.agg(F.max("is_member").alias("is_member")), folder)
         at_stake = materialize(_narrowed(occurrences, marked), folder)
@@ -117,8 +125,8 @@ def _components(
 
     def verified(pairs: DataFrame) -> DataFrame:
         texts = pairs.join(contents, "node").join(contents.toDF("other", "other_content"), "other")
-        scored = materialize(alike.jaccard(texts, "content", "other_content"), folder)
-        return scored.where(F.col("similarity") >= alike.threshold).select("node", "other")
+        judged = materialize(alike.verify(texts, "content", "other_content"), folder)
+        return judged.where("is_alike").select("node", "other")
 
     members = members.join(suspects.select("line", "node", "copies"), "line")
     pivot = F.max(F.struct("copies", "line", "node")).node.alias("other")
@@ -141,19 +149,16 @@ def _remaining_pairs(
     """Once each, the pairs of a bucket that are in different components and may yet be alike."""
     memberships = rest.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
     lines = contents.join(rest, "node", "semi").withColumnRenamed("node", "line")
-    sketches = alike.bitmaps(lines).withColumnRenamed("line", "node").join(memberships, "node")
-    sketch = F.struct("node", "root", "strays", "size", "bitmap", "buckets").alias("one")
-    sketched = materialize(rest.join(sketches, "node").select("bucket", sketch), folder)
-
-    one, stray = F.col("one"), F.col("stray")
-    strays = sketched.where(one.strays).withColumnRenamed("one", "stray")
-    met = salted_join(sketched, strays, "bucket").where(
-        (one.root != stray.root)
-        & (~one.strays | (one.node < stray.node))
-        & alike.may_be_alike(one, stray)
-        & (F.array_min(F.array_intersect(one.buckets, stray.buckets)) >= F.col("bucket"))
-    )
-    return met.select(one.node.alias("node"), stray.node.alias("other"))
+    sketches = alike.sketches(lines).withColumnRenamed("line", "node").join(memberships, "node")
+    columns = ["node", "root", "strays", "buckets", *SKETCH]
+    sketched = materialize(rest.join(sketches, "node").select("bucket", *columns), folder)
+
+    strays = sketched.where("strays").toDF("bucket", *(f"other_{name}" for name in columns))
+    is_open = F.expr("root != other_root AND (NOT strays OR node < other_node)")
+    is_first_meeting = F.array_min(F.array_intersect("buckets", "other_buckets")) == F.col("bucket")
+    is_candidate = F.when(is_open & alike.may_be_alike("other_"), is_first_meeting).eqNullSafe(True)
+    met = salted_join(sketched, strays, "bucket").where(is_candidate)
+    return met.select("node", F.col("other_node").alias("other"))
 
 
 def _followers(suspects: DataFrame, forest: DataFrame) -> DataFrame:

@@ -1,33 +1,36 @@
 """Character shingles of lines, and the sketches by which similar lines are found.
 
 Rows are a ``line``, which is an integer key, and its ``content``. Everything here runs in the JVM.
+Lines are cut as UTF-16, in which a position can be reached without reading what precedes it; so an
+emoji or another character outside the basic plane counts as two.
 """
 
 import math
 import operator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Lines are cut as UTF-32, in which a character can be reached without reading those before it.
-_CHARACTER = 4
-_BITMAP_WORDS = 16
+SKETCH = ("size", *(f"bits{word}" for word in range(16)))
 
-# A placed hash has its group in its top bits, then its bin within the group, and then its value.
-_GROUP_BITS = 3
-_GROUP_SHIFT = 60
-_VALUE_BITS = 40
-_SHINGLES_PER_BIN = 3
+_ENCODING, _CHARACTER = "UTF-16LE", 2
+_DRAWS_PER_BIN = 3
+_BANDS_PER_GROUP = 2
+# A draw has its bin above its value, so XOR with a bin's number makes that bin's draws the least.
+_BIN_SHIFT = 48
+# The bytes whose recurrence shows that a line repeats itself.
+_PROBE = 32
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
     """Lines are alike if their sets of ``shingle_chars`` characters reach a Jaccard ``threshold``.
 
-    Such a pair shares one of the ``bands`` with a chance of ``1 - (1 - s ** rows) ** bands`` at
-    similarity ``s``: by default 99.5% at the threshold, and 99.998% at 0.9.
+    Such a pair shares one of the ``bands`` with a chance of about ``1 - (1 - s ** rows) ** bands``
+    at similarity ``s``: by default over 99% at the threshold, and 99.99% at 0.9.
     """
 
     threshold: float = 0.8
@@ -36,89 +39,95 @@ class LineSimilarity:
     rows: int = 4
 
     def buckets(self, lines: DataFrame) -> DataFrame:
-        """The rows with ``buckets``, the hashes of their signatures' bands, for their content.
-
-        The signature is a one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is
-        hashed once, into one of the bins, and each bin keeps its least hash. An empty bin borrows
-        from the bin whose number is nearest under XOR. A long line's least hashes are nearly always
-        small ones, so its large ones are discarded at once, but for one that makes sure of a row.
-        Bins are reduced a group at a time, with few minimums per shingle. If the lines are
-        partitioned by key, nothing is shuffled.
+        """The rows without their content, once for each ``bucket``: a band of their signature.
+
+        The signature is the fast MinHash sketch of Dahlgaard, Knudsen and Thorup (2017). In each
+        round a shingle is hashed once, to a bin and a value, and each bin keeps its least value of
+        the earliest round. A few draws per bin nearly always settle it, so a short line takes
+        several rounds, and a long one needs only the small values of the first. A band with two
+        empty bins has a null bucket. If the lines are partitioned by key, nothing is shuffled.
         """
-        keys, hashed = lines.drop("content").columns, F.col("hash")
-        groups, bins = 1 << _GROUP_BITS, math.ceil(self.bands * self.rows / 2**_GROUP_BITS)
-        share = _SHINGLES_PER_BIN * groups * bins / self._rough_size(F.col("content"))
-        limit = F.least(share * 2**_VALUE_BITS, F.lit(2**_VALUE_BITS)).cast("long")
-
-        value, group = F.shiftrightunsigned(hashed, 64 - _VALUE_BITS), hashed.bitwiseAND(groups - 1)
-        own_bin = F.shiftright(hashed.bitwiseAND(0xFFFFFF), _GROUP_BITS).cast("int") % bins
-        placed = F.shiftleft(group, _GROUP_SHIFT) + own_bin * F.lit(2**_VALUE_BITS) + value
-        in_group = {f"bin{n}": F.min(placed.bitwiseXOR(n << _VALUE_BITS)) for n in range(bins)}
-        by_group = (
-            lines.select(*keys, limit.alias("limit"), F.encode("content", "UTF-32").alias("wide"))
-            .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .withColumn("hash", self._hash(F.col("wide"), F.col("start")))
+        keys, wide, hashed = lines.drop("content").columns, F.col("wide"), F.col("hash")
+        groups, bins = math.ceil(self.bands / _BANDS_PER_GROUP), _BANDS_PER_GROUP * self.rows
+        limit = (2**32 * _DRAWS_PER_BIN * groups * bins / self._rough_size(wide)).cast("long")
+
+        def pick(shift: int, choices: int) -> Column:
+            return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(0xFFFF) * choices, 16)
+
+        value = F.shiftleft("round", 32) + F.shiftrightunsigned(hashed, 32)
+        # Generators bind values that a filter would compute again. The first shingle always passes,
+        # so that no line is lost. Groups are numbered far apart, for the aggregate's hash table.
+        draws = (
+            lines.select(*keys, F.encode("content", _ENCODING).alias("wide"))
+            .withColumn("limit", F.explode(F.array(limit)))
+            .withColumn("round", F.explode(F.sequence(F.lit(0), F.shiftright("limit", 32))))
+            .withColumn("start", F.explode(self._starts(wide)))
+            .withColumn("hash", F.xxhash64("round", self._shingle(wide, F.col("start"))))
+            .select(*keys, "limit", "round", "start", F.explode(F.array("hash")).alias("hash"))
             .where((value < F.col("limit")) | (F.col("start") == 1))
-            .groupBy(*keys, group)
-            .agg(*(least.alias(name) for name, least in in_group.items()))
+            .withColumn("group", pick(0, groups) * 0x9E3779B1)
+            .withColumn("draw", F.shiftleft(pick(16, bins), _BIN_SHIFT).bitwiseOR(value))
         )
-        masks = [n << _GROUP_SHIFT for n in range(groups)]
-        signature = [F.min(F.col(name).bitwiseXOR(mask)) for name in in_group for mask in masks]
-        bands = [
-            F.xxhash64(F.lit(band), *signature[band * self.rows : (band + 1) * self.rows])
-            for band in range(self.bands)
-        ]
-        return by_group.groupBy(*keys).agg(F.array(*bands).alias("buckets"))
-
-    def bitmaps(self, lines: DataFrame) -> DataFrame:
-        """Each ``line`` with its set's ``size`` and a ``bitmap``; each shingle flips a bit."""
-        hashed = F.col("hash")
-        word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+        least = [F.min(F.col("draw").bitwiseXOR(own << _BIN_SHIFT)) for own in range(bins)]
+        bands = []
+        for number, band in enumerate(batched(least, self.rows)):
+            empty = reduce(operator.add, ((one >= 1 << _BIN_SHIFT).cast("int") for one in band))
+            bands.append(F.when(empty < 2, F.xxhash64("group", F.lit(number), *band)))
+        grouped = draws.groupBy(*keys, "group").agg(F.array(*bands).alias("buckets"))
+        return grouped.select(*keys, F.explode_outer("buckets").alias("bucket"))
+
+    def sketches(self, lines: DataFrame) -> DataFrame:
+        """Each ``line`` with its set's ``size`` and a bitmap in which each shingle flips a bit."""
+        size, *words = SKETCH
+        word = F.shiftright("hash", 6).bitwiseAND(len(words) - 1)
         bit = F.expr("shiftleft(1L, int(hash & 63))")
-        words = [F.bit_xor(F.when(word == own, bit).otherwise(0)) for own in range(_BITMAP_WORDS)]
-        members = F.explode(F.array_distinct(self._hashes(F.col("content")))).alias("hash")
-        by_line = lines.select("line", members).groupBy("line")
-        return by_line.agg(F.count("*").alias("size"), F.array(*words).alias("bitmap"))
+        bitmap = [F.zeroifnull(F.bit_xor(F.when(word == own, bit))) for own in range(len(words))]
+        hashes = self._hashes(F.encode("content", _ENCODING))
+        members = lines.select("line", F.explode(F.array_distinct(hashes)).alias("hash"))
+        return members.groupBy("line").agg(F.count("*"), *bitmap).toDF("line", size, *words)
 
-    def may_be_alike(self, one: Column, other: Column) -> Column:
-        """False only for two structs of :meth:`bitmaps` that are certainly not alike.
+    def may_be_alike(self, other: str) -> Column:
+        """False only if two :meth:`sketches`, one's names prefixed by ``other``, cannot be alike.
 
         Every bit in which the bitmaps differ takes a shingle that just one of the lines has.
         """
-        words = (one.bitmap[word].bitwiseXOR(other.bitmap[word]) for word in range(_BITMAP_WORDS))
-        unshared = reduce(operator.add, map(F.bit_count, words))
-        allowed = (one.size + other.size) * ((1 - self.threshold) / (1 + self.threshold))
+        sizes, *words = ((F.col(name), F.col(other + name)) for name in SKETCH)
+        unshared = reduce(operator.add, (F.bit_count(one.bitwiseXOR(two)) for one, two in words))
+        allowed = operator.add(*sizes) * ((1 - self.threshold) / (1 + self.threshold))
         return unshared <= F.ceil(allowed)
 
-    def jaccard(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
-        """The rows with the exact ``similarity`` of two text columns in place of these."""
-        hashed = pairs.withColumns({name: self._hashes(F.col(name)) for name in (one, other)})
-        similarity = F.size(F.array_intersect(one, other)) / F.size(F.array_union(one, other))
-        return hashed.withColumn("similarity", similarity).drop(one, other)
-
-    def _rough_size(self, content: Column) -> Column:
-        """About how many distinct shingles a line has: its length over how often some recur."""
-        length = F.length(content)
+    def verify(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """The rows with ``is_alike``, by the exact similarity, in place of two text columns.
 
-        def occurrences(at: float) -> Column:
-            shingle = F.substring(content, (length * at).cast("int"), self.shingle_chars)
-            covered = F.octet_length(content) - F.octet_length(F.replace(content, shingle))
-            return F.try_divide(covered, F.octet_length(shingle))
+        The union is only built if counting every shingle as distinct does not already suffice.
+        """
+        sets = {name: self._hashes(F.encode(name, _ENCODING)) for name in (one, other)}
+        shared = F.col("shared")
+        unions = F.size(one) + F.size(other) - shared, F.size(F.array_union(one, other))
+        certain, exact = (shared / union >= self.threshold for union in unions)
+        hashed = pairs.withColumns(sets)
+        compared = hashed.withColumn("shared", F.size(F.array_intersect(one, other)))
+        return compared.withColumn("is_alike", certain | exact).drop(one, other, "shared")
+
+    def _rough_size(self, wide: Column) -> Column:
+        """A line's distinct shingles: its positions, unless it is short or repeats itself."""
+        size = F.octet_length(wide)
+        middle = F.shiftright(size, 1)
+        recurs = F.contains(F.substring(wide, middle + 1, size), F.substring(wide, middle, _PROBE))
+        counted = F.when((size < 3 * _PROBE) | recurs, F.size(F.array_distinct(self._hashes(wide))))
+        return counted.otherwise(F.greatest(size / _CHARACTER - self.shingle_chars + 1, F.lit(1)))
+
+    def _hashes(self, wide: Column) -> Column:
+        """All of a line's shingles. The fold over nothing names the bytes without copying them."""
 
-        return (length + 1) / F.greatest(*map(occurrences, (0.2, 0.6)))
+        def hashes(named: Column) -> Column:
+            return F.transform(self._starts(named), lambda at: F.xxhash64(self._shingle(named, at)))
 
-    def _hashes(self, content: Column) -> Column:
-        """All of a line's shingles. The fold over nothing names the bytes without copying them."""
-        return F.aggregate(
-            F.array(),
-            F.encode(content, "UTF-32"),
-            lambda wide, _: wide,
-            lambda wide: F.transform(self._starts(wide), lambda start: self._hash(wide, start)),
-        )
+        return F.aggregate(F.array(), wide, lambda named, _: named, hashes)
 
     def _starts(self, wide: Column) -> Column:
         last = F.octet_length(wide) - self.shingle_chars * _CHARACTER + 1
         return F.sequence(F.lit(1), F.greatest(last, F.lit(1)), F.lit(_CHARACTER))
 
-    def _hash(self, wide: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(wide, start, self.shingle_chars * _CHARACTER))
+    def _shingle(self, wide: Column, start: Column) -> Column:
+        return F.substring(wide, start, self.shingle_chars * _CHARACTER)

@@ -20,7 +20,8 @@ def union_find(links: DataFrame) -> DataFrame:
         edges = materialize(_downhill(links), folder)
         forest = edges.limit(0)
         while size := edges.count():
-            few = size <= BROADCAST_ROWS
+            # The links dwindle fast, and a task for every few of them would be mostly overhead.
+            edges, few = edges.coalesce(size // BROADCAST_ROWS + 1), size < BROADCAST_ROWS
             hooks = _flattened(edges.groupBy("node").agg(F.min("root").alias("root")), few, folder)
             lookup = F.broadcast(hooks) if few else hooks
             forest = find(forest, "root", lookup).union(hooks)
@@ -48,6 +49,6 @@ def _flattened(hooks: DataFrame, few: bool, folder: str) -> DataFrame:
     while True:
         lookup = F.broadcast(hooks) if few else hooks
         jumped = find(hooks.withColumn("before", F.col("root")), "root", lookup)
-        if not jumped.where(F.col("root") != F.col("before")).count():
+        if jumped.where(F.col("root") != F.col("before")).isEmpty():
             return hooks
         hooks = materialize(jumped.drop("before"), folder)

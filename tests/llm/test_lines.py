@@ -15,7 +15,8 @@ ALIKE = LineSimilarity()
 
 
 def shingles(line):
-    return {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
+    wide = line.encode("utf-16-le")
+    return {wide[at : at + 16] for at in range(0, max(len(wide) - 15, 1), 2)}
 
 
 def jaccard(one, other):
@@ -27,6 +28,12 @@ def line_frame(spark, lines):
     return spark.createDataFrame(pa.table({"line": range(len(lines)), "content": lines}))
 
 
+def buckets_of(spark, lines):
+    signed = ALIKE.buckets(line_frame(spark, lines)).groupBy("line")
+    found = by_id(signed.agg(F.collect_list("bucket").alias("buckets")), "buckets")
+    return [set(found[at]) for at in range(len(lines))]
+
+
 def plain_dedup(rows, buckets):
     """Compares all pairs of lines that share a bucket."""
     lines = [(key, line) for key, text in rows if text is not None for line in text.split("\n")]
@@ -51,8 +58,7 @@ def test_components_are_those_of_all_pairs_in_all_buckets(spark):
     rows = odd_corpus(*("\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)))
 
     distinct = list({line for _, text in rows for line in (text or "").split("\n")})
-    signed = by_id(ALIKE.buckets(line_frame(spark, distinct)), "buckets")
-    buckets = {line: set(signed[at]) for at, line in enumerate(distinct)}
+    buckets = dict(zip(distinct, buckets_of(spark, distinct)))
     assert rows_of(dedup_lines(documents(spark, rows))) == list(plain_dedup(rows, buckets))
 
 
@@ -60,10 +66,10 @@ def test_banding_finds_pairs_at_the_threshold_and_no_strangers(spark):
     originals = [prose(n, 15 + n % 80) for n in range(4000)]
     pairs = [(line, edited(line, n, 1 + len(line) // 150)) for n, line in enumerate(originals)]
     close = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) < 0.83]
-    signed = by_id(ALIKE.buckets(line_frame(spark, sum(close, ()))), "buckets")
+    signed = buckets_of(spark, sum(close, ()))
 
     def collisions(step):
-        return sum(bool({*signed[n]} & {*signed[n + step]}) for n in range(2, len(signed), 2))
+        return sum(bool(signed[n] & signed[n + step]) for n in range(2, len(signed), 2))
 
     assert len(close) > 500 and collisions(1) >= 0.99 * len(close) and collisions(-1) == 0
 
@@ -71,17 +77,17 @@ def test_banding_finds_pairs_at_the_threshold_and_no_strangers(spark):
 def test_banding_finds_shortened_lines_and_lines_that_repeat_themselves(spark):
     shortened = [(prose(n, 200), prose(n, 164)) for n in range(500)]
     repeating = [(f"{prose(n, 5)} " * 40, f"{prose(n, 5)} " * 500) for n in range(100)]
-    signed = by_id(ALIKE.buckets(line_frame(spark, sum(shortened + repeating, ()))), "buckets")
-    met = [bool({*signed[n]} & {*signed[n + 1]}) for n in range(0, len(signed), 2)]
+    signed = buckets_of(spark, sum(shortened + repeating, ()))
+    met = [bool(signed[n] & signed[n + 1]) for n in range(0, len(signed), 2)]
     assert sum(met[:500]) >= 0.98 * 500 and all(met[500:])
 
 
 def test_the_bitmap_bound_spares_every_link_and_few_others(spark):
     lines = [edited(prose(1, 60), n, changes=n % 12) for n in range(60)]
-    sketches = ALIKE.bitmaps(line_frame(spark, lines)).select(F.struct("*").alias("one"))
-    one, other = F.col("one"), F.col("other")
-    pairs = sketches.join(sketches.toDF("other"), one.line < other.line)
-    bounded = pairs.select(one.line, other.line, ALIKE.may_be_alike(one, other))
+    sketches = ALIKE.sketches(line_frame(spark, lines))
+    others = sketches.toDF(*(f"other_{name}" for name in sketches.columns))
+    pairs = sketches.join(others, F.expr("line < other_line"))
+    bounded = pairs.select("line", "other_line", ALIKE.may_be_alike("other_"))
     for a, b, possible in bounded.collect():
         similarity = jaccard(shingles(lines[a]), shingles(lines[b]))
         assert similarity > 0.7 if possible else similarity < 0.8
