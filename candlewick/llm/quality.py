@@ -31,7 +31,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_symbols_per_word: float = 0.5
+    max_symbols_per_word: float = 0.1
     max_repeated_line_share: float = 0.5
     max_capital_share: float = 0.5
     max_host_rate: float = 0.5

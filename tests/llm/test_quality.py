@@ -49,8 +49,8 @@ def test_documents_labelled_good_are_kept_and_junk_is_not(spark, sample_folder):
     judged = queries.quality_rules(spark, sample_folder).where("NOT base_failed")
     labelled = judged.join(queries.read_table(spark, sample_folder, "labels"), "doc_id")
     outcomes = Counter(rows_of(labelled, "quality", "kept"))
-    assert outcomes[1, False] <= 0.02 * outcomes[1, True]
-    assert outcomes[0, False] > 3 * outcomes[1, False]
+    assert outcomes[1, False] <= 0.01 * outcomes[1, True]
+    assert outcomes[0, True] <= 0.1 * outcomes[0, False]
 
 
 def test_each_rule_has_its_name(spark):
