@@ -25,10 +25,9 @@ class Ledger:
         self._table = KeyedTable(spark, path, Layout(ENTRIES, ("symbol",), buckets=buckets))
 
     def doubt(self, rows: DataFrame) -> None:
-        """Note that the symbols of these rows are about to change."""
+        """Note that the symbols of these rows, known or new, are about to change."""
         if self._table.has_rows():
-            sound = self._table.read().where(F.col("recent").isNotNull())
-            self._table.upsert(self._unsound(sound.join(rows, "symbol", "semi").select("symbol")))
+            self._table.upsert(self._unsound(rows.select("symbol")))
 
     def entries(self, prices: KeyedTable, signals: KeyedTable) -> DataFrame:
         """A copy of all rows with each symbol's ``last_date``. Only unsound ones are looked up."""

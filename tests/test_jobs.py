@@ -174,10 +174,10 @@ def test_a_later_run_reads_only_recent_periods_until_a_symbol_is_written_to(spar
     bars = old + series("AAA", [*CLOSES, 3]) + [bar("YOUNG", jan(1), 1), bar("YOUNG", jan(8), 3)]
     assert_store_holds(store, bars)
 
-    late = bar("GONE", jan(-700), 5)
-    store.prices.upsert(frame(spark, [late]))
-    daily(store, [])
-    assert_store_holds(store, [*bars, late])
+    others = [bar("GONE", jan(-700), 5), bar("NEW", jan(2), 1)]
+    store.prices.upsert(frame(spark, others))
+    daily(store, [response("NEW", "csv", csv_body({1: 7, 2: 7}))], ("NEW",))
+    assert_store_holds(store, bars + others)
 
 
 def test_a_backfill_rewrites_one_bucket_and_a_repeat_no_signal(spark, store):
