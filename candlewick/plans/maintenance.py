@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from candlewick.operators.bars import conform_bars, stamp
 from candlewick.operators.signal_updates import changed_signals, corrected_labels, pending_signals
 from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
-from candlewick.schemas import BAR_KEY, SIGNAL_KEY
 from candlewick.scratch import checkpoint
 from candlewick.sources.store import Store
 from candlewick.sources.tables import KeyedTable
@@ -54,11 +53,13 @@ def update_signals(
     signals = store.signals.read_since(scope)
     written = store.signals.upsert(pending_signals(bars, signals, lengths, now, label_by_bars))
 
+    dated = scope.unionByName(bars, allowMissingColumns=True).withColumn("surplus", F.lit(0))
     if label_by_bars:
         # A label may have passed over a signal row without a bar, which a repair would not do.
-        renewed = store.signals.read_since(scope).where("as_of >= first").select(*SIGNAL_KEY)
-        scope = scope.join(renewed.subtract(bars.select(*BAR_KEY)), "symbol", "anti")
-    store.ledger.vouch(_ledger_rows(scope, bars, 2 * lengths.longest), before)
+        renewed = store.signals.read_since(scope).where("as_of >= first")
+        dated = dated.withColumn("surplus", -F.col("renew").cast("int"))
+        dated = dated.unionByName(renewed.withColumn("surplus", F.lit(1)), allowMissingColumns=True)
+    store.ledger.vouch(_ledger_rows(dated, 2 * lengths.longest), before)
     return written
 
 
@@ -98,11 +99,12 @@ def merge_batch(
     return changes
 
 
-def _ledger_rows(scope: DataFrame, bars: DataFrame, depth: int) -> DataFrame:
-    """A symbol has at most 366 dates a year, so they fit into one row."""
-    latest_first = F.sort_array(F.collect_list("date"), asc=False).alias("dates")
-    dated = scope.join(bars.groupBy("symbol").agg(latest_first), "symbol", "left")
-    dates = F.coalesce("dates", F.array())
-    complete = F.col("all") & (F.size(dates) <= depth)
-    recent = F.reverse(F.slice(dates, 1, depth))
-    return dated.select("symbol", recent.alias("recent"), complete.alias("complete"))
+def _ledger_rows(dated: DataFrame, depth: int) -> DataFrame:
+    """Entries for the symbols without surplus signals. One row holds all of a symbol's dates."""
+    symbols = dated.groupBy("symbol", "all").agg(
+        F.sort_array(F.collect_list("date"), asc=False).alias("dates"),
+        F.zeroifnull(F.sum("surplus")).alias("surplus"),
+    )
+    recent = F.reverse(F.slice("dates", 1, depth)).alias("recent")
+    complete = (F.col("all") & (F.size("dates") <= depth)).alias("complete")
+    return symbols.where(F.col("surplus") == 0).select("symbol", recent, complete)

@@ -180,6 +180,16 @@ def test_a_later_run_reads_only_recent_periods_until_a_symbol_is_written_to(spar
     assert_store_holds(store, bars + others)
 
 
+def test_a_label_that_passed_over_a_signal_without_a_bar_is_repaired_later(spark, store):
+    store.signals.rewrite(frame(spark, RETIRED[1:2], SIGNALS))
+    before, loaded = store.progress(), frame(spark, [bar("AAA", jan(day), 5) for day in (1, 3)])
+    store.prices.upsert(loaded)
+    update_signals(store, before, loaded, now=NOW, label_by_bars=True)
+    assert rows_of(store.signals.read(), "as_of", "next_day_signal")[0] == (jan(1), "SELL")
+    daily(store, [])
+    assert rows_of(store.signals.read(), "as_of", "next_day_signal")[0] == (jan(1), "BUY")
+
+
 def test_a_backfill_rewrites_one_bucket_and_a_repeat_no_signal(spark, store):
     bars = [row for n in range(20) for start in (-800, 1) for row in series(f"S{n}", CLOSES, start)]
     seed(store, bars)
