@@ -24,7 +24,7 @@ from candlewick.llm.buffers import (
     spread,
 )
 from candlewick.llm.documents import identity
-from candlewick.llm.packets import Records, buckets_for, exchange, pack, select, unpack
+from candlewick.llm.packets import Records, buckets_for, exchange, received, select
 from candlewick.scratch import materialize
 
 NO_ID = np.iinfo(np.int64).max
@@ -66,8 +66,7 @@ def shared_windows(texts: DataFrame, window: int) -> DataFrame:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = buckets_for(2 * size // (window - _gram(window) + 2))
     grouped = exchange(texts, partial(_anchor_records, window), ["anchor", "copy"], buckets)
-    shared = grouped.applyInArrow(_shared_records, "payload binary")
-    by_owner = exchange(shared, lambda rows: map(unpack, rows[0].to_pylist()), ["owner"], buckets)
+    by_owner = exchange(grouped, _shared_records, ["owner"], buckets)
     return by_owner.applyInArrow(_marks, "owner long, marks binary")
 
 
@@ -150,15 +149,15 @@ def _stretches(docs: pa.RecordBatch, window: int) -> Records:
     return select(records, starts < limits[rows])
 
 
-def _shared_records(packets: pa.Table) -> pa.Table:
-    records = unpack(*packets["payload"].to_pylist())
+def _shared_records(packets: pa.Table) -> Iterator[Records]:
+    records = received(packets)
     shared = select(records, _compare(records, records.pop("known"))[0])
     tagged = {name: shared[name] for name in ("owner", "start", "windows")}
-    return pa.table({"payload": [pack({**tagged, "tag": shared["anchor"].astype(np.uint32)})]})
+    yield {**tagged, "tag": shared["anchor"].astype(np.uint32)}
 
 
 def _marks(packets: pa.Table) -> pa.Table:
-    records = unpack(*packets["payload"].to_pylist())
+    records = received(packets)
     records = select(records, np.argsort(records["owner"]))
     stretches = np.rec.fromarrays([records[name] for name in _STRETCH.names], _STRETCH)
     firsts = np.flatnonzero(run_starts(records["owner"]))

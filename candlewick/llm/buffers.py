@@ -124,6 +124,20 @@ def equal_pairs(keys: np.ndarray, ordered: np.ndarray) -> tuple[np.ndarray, np.n
     return np.repeat(np.arange(len(keys)), counts), spread(first, counts)
 
 
+def equal_rows(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal rows together, and where in it each distinct row begins.
+
+    Sorting by a hash is several times quicker, and is enough unless two of the hashes collide.
+    """
+    hashes = mix(*columns)
+    order = np.argsort(hashes)
+    firsts = np.flatnonzero(run_starts(*(column[order] for column in columns)))
+    if not run_starts(hashes[order[firsts]]).all():
+        order = np.lexsort(columns)
+        firsts = np.flatnonzero(run_starts(*(column[order] for column in columns)))
+    return order, firsts
+
+
 def mix(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of integer columns, by the steps of the SplitMix64 finalizer."""
     hashes = np.full(len(columns[0]), 0x9E3779B97F4A7C15, np.uint64)

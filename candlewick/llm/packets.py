@@ -12,7 +12,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql import functions as F
 
 from candlewick.llm.buffers import mix, run_starts
 

@@ -1,6 +1,6 @@
 """Rank suffixes by distributed prefix doubling, as far as a window reaches.
 
-A suffix's first rank is its first eight bytes. Each round pairs the rank at a position with the one
+A suffix's first rank is its first 16 bytes. Each round pairs the rank at a position with the one
 at a growing offset; Spark sorts these pairs, and equal ones get one new rank, the least position
 among them. A suffix that is alone in its rank is unique and leaves the later rounds (Manber and
 Myers, 1993; Dementiev et al., 2008). After the round that reaches the window's length, suffixes of
@@ -27,7 +27,7 @@ from candlewick.llm.anchors import NO_ID, WORD_BYTES, leading_bytes, read_marks,
 from candlewick.llm.buffers import (
     as_lists,
     bounds_of,
-    mix,
+    equal_rows,
     owners,
     raw_bytes,
     run_starts,
@@ -38,6 +38,7 @@ from candlewick.llm.buffers import (
 from candlewick.llm.packets import pack, unpack
 from candlewick.scratch import materialize
 
+_FIRST_WIDTH = 2 * WORD_BYTES
 # A position is its task's number, its block's within the task, and its offset within the block.
 _BLOCK_BITS = 16
 _OFFSET_BITS = 23
@@ -49,7 +50,7 @@ Step = tuple[int, int]
 
 def later_windows(pieces: DataFrame, window: int, folder: str) -> DataFrame:
     """As ``identity``, ``start`` and ``end``: the runs of windows that a smaller owner also has."""
-    widths = [min(WORD_BYTES, window)]
+    widths = [min(_FIRST_WIDTH, window)]
     while len(widths) == 1 or widths[-1] < window:
         widths.append(min(2 * widths[-1], window))
     steps = list(pairwise(widths))
@@ -90,11 +91,12 @@ class _Block:
         self.speakers = self.offsets + stored.get("speakers", 0)
         self.ranks = self.offsets + stored["ranks"] if "ranks" in stored else None
 
-    def pairs(self, at: np.ndarray, step: Step) -> tuple[np.ndarray, np.ndarray]:
+    def pairs(self, at: np.ndarray, step: Step) -> list[np.ndarray]:
         """The two ranks that together cover a step's new width from each of the positions."""
-        width, new_width = step
-        ranks = leading_bytes(self.data, width).view(np.int64) if self.ranks is None else self.ranks
-        return ranks[at], ranks[at + new_width - width]
+        ranks = self.ranks
+        if ranks is None:
+            ranks = leading_bytes(self.data, min(step[0], WORD_BYTES)).view(np.int64)
+        return [ranks[at + offset] for offset in _offsets(step)]
 
     def elect(self, is_shared: np.ndarray, step: Step) -> pa.RecordBatch | pa.Table:
         """The block's state with a speaker for each distinct pair of two ranks that are shared.
@@ -103,9 +105,8 @@ class _Block:
         """
         at = window_starts(self.bounds, step[1])
         at = at[is_shared[at] & is_shared[at + step[1] - step[0]]]
-        at = at[np.argsort(mix(*self.pairs(at, step)))]
-        firsts = np.flatnonzero(run_starts(*self.pairs(at, step)))
-        speakers = np.full(len(self.data), -1)
+        order, firsts = equal_rows(self.pairs(at, step))
+        at, speakers = at[order], np.full(len(self.data), -1)
         speakers[at] = np.repeat(np.minimum.reduceat(at, firsts), np.diff(firsts, append=len(at)))
         stored = {"speakers": (speakers - self.offsets).astype(np.int32)}
         if self.ranks is not None:
@@ -129,6 +130,13 @@ class _Block:
         return least
 
 
+def _offsets(step: Step) -> list[int]:
+    """Where the numbers of a pair lie. A first rank is the bytes themselves, and may take two."""
+    width, new_width = step
+    parts = {0, max(width - WORD_BYTES, 0)} if width <= _FIRST_WIDTH else {0}
+    return sorted({start + part for start in (0, new_width - width) for part in parts})
+
+
 def _blocks(step: Step, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << _BLOCK_BITS)
     for batch in batches:
@@ -154,7 +162,8 @@ def _sorted_pairs(states: DataFrame, step: Step, window: int) -> DataFrame:
     The last round needs no further position, and ranks by the least owner instead.
     """
     is_last = step[1] == window
-    names = ["left", "right", "position", "owner"][: 3 + is_last]
+    pair = [f"at{offset}" for offset in _offsets(step)]
+    names = [*pair, "position", "owner"] if is_last else [*pair, "position"]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,7 +174,7 @@ def _sorted_pairs(states: DataFrame, step: Step, window: int) -> DataFrame:
                 yield pa.record_batch([*block.pairs(at, step), block.origin + at, *least], names)
 
     pairs = states.mapInArrow(send, ", ".join(f"{name} long" for name in names))
-    equal = Window.partitionBy("left", "right")
+    equal = Window.partitionBy(*pair)
     rank, senders = F.min(names[-1]).over(equal), F.count("*").over(equal)
     ranked = pairs.select("position", rank.alias("rank"), senders.alias("senders"))
     return ranked.where(F.col("senders") > 1).drop("senders")

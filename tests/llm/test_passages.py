@@ -62,10 +62,10 @@ def test_the_query_matches_all_windows(spark, sample_folder, tmp_path, small_blo
     assert_same_rows(queries.repeated_passages(spark, folder), expected)
 
 
-@pytest.mark.parametrize("window", [5, 19])
+@pytest.mark.parametrize("window", [5, 11, 70])
 def test_texts_of_few_letters_with_odd_ids(spark, small_blocks, window):
     chooser = random.Random(window)
-    letters = ["a", "b", "\0", "é", "ab" * 5] if window > 8 else "abcdef\0"
+    letters = ["a", "b", "\0", "é", "ab" * (window // 4)] if window > 8 else "abcdef\0"
     texts = ["".join(chooser.choices(letters, k=chooser.randrange(90))) for _ in range(150)]
     rows = [(chooser.choice([None, -(2**40), *range(60)]), text) for text in texts]
     rows += rows[:5]
