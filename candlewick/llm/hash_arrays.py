@@ -1,9 +1,11 @@
 """A read-only map from 64-bit hashes to rows of integers, as sorted arrays in shared files.
 
-Each shard is an uncompressed Arrow file with the sorted hashes of one range. Few rows of counts are
-distinct, so a hash has only a short code, which numbers a row of the shard's own table. Where the
-folder is mounted on the executors the files are memory-mapped, so that all workers of a machine
-share one copy of the pages in use. From other file systems, shards are read as they are needed.
+Each shard is an uncompressed Arrow file with the sorted hashes of one range, and a directory of
+where each small cell of that range begins, so that a search touches few pages. Few rows of counts
+are distinct, so a hash has only a short code, which numbers a row of the shard's own table.
+
+Where the folder is mounted on the executors the files are memory-mapped, so that all workers of a
+machine share one copy of the pages in use. From other file systems, shards are read as needed.
 """
 
 import os
@@ -16,12 +18,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 
-from candlewick.llm.buffers import mix, run_starts
+from candlewick.llm.buffers import bounds_of, mix, run_starts
 from candlewick.llm.packets import Records, bucket_of, select
 
 # How many shards a worker keeps open if they are mapped, and if they had to be read.
 _MAPPED_SHARDS = 4096
 _READ_SHARDS = 8
+_HASHES_PER_CELL = 24
 
 
 def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Records) -> None:
@@ -31,7 +34,9 @@ def write_shard(folder: str, shard: int, hashes: np.ndarray, values: Records) ->
     examples = np.zeros(codes.max() + 1, np.int64)
     examples[codes] = np.arange(len(codes))
     codes = codes.astype(np.min_scalar_type(codes.max()))
-    arrays = {"hashes": hashes[order], "codes": codes[order], **select(values, examples)}
+    hashes, codes, rows = hashes[order], codes[order], select(values, examples)
+    directory = bounds_of(np.bincount(_cells(hashes, hashes))).astype(np.int32)
+    arrays = {"hashes": hashes, "directory": directory, "codes": codes, **rows}
     batch = pa.record_batch(
         {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
     )
@@ -67,7 +72,7 @@ class HashArrays:
             if (number := int(shards[start])) in absent:
                 continue
             shard, keys = self._shard(number), wanted[start:end]
-            places = np.searchsorted(shard["hashes"][:-1], keys)
+            places = _search(shard, keys)
             is_known = shard["hashes"][places] == keys
             found["slot"][start:end] = (places * self.shards + number + 1) * is_known
             codes = shard["codes"][places].astype(np.intp)
@@ -93,6 +98,21 @@ class HashArrays:
         return self._open[number]
 
 
+def _cells(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    width = int(hashes[-1] - hashes[0]) // (len(hashes) // _HASHES_PER_CELL + 2) + 1
+    return ((keys - hashes[0]) // np.uint64(width)).view(np.int64)
+
+
+def _search(shard: Records, keys: np.ndarray) -> np.ndarray:
+    """Where each key is, if anywhere. All keys bisect their cells in step."""
+    hashes, directory = shard["hashes"], shard["directory"]
+    cells = _cells(hashes, keys)
+    places, ends = (directory.take(at, mode="clip").astype(int) for at in (cells, cells + 1))
+    for bit in reversed(range(int((ends - places).max()).bit_length())):
+        places += (hashes.take(places + 2**bit, mode="clip") <= keys) * 2**bit
+    return np.minimum(places, len(hashes) - 1)
+
+
 def _locate(folder: str, shard: int) -> tuple[FileSystem, str]:
     location = f"{folder}/{shard:08d}.arrow"
     if urlparse(location).scheme:

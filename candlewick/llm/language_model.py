@@ -87,9 +87,10 @@ class KneserNeyModel:
     def score(self, texts: pa.Array, pseudo_count: float) -> pa.Array:
         """The fields of ``lm`` in :func:`score_documents`, but for the perplexity."""
         order, words = len(self.grams), self.words
-        numbers, counts, bounds = _numbered_tokens(texts, words.arrays)
-        padded, starts = _padded(numbers, bounds, order)
-        ends = starts + order - 1
+        hashes, tokens, bounds = _tokens(texts)
+        numbers, counts = _numbered(hashes, words.arrays)
+        padded, starts = _padded(tokens, bounds, order)
+        ends, ending_here = starts + order - 1, [numbers[padded]]
 
         unigrams = self.grams[0]
         once, twice = unigrams.spectrum[:2]
@@ -97,10 +98,14 @@ class KneserNeyModel:
         contexts, context_rows = np.array([[unigrams.total], [once], [twice], [often]]), 0
         chances = np.full(len(ends), 1 / (words.distinct + 1))
         for length, table in enumerate(self.grams, 1):
-            ending_here = [np.roll(padded, back) for back in reversed(range(length))]
-            found, rows = table.arrays.look_up(mix(*ending_here))
-            count = found["count"][rows[ends]]
-            kept = count - np.array([0, *table.discounts])[np.minimum(count, 3)]
+            if length == 1:
+                found, rows = table.arrays.look_up(mix(numbers))
+                rows = rows[padded]
+            else:
+                ending_here.insert(0, np.roll(ending_here[0], 1))
+                found, rows = table.arrays.look_up(mix(*ending_here))
+            count = found["count"]
+            kept = (count - np.take([0, *table.discounts], count, mode="clip"))[rows[ends]]
             total, *followers = contexts
             freed = sum(discount * many for discount, many in zip(table.discounts, followers))
             total, freed = total[context_rows], freed[context_rows]
@@ -114,8 +119,8 @@ class KneserNeyModel:
         plain = (counts + pseudo_count) / (words.total + pseudo_count * (words.distinct + 1))
         fields = {
             "n_tokens": np.diff(bounds),
-            "n_known": per_text(counts > 0).astype(np.int64),
-            "unigram_score": per_text(np.log10(plain)),
+            "n_known": per_text(counts[tokens] > 0).astype(np.int64),
+            "unigram_score": per_text(np.log10(plain)[tokens]),
             "score": per_text(np.log10(chances)),
         }
         return pa.record_batch(fields).to_struct_array()
@@ -136,9 +141,9 @@ def train_model(docs: DataFrame, folder: str, order: int = 3) -> KneserNeyModel:
         counted = materialize(_counted(texts, _word_records, 1, buckets), scratch)
         summaries = {"words": _store(counted, f"{folder}/words", 1, buckets)}
     words = _open_table(f"{folder}/words", **summaries["words"])
-    buckets = buckets_for(words.total)
 
     def count_down(rows: DataFrame, to_records: Callable, length: int) -> None:
+        buckets = buckets_for(words.total) if length > 1 else words.arrays.shards
         with temporary_folder(spark, "counts") as scratch:
             counted = materialize(_counted(rows, to_records, length, buckets), scratch)
             if length > 1:
@@ -178,16 +183,15 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes, indices, bounds + np.arange(len(bounds))
 
 
-def _numbered_tokens(texts: pa.Array, words: HashArrays) -> tuple[np.ndarray, ...]:
-    """Each token's number and its count in training, and the texts' bounds."""
-    hashes, indices, bounds = _tokens(texts)
+def _numbered(hashes: np.ndarray, words: HashArrays) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of distinct tokens, and then the begin mark's, and their counts in training."""
     found, rows = words.look_up(mix(hashes))
-    return _narrowed(found["slot"][rows] + 1)[indices], found["count"][rows][indices], bounds
+    return _narrowed(np.append(found["slot"][rows] + 1, _BEGIN)), found["count"][rows]
 
 
-def _padded(numbers: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens with begin marks before each text, and where each token's n-gram starts."""
-    padded = np.insert(numbers, np.repeat(bounds[:-1], order - 1), _BEGIN)
+def _padded(tokens: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with begin marks, as index -1, and where each token's n-gram starts."""
+    padded = np.insert(tokens, np.repeat(bounds[:-1], order - 1), -1)
     return padded, window_starts(bounds + np.arange(len(bounds)) * (order - 1), order)
 
 
@@ -203,10 +207,11 @@ def _word_records(batch: pa.RecordBatch) -> Iterator[Records]:
 
 def _longest_records(words: HashArrays, order: int, batch: pa.RecordBatch) -> Iterator[Records]:
     for rows in slices(batch["text"], _TEXT_BYTES):
-        numbers, _, bounds = _numbered_tokens(batch["text"][rows], words)
-        padded, starts = _padded(numbers, bounds, order)
-        grams = {name: padded[starts + place] for place, name in enumerate(_key(order))}
-        yield {**grams, "count": np.ones(len(starts), np.int64)}
+        hashes, tokens, bounds = _tokens(batch["text"][rows])
+        padded, starts = _padded(tokens, bounds, order)
+        numbers = _numbered(hashes, words)[0][padded]
+        grams = {name: numbers[starts + place] for place, name in enumerate(_key(order))}
+        yield {**grams, "count": np.ones(len(starts), bool)}
 
 
 def _shorter_records(length: int, batch: pa.RecordBatch) -> Iterator[Records]:

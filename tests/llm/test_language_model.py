@@ -75,7 +75,8 @@ def test_scores_match_the_formulas(spark, sample_folder, tmp_path, monkeypatch,
     scored = score_documents(documents(spark, rows, clashing=True), model).select("doc_id", "lm.*")
     plain = PlainModel([text for _, text in training], order)
     assert_same_rows(scored, [(doc_id, *plain.scores(text)) for doc_id, text in rows])
-    assert model.grams[0].discounts != FALLBACK_DISCOUNTS and model.grams[0].arrays.shards > 4
+    assert model.grams[0].discounts != FALLBACK_DISCOUNTS
+    assert model.words.arrays.shards > 1 and all(own.arrays.shards > 4 for own in model.grams[1:])
     for gram in list(plain.grams(rows[-1][1]))[:3]:
         chances = (plain.chance(gram[:-1], word) for word in [*plain.words, "an unknown word"])
         assert sum(chances) == pytest.approx(1)
