@@ -7,6 +7,7 @@ joins the bytes of all tokens before it reads them as UTF-8, which puts such cha
 
 import base64
 from collections.abc import Mapping
+from itertools import chain
 from pathlib import Path
 from typing import Self
 
@@ -25,12 +26,12 @@ from candlewick.llm.buffers import (
     bounds_of,
     lengths_of,
     raw_bytes,
+    run_starts,
     sliced_udf,
-    slices,
 )
 from candlewick.llm.shipping import broadcast
 
-ENCODING = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
+_TOKENS = "ids: array<int>, starts: array<int>, ends: array<int>"
 
 # The bytes that spell themselves. The others take the characters from U+0100 on, in order.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -43,7 +44,7 @@ _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*b"\t\n\v\f\r ", 0xC2, 0xE1, 0xE2, 0
 
 # The more text is encoded at once, the more of its words are repeats.
 _TEXT_BYTES = 8 << 20
-_BYTES_PER_CALL = 16 << 10
+_BYTES_PER_CALL = 2 << 10
 
 
 class ByteLevelBpe:
@@ -86,17 +87,16 @@ class ByteLevelBpe:
         the texts into words there does not change their tokens.
         """
         data, bounds = raw_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == SPACE)
-        is_cut[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+        is_cut = _word_starts(data, bounds)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.cast(pa.string())).take(words.indices)
+        encoded = self._encode_words(words.dictionary).take(words.indices)
         return as_lists(encoded.values, encoded.offsets.to_numpy()[np.searchsorted(cuts, bounds)])
 
-    def with_offsets(self, id_lists: pa.Array) -> pa.Array:
+    def encode_with_offsets(self, texts: pa.Array) -> pa.Array:
         """The ids beside the range of code points that each token touches in its text."""
+        id_lists = self.encode(texts)
         ids, counts = id_lists.flatten().to_numpy(), lengths_of(id_lists)
         bounds, begun = bounds_of(counts), self._characters[ids]
         before = bounds_of(begun).astype(np.int32)
@@ -113,13 +113,13 @@ class ByteLevelBpe:
         return as_binary(data, token_bounds[bounds_of(lengths_of(id_lists))])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        parts = [np.empty(0, np.int32)]
-        for rows in slices(words, _BYTES_PER_CALL):
-            encoding = self._tokenizer.encode(words[rows].to_pylist(), is_pretokenized=True)
-            parts.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(parts)
-        token_bounds, word_bounds = bounds_of(self._lengths[ids]), bounds_of(lengths_of(words))
-        return as_lists(ids, np.searchsorted(token_bounds, word_bounds))
+        """The ids of each word. Words that can be cut apart can also be joined, to save calls."""
+        data, bounds = raw_bytes(words)
+        apart = ~_word_starts(data, bounds)[bounds] | run_starts(bounds // _BYTES_PER_CALL)
+        calls = as_binary(data, bounds[apart]).cast(pa.string()).to_numpy(zero_copy_only=False)
+        encodings = (self._tokenizer.encode(text).ids for text in calls)
+        ids = np.fromiter(chain.from_iterable(encodings), np.int32)
+        return as_lists(ids, np.searchsorted(bounds_of(self._lengths[ids]), bounds))
 
 
 def encode_texts(rows: DataFrame, bpe: ByteLevelBpe, text: str = "text") -> DataFrame:
@@ -130,12 +130,23 @@ def encode_texts(rows: DataFrame, bpe: ByteLevelBpe, text: str = "text") -> Data
     on its own and keeps its other columns; one named ``tokens`` is replaced.
     """
     shared = broadcast(rows.sparkSession, bpe)
+    encode = sliced_udf(
+        lambda texts: shared.value.encode_with_offsets(texts), f"struct<{_TOKENS}>", _TEXT_BYTES
+    )
+    return rows.withColumn("tokens", encode(F.make_valid_utf8(text)))
 
-    def encode(texts: pa.Array) -> pa.Array:
-        return shared.value.with_offsets(shared.value.encode(texts))
 
-    tokens = sliced_udf(encode, ENCODING, _TEXT_BYTES)(F.make_valid_utf8(text))
-    return rows.withColumn("tokens", tokens)
+def round_trip(rows: DataFrame, bpe: ByteLevelBpe) -> DataFrame:
+    """:func:`encode_texts` with ``decoded_bytes`` in the struct too, which takes just one pass."""
+    shared = broadcast(rows.sparkSession, bpe)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        tokens = pa.RecordBatch.from_struct_array(shared.value.encode_with_offsets(texts))
+        decoded = shared.value.decode(tokens["ids"])
+        return tokens.append_column("decoded_bytes", decoded).to_struct_array()
+
+    both = sliced_udf(there_and_back, f"struct<{_TOKENS}, decoded_bytes: binary>", _TEXT_BYTES)
+    return rows.withColumn("tokens", both(F.make_valid_utf8("text")))
 
 
 def decode_tokens(rows: DataFrame, bpe: ByteLevelBpe, ids: str = "tokens.ids") -> DataFrame:
@@ -150,5 +161,14 @@ def decode_tokens(rows: DataFrame, bpe: ByteLevelBpe, ids: str = "tokens.ids") -
     return rows.withColumn("decoded_bytes", decode(ids)).withColumn("decoded", text)
 
 
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Marks each space that, within its text, is certainly not followed by white space."""
+    is_start = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == SPACE)
+    is_start[spaces] = ~_MAY_BEGIN_SPACE[data[spaces + 1]]
+    is_start[bounds - 1] = False
+    return is_start
+
+
 def _begins_character(byte: int) -> bool:
     return byte & 0xC0 != 0x80

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.bpe import ByteLevelBpe, decode_tokens, encode_texts
+from candlewick.llm.bpe import ByteLevelBpe, round_trip
 from candlewick.llm.chat import format_conversations, read_conversations
 from candlewick.llm.decontamination import find_contamination
 from candlewick.llm.language_model import score_documents, train_model
@@ -84,8 +84,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's token count, with digests of its ids and of what they decode to."""
     docs, bpe = read_table(spark, folder, "documents"), load_bpe(tokenizer_dir)
-    encoded = encode_texts(docs, bpe).select("doc_id", "tokens.ids")
-    return decode_tokens(encoded, bpe, "ids").select(
+    tokens = round_trip(docs, bpe).select("doc_id", "tokens.*")
+    return tokens.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

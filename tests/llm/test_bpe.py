@@ -76,6 +76,12 @@ def test_another_rank_file():
     assert ids.to_pylist() == list(map(second_opinion(name).encode_ordinary, texts))
 
 
+def test_tokens_of_several_spaces_at_the_ends_of_texts():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"  ": 256, b" a": 257}
+    ids = ByteLevelBpe(ranks).encode(pa.array(["a  ", "a", " ", "a   a", "", " "]))
+    assert ids.to_pylist() == [[97, 256], [97], [32], [97, 256, 257], [], [32]]
+
+
 def test_offsets_are_those_of_the_library_on_whole_texts(spark, bpe):
     whole = Tokenizer.from_file(str(vocabulary_file("byte_bpe_50k.json")))
     whole.encode_special_tokens = True
