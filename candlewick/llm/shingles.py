@@ -21,8 +21,6 @@ _DRAWS_PER_BIN = 3
 _BANDS_PER_GROUP = 2
 # A draw has its bin above its value, so XOR with a bin's number makes that bin's draws the least.
 _BIN_SHIFT = 48
-# The bytes whose recurrence shows that a line repeats itself.
-_PROBE = 32
 
 
 @dataclass(frozen=True)
@@ -49,7 +47,7 @@ class LineSimilarity:
         """
         keys, wide, hashed = lines.drop("content").columns, F.col("wide"), F.col("hash")
         groups, bins = math.ceil(self.bands / _BANDS_PER_GROUP), _BANDS_PER_GROUP * self.rows
-        limit = (2**32 * _DRAWS_PER_BIN * groups * bins / self._rough_size(wide)).cast("long")
+        limit = (2**32 * _DRAWS_PER_BIN * groups * bins / self._set_size(wide)).cast("long")
 
         def pick(shift: int, choices: int) -> Column:
             return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(0xFFFF) * choices, 16)
@@ -109,13 +107,9 @@ class LineSimilarity:
         compared = hashed.withColumn("shared", F.size(F.array_intersect(one, other)))
         return compared.withColumn("is_alike", certain | exact).drop(one, other, "shared")
 
-    def _rough_size(self, wide: Column) -> Column:
-        """A line's distinct shingles: its positions, unless it is short or repeats itself."""
-        size = F.octet_length(wide)
-        middle = F.shiftright(size, 1)
-        recurs = F.contains(F.substring(wide, middle + 1, size), F.substring(wide, middle, _PROBE))
-        counted = F.when((size < 3 * _PROBE) | recurs, F.size(F.array_distinct(self._hashes(wide))))
-        return counted.otherwise(F.greatest(size / _CHARACTER - self.shingle_chars + 1, F.lit(1)))
+    def _set_size(self, wide: Column) -> Column:
+        """How many distinct shingles a line has. A repeated one draws the same bin and value."""
+        return F.size(F.array_distinct(self._hashes(wide)))
 
     def _hashes(self, wide: Column) -> Column:
         """All of a line's shingles. The fold over nothing names the bytes without copying them."""

@@ -82,6 +82,20 @@ def test_banding_finds_shortened_lines_and_lines_that_repeat_themselves(spark):
     assert sum(met[:500]) >= 0.98 * 500 and all(met[500:])
 
 
+def test_near_copies_made_of_several_different_runs_are_removed(spark):
+    def runs(seed, repeats):
+        return "".join(f"{prose(f'{seed}-{run}', 5)} " * repeats for run in range(2))
+
+    # Made-up lines whose middle, a title between the runs, does not recur.
+    pairs = [
+        [f"{runs(n, repeats)}TITLE {n} {runs(n, repeats)}" for repeats in (40, 50)]
+        for n in range(100)
+    ]
+    assert all(jaccard(*map(shingles, pair)) >= 0.9 for pair in pairs)
+    docs = documents(spark, list(enumerate(map("\n".join, pairs))))
+    assert by_id(dedup_lines(docs), "n_removed") == dict.fromkeys(range(100), 1)
+
+
 def test_the_bitmap_bound_spares_every_link_and_few_others(spark):
     lines = [edited(prose(1, 60), n, changes=n % 12) for n in range(60)]
     sketches = ALIKE.sketches(line_frame(spark, lines))
