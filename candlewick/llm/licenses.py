@@ -1,8 +1,9 @@
 """Find licence texts and notices in documents, by the Dice coefficient over word bigrams.
 
 Texts are normalised to lower-case runs of ASCII letters and digits with one spelling per word, so
-comment marks, quotes and line wrapping do not matter. A *passage* is any run of whole lines or
-sentences, from a single one to the whole text.
+comment marks, quotes and line wrapping do not matter. A *passage* is any run of words. One that
+begins or ends inside a sentence or line must tell its licence from the others, or an opening like
+"This work is licensed under the" would match whatever follows it.
 
 A passage with ``a`` distinct bigrams and a template with ``b`` can reach a coefficient of ``t``
 only if ``a`` lies between ``b * t / (2 - t)`` and ``b * (2 - t) / t``, and if they share at least
@@ -12,9 +13,9 @@ passages for the others, without losing a match.
 
 import re
 import string
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,8 +52,6 @@ _MATCH = pa.struct(
 # Keeps a size that lies exactly on a bound from being lost to rounding.
 _SLACK = 1e-9
 
-Sentence = tuple[tuple[int, int], list[str]]
-
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.85
@@ -60,9 +59,10 @@ def scan_licenses(
     """The rows with ``licenses``: the passages whose Dice coefficient reaches ``threshold``.
 
     Each has the template's ``license`` and ``kind``, the ``score``, and its ``start`` and exclusive
-    ``end`` in code points. They are ordered by shared bigrams, then score, position and template,
-    and of overlapping ones only the first is listed. A null or empty text has none. Every row is
-    scanned on its own and keeps its other columns; one named ``licenses`` is replaced.
+    ``end`` in code points. They are ordered by shared bigrams, then whole sentences before parts,
+    score, position and template, and of overlapping ones only the first is listed. A null or empty
+    text has none. Every row is scanned on its own and keeps its other columns; one named
+    ``licenses`` is replaced.
     """
     scan = sliced_udf(LicenseMatcher(templates, threshold).scan, _MATCHES)
     return docs.withColumn("licenses", scan(F.make_valid_utf8("text")))
@@ -119,40 +119,66 @@ class LicenseMatcher:
         return shared
 
     def _best_matches(self, text: str, templates: np.ndarray) -> list[tuple]:
-        sentences = [(one.span(), normalised_words(one[0])) for one in _SENTENCE.finditer(text)]
+        bigrams, (spans, edges) = list(pairwise(normalised_words(text))), _layout(text)
         ranked = sorted(
-            (-shared, -score, start, end, template)
+            (-shared, not is_whole, -score, spans[first][0], spans[last][1], template)
             for template in templates
-            for shared, score, start, end in self._passages(sentences, template)
+            for shared, is_whole, score, first, last in self._passages(bigrams, edges, template)
         )
         taken, matches = np.zeros(len(text), bool), []
-        for _, score, start, end, template in ranked:
+        for _, _, score, start, end, template in ranked:
             if not taken[start:end].any():
                 taken[start:end] = True
                 matches.append((*self._labels[template], -score, start, end))
         return matches
 
-    def _passages(self, sentences: list[Sentence], template: int) -> Iterator[tuple]:
-        """The shared bigrams, score and span of each passage that reaches the threshold.
+    def _passages(self, bigrams: list[tuple], edges: list[int], template: int) -> Iterator[tuple]:
+        """Each match's shared bigrams, whether its sentences are whole, score, first and last word.
 
-        Passages begin and end with a sentence that has a word of a shared bigram.
+        Passages begin and end at a shared bigram or at a border of its sentence. One tells its
+        licence if it has the whole template, or if no template of another licence has all the
+        shared bigrams too.
         """
-        wanted = self._bigrams[template]
-        words = [word for _, own in sentences for word in own]
-        bigrams, edges = list(pairwise(words)), np.cumsum([0, *(len(own) for _, own in sentences)])
-        hits = np.flatnonzero(list(map(wanted.__contains__, bigrams)))
-        touched = np.unique(np.searchsorted(edges, [hits, hits + 1], "right") - 1).tolist()
-        for first in touched:
-            seen, reached = set(), edges[first]
-            for index in range(bisect_left(touched, first), len(touched)):
-                last = touched[index]
-                seen.update(bigrams[reached : edges[last + 1] - 1])
-                reached = edges[last + 1] - 1
-                if len(seen) > self._most[template]:
-                    break
-                shared = len(seen & wanted)
-                score = 2 * shared / (len(seen) + len(wanted))
-                if score >= self._threshold:
-                    yield shared, score, sentences[first][0][0], sentences[last][0][1]
-                if shared == len(wanted):
-                    break
+        wanted, name = self._bigrams[template], self._labels[template][0]
+        others = [own for own, label in zip(self._bigrams, self._labels) if label[0] != name]
+        hits = np.flatnonzero(list(map(wanted.__contains__, bigrams))).tolist()
+        openings = {edges[bisect_right(edges, hit) - 1] for hit in hits}
+        for first, news in _new_bigrams(bigrams, {*hits, *openings}, self._most[template]):
+            shared, rivals = 0, others
+            for size, (at, following) in enumerate(pairwise([*news, len(bigrams)]), 1):
+                if bigrams[at] in wanted:
+                    shared, rivals = shared + 1, [own for own in rivals if bigrams[at] in own]
+                score = 2 * shared / (size + len(wanted))
+                if score < self._threshold:
+                    continue
+                closing = edges[bisect_right(edges, at + 1)] - 1
+                if first in openings and closing <= following:
+                    yield shared, True, score, first, closing
+                elif bigrams[at] in wanted and (shared == len(wanted) or not rivals):
+                    yield shared, False, score, first, at + 1
+
+
+def _layout(text: str) -> tuple[list[tuple[int, int]], list[int]]:
+    """Each word's span, and the sentences' bounds in words. A last word has its closing marks."""
+    spans, edges = [], [0]
+    for sentence in _SENTENCE.finditer(text):
+        spans.extend(word.span() for word in _WORD.finditer(text, *sentence.span()))
+        spans[-1] = spans[-1][0], sentence.end()
+        edges.append(len(spans))
+    return spans, edges
+
+
+def _new_bigrams(bigrams: list[tuple], firsts: set[int], most: float) -> Iterator[tuple]:
+    """Each of ``firsts`` with the places where a bigram is new from there on, until over ``most``.
+
+    Going backwards, each takes over the places of the next, so a repetitive text is read only once.
+    """
+    later, news = len(bigrams), []
+    for first in sorted(firsts, reverse=True):
+        seen = {}
+        for at in chain(range(first, later), news):
+            seen.setdefault(bigrams[at], at)
+            if len(seen) > most:
+                break
+        later, news = first, list(seen.values())
+        yield first, news

@@ -2,7 +2,7 @@
 
 import random
 import textwrap
-from itertools import combinations, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -43,18 +43,38 @@ def test_a_rewrapped_and_edited_header_inside_a_long_file(name):
     assert normalised_words(text[match["start"] : match["end"]]) == normalised_words(wording)
 
 
+@pytest.mark.parametrize(
+    ("before", "notice", "after", "name"),
+    [
+        ("This project is ", "licensed under the MIT License.", "", "MIT"),
+        ("Copyright 2020 Foo, ", "all rights reserved", "", "LicenseRef-All-Rights-Reserved"),
+        ("Zoë's 😀 tool was ", "released under the GPLv3", " some years ago.", "GPL-3.0"),
+    ],
+)
+def test_a_notice_inside_a_longer_sentence(before, notice, after, name):
+    ((match,),) = matches_in(before + notice + after)
+    assert (match["license"], match["score"]) == (name, 1.0)
+    assert (match["start"], match["end"]) == (len(before), len(before + notice))
+
+
+def test_an_opening_that_many_licences_share_names_none():
+    assert matches_in("This work is licensed under the terms that we agreed on.") == [[]]
+
+
 def test_the_bounds_lose_no_match():
     chooser, found = random.Random(0), 0
     for seed in range(300):
         template = Template("X", "restricted", prose(seed, chooser.randint(3, 9), vocabulary=4))
         lines = [prose(f"{seed}-{n}", chooser.randint(1, 5), vocabulary=4) for n in range(6)]
         wanted, best = set(pairwise(template.text.split())), []
-        for first, end in combinations(range(len(lines) + 1), 2):
-            own = set(pairwise(" ".join(lines[first:end]).split()))
+        words = " ".join(lines).split()
+        borders = {0, *accumulate(len(line.split()) for line in lines)}
+        for first, end in combinations(range(len(words) + 1), 2):
+            own = set(pairwise(words[first:end]))
             if (score := 2 * len(own & wanted) / (len(own) + len(wanted))) >= 0.6:
-                best = [max([*best, (len(own & wanted), score)])]
+                best = [max([*best, (len(own & wanted), {first, end} <= borders, score)])]
         (matches,) = matches_in("\n".join(lines), templates=[template], threshold=0.6)
-        assert [match["score"] for match in matches[:1]] == [score for _, score in best]
+        assert [match["score"] for match in matches[:1]] == [score for *_, score in best]
         found += bool(best)
     assert 50 < found < 290
 
