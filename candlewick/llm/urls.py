@@ -1,9 +1,10 @@
 """Allow or block URLs by a list of hosts and paths, and by rules that are mined from labels.
 
 A mined rule is a combination of URL tokens that is frequent among bad URLs and rare among good
-ones. FP-growth proposes the combinations; their support and confidence are then counted over all
-labelled URLs. Rules are matched through an inverted index that lists each under its rarest token,
-so that a token like ``host:com`` does not bring every URL together with every rule.
+ones. FP-growth proposes the short combinations; their support and confidence are then counted over
+all labelled URLs. Those still under the confidence grow a token at a time until none is frequent,
+so a rule can have any length. Rules are matched through an inverted index that lists each under its
+rarest token, so that a token like ``host:com`` does not bring every URL together with every rule.
 """
 
 import math
@@ -23,11 +24,13 @@ from candlewick.scratch import materialize
 _URL = r"://([^/?#]*)([^?#]*)([^#]*)"
 _TOKEN = r"[\p{L}\p{N}]+"
 _TOKENS_PER_GROUP = 3
+# Patterns of up to this many tokens come from FP-growth, and longer ones by extending those.
+_SEED_TOKENS = 3
 
 
 @dataclass(frozen=True)
 class MiningLimits:
-    """What a combination of up to ``max_tokens`` tokens needs to become a rule.
+    """What a combination of tokens needs to become a rule.
 
     It must occur in ``min_count`` bad URLs and in the share ``min_support`` of them, and the share
     ``min_confidence`` of all labelled URLs that have it must be bad.
@@ -36,7 +39,6 @@ class MiningLimits:
     min_support: float = 0.002
     min_count: int = 10
     min_confidence: float = 0.8
-    max_tokens: int = 3
 
 
 def filter_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
@@ -95,19 +97,27 @@ def mine_rules(labelled: DataFrame, limits: MiningLimits = MiningLimits()) -> Da
 
     telling = postings.where("bad").join(frequent, "token", "semi")
     baskets = telling.groupBy("url").agg(F.sort_array(F.collect_list("token")).alias("tokens"))
-    candidates = (
-        _frequent_patterns(baskets, needed, limits.max_tokens)
-        .withColumn("token", F.explode("pattern"))
-        .join(frequent, "token")
-        .groupBy("pattern")
-        .agg(F.min(F.struct("urls", "token")).token.alias("token"))
-    )
-    counted = _matches(examples, materialize(candidates)).groupBy("pattern", "token").agg(*tallies)
-    rules = materialize(
-        counted.withColumn("confidence", F.col("support") / F.col("urls"))
-        .where(is_frequent & (F.col("confidence") >= limits.min_confidence))
-        .drop("urls")
-    )
+    baskets = materialize(baskets.select("tokens"))
+
+    def counted(patterns: DataFrame) -> DataFrame:
+        candidates = (
+            patterns.withColumn("token", F.explode("pattern"))
+            .join(frequent, "token")
+            .groupBy("pattern")
+            .agg(F.min(F.struct("urls", "token")).token.alias("token"))
+        )
+        met = _matches(examples, materialize(candidates)).groupBy("pattern", "token").agg(*tallies)
+        confidence = F.col("support") / F.col("urls")
+        return materialize(met.where(is_frequent).withColumn("confidence", confidence))
+
+    is_rule = F.col("confidence") >= limits.min_confidence
+    seeds = counted(_frequent_patterns(baskets, needed, _SEED_TOKENS))
+    rules, stems = seeds.where(is_rule), seeds.where(~is_rule)
+    longest = seeds.where(F.size("pattern") == _SEED_TOKENS)
+    while not (stems := materialize(_stems(longest.where(~is_rule), stems))).isEmpty():
+        longest = counted(_extended(baskets, stems, needed))
+        rules = rules.union(longest.where(is_rule))
+    rules = materialize(rules.drop("urls"))
     within = _matches(rules.select(F.col("pattern").alias("tokens")), rules)
     implied = within.where(F.col("tokens") != F.col("pattern")).select("tokens").toDF("pattern")
     return materialize(rules.join(implied, "pattern", "anti"))
@@ -158,6 +168,29 @@ def _frequent_patterns(baskets: DataFrame, needed: int, max_tokens: int) -> Data
     return patterns.where(F.size("pattern") <= max_tokens)
 
 
+def _stems(patterns: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The patterns that may be part of a longer rule.
+
+    Without any one of its tokens, such a pattern is among the ``shorter`` ones and has more good
+    URLs. A token that keeps out no good URL keeps out none from a longer pattern either, which is
+    then at least as confident without it. So tokens that always come together are not combined.
+    """
+    good = F.col("urls") - F.col("support")
+    parts = F.transform("pattern", lambda token: F.array_remove("pattern", token))
+    wider = shorter.select(F.col("pattern").alias("part"), good.alias("part_good"))
+    met = patterns.withColumn("part", F.explode(parts)).join(wider, "part")
+    narrowing = met.where(good < F.col("part_good")).groupBy(*patterns.columns).count()
+    return narrowing.where(F.col("count") == F.size("pattern")).drop("count")
+
+
+def _extended(baskets: DataFrame, stems: DataFrame, needed: int) -> DataFrame:
+    """Every ``pattern`` of a stem and one later token that ``needed`` baskets hold."""
+    later = F.filter("tokens", lambda token: token > F.element_at("pattern", -1))
+    met = _matches(baskets, stems).select("pattern", F.explode(later).alias("later"))
+    longer = met.groupBy(F.array_append("pattern", F.col("later")).alias("pattern")).count()
+    return longer.where(F.col("count") >= needed).select("pattern")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with every rule whose ``pattern`` lies within the row's ``tokens``."""
     met = rows.withColumn("token", F.explode("tokens")).join(rules, "token")

@@ -74,6 +74,17 @@ def test_mined_rules_are_all_the_shortest_ones_even_from_long_urls(spark):
     assert {("host:casino",), ("host:free", "path:pills"), ("host:a", "path:z")} <= shortest
 
 
+def test_rules_have_as_many_tokens_as_their_confidence_needs(spark):
+    rows, expected = [], {}
+    for size in (4, 6):
+        words = [f"set{size}word{n}" for n in range(size)]
+        expected[tuple(f"path:{word}" for word in words)] = (10, 1.0)
+        for path, n in product([words, *combinations(words, size - 1)], range(10)):
+            rows.append((f"http://a.test/{'/'.join(path)}?{n}", len(path) == size))
+    mined = mine_rules(spark.createDataFrame(rows, LABELLED)).collect()
+    assert {tuple(rule.pattern): (rule.support, rule.confidence) for rule in mined} == expected
+
+
 def test_held_out_urls_are_judged_well_and_the_list_overrules(spark):
     mined = mine_rules(spark.createDataFrame(list(labelled_urls(1, 1500)), LABELLED))
     held_out = [*labelled_urls(2, 500), ("http://casino.test/help/", False)]
