@@ -1,5 +1,6 @@
 """General DataFrame steps that keep working when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,11 @@ from candlewick.scratch import checkpoint
 
 BROADCAST_ROWS = 500_000
 
+# Sorting this many bars or signals takes about a hundred megabytes.
+ROWS_PER_TASK = 500_000
+# Less than this share of them is not worth a task, or a file, of its own.
+_LEAST_TASK_SHARE = 0.04
+
 # A group is hot if it has more rows than this, which is decades of daily bars.
 HOT_GROUP_ROWS = 10_000
 MAX_LISTED_GROUPS = 200
@@ -57,14 +63,28 @@ def keep_greatest_grouped(
     return keep_greatest(grouped, key, precedence)
 
 
-def side_by_side(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+def tasks_for(*frames: DataFrame) -> int:
+    """Count narrow rows, and return over how many tasks to shuffle them.
+
+    The session's number of partitions is fixed, so its tasks grow with the input. These come in
+    whole waves over the cluster's cores, and hold at most ``ROWS_PER_TASK`` on average.
+    """
+    needed = sum(rows.count() for rows in frames) / ROWS_PER_TASK
+    cores = frames[0].sparkSession.sparkContext.defaultParallelism
+    return max(min(math.ceil(needed / cores) * cores, int(needed / _LEAST_TASK_SHARE)), 1)
+
+
+def side_by_side(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tasks: int | None = None
+) -> DataFrame:
     """The full outer join of two frames that have one row per key and no other column in common.
 
     It shuffles once, on the first key column alone, so that windows over it need no other shuffle.
     """
     both = left.unionByName(right, allowMissingColumns=True)
     values = [F.first(name, True).alias(name) for name in both.columns if name not in key]
-    return both.repartition(key[0]).groupBy(*key).agg(*values)
+    grouped = both.repartition(tasks, key[0]) if tasks else both.repartition(key[0])
+    return grouped.groupBy(*key).agg(*values)
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.frames import side_by_side
+from candlewick.frames import side_by_side, tasks_for
 from candlewick.functions.conditions import all_of
 from candlewick.functions.means import Mean
 from candlewick.operators.bars import by_date, stamp
@@ -46,7 +46,8 @@ def pending_signals(
         "symbol", F.col("as_of").alias("date"), F.struct(*SIGNAL_PRECEDENCE).alias("stored")
     )
     renew, has_bar = F.col("renew"), F.col("renew").isNotNull()
-    rows = side_by_side(prices.select(*BAR_KEY, "close", "renew"), stored, BAR_KEY)
+    bars = prices.select(*BAR_KEY, "close", "renew")
+    rows = side_by_side(bars, stored, BAR_KEY, tasks_for(bars, stored))
     fresh = stamp(with_signal_columns(rows.withColumn("has_bar", has_bar), lengths, "has_bar"), now)
 
     computed = has_bar & (renew | F.col("stored").isNull())

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick.files import Location
+from candlewick.frames import tasks_for
 from candlewick.schemas import BAR_KEY, PRICES, SIGNAL_KEY, SIGNALS
 from candlewick.scratch import work_folder
 from candlewick.sources.ledger import Ledger
@@ -101,8 +102,10 @@ class Store:
 
     def bars_with_signals(self) -> DataFrame:
         """Every stored bar with the values of its signal row; ``load_ts`` is the bar's."""
+        bars, key = self.prices.read(), list(BAR_KEY)
         signals = self.signals.read().drop("load_ts").withColumnRenamed("as_of", "date")
-        return self.prices.read().join(signals, ["symbol", "date"], "left")
+        tasks = tasks_for(bars, signals)
+        return bars.repartition(tasks, *key).join(signals.repartition(tasks, *key), key, "left")
 
 
 def scratch_prices(snapshot: Snapshot) -> KeyedTable:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from candlewick import schemas
 from candlewick.files import Location
-from candlewick.frames import broadcast_if_few, keep_greatest, reduce_hot_groups
+from candlewick.frames import broadcast_if_few, keep_greatest, reduce_hot_groups, tasks_for
 from candlewick.scratch import temporary_folder
 
 BUCKET = "bucket"
@@ -154,7 +154,7 @@ class KeyedTable:
         versions = schemas.conform(rows, layout.schema).dropna(subset=layout.key)
         self.before_write(versions)
         bounded = reduce_hot_groups(versions, layout.key, layout.precedence)
-        self._overwrite(bounded, layout.precedence, layout.buckets)
+        self._overwrite(bounded, layout.precedence)
 
     def upsert(self, batch: DataFrame, *, batch_wins: bool = True) -> int:
         """Stage and merge a batch, and return the number of rows that it held."""
@@ -205,7 +205,7 @@ class KeyedTable:
         touched = self._scan().where(number.isin(numbers)).select(*layout.schema.names)
         stored = touched.withColumn("preferred", F.lit(False))
         incoming = staged.rows.withColumn("preferred", F.lit(batch_wins))
-        self._overwrite(stored.union(incoming), ("preferred", *layout.precedence), len(numbers))
+        self._overwrite(stored.union(incoming), ("preferred", *layout.precedence))
 
     def _prepare(self) -> None:
         """Check that the folder is a table of this layout, or claim it, and finish old writes."""
@@ -228,7 +228,7 @@ class KeyedTable:
             names = Location(self.spark, folder).children()
             partitions = [f"{folder}/{name}" for name in names if "=" in name]
             reader = self.spark.read.schema(layout.schema).option("recursiveFileLookup", True)
-            self._overwrite(reader.parquet(*partitions), layout.precedence, layout.buckets)
+            self._overwrite(reader.parquet(*partitions), layout.precedence)
             Location(self.spark, f"{folder}/{_SWAP_FINISHED}").touch()
 
     def _entries(self) -> list[str]:
@@ -246,21 +246,18 @@ class KeyedTable:
         """A scanned row's period or bucket, which is 0 where the table has no such folders."""
         return F.col(level) if level in self.layout.levels else F.lit(0)
 
-    def _overwrite(self, versions: DataFrame, precedence: tuple[str, ...], partitions: int) -> None:
+    def _overwrite(self, versions: DataFrame, precedence: tuple[str, ...]) -> None:
         """Write each key's greatest version. One shuffle both picks it and lays out the files.
 
-        A partition goes to one task, unless there are fewer ``partitions`` than tasks to share.
+        Tasks get equal ranges of the rows in the table's order. So a large partition, as the latest
+        period often is, is shared by many tasks, and a small one still gets few files.
         """
         layout, key, levels = self.layout, self.layout.key, self.layout.levels
-        lanes = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")) // partitions, 1)
         values = {layout.period: F.expr(layout.period_sql), BUCKET: layout.bucket()}
-        clustered = (
-            versions.withColumns({level: values[level] for level in levels})
-            .withColumn("lane", F.pmod(F.hash(key[0]), F.lit(lanes)))
-            .repartition(*levels, "lane")
-        )
+        placed = versions.withColumns({level: values[level] for level in levels})
+        clustered = placed.repartitionByRange(tasks_for(versions), *levels, *key)
         (
-            keep_greatest(clustered, (*levels, *key, "lane"), precedence)
+            keep_greatest(clustered, (*levels, *key), precedence)
             .select(*layout.schema.names, *levels)
             .sortWithinPartitions(*levels, *key)
             .write.mode("overwrite")

@@ -6,13 +6,15 @@ from itertools import combinations, pairwise
 
 from pyspark.sql import functions as F
 
+from candlewick import frames
 from candlewick.analytics.portfolios import watchlist_correlations
 from candlewick.audits import aliases
 from candlewick.audits.components import connected_components
 from candlewick.operators.bars import conform_bars
 from candlewick.operators.queries import point_in_time_signals, stored_bars
 from candlewick.operators.revisions import bar_revisions
-from candlewick.operators.signals import batch_crossover
+from candlewick.operators.signal_updates import pending_signals
+from candlewick.operators.signals import DEFAULT_LENGTHS, batch_crossover
 from candlewick.operators.watchlists import members
 from candlewick.schemas import INT, STAGED_BARS, schema_of
 from candlewick.session import setting
@@ -20,6 +22,7 @@ from candlewick.sources.snapshot import Snapshot
 from candlewick.statements import statement
 from tests.helpers import (
     NAN,
+    NOW,
     assert_same_rows,
     at,
     bar,
@@ -69,6 +72,17 @@ def test_a_symbol_that_is_reloaded_on_many_days_is_spread(spark, tmp_path):
     assert_same_rows(signals, run_sql(folder, statement("point_in_time_signals")))
 
 
+def test_signals_are_computed_and_joined_by_tasks_of_bounded_size(spark, store, monkeypatch):
+    bars = [bar(f"S{n}", jan(day), day) for n in range(1000) for day in (1, 2)]
+    store.prices.rewrite(frame(spark, bars))
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 100)
+    renewed = store.prices.read().withColumn("renew", F.lit(True))
+    pending = pending_signals(renewed, store.signals.read(), DEFAULT_LENGTHS, NOW)
+    for rows in (pending, store.bars_with_signals()):
+        sizes = Counter(rows_of(rows.select(F.spark_partition_id())))
+        assert sizes.total() == len(bars) and max(sizes.values()) <= 150
+
+
 def test_correlations_do_not_depend_on_the_tiling(spark, awkward_folder):
     listed = members(Snapshot(spark, awkward_folder).watchlists())
     tiled = watchlist_correlations(listed, stored_bars(spark, awkward_folder), tile_size=2)

@@ -10,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JError
 from pyspark.sql import functions as F
 
-from candlewick import scratch
+from candlewick import frames, scratch
 from candlewick.files import OwnedFolder
 from candlewick.operators import queries
 from candlewick.operators.bars import conform_bars
@@ -91,6 +91,19 @@ def test_files_hold_each_symbol_in_date_order(spark, store):
     assert sum(map(len, stored)) == len(rows)
 
 
+@pytest.mark.parametrize("symbols", [100, 400])
+def test_a_crowded_year_is_written_by_tasks_of_bounded_size(spark, tmp_path, monkeypatch, symbols):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", 200)
+    table = Store(spark, str(tmp_path), buckets=1).prices
+    rows = [bar("OLD", date(year, 6, 1), 1) for year in range(2010, 2024)]
+    rows += [bar(f"S{n}", jan(day), day) for n in range(symbols) for day in range(1, 11)]
+    for write in (table.upsert, table.rewrite):
+        write(frame(spark, rows))
+        files = [pq.read_metadata(Path(table.path, name)) for name in data_files(table.path)]
+        assert max(file.num_rows for file in files) <= 300
+        assert rows_of(table.read()) == rows_of(frame(spark, rows))
+
+
 def test_an_empty_or_failing_batch_changes_nothing(spark, store, shared_folder):
     rows = frame(spark, [bar("A", jan(1), 1)])
     store.prices.rewrite(rows)
