@@ -15,6 +15,7 @@ from candlewick.operators.signals import (
     Lengths,
     by_as_of,
     crossover_columns,
+    ma_crossover,
     next_signal,
     with_means,
     with_signal_columns,
@@ -63,6 +64,14 @@ def pending_signals(
     return labelled.where(~unchanged).select(*SIGNALS.names)
 
 
+def differing_signals(bars: DataFrame, signals: DataFrame, lengths: Lengths) -> DataFrame:
+    """The signal rows of whole histories of ``bars`` that are not in ``signals`` just so."""
+    values = F.struct(*SIGNAL_VALUES)
+    fresh = ma_crossover(bars.repartition(tasks_for(bars), "symbol"), lengths)
+    both = fresh.join(signals.select(*SIGNAL_KEY, values.alias("stored")), list(SIGNAL_KEY), "left")
+    return both.where(~values.eqNullSafe(F.col("stored"))).drop("stored")
+
+
 def unsignalled_symbols(progress: DataFrame, signals: DataFrame) -> DataFrame:
     """The symbols whose bar of ``last_date`` follows their last signal row."""
     last = signals.groupBy("symbol").agg(F.max("as_of").alias("last_signal"))

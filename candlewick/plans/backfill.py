@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from candlewick.operators.bars import stamp
 from candlewick.operators.coverage import request_windows
 from candlewick.operators.fetches import feed_failover, requested_responses
-from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths, ma_crossover
+from candlewick.operators.signal_updates import differing_signals
+from candlewick.operators.signals import DEFAULT_LENGTHS, Lengths
 from candlewick.plans.reports import INVALID_DATE, Run, record_run
 from candlewick.sources.decoding import Formats
 from candlewick.sources.formats import FORMATS
@@ -42,11 +43,11 @@ def run_backfill(
     windows = request_windows(requests)
     fetches = feed_failover(requested_responses(payloads, windows), routes, formats).settled()
     store.create()
-    with store.prices.stage(stamp(fetches.newest_bars(), now)) as reloaded:
+    with store.prices.stage(stamp(fetches.newest_bars(), now), unique=True) as reloaded:
         store.prices.merge(reloaded)
-        stored = store.signals.read(buckets=reloaded.buckets).drop("load_ts")
-        differing = ma_crossover(store.histories(reloaded), lengths).subtract(stored)
-        written = store.signals.upsert(stamp(differing, now))
+        bars, stored = store.histories(reloaded), store.signal_histories(reloaded)
+        differing = differing_signals(bars, stored, lengths)
+        written = store.signals.upsert(stamp(differing, now), unique=True)
     _log.info("Backfill wrote %d bars and %d signal rows", reloaded.submitted, written)
 
     named = {"task": F.col("request_id").cast("string"), "bad_date": F.isnull("start_date")}

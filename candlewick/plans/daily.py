@@ -69,7 +69,7 @@ def run_daily(
     windows = fetch_windows(symbols, last_bars, as_utc(now).date())
     fetches = feed_failover(scheduled_responses(payloads, windows), routes, formats).settled()
 
-    with store.prices.stage(stamp(fetches.newest_bars(), now)) as loaded:
+    with store.prices.stage(stamp(fetches.newest_bars(), now), unique=True) as loaded:
         store.prices.merge(loaded)
         if history is History.BATCH:
             signals = ma_crossover(loaded.rows, lengths, label_lone_row=False)

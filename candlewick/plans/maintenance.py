@@ -51,7 +51,8 @@ def update_signals(
 
     bars = store.prices.read_since(scope).withColumn("renew", F.expr("(date >= first) IS TRUE"))
     signals = store.signals.read_since(scope)
-    written = store.signals.upsert(pending_signals(bars, signals, lengths, now, label_by_bars))
+    pending = pending_signals(bars, signals, lengths, now, label_by_bars)
+    written = store.signals.upsert(pending, unique=True)
 
     dated = scope.unionByName(bars, allowMissingColumns=True).withColumn("surplus", F.lit(0))
     if label_by_bars:

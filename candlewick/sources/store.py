@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from candlewick.files import Location
-from candlewick.frames import tasks_for
+from candlewick.frames import broadcast_if_few, tasks_for
 from candlewick.schemas import BAR_KEY, PRICES, SIGNAL_KEY, SIGNALS
 from candlewick.scratch import work_folder
 from candlewick.sources.ledger import Ledger
@@ -97,8 +97,11 @@ class Store:
 
     def histories(self, batch: StagedBatch) -> DataFrame:
         """All stored bars of a batch's symbols, from their buckets alone."""
-        symbols = batch.rows.select("symbol").distinct()
-        return self.prices.read(buckets=batch.buckets).join(symbols, "symbol", "semi")
+        return _of_symbols(self.prices, batch)
+
+    def signal_histories(self, batch: StagedBatch) -> DataFrame:
+        """All stored signals of a batch's symbols, from their buckets alone."""
+        return _of_symbols(self.signals, batch)
 
     def bars_with_signals(self) -> DataFrame:
         """Every stored bar with the values of its signal row; ``load_ts`` is the bar's."""
@@ -113,3 +116,8 @@ def scratch_prices(snapshot: Snapshot) -> KeyedTable:
     prices = Store.scratch(snapshot).prices
     prices.rewrite(snapshot.stored_prices())
     return prices
+
+
+def _of_symbols(table: KeyedTable, batch: StagedBatch) -> DataFrame:
+    symbols = broadcast_if_few(batch.rows.select("symbol").distinct())
+    return table.read(buckets=batch.buckets).join(symbols, "symbol", "semi")

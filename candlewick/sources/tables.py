@@ -156,26 +156,26 @@ class KeyedTable:
         bounded = reduce_hot_groups(versions, layout.key, layout.precedence)
         self._overwrite(bounded, layout.precedence)
 
-    def upsert(self, batch: DataFrame, *, batch_wins: bool = True) -> int:
+    def upsert(self, batch: DataFrame, *, batch_wins: bool = True, unique: bool = False) -> int:
         """Stage and merge a batch, and return the number of rows that it held."""
-        with self.stage(batch) as staged:
+        with self.stage(batch, unique=unique) as staged:
             self.merge(staged, batch_wins=batch_wins)
         return staged.submitted
 
     @contextmanager
-    def stage(self, batch: DataFrame) -> Iterator[StagedBatch]:
+    def stage(self, batch: DataFrame, *, unique: bool = False) -> Iterator[StagedBatch]:
         """Write a batch to a folder of its own, which is dropped when the block ends.
 
         A batch is often computed from the table it will change; staging cuts that tie. Rows with
-        a null in the key count as submitted but are never merged.
+        a null in the key count as submitted but are never merged. A batch that is known to have
+        ``unique`` keys is spared the shuffle and sort that pick each key's version.
         """
         layout = self.layout
-        winners = keep_greatest(
-            schemas.conform(batch, layout.schema),
-            layout.key,
-            layout.precedence,
-            submitted=F.count("*"),
-        )
+        rows = schemas.conform(batch, layout.schema)
+        if unique:
+            winners = rows.withColumn("submitted", F.lit(1))
+        else:
+            winners = keep_greatest(rows, layout.key, layout.precedence, submitted=F.count("*"))
         is_keyed = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in layout.key))
         partition = F.when(is_keyed, F.struct(F.expr(layout.period_sql), layout.bucket()))
         with temporary_folder(self.spark, "staging") as folder:

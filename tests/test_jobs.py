@@ -1,6 +1,7 @@
 """The daily run, backfills, merges and exports against a written store."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -26,6 +27,7 @@ from candlewick.schemas import (
     SIGNALS,
     STAGED_BARS,
 )
+from candlewick.sources import tables
 from candlewick.sources.editions import read_current
 from candlewick.sources.payloads import stream_payloads
 from candlewick.sources.store import Store
@@ -211,6 +213,26 @@ def test_a_backfill_rewrites_one_bucket_and_a_repeat_no_signal(spark, store):
     assert replaced_files()[1] == set()
 
 
+def test_loads_do_not_regroup_rows_that_have_unique_keys(spark, tmp_path, monkeypatch):
+    request = dict(zip(BACKFILL_REQUESTS.names, (1, "AAA", "2024-1-4", "2024-1-4", at(9))))
+    folder = write_tables(
+        tmp_path,
+        stored_prices=series("AAA", CLOSES),
+        watchlists=[{"watchlist_id": 1, "symbols": "AAA,MUTE"}],
+        backfill_requests=[request],
+        payloads=[
+            response("AAA", "csv", csv_body({8: 5})),
+            response("AAA", "csv", csv_body({4: 99}), request_id=1),
+        ],
+    )
+    monkeypatch.setattr(tables, "keep_greatest", regroup := Mock(wraps=tables.keep_greatest))
+    failures = queries.load_failure_log(spark, folder)
+    assert rows_of(failures, "task", "symbol", "cause") == [("daily", "MUTE", "no_response")]
+    # Only the ledger's batches, keyed by symbol, repeat their keys.
+    regrouped = {call.args[1] for call in regroup.call_args_list if "submitted" in call.kwargs}
+    assert regrouped == {("symbol",)}
+
+
 @pytest.mark.parametrize("repair", [True, False])
 def test_the_next_run_finishes_one_that_stopped_between_its_writes(store, repair):
     seed(store, series("AAA", CLOSES[:2]))
