@@ -81,7 +81,7 @@ def _removed_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
     with temporary_folder(docs.sparkSession, "lines") as folder:
         tallies = (F.count("*") > 1).alias("is_copied"), F.min("content").alias("content")
         with setting(docs.sparkSession, *_LARGE_FAST_TABLE):
-            signed = materialize(alike.buckets(occurrences.groupBy("line").agg(*tallies)), folder)
+            signed = alike.buckets(occurrences.groupBy("line").agg(*tallies), folder)
         entries = signed.select("line", "bucket").dropna()
         shared = entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket")
         shared = broadcast_if_few(materialize(shared, folder))

@@ -7,6 +7,7 @@ emoji or another character outside the basic plane counts as two.
 
 import math
 import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import batched
@@ -14,11 +15,18 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import broadcast_if_few
+from candlewick.scratch import materialize
+
 SKETCH = ("size", *(f"bits{word}" for word in range(16)))
 
 _ENCODING, _CHARACTER = "UTF-16LE", 2
 _DRAWS_PER_BIN = 3
+# Twice the share of bins that so many distinct draws leave empty on average.
+_EMPTY_SHARE = 0.1
 _BANDS_PER_GROUP = 2
+# Groups are numbered far apart, for the aggregate's hash table.
+_GROUP_STEP = 0x9E3779B1
 # A draw has its bin above its value, so XOR with a bin's number makes that bin's draws the least.
 _BIN_SHIFT = 48
 
@@ -36,43 +44,26 @@ class LineSimilarity:
     bands: int = 10
     rows: int = 4
 
-    def buckets(self, lines: DataFrame) -> DataFrame:
+    def buckets(self, lines: DataFrame, folder: str | None = None) -> DataFrame:
         """The rows without their content, once for each ``bucket``: a band of their signature.
 
         The signature is the fast MinHash sketch of Dahlgaard, Knudsen and Thorup (2017). In each
         round a shingle is hashed once, to a bin and a value, and each bin keeps its least value of
         the earliest round. A few draws per bin nearly always settle it, so a short line takes
         several rounds, and a long one needs only the small values of the first. A band with two
-        empty bins has a null bucket. If the lines are partitioned by key, nothing is shuffled.
-        """
-        keys, wide, hashed = lines.drop("content").columns, F.col("wide"), F.col("hash")
-        groups, bins = math.ceil(self.bands / _BANDS_PER_GROUP), _BANDS_PER_GROUP * self.rows
-        limit = (2**32 * _DRAWS_PER_BIN * groups * bins / self._set_size(wide)).cast("long")
+        empty bins has a null bucket. If the lines are partitioned by key, no draw is shuffled.
 
-        def pick(shift: int, choices: int) -> Column:
-            return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(0xFFFF) * choices, 16)
-
-        value = F.shiftleft("round", 32) + F.shiftrightunsigned(hashed, 32)
-        # Generators bind values that a filter would compute again. The first shingle always passes,
-        # so that no line is lost. Groups are numbered far apart, for the aggregate's hash table.
-        draws = (
-            lines.select(*keys, F.encode("content", _ENCODING).alias("wide"))
-            .withColumn("limit", F.explode(F.array(limit)))
-            .withColumn("round", F.explode(F.sequence(F.lit(0), F.shiftright("limit", 32))))
-            .withColumn("start", F.explode(self._starts(wide)))
-            .withColumn("hash", F.xxhash64("round", self._shingle(wide, F.col("start"))))
-            .select(*keys, "limit", "round", "start", F.explode(F.array("hash")).alias("hash"))
-            .where((value < F.col("limit")) | (F.col("start") == 1))
-            .withColumn("group", pick(0, groups) * 0x9E3779B1)
-            .withColumn("draw", F.shiftleft(pick(16, bins), _BIN_SHIFT).bitwiseOR(value))
-        )
-        least = [F.min(F.col("draw").bitwiseXOR(own << _BIN_SHIFT)) for own in range(bins)]
-        bands = []
-        for number, band in enumerate(batched(least, self.rows)):
-            empty = reduce(operator.add, ((one >= 1 << _BIN_SHIFT).cast("int") for one in band))
-            bands.append(F.when(empty < 2, F.xxhash64("group", F.lit(number), *band)))
-        grouped = draws.groupBy(*keys, "group").agg(F.array(*bands).alias("buckets"))
-        return grouped.select(*keys, F.explode_outer("buckets").alias("bucket"))
+        Counting distinct shingles costs more than signing, so each line is first signed as if none
+        repeated. One that is left with too many empty bins is signed again by its true count.
+        The signatures are computed now, and kept inside ``folder``.
+        """
+        drafts = materialize(self._signatures(lines, self._shingle_count), folder)
+        sparse = broadcast_if_few(drafts.where("is_sparse").select("line"))
+        redone = self._signatures(lines.join(sparse, "line", "semi"), self._set_size)
+        signed = drafts.where("NOT is_sparse").unionByName(materialize(redone, folder))
+        keys = lines.drop("content").columns
+        bands = F.array(*signed.drop(*keys, "is_sparse").columns)
+        return signed.select(*keys, F.explode(bands).alias("bucket"))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Each ``line`` with its set's ``size`` and a bitmap in which each shingle flips a bit."""
@@ -81,7 +72,9 @@ class LineSimilarity:
         bit = F.expr("shiftleft(1L, int(hash & 63))")
         bitmap = [F.zeroifnull(F.bit_xor(F.when(word == own, bit))) for own in range(len(words))]
         hashes = self._hashes(F.encode("content", _ENCODING))
-        members = lines.select("line", F.explode(F.array_distinct(hashes)).alias("hash"))
+        # Inside the generator, the set would be built and listed without generated code.
+        sets = lines.select("line", F.array_distinct(hashes).alias("hashes"))
+        members = sets.select("line", F.explode_outer("hashes").alias("hash"))
         return members.groupBy("line").agg(F.count("*"), *bitmap).toDF("line", size, *words)
 
     def may_be_alike(self, other: str) -> Column:
@@ -107,6 +100,52 @@ class LineSimilarity:
         compared = hashed.withColumn("shared", F.size(F.array_intersect(one, other)))
         return compared.withColumn("is_alike", certain | exact).drop(one, other, "shared")
 
+    def _signatures(self, lines: DataFrame, size: Callable[[Column], Column]) -> DataFrame:
+        """The rows with ``is_sparse`` and a column per band, drawn for a set of that ``size``."""
+        keys, wide, hashed = lines.drop("content").columns, F.col("wide"), F.col("hash")
+        groups, bins = math.ceil(self.bands / _BANDS_PER_GROUP), _BANDS_PER_GROUP * self.rows
+        limit = (2**32 * _DRAWS_PER_BIN * groups * bins / size(wide)).cast("long")
+
+        def pick(shift: int, choices: int) -> Column:
+            return F.shiftright(F.shiftright(hashed, shift).bitwiseAND(0xFFFF) * choices, 16)
+
+        value = F.shiftleft("round", 32) + F.shiftrightunsigned(hashed, 32)
+        # A generator binds the hash, which the filter would compute again. The first shingle always
+        # passes, so that no line is lost.
+        draws = (
+            lines.select(*keys, F.encode("content", _ENCODING).alias("wide"))
+            .withColumn("limit", limit)
+            .withColumn("round", F.explode(F.sequence(F.lit(0), F.shiftright("limit", 32))))
+            .withColumn("start", F.explode(self._starts(wide)))
+            .withColumn("hash", F.xxhash64("round", self._shingle(wide, F.col("start"))))
+            .select(*keys, "limit", "round", "start", F.explode(F.array("hash")).alias("hash"))
+            .where((value < F.col("limit")) | (F.col("start") == 1))
+            .withColumn("group", pick(0, groups) * _GROUP_STEP)
+            .withColumn("draw", F.shiftleft(pick(16, bins), _BIN_SHIFT).bitwiseOR(value))
+        )
+        least = [F.min(F.col("draw").bitwiseXOR(own << _BIN_SHIFT)) for own in range(bins)]
+
+        def filled(some: Sequence[Column]) -> Column:
+            return reduce(operator.add, ((one < 1 << _BIN_SHIFT).cast("int") for one in some))
+
+        bands = {
+            f"band{n}": F.when(filled(band) > self.rows - 2, F.xxhash64("group", F.lit(n), *band))
+            for n, band in enumerate(batched(least, self.rows))
+        }
+        grouped = draws.groupBy(*keys, "group").agg(
+            filled(least).alias("filled"), *(band.alias(name) for name, band in bands.items())
+        )
+        buckets = (
+            F.max(F.when(F.col("group") == own * _GROUP_STEP, F.col(name))).alias(f"{name}_{own}")
+            for own in range(groups)
+            for name in bands
+        )
+        is_sparse = groups * bins - F.sum("filled") > groups * bins * _EMPTY_SHARE
+        return grouped.groupBy(*keys).agg(is_sparse.alias("is_sparse"), *buckets)
+
+    def _shingle_count(self, wide: Column) -> Column:
+        return F.greatest(F.octet_length(wide) / _CHARACTER - self.shingle_chars + 1, F.lit(1))
+
     def _set_size(self, wide: Column) -> Column:
         """How many distinct shingles a line has. A repeated one draws the same bin and value."""
         return F.size(F.array_distinct(self._hashes(wide)))

@@ -96,6 +96,28 @@ def test_near_copies_made_of_several_different_runs_are_removed(spark):
     assert by_id(dedup_lines(docs), "n_removed") == dict.fromkeys(range(100), 1)
 
 
+def test_distinct_shingles_are_counted_for_few_lines_of_prose(spark, monkeypatch):
+    # A line whose count is needed gets no draws, and so drops out.
+    monkeypatch.setattr(LineSimilarity, "_set_size", lambda *_: F.lit(None).cast("int"))
+    lines = [*(prose(n, 60) for n in range(500)), *(f"{prose(n, 5)} " * 12 for n in range(100))]
+    uncounted = {line for (line,) in rows_of(ALIKE.buckets(line_frame(spark, lines)), "line")}
+    assert len(uncounted) >= 450 and max(uncounted) < 500
+
+
+def test_banding_finds_close_pairs_that_repeat_a_part_of_themselves(spark):
+    def echoed(line, share):
+        return f"{line} {line[: int(share * len(line))]}"
+
+    pairs = [
+        (echoed(line := prose(n, 15 + n % 80), n % 11 / 10), edited(line, n, 1 + len(line) // 150))
+        for n in range(4000)
+    ]
+    close = [pair for pair in pairs if 0.8 <= jaccard(*map(shingles, pair)) < 0.83]
+    signed = buckets_of(spark, sum(close, ()))
+    met = sum(bool(signed[n] & signed[n + 1]) for n in range(0, len(signed), 2))
+    assert len(close) > 500 and met >= 0.99 * len(close)
+
+
 def test_the_bitmap_bound_spares_every_link_and_few_others(spark):
     lines = [edited(prose(1, 60), n, changes=n % 12) for n in range(60)]
     sketches = ALIKE.sketches(line_frame(spark, lines))
